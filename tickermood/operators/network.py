@@ -1,0 +1,224 @@
+"""The network of tickers that are named together: its central nodes, connected groups and communities.
+
+All three algorithms are repeated joins and aggregations over a table of links. Passes are stored in the
+shared folder, so a lost executor costs one pass at most and plans stay short.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import count, islice
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickermood.operators.joins import fits_broadcast, lookup_join
+from tickermood.workspace import materialize, materialize_measured
+
+_STEPS_PER_CHECK = 6
+_MAX_CHECKS = 50
+_MAX_SWEEPS = 25
+
+
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    """Store pair counts as links ``(node, partner, weight)`` in both directions."""
+    return materialize(
+        pairs.select(
+            F.stack(F.lit(2), "ticker_a", "ticker_b", "ticker_b", "ticker_a").alias("node", "partner"),
+            F.col("pair_count").alias("weight"),
+        )
+    )
+
+
+def _nodes(links: DataFrame) -> tuple[DataFrame, int, int]:
+    """Store ``(node, partner_count, strength)``, and give the number of nodes and their total strength."""
+    degrees = links.groupBy("node").agg(F.count("*").alias("partner_count"), F.sum("weight").alias("strength"))
+    nodes, measured = materialize_measured(degrees, size=F.count("*"), volume=F.sum("strength"))
+    return nodes, measured["size"], measured["volume"] or 0
+
+
+def _extrapolation_weights(damping: float) -> Iterator[float]:
+    """The weights of Chebyshev iteration for a matrix whose eigenvalues lie within ``damping`` of zero."""
+    yield 1.0
+    weight = 2.0
+    while True:
+        weight = 1 / (1 - weight * damping**2 / 4)
+        yield weight
+
+
+def page_rank(pairs: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+    """The weighted PageRank of each linked ticker, within a relative ``tolerance`` of the exact value.
+
+    Links are undirected, so the walk has real eigenvalues and Chebyshev extrapolation applies, which takes
+    under a third of the steps of plain power iteration.
+    """
+    links = _both_ways(pairs)
+    nodes, size, volume = _nodes(links)
+    if not size:
+        return nodes.withColumnRenamed("node", "ticker").withColumn("centrality", F.lit(0.0))
+    small, restart = fits_broadcast(nodes), (1 - damping) / size
+
+    # An empty flow from each node to itself carries its own values through a step's single aggregation.
+    outgoing = lookup_join(links, nodes, ["node"]).select("node", "partner", F.expr("weight / strength AS share"))
+    own = nodes.withColumns({"partner": F.col("node"), "share": F.lit(0.0)})
+    flows = materialize(outgoing.unionByName(own, allowMissingColumns=True))
+
+    def step(state: DataFrame, weight: float) -> DataFrame:
+        is_own = F.col("node") == F.col("partner")
+        arriving = lookup_join(flows, state.select("node", "centrality", "next"), ["node"], small=small)
+        gathered = arriving.groupBy("partner").agg(
+            F.max("partner_count").alias("partner_count"),
+            F.max("strength").alias("strength"),
+            F.max(F.when(is_own, F.col("centrality"))).alias("earlier"),
+            F.max(F.when(is_own, F.col("next"))).alias("centrality"),
+            (restart + damping * F.sum(F.col("next") * F.col("share"))).alias("walked"),
+        )
+        extrapolated = F.col("earlier") + weight * (F.col("walked") - F.col("earlier"))
+        return gathered.withColumns({"node": F.col("partner"), "next": extrapolated})
+
+    guess = restart + damping * F.col("strength") / volume
+    state, weights, floor = nodes.withColumns({"centrality": guess, "next": guess}), _extrapolation_weights(damping), 0.0
+    for _ in range(_MAX_CHECKS):
+        for weight in islice(weights, _STEPS_PER_CHECK):
+            state = step(state, weight)
+        # A residual of e times either term moves no centrality by more than the share e of itself.
+        allowance = restart + (1 - damping) * floor * F.col("strength")
+        state, measured = materialize_measured(
+            state,
+            error=2 * F.max(F.abs(F.col("walked") - F.col("centrality")) / allowance),
+            floor=F.min(F.col("centrality") / F.col("strength")),
+        )
+        if measured["error"] * max(floor, measured["floor"]) <= tolerance * measured["floor"]:
+            return state.select(F.col("node").alias("ticker"), "partner_count", "strength", "centrality")
+        floor = max(measured["floor"], 0.0)
+    raise RuntimeError(f"PageRank did not come within {tolerance} in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
+
+
+def _named_by_least(members: DataFrame, label: str, name: str, size: str) -> DataFrame:
+    """Replace each ticker's ``label`` by the least ticker with that label, and add how many share it."""
+    names = members.groupBy(label).agg(F.min("ticker").alias(name), F.count("*").alias(size))
+    return lookup_join(members, names, [label]).drop(label)
+
+
+def connected_groups(pairs: DataFrame) -> DataFrame:
+    """Each linked ticker's connected group, named after its least ticker.
+
+    Links are rewired until every group is a star around that ticker, by the alternating algorithm of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). A pass halves a long chain.
+    """
+
+    def least_partner(links: DataFrame, end: str) -> DataFrame:
+        return links.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
+
+    links, moving = materialize(pairs.select(F.col("ticker_b").alias("high"), F.col("ticker_a").alias("low"))), True
+    small = fits_broadcast(links)
+    while moving:
+        # Each link's low end slides down to that end's own least partner ...
+        slid = lookup_join(links, least_partner(links, "low"), ["low"], "left", small).select(
+            "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
+        )
+        # ... and each node hands all its other lower partners over to the least of them.
+        handed_over = F.col("low") != F.col("least")
+        rewired = lookup_join(slid, least_partner(slid, "high"), ["high"], small=small).select(
+            F.when(handed_over, F.col("low")).otherwise(F.col("high")).alias("high"),
+            F.col("least").alias("low"),
+            (F.col("moved") | handed_over).alias("moved"),
+        )
+        merged = rewired.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+        links, measured = materialize_measured(merged, moved=F.count_if("moved"))
+        moving = measured["moved"] > 0
+    members = links.select(F.explode(F.array("high", "low")).alias("ticker"), "low").distinct()
+    return _named_by_least(members, "low", "group_name", "group_size")
+
+
+class _ModularitySearch:
+    """The steps of :func:`communities`. A *division* is a stored table of ``(node, strength, label)``."""
+
+    def __init__(self, volume: int, small: bool, min_gain: float):
+        self.volume, self.small, self.min_gain = float(volume), small, min_gain
+        self._sweep_numbers = count()
+
+    def _labelled(self, frame: DataFrame, division: DataFrame, column: str) -> DataFrame:
+        """Replace the nodes in ``column`` by their labels."""
+        labels = division.select(F.col("node").alias(column), F.col("label").alias("_label"))
+        joined = lookup_join(frame, labels, [column], small=self.small)
+        return joined.drop(column).withColumnRenamed("_label", column)
+
+    def graph(self, links: DataFrame, division: DataFrame) -> DataFrame:
+        """Store the links with each node's strength, and an empty link from every node to itself."""
+        loops = division.select("node", F.col("node").alias("partner"), F.lit(0).alias("weight"))
+        strengths = division.select("node", "strength")
+        return materialize(lookup_join(links.unionByName(loops), strengths, ["node"], small=self.small))
+
+    def settle(self, graph: DataFrame, division: DataFrame) -> tuple[DataFrame, bool]:
+        """Move nodes between communities until little is left to gain. Say whether much was."""
+        for sweeps in range(1, _MAX_SWEEPS + 1):
+            division, measured = materialize_measured(
+                self._sweep(graph, division), gain=F.sum("gain"), modularity=F.sum("modularity")
+            )
+            # Rounding keeps the order of summation from deciding when to stop.
+            if round(measured["gain"] - self.min_gain * max(measured["modularity"], 0.0), 9) <= 0:
+                break
+        return division.select("node", "strength", "label"), sweeps > 1
+
+    def merge(self, graph: DataFrame, division: DataFrame) -> tuple[DataFrame, bool]:
+        """Let whole communities move: contract each to one node and :meth:`settle` those."""
+        between = self._labelled(self._labelled(graph, division, "node"), division, "partner")
+        links = between.groupBy("node", "partner").agg(F.sum("weight").alias("weight"))
+        units = division.groupBy("label").agg(F.sum("strength").alias("strength")).withColumn("node", F.col("label"))
+        merged, gained = self.settle(self.graph(links, units), units)
+        return materialize(self._labelled(division, merged, "label")), gained
+
+    def _sweep(self, graph: DataFrame, division: DataFrame) -> DataFrame:
+        """Offer every node its best community. Also gives its part of the modularity and the gain offered."""
+        totals = division.groupBy("label").agg(F.sum("strength").alias("total"))
+        places = lookup_join(division, totals, ["label"], small=self.small).selectExpr("node AS partner", "label", "total")
+        is_loop = F.col("node") == F.col("partner")
+        ties = (
+            lookup_join(graph, places, ["partner"], small=self.small)
+            .groupBy("node", "strength", "label", "total")
+            .agg(F.sum("weight").alias("weight"), F.sum(F.when(is_loop, F.col("weight"))).alias("loop"))
+        )
+
+        def surplus(weight: Column, total: Column) -> Column:
+            """How much more weight leads from the node to a set of nodes than chance would put there."""
+            return (weight - F.col("strength") / self.volume * total) / self.volume
+
+        is_home = F.col("loop").isNotNull()
+        pull = surplus(F.col("weight"), F.col("total"))
+        size = F.struct("total", F.xxhash64("label").alias("hash"), "label").alias("size")
+        choices = ties.groupBy("node", "strength").agg(
+            F.max(F.when(is_home, F.struct(pull.alias("pull"), size, "loop"))).alias("home"),
+            F.max(F.when(~is_home, F.struct(pull.alias("pull"), size))).alias("best"),
+        )
+        hold = F.col("home.pull") - surplus(F.col("home.loop"), F.col("strength"))
+        gain = F.greatest(2 * (F.col("best.pull") - hold), F.lit(0.0))
+        # Nodes move at the same time and could swap places forever. So a lone node only joins a larger
+        # community, and of the others a different third sits out each sweep.
+        has_turn = F.pmod(F.xxhash64("node", F.lit(next(self._sweep_numbers))), 3) > 0
+        is_alone = F.col("home.size.total") == F.col("strength")
+        moves = (gain > 0) & F.when(is_alone, F.col("best.size") > F.col("home.size")).otherwise(has_turn)
+        label = F.when(moves, F.col("best.size.label")).otherwise(F.col("home.size.label"))
+        return choices.select(
+            "node", "strength", label.alias("label"), gain.alias("gain"), F.col("home.pull").alias("modularity")
+        )
+
+
+def communities(pairs: DataFrame, min_gain: float = 0.15) -> DataFrame:
+    """Divide the linked tickers into communities of high modularity, each named after its least ticker.
+
+    This is the Louvain method of Blondel et al. (2008) with simultaneous moves: first single tickers move,
+    then whole communities, then single tickers once more. A phase ends when all the moves on offer add
+    less than the share ``min_gain`` to the modularity. The same links always give the same division.
+    """
+    links = _both_ways(pairs)
+    nodes, size, volume = _nodes(links)
+    division = nodes.select("node", "strength", F.col("node").alias("label"))
+    if size:
+        search = _ModularitySearch(volume, fits_broadcast(nodes), min_gain)
+        graph = search.graph(links, division)
+        division, merging = search.settle(graph, division)
+        while merging:
+            division, merging = search.merge(graph, division)
+        division, _ = search.settle(graph, division)
+    return _named_by_least(division.withColumnRenamed("node", "ticker"), "label", "community", "community_size")
