@@ -84,12 +84,12 @@ class ReachSummaries:
             merge=lambda rows: rows.groupBy("date", "ticker").agg(F.hll_union_agg("sketch").alias("sketch")),
         )
 
-    def add(self, lines: DataFrame) -> None:
+    def apply(self, lines: DataFrame, label: str | None = None) -> None:
         """Summarise more feed lines."""
         by_day = _authors_by_ticker(lines).groupBy("ticker", utc_date(F.col("received_at")).alias("date"))
-        self.table.append(by_day.agg(F.hll_sketch_agg("author_id", REACH_PRECISION).alias("sketch")))
+        self.table.append(by_day.agg(F.hll_sketch_agg("author_id", REACH_PRECISION).alias("sketch")), label)
 
-    def daily(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """The estimated number of ``authors`` per ticker and date."""
         return self.table.read().select("ticker", "date", F.hll_sketch_estimate("sketch").alias("authors"))
 

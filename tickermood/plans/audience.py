@@ -30,8 +30,8 @@ def follower_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of authors who discuss each ticker, per date and in ``all``."""
     summaries = audience.ReachSummaries(spark, new_folder(spark, "reach"))
-    summaries.add(_lines(spark, data_dir))
-    daily = summaries.daily().select("ticker", F.col("date").cast("string").alias("period"), "authors")
+    summaries.apply(_lines(spark, data_dir))
+    daily = summaries.read().select("ticker", F.col("date").cast("string").alias("period"), "authors")
     return daily.unionByName(summaries.between().withColumn("period", F.lit("all")))
 
 
