@@ -1,7 +1,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
@@ -51,3 +52,15 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test on realistic rows and again on odd ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes settings of the session for the length of one test."""
+    with ExitStack() as undo:
+
+        def change(name: str, value: str) -> None:
+            undo.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+        yield change

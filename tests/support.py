@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import importlib
 import math
-from collections.abc import Iterable, Sequence
+import os
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,28 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, of: str = "string") -> list:
+    """A column function's result for each of the ``values``, in their order."""
+    rows = frame(spark, enumerate(values), f"index int, value {of}").select("index", function(F.col("value")))
+    return [result for _, result in sorted(rows.collect())]
+
+
+def deliver(folder: Path, rows: Iterable[Sequence], schema: str) -> str:
+    """Add a file to ``folder`` that a stream reads after those already there."""
+    folder.mkdir(exist_ok=True)
+    number = len(list(folder.iterdir()))
+    hidden = folder / f".{number}"
+    pq.write_table(arrow_table(rows, schema), hidden)
+    os.utime(hidden, (0, hidden.stat().st_mtime + number))
+    hidden.rename(folder / f"{number}.parquet")
+    return str(folder)
+
+
+def named_tickers(text: str | None) -> list[str]:
+    """A text's distinct tickers, by Python's own string methods."""
+    return sorted({token[1:].upper() for token in (text or "").split() if token[0] == "$" and token[1:].isalpha()})
+
+
 def write_tables(folder: Path, tables: dict[str, Iterable[Sequence]]) -> str:
     """Make ``folder`` a data folder. Tables that are not given are empty."""
     for name in SCHEMAS:

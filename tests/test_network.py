@@ -1,0 +1,92 @@
+"""The graph algorithms against dense matrix arithmetic."""
+
+from __future__ import annotations
+
+from itertools import combinations, pairwise
+
+import numpy as np
+import pytest
+
+from tests.support import assert_same, frame, named_tickers, read_rows, rows_of
+from tickermood.operators import network
+from tickermood.plans.network import ticker_centrality, ticker_communities
+
+PAIRS = "ticker_a string, ticker_b string, pair_count bigint"
+
+
+def weight_matrix(data_dir: str) -> tuple[list[str], np.ndarray]:
+    baskets = [basket for post in read_rows(data_dir, "posts") if len(basket := named_tickers(post["text"])) > 1]
+    tickers = sorted({ticker for basket in baskets for ticker in basket})
+    weights = np.zeros((len(tickers), len(tickers)))
+    for basket in baskets:
+        members = np.searchsorted(tickers, basket)
+        weights[np.ix_(members, members)] += 1
+    np.fill_diagonal(weights, 0)
+    return tickers, weights
+
+
+def surplus_matrix(weights: np.ndarray) -> np.ndarray:
+    """Modularity is the sum of this matrix over the pairs of nodes that share a community."""
+    shares = weights.sum(axis=0) / weights.sum()
+    return weights / weights.sum() - np.outer(shares, shares)
+
+
+def greedy_modularity(weights: np.ndarray) -> float:
+    gains = surplus_matrix(weights)
+    modularity = gains.trace()
+    np.fill_diagonal(gains, -np.inf)
+    while gains.max() > 0:
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        modularity += 2 * gains[kept, merged]
+        gains[kept] = gains[:, kept] = gains[kept] + gains[merged]
+        gains[merged] = gains[:, merged] = -np.inf
+    return modularity
+
+
+def test_centrality_solves_the_page_rank_equation(spark, data_dir):
+    tickers, weights = weight_matrix(data_dir)
+    size, strengths = len(tickers), weights.sum(axis=0)
+    exact = np.linalg.solve(np.eye(size) - 0.85 * weights / strengths, np.full(size, 0.15 / size))
+    rows = sorted(ticker_centrality(spark, data_dir).collect())
+    assert [row[:3] for row in rows] == list(zip(tickers, (weights > 0).sum(axis=0), strengths))
+    assert [row.centrality for row in rows] == pytest.approx(exact, rel=0.001)
+
+
+def test_centrality_converges_on_a_star_beside_a_chain(spark):
+    star = [("HUB", f"S{index:03d}", 1000) for index in range(200)]
+    chain = [(*link, 1) for link in pairwise(f"C{index:02d}" for index in range(49))]
+    ranks = {row.ticker: row.centrality for row in network.page_rank(frame(spark, star + chain, PAIRS)).collect()}
+    assert ranks["HUB"] == pytest.approx((1 + 0.85 * 200) / 1.85 / 250, rel=0.001)
+    assert sum(rank for ticker, rank in ranks.items() if ticker[0] == "C") == pytest.approx(49 / 250, rel=0.001)
+
+
+def test_communities_come_close_to_greedy_merging(spark, data_dir):
+    tickers, weights = weight_matrix(data_dir)
+    rows = sorted(ticker_communities(spark, data_dir).collect())
+    assert [row[:2] for row in rows] == list(zip(tickers, weights.sum(axis=0)))
+    labels = np.array([row.community for row in rows])
+    together = labels[:, None] == labels
+    assert [row[2:] for row in rows] == [(tickers[mates.argmax()], mates.sum()) for mates in together]
+    assert surplus_matrix(weights)[together].sum() >= 0.85 * greedy_modularity(weights)
+
+
+def test_communities_do_not_depend_on_partitioning(spark, configure, awkward_dir):
+    first = ticker_communities(spark, awkward_dir).toArrow()
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "3")
+    assert_same(ticker_communities(spark, awkward_dir), first)
+
+
+def test_loosely_tied_cliques_become_communities(spark):
+    cliques = [[f"{letter}{index}" for index in range(5)] for letter in "ABCD"]
+    links = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)]
+    links += [(first[-1], second[0], 1) for first, second in pairwise(cliques)]
+    found = network.communities(frame(spark, links, PAIRS)).select("ticker", "community")
+    assert rows_of(found) == [(ticker, clique[0]) for clique in cliques for ticker in clique]
+
+
+def test_a_long_shuffled_chain_is_one_group(spark):
+    chain = [f"T{number:03d}" for number in np.random.default_rng(1).permutation(500)]
+    links = [(*sorted(link), 1) for link in [*pairwise(chain), ("X", "Y")]]
+    groups = network.connected_groups(frame(spark, links, PAIRS))
+    assert rows_of(groups) == [*((ticker, "T000", 500) for ticker in sorted(chain)), ("X", "X", 2), ("Y", "X", 2)]

@@ -131,9 +131,9 @@ def _sink(spark: SparkSession, args: Namespace) -> MentionSink:
     return LiveLeaderboard(store, args.leaderboard) if args.leaderboard else store
 
 
-def _rebuild_leaderboard(store: MentionStore, args: Namespace) -> None:
+def _refresh_leaderboard(store: MentionStore, args: Namespace) -> None:
     if args.leaderboard:
-        LiveLeaderboard(store, args.leaderboard).rebuild()
+        LiveLeaderboard(store, args.leaderboard).refresh()
 
 
 @_command("--listing --feed --dictionaries --home", f"--size --json-lines --topic {_PACING}")
@@ -211,7 +211,7 @@ def load_store(spark: SparkSession, args: Namespace) -> None:
     """Replace the store by rows that are already unique in its key."""
     store = _store(spark, args)
     store.replace(_read(spark, args.source, "mentions"))
-    _rebuild_leaderboard(store, args)
+    _refresh_leaderboard(store, args)
 
 
 @_command("--writes --store", "--by-date --leaderboard")
@@ -219,7 +219,7 @@ def upsert(spark: SparkSession, args: Namespace) -> None:
     """Merge one batch of scored rows into the store."""
     store = _store(spark, args)
     store.upsert(_read(spark, args.writes, "mention_writes"))
-    _rebuild_leaderboard(store, args)
+    _refresh_leaderboard(store, args)
 
 
 @_command("--posts --dictionaries --store", "--by-date --leaderboard")
@@ -227,7 +227,7 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     """Score archived posts and upsert their mentions into the store."""
     store = _store(spark, args)
     maintenance.backfill(_read(spark, args.posts, "posts"), Enricher.load(spark, args.dictionaries), store)
-    _rebuild_leaderboard(store, args)
+    _refresh_leaderboard(store, args)
 
 
 @_command("--store --dictionaries", "--by-date --leaderboard")
@@ -235,7 +235,7 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     """Score the whole store again with the current dictionaries."""
     store = _store(spark, args)
     maintenance.rescore(store.read(), read_sentiment_rules(spark, args.dictionaries), store)
-    _rebuild_leaderboard(store, args)
+    _refresh_leaderboard(store, args)
 
 
 @_command("--store", "--by-date")

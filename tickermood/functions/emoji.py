@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping
-from itertools import groupby
+from itertools import count, groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickermood.functions.expressions import lookup
 
 _VARIATION_SELECTOR = "\N{VARIATION SELECTOR-16}"
+_FIRST_PRIVATE_USE_POINT = 0xE000
 _MATCHES_NOTHING = "(?!)"
 
 
@@ -44,30 +45,35 @@ class EmojiNames:
 
     def __init__(self, names: Mapping[str, str]):
         sequences = [sequence for sequence in names if sequence]
-        self._name_of = lookup(names, "string")
+        self._names = names
         self._has_ascii_entry = any(sequence.isascii() for sequence in sequences)
+        used = set("".join(sequences))
+        self._fence = next(chr(point) for point in count(_FIRST_PRIVATE_USE_POINT) if chr(point) not in used)
         # Most characters are ASCII and start no emoji; one cheap test spares them every branch.
         ascii_openers = "".join(sorted({rf"\x{ord(s[0]):02x}" for s in sequences if s[0].isascii()}))
-        could_start = rf"(?=[\x80-\x{{10ffff}}{ascii_openers}])"
-        self._pattern = could_start + _longest_of(sequences) if sequences else _MATCHES_NOTHING
+        self._could_start = rf"(?=[\x80-\x{{10ffff}}{ascii_openers}])"
+        self._emoji = _longest_of(sequences) or _MATCHES_NOTHING
 
     def _may_hold_emoji(self, text: Column) -> Column:
         return F.lit(self._has_ascii_entry) | (F.octet_length(text) > F.length(text))
 
-    def _names(self, text: Column) -> Column:
-        return F.transform(F.regexp_extract_all(text, F.lit(self._pattern), 0), self._name_of)
-
     def names_in(self, text: Column) -> Column:
         """The names of the emoji in ``text``, in order, with repeats."""
-        return F.when(~self._may_hold_emoji(text), F.array()).otherwise(self._names(text))
+        found = F.regexp_extract_all(text, F.lit(self._could_start + self._emoji), 0)
+        names = F.transform(found, lookup(self._names, "string"))
+        return F.when(~self._may_hold_emoji(text), F.array()).otherwise(names)
 
     def replace(self, text: Column) -> Column:
-        """``text`` with each emoji as ``:its_name:`` and stray variation selectors dropped."""
-        colon = F.lit(":")
-        pieces = F.zip_with(
-            F.split(text, self._pattern),
-            self._names(text),
-            lambda before, name: F.concat_ws("", before, F.concat(colon, name, colon)),
+        """``text`` with each emoji as ``:its_name:`` and stray variation selectors dropped.
+
+        One scan puts a fence character on both sides of each emoji, so that splitting at the fences makes
+        every second piece an emoji. A fence that the text holds itself becomes an empty such piece.
+        """
+        fence = self._fence
+        wording = lookup({emoji: f":{name}:" for emoji, name in self._names.items()} | {"": fence}, "string")
+        fenced = F.regexp_replace(text, f"{self._could_start}(?:({self._emoji})|{fence})", f"{fence}$1{fence}")
+        pieces = F.transform(
+            F.split(fenced, fence), lambda piece, index: F.when(index % 2 == 0, piece).otherwise(wording(piece))
         )
         named = F.replace(F.array_join(pieces, ""), F.lit(_VARIATION_SELECTOR))
         return F.when(self._may_hold_emoji(text), named).otherwise(text)

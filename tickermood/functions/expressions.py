@@ -9,8 +9,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENTRIES_PER_BUCKET = 4
-
 
 def once(value: Column) -> Column:
     """``value`` as a column of a ``select`` that is computed once per row, whatever is done with it later.
@@ -21,6 +19,11 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def constant(value: object, data_type: str) -> Column:
     """A list or dictionary as one literal. It travels as JSON, which the optimizer folds into a constant."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
@@ -31,8 +34,9 @@ def lookup(entries: Mapping[str, object], value_type: str) -> Callable[[Column],
 
     Spark searches a map entry by entry, so the entries are dealt into small maps by a checksum of the key.
     """
-    buckets: list[dict[str, object]] = [{} for _ in range(len(entries) // _ENTRIES_PER_BUCKET + 1)]
+    buckets: list[dict[str, object]] = [{} for _ in range(1 << (len(entries) // 2).bit_length())]
+    mask = len(buckets) - 1
     for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+        buckets[zlib.crc32(key.encode()) & mask][key] = value
     table = constant(buckets, f"array<map<string, {value_type}>>")
-    return lambda key: table[F.crc32(key) % len(buckets)][key]
+    return lambda key: table[F.crc32(key).bitwiseAND(mask)][key]

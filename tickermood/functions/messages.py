@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+from secrets import token_hex
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickermood.functions.expressions import bind
+
 MESSAGE_MEMBERS = "created_at string, text string"
 
 _STANDARD_JSON = {
@@ -12,6 +18,8 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_error",
 }
+# A member name that no line can hold, by accident or by design.
+_END_MARK = f"end_{token_hex(8)}"
 _ARRIVALS_PER_MILLISECOND = 1 << 20
 
 
@@ -25,16 +33,18 @@ def json_object(line: Column, members: str) -> Column:
     reached after a complete object. The parser reports a wrong type and bad syntax inside a member alike;
     the few such lines are told apart by parsing them again without declaring any member.
     """
-    framed = F.concat(F.lit('{"_pair":['), line, F.lit(',{"_end":true}]}'))
+    # A parse error costs many times a parse, and most broken lines show in their last character.
+    may_be_whole = reduce(or_, map(line.endswith, "} \t\r\n"))
+    framed = F.when(may_be_whole, F.concat(F.lit('{"_pair":['), line, F.lit(f',{{"{_END_MARK}":true}}]}}')))
 
     def parse(declared: str) -> Column:
         return F.from_json(framed, f"_pair array<struct<{declared}>>, _error string", _STANDARD_JSON)
 
     def if_complete(parsed: Column) -> Column:
-        well_formed = parsed["_error"].isNull() | parse("_end boolean")["_error"].isNull()
-        return F.when(F.get(parsed["_pair"], 1)["_end"] & well_formed, parsed["_pair"][0].dropFields("_end"))
+        well_formed = parsed["_error"].isNull() | parse(f"{_END_MARK} boolean")["_error"].isNull()
+        return F.when(F.get(parsed["_pair"], 1)[_END_MARK] & well_formed, parsed["_pair"][0].dropFields(_END_MARK))
 
-    return F.transform(F.array(parse(f"{members}, _end boolean")), if_complete)[0]
+    return bind(parse(f"{members}, {_END_MARK} boolean"), if_complete)
 
 
 def encode_message(created_at: Column, text: Column) -> Column:
@@ -45,7 +55,7 @@ def encode_message(created_at: Column, text: Column) -> Column:
 
 def decode_message(value: Column) -> Column:
     """A message as ``(created_at, text)``, with invalid bytes read as U+FFFD; null if it is broken."""
-    return json_object(F.make_valid_utf8(value.cast("string")), MESSAGE_MEMBERS)
+    return bind(F.make_valid_utf8(value.cast("string")), lambda line: json_object(line, MESSAGE_MEMBERS))
 
 
 def arrival_number(arrived: Column, tie_break: Column) -> Column:

@@ -2,11 +2,16 @@
 
 The rules follow Hutto and Gilbert, "A Parsimonious Rule-based Model for Sentiment Analysis of Social
 Media Text" (ICWSM 2014). A repeated word is rated in its own context each time.
+
+The rules read three parallel arrays: ``_tokens`` as written, ``_words`` in lower case, and ``_entries``,
+which holds what the dictionaries know about each word. So a token is looked up only once.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,19 +34,25 @@ IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 # Where a hedge, a two-word booster such as "kind of", may stand.
 HEDGE_SPANS = ((-3, -2), (-2, -1))
 
+ENTRY_TYPE = "struct<valence double, booster double, negator double, hints_phrase boolean>"
+
 
 def _word(position: Column) -> Column:
     """The lower-cased token at a position, counted from 0; null outside the text."""
     return F.get("_words", position)
 
 
+def _entry(position: Column) -> Column:
+    return F.get("_entries", position)
+
+
 def _is_unrated(position: Column) -> Column:
     """Whether a token stands at ``position`` that the lexicon lacks. Only those modify a rating."""
-    return (position >= 0) & F.get("_valences", position).isNull()
+    return (position >= 0) & _entry(position)["valence"].isNull()
 
 
 def _in_capitals(token: Column) -> Column:
-    return (token != F.lower(token)) & (token == F.upper(token))
+    return (token == F.upper(token)) & (token != F.lower(token))
 
 
 def _stress(position: Column) -> Column:
@@ -59,6 +70,24 @@ def _by_distance(values: tuple[float | None, ...], distance: Column) -> Column:
     return constant(values, "array<double>")[distance - 1]
 
 
+def _in_context(position: Column, valence: Column) -> Column:
+    """Apply the word's own capitals, then the boosters and negators up to three tokens back."""
+
+    def look_back(so_far: Column, distance: Column) -> Column:
+        at = position - distance
+        entry = _entry(at)
+        step = (entry["booster"] + _stress(at)) * _by_distance(BOOSTER_DECAY, distance)
+        never_so = (_word(at) == "never") & _word(at + 1).isin("so", "this")
+        factor = F.coalesce(F.when(never_so, _by_distance(NEVER_SO_FACTOR, distance)), entry["negator"], F.lit(1.0))
+        return (
+            F.when(entry.isNull() | entry["valence"].isNotNull(), so_far)
+            .when(entry["booster"].isNotNull(), _push(so_far, step))
+            .otherwise(so_far * factor)
+        )
+
+    return F.aggregate(constant([1, 2, 3], "array<int>"), _push(valence, _stress(position)), look_back)
+
+
 def _least_factor(position: Column) -> Column:
     """Negates "least good", but not "at least good"."""
     factor = F.when(_word(position - 2).isin("at", "very"), 1.0).otherwise(LEAST_FACTOR)
@@ -68,17 +97,14 @@ def _least_factor(position: Column) -> Column:
 def _but_factor(position: Column) -> Column:
     """Shifts weight from the words before the first "but" to those after it."""
     but = F.col("_first_but")
-    follows = but.between(0, position - 1)
-    return F.when(position < but, BEFORE_BUT_FACTOR).when(follows, AFTER_BUT_FACTOR).otherwise(1.0)
+    beside = F.when(position < but, BEFORE_BUT_FACTOR).otherwise(AFTER_BUT_FACTOR)
+    return F.when((but < 0) | (position == but), 1.0).otherwise(beside)
 
 
-def _phrase_weight(
-    weights: Mapping[str, float], spans: tuple[tuple[int, int], ...], position: Column
-) -> Column:
+def _phrase_weight(weights: Mapping[str, float], spans: tuple[tuple[int, int], ...], position: Column) -> Column:
     """The weight of the first of ``spans`` around ``position`` that holds a known phrase, else null."""
-    phrases = {phrase: weight for phrase, weight in weights.items() if " " in phrase}
-    openers = sorted({phrase.split(" ")[0] for phrase in phrases})
-    weight_of = lookup(phrases, "double")
+    openers = sorted({phrase.split(" ")[0] for phrase in weights})
+    weight_of = lookup(weights, "double")
 
     def try_span(found: Column, span: Column) -> Column:
         start = position + span["offset"]
@@ -90,6 +116,17 @@ def _phrase_weight(
     return F.aggregate(constant(layout, "array<struct<offset int, length int>>"), nothing, try_span)
 
 
+def _each_rated_word(rate: Callable[[Column, Column], Column]) -> Column:
+    """Per token, ``rate(position, valence)`` for a lexicon word that is no booster, else null."""
+
+    def visit(entry: Column, position: Column) -> Column:
+        opens_hedge = (_word(position) == "kind") & _word(position + 1).eqNullSafe("of")
+        is_rated = entry["valence"].isNotNull() & entry["booster"].isNull() & ~opens_hedge
+        return F.when(is_rated, rate(position, entry["valence"]))
+
+    return F.transform("_entries", visit)
+
+
 class SentimentRules:
     """Rates cleaned text. All four dictionaries have lower-case keys.
 
@@ -104,30 +141,26 @@ class SentimentRules:
         negators: Mapping[str, float],
         idioms: Mapping[str, float],
     ):
-        self._valence = lookup(valences, "double")
-        self._booster = lookup(boosters, "double")
-        self._negator = lookup(negators, "double")
-        self._idioms = dict(idioms)
-        self._hedges = dict.fromkeys(boosters, HEDGE_STEP)
+        self._idioms = {phrase: weight for phrase, weight in idioms.items() if " " in phrase}
+        self._hedges = {phrase: HEDGE_STEP for phrase in boosters if " " in phrase}
+        fields = {
+            "valence": valences,
+            "booster": boosters,
+            # "never so" is emphasis even where "never" alone is no negator.
+            "negator": {"never": 1.0, **negators},
+            # Phrases are only searched for near their longest word, which tends to be their rarest.
+            "hints_phrase": {max(phrase.split(" "), key=len): True for phrase in self._idioms | self._hedges},
+        }
+        entries: dict[str, dict[str, float]] = defaultdict(dict)
+        for field, values in fields.items():
+            for word in filter(None, values):
+                entries[word][field] = values[word]
+        self._entry_of = lookup(entries, ENTRY_TYPE)
 
     def with_score(self, frame: DataFrame, text: Column, name: str = "sentiment_score") -> DataFrame:
         """Add the sentiment of ``text``: from -1 to 1 with four decimals, 0 without a rated word."""
-
-        def rate(position: Column, valence: Column) -> Column:
-            has_context = _is_unrated(position - 3)
-            idiom = F.when(has_context, _phrase_weight(self._idioms, IDIOM_SPANS, position))
-            hedge = F.when(has_context, _phrase_weight(self._hedges, HEDGE_SPANS, position))
-            rating = F.coalesce(idiom, self._in_context(position, valence)) + F.coalesce(hedge, F.lit(0.0))
-            return rating * _least_factor(position) * _but_factor(position)
-
-        score = F.aggregate(
-            self._each_rated_word(rate),
-            F.lit(0.0),
-            lambda total, rating: F.coalesce(rating + total, total),
-            lambda total: F.round(total / F.sqrt(total * total + NORMALISER), 4),
-        )
         kept = [column for column in frame.columns if column != name]
-        return self._tokenized(frame, text).select(*kept, once(score).alias(name))
+        return self._tokenized(frame, text).select(*kept, once(self._score).alias(name))
 
     def word_valences(self, frame: DataFrame, text: Column) -> DataFrame:
         """A row per rated word of ``text``, with its ``position`` from 1, ``word`` and ``valence``.
@@ -136,45 +169,48 @@ class SentimentRules:
         """
 
         def describe(position: Column, valence: Column) -> Column:
-            return F.struct(position + 1, _word(position), self._in_context(position, valence))
+            return F.struct(position + 1, _word(position), _in_context(position, valence))
 
-        rated = F.inline(F.array_compact(self._each_rated_word(describe)))
+        rated = F.inline(F.array_compact(_each_rated_word(describe)))
         return self._tokenized(frame, text).select(*frame.columns, rated.alias("position", "word", "valence"))
 
-    def _tokenized(self, frame: DataFrame, text: Column) -> DataFrame:
-        """Add the working columns that the rules refer to. The three arrays run in parallel."""
-        return (
-            frame.select("*", tokens(text, min_length=2).alias("_tokens"))
-            .select("*", F.transform("_tokens", lambda token: F.lower(token)).alias("_words"))
-            .select(
-                "*",
-                F.transform("_words", self._valence).alias("_valences"),
-                F.exists("_tokens", lambda token: ~_in_capitals(token)).alias("_mixed_case"),
-                (F.array_position("_words", "but") - 1).alias("_first_but"),
-            )
-        )
-
-    def _each_rated_word(self, rate: Callable[[Column, Column], Column]) -> Column:
-        """Per token, ``rate(position, valence)`` for a lexicon word that is no booster, else null."""
+    def plain_valences(self, frame: DataFrame, text: Column) -> DataFrame:
+        """Per ``text`` with any words, those ``words`` and their ``valences`` in the lexicon, free of context."""
+        worded = self._tokenized(frame, text).where(F.size("_tokens") > 0)
+        return worded.select(F.col("_words").alias("words"), F.col("_entries.valence").alias("valences"))
 
-        def visit(valence: Column, position: Column) -> Column:
-            word = _word(position)
-            opens_hedge = (word == "kind") & _word(position + 1).eqNullSafe("of")
-            is_rated = valence.isNotNull() & self._booster(word).isNull() & ~opens_hedge
-            return F.when(is_rated, rate(position, valence))
+    @cached_property
+    def _score(self) -> Column:
+        """The score in terms of the working columns. It is built once for all the batches of a stream."""
 
-        return F.transform("_valences", visit)
+        def rate(position: Column, valence: Column) -> Column:
+            within_reach = F.slice("_entries", position - 2, 6)
+            near_phrase = _is_unrated(position - 3) & F.array_contains(within_reach["hints_phrase"], True)
+            idiom = F.when(near_phrase, _phrase_weight(self._idioms, IDIOM_SPANS, position))
+            hedge = F.when(near_phrase, _phrase_weight(self._hedges, HEDGE_SPANS, position))
+            rating = F.coalesce(idiom, _in_context(position, valence)) + F.coalesce(hedge, F.lit(0.0))
+            return rating * _least_factor(position) * _but_factor(position)
 
-    def _in_context(self, position: Column, valence: Column) -> Column:
-        """Apply the word's own capitals, then the boosters and negators up to three tokens back."""
+        return F.aggregate(
+            _each_rated_word(rate),
+            F.lit(0.0),
+            lambda total, rating: F.coalesce(rating + total, total),
+            lambda total: F.round(total / F.sqrt(total * total + NORMALISER), 4),
+        )
 
-        def look_back(so_far: Column, distance: Column) -> Column:
-            at = position - distance
-            word = _word(at)
-            step = (self._booster(word) + _stress(at)) * _by_distance(BOOSTER_DECAY, distance)
-            never_so = (word == "never") & _word(at + 1).isin("so", "this")
-            emphasis = F.when(never_so, _by_distance(NEVER_SO_FACTOR, distance))
-            modified = F.coalesce(_push(so_far, step), so_far * F.coalesce(emphasis, self._negator(word)))
-            return F.coalesce(F.when(_is_unrated(at), modified), so_far)
+    def _dictionary(self, frame: DataFrame) -> tuple[DataFrame, Callable[[Column], Column]]:
+        """``frame`` with whatever it takes to look up its ``_words``, and the function that does so."""
+        return frame, self._entry_of
 
-        return F.aggregate(constant([1, 2, 3], "array<int>"), _push(valence, _stress(position)), look_back)
+    def _tokenized(self, frame: DataFrame, text: Column) -> DataFrame:
+        """Add the working columns that the rules read."""
+        # Lowering the tokens as one string keeps that step in generated code, which a lambda would leave.
+        lowered = F.split(F.lower(F.array_join("_tokens", " ")), " ")
+        split = frame.select("*", tokens(text, min_length=2).alias("_tokens")).select("*", lowered.alias("_words"))
+        split, entry_of = self._dictionary(split)
+        return split.select(
+            "*",
+            F.transform("_words", entry_of).alias("_entries"),
+            F.exists("_tokens", lambda token: ~_in_capitals(token)).alias("_mixed_case"),
+            (F.array_position("_words", "but") - 1).alias("_first_but"),
+        )

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+import string
 from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bodies of character classes: Unicode white space plus U+001C-U+001F, and ASCII punctuation and digits.
-WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
-PUNCTUATION_AND_DIGITS = r"\p{Punct}\d"
+# Bodies of character classes. White space is Unicode's plus U+001C-U+001F; punctuation and digits are ASCII's.
+# They list single characters, which the regex engine tests in one step, where each range would take its own.
+ASCII_WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f "
+WHITE_SPACE = ASCII_WHITE_SPACE + r"\x85\p{Z}"
+PUNCTUATION_AND_DIGITS = re.escape(string.punctuation + string.digits)
 
 TOKEN_CHARACTER = f"[^{WHITE_SPACE}]"
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
@@ -20,11 +24,21 @@ SOCIAL_NOISE = {
     "handles": f"@{WORD_CHARACTER}*",
     "hashtags": f"#{WORD_CHARACTER}*",
     "non_ascii": r"[^\x00-\x7f]+",
-    "smileys": rf"[:;=](?<!{TOKEN_CHARACTER}.)-?[()dopsDOPS\\/]++(?!{TOKEN_CHARACTER})",
+    "smileys": rf"(?<!{TOKEN_CHARACTER})[:;=]-?[()dopsDOPS\\/]++(?!{TOKEN_CHARACTER})",
     "numbers": rf"(?<!{TOKEN_CHARACTER})-?[0-9]++(?:[.,][0-9]++)*+",
-    "repost_markers": f"(?:RT(?<!{WORD_CHARACTER}RT)|FAV(?<!{WORD_CHARACTER}FAV))(?!{WORD_CHARACTER})",
+    "repost_markers": f"(?<!{WORD_CHARACTER})(?:RT|FAV)(?!{WORD_CHARACTER})",
 }
 
+# All of these rules in two scans instead of seven. Each scan first tests for a character that can start a
+# match. A link ends the handle or hashtag that it is glued to, and a number hides no marker that follows it.
+_ALL_NOISE = [
+    scan.format(**SOCIAL_NOISE, word=WORD_CHARACTER)
+    for scan in (
+        r"(?=[hHwW@#\x80-\x{{10ffff}}])(?:{links}|[@#](?:(?!{links}){word})*+|{non_ascii})",
+        r"(?=[:;=0123456789RF-])(?:{smileys}|{numbers}(?:(?:RT|FAV)(?!{word}))?|{repost_markers})",
+    )
+]
+
 
 def tokens(text: Column, min_length: int = 1) -> Column:
     """The white-space-separated tokens of at least ``min_length`` characters, in order."""
@@ -33,7 +47,10 @@ def tokens(text: Column, min_length: int = 1) -> Column:
 
 def words(text: Column) -> Column:
     """The lower-cased tokens of two or more characters, in order."""
-    return F.transform(tokens(text, min_length=2), lambda token: F.lower(token))
+    # This is the one character that grows in lower case, so that alone it would pass for a word.
+    grows = text.contains("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}")
+    without_singles = F.when(grows, F.array_join(tokens(text, min_length=2), " ")).otherwise(text)
+    return tokens(F.lower(without_singles), min_length=2)
 
 
 def _squeeze(text: Column, characters: str) -> Column:
@@ -44,9 +61,9 @@ def _squeeze(text: Column, characters: str) -> Column:
 def _delete_noise(text: Column, rules: Collection[str]) -> Column:
     if unknown := set(rules) - SOCIAL_NOISE.keys():
         raise ValueError(f"unknown cleaning rules {sorted(unknown)}; choose from {list(SOCIAL_NOISE)}")
-    for rule, pattern in SOCIAL_NOISE.items():
-        if rule in rules:
-            text = F.regexp_replace(text, pattern, "")
+    chosen = [pattern for rule, pattern in SOCIAL_NOISE.items() if rule in rules]
+    for pattern in _ALL_NOISE if len(chosen) == len(SOCIAL_NOISE) else chosen:
+        text = F.regexp_replace(text, pattern, "")
     return text
 
 
@@ -67,4 +84,4 @@ def strip_punctuation_and_digits(text: Column) -> Column:
 
 def plain_words(text: Column) -> Column:
     """Strip social noise, then punctuation and digits, leaving the ASCII words that get scored."""
-    return strip_punctuation_and_digits(_delete_noise(text, SOCIAL_NOISE))
+    return _squeeze(_delete_noise(text, SOCIAL_NOISE), PUNCTUATION_AND_DIGITS + ASCII_WHITE_SPACE)

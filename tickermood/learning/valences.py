@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickermood.functions.emoji import EmojiNames
-from tickermood.functions.expressions import lookup, once
+from tickermood.functions.expressions import once
 from tickermood.functions.scores import CLASSES
 from tickermood.functions.text import words
 from tickermood.learning.features import commonest_words, vectorizer, word_counts
 from tickermood.operators.enrich import cleaned_text
 from tickermood.operators.joins import lookup_join
-from tickermood.sources.dictionaries import valences_from
+from tickermood.sources.datasets import SCHEMAS
+from tickermood.sources.dictionaries import sentiment_rules_from
+from tickermood.sources.tables import empty_frame
 from tickermood.workspace import materialize, materialize_measured
 
 # The most weights that are fitted as one vector, which goes to every executor.
@@ -75,9 +77,10 @@ def from_labels(
     The weights are a ridge regression of the labels, as -1, 0 and 1, on which words a post holds.
     """
     target = F.array_position(F.lit(list(CLASSES)), F.col("label")) - 2.0
-    bags = F.array_distinct(words(cleaned_text(F.col("text"), emoji)))
+    cleaned = labelled.withColumn("text", once(cleaned_text(F.col("text"), emoji)))
+    bags = F.array_distinct(words(F.col("text")))
     documents, posts = materialize_measured(
-        labelled.select("seq", target.alias("target"), bags.alias("words")),
+        cleaned.select("seq", target.alias("target"), bags.alias("words")),
         size=F.count("*"),
         deviation=F.stddev_samp("target"),
     )
@@ -98,11 +101,10 @@ def _usage(posts: DataFrame, emoji: EmojiNames, lexicon: DataFrame) -> DataFrame
 
     The mood is the sign of the valences of the post's other words. Copies of a text count once.
     """
-    valence_of = lookup(valences_from(lexicon), "double")
+    rules = sentiment_rules_from(lexicon, empty_frame(posts.sparkSession, SCHEMAS["modifier_words"]))
     without_cashtags = F.regexp_replace("text", r"\$\p{L}+", " ")
     texts = posts.select(once(without_cashtags).alias("text")).select(cleaned_text(F.col("text"), emoji).alias("text"))
-    split = texts.distinct().select(once(words(F.col("text"))).alias("words"))
-    rated = split.select("words", once(F.transform("words", valence_of)).alias("valences"))
+    rated = rules.plain_valences(texts.distinct(), F.col("text"))
     total = F.aggregate("valences", F.lit(0.0), lambda so_far, valence: F.coalesce(valence + so_far, so_far))
     each = rated.withColumn("total", total).select("words", "total", F.posexplode("valences").alias("at", "valence"))
     mood = F.signum(F.rint((F.col("total") - F.coalesce("valence", F.lit(0.0))) * 1000)).cast("int")

@@ -11,14 +11,15 @@ from tickermood.functions.sentiment import SentimentRules
 from tickermood.operators import keys
 from tickermood.operators.enrich import Enricher
 from tickermood.sources.datasets import MENTION_SCHEMA, spread
-from tickermood.sources.store import MentionStore, rejects_table
+from tickermood.sources.store import REJECT_SCHEMA, MentionStore
 from tickermood.sources.tables import Table
-from tickermood.workspace import materialize
+from tickermood.workspace import staged
 
 
 def backfill(posts: DataFrame, enricher: Enricher, store: MentionStore) -> None:
     """Score archived posts once and upsert their mentions."""
-    store.upsert(materialize(enricher.mentions(spread(posts))))
+    with staged(enricher.mentions(spread(posts))) as mentions:
+        store.upsert(mentions)
 
 
 def rescore(mentions: DataFrame, rules: SentimentRules, store: MentionStore) -> None:
@@ -30,7 +31,7 @@ def validate_writes(writes: DataFrame, destination: str) -> tuple[Table, Table]:
     """Split writes into the tables ``<destination>/accepted`` and ``<destination>/quarantine``."""
     spark = writes.sparkSession
     accepted = Table(spark, f"{destination}/accepted", MENTION_SCHEMA)
-    quarantine = rejects_table(spark, f"{destination}/quarantine")
+    quarantine = Table(spark, f"{destination}/quarantine", REJECT_SCHEMA)
     quarantine.replace(keys.refused(writes))
     accepted.replace(keys.accepted(writes))
     return accepted, quarantine

@@ -28,7 +28,7 @@ OVERLAP_PRECISION = 13
 
 def top_authors(lines: DataFrame, k: int = 3) -> DataFrame:
     """Per ticker, the authors with most posts, their share of its posts and their latest screen name."""
-    delivered = feed.deliveries(lines).select(
+    delivered = feed.deliveries(lines, "author_id", "screen_name").select(
         "post_id", "seq", "author_id", "screen_name", tickers(F.col("text")).alias("tickers")
     )
     posts = feed.first_deliveries(delivered).dropna(subset="author_id").withColumn("ticker", F.explode("tickers"))
@@ -46,7 +46,9 @@ def top_authors(lines: DataFrame, k: int = 3) -> DataFrame:
 def follower_weighted(lines: DataFrame, enricher: Enricher) -> DataFrame:
     """Each ticker's plain mean score beside the mean weighted by the followers that its posts reached."""
     weight = F.greatest("followers", F.lit(0)).alias("weight")
-    named = feed.deliveries(lines).select("post_id", "seq", weight, "text", once(tickers(F.col("text"))).alias("tickers"))
+    named = feed.deliveries(lines, "followers").select(
+        "post_id", "seq", weight, "text", once(tickers(F.col("text"))).alias("tickers")
+    )
     # Scoring comes first so that no text is shuffled, and is spared where no ticker would use the score.
     scored = enricher.scored(named.withColumn("text", F.when(F.size("tickers") > 0, F.col("text"))))
     posts = feed.first_deliveries(scored.select("post_id", "seq", "weight", "tickers", score_units().alias("units")))
@@ -64,9 +66,8 @@ def follower_weighted(lines: DataFrame, enricher: Enricher) -> DataFrame:
 
 
 def _authors_by_ticker(lines: DataFrame) -> DataFrame:
-    signed = feed.objects(lines, "text string, user struct<id bigint>").where(F.col("user.id").isNotNull())
-    ticker = F.explode(tickers(F.col("text"))).alias("ticker")
-    return signed.select("received_at", F.col("user.id").alias("author_id"), ticker)
+    signed = feed.events(lines, "text", "author_id").dropna(subset="author_id")
+    return signed.select("received_at", "author_id", F.explode(tickers(F.col("text"))).alias("ticker"))
 
 
 class ReachSummaries:

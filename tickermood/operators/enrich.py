@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,9 +34,13 @@ class Enricher:
         """Use the tables ``emoji_names``, ``lexicon`` and ``modifier_words`` of a data folder."""
         return cls(read_emoji_names(spark, data_dir), read_sentiment_rules(spark, data_dir))
 
+    @cached_property
+    def _cleaned(self) -> Column:
+        return cleaned_text(F.col("text"), self.emoji)
+
     def scored(self, posts: DataFrame) -> DataFrame:
         """Add ``cleaned_tweet`` and its ``sentiment_score`` to rows with a ``text``."""
-        cleaned = posts.select("*", once(cleaned_text(F.col("text"), self.emoji)).alias("cleaned_tweet"))
+        cleaned = posts.select("*", once(self._cleaned).alias("cleaned_tweet"))
         return self.rules.with_score(cleaned, F.col("cleaned_tweet"))
 
     def mentions(self, posts: DataFrame) -> DataFrame:
@@ -44,8 +49,8 @@ class Enricher:
         Posts without a cashtag are dropped before cleaning, and the rest are scored before they fan out.
         """
         tagged = posts.select("seq", "created_at", "text", once(cashtags(F.col("text"))).alias("tags"))
-        timed = tagged.where(F.size("tags") > 0).withColumns(time_parts(F.col("created_at")))
-        return self.scored(timed).select(
+        timed = self.scored(tagged.where(F.size("tags") > 0)).withColumns(time_parts(F.col("created_at")))
+        return timed.select(
             *("seq", "year", "month", "day", "hour", "minute", "second"),
             F.explode("tags").alias("ticker"),
             *("sentiment_score", "cleaned_tweet", "text", "event_date"),

@@ -32,7 +32,7 @@ def trace_threads(lines: DataFrame) -> DataFrame:
     """
     parent_id = F.when(F.col("parent_id") < F.col("post_id"), F.col("parent_id")).alias("parent_id")
     ticker = F.get(cashtags(F.col("text")), 0).alias("ticker")
-    delivered = feed.deliveries(lines).select("post_id", "seq", parent_id, ticker)
+    delivered = feed.deliveries(lines, "parent_id").select("post_id", "seq", parent_id, ticker)
     posts = materialize(feed.first_deliveries(delivered).drop("seq"))
 
     # A path leads from a reply to an ancestor. It is open while that ancestor may have a parent too.

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickermood.functions.expressions import once
+from tickermood.functions.expressions import lookup, once
 from tickermood.functions.scores import mean_score, row_totals, summed_totals
 from tickermood.functions.tags import as_cashtag, loose_tags
 from tickermood.functions.times import utc_date
@@ -36,7 +36,7 @@ def tracked_symbols(listing: DataFrame, size: int = WATCHLIST_SIZE) -> list[str]
 
 def tracked(posts: DataFrame, symbols: Collection[str]) -> DataFrame:
     """The posts whose ``text`` tags any of the symbols. It is a filter, so it needs no shuffle."""
-    return posts.where(F.exists(loose_tags(F.col("text")), lambda tag: tag.isin(list(symbols))))
+    return posts.where(F.exists(loose_tags(F.col("text")), lookup(dict.fromkeys(symbols, True), "boolean")))
 
 
 def _downloads(lines: DataFrame) -> DataFrame:

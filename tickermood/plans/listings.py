@@ -34,7 +34,7 @@ def tracked_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracked_posts_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed lines that the watchlist of their own day would have kept, without hindsight."""
-    posts = feed.objects(spread(read_table(spark, data_dir, "raw_feed")), "text string")
+    posts = feed.events(spread(read_table(spark, data_dir, "raw_feed")), "text")
     return watchlist.tracked_as_of(posts, read_table(spark, data_dir, "listing_lines"))
 
 

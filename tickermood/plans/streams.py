@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermood.operators.enrich import Enricher
-from tickermood.operators.leaderboard import period_boards
 from tickermood.operators.watchlist import tracked_symbols
 from tickermood.sources.datasets import read_table, stream_table, table_path
 from tickermood.sources.listing import newest_listing
@@ -57,7 +56,7 @@ def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     store = MentionStore(spark, f"{folder}/store")
     store.replace(read_table(spark, data_dir, "mentions"))
     boards = LiveLeaderboard(store, f"{folder}/leaderboard")
-    boards.rebuild()
+    boards.refresh()
     writes = stream_table(spark, data_dir, "mention_writes")
     start_batches(writes, boards.upsert, f"{folder}/checkpoint", DRAIN).awaitTermination()
     return boards.read()
@@ -68,7 +67,7 @@ def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     application = Application(spark, new_folder(spark, "application"), DRAIN)
     lines = stream_table(spark, data_dir, "raw_feed")
     application.run(lines, _current_symbols(spark, data_dir), Enricher.load(spark, data_dir))
-    return period_boards(application.store.read())
+    return application.leaderboard.read()
 
 
 def stream_sliding_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:

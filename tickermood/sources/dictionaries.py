@@ -1,45 +1,50 @@
 """Loading the dictionaries that cleaning and scoring need.
 
-They are curated word lists that do not grow with the posts. Each is checked against
-:data:`MAX_ENTRIES` and then shipped to the executors inside the expressions that use it.
+A dictionary of at most :data:`MAX_ENTRIES` is shipped to the executors inside the expressions that use
+it. A larger lexicon is joined to the posts instead. Emoji and modifiers are closed lists of a few
+thousand entries at most, so a larger table of those is taken for a mistake.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickermood.functions.emoji import EmojiNames
 from tickermood.functions.sentiment import SentimentRules
+from tickermood.operators.large_lexicon import JoinedSentimentRules
 from tickermood.sources.datasets import read_table
 
-MAX_ENTRIES = 500_000
+MAX_ENTRIES = 100_000
 
 
-def _entries(dictionary: DataFrame) -> list[Row]:
-    entries = dictionary.dropna().limit(MAX_ENTRIES + 1).collect()
-    if len(entries) > MAX_ENTRIES:
-        raise ValueError(f"a dictionary may have at most {MAX_ENTRIES} entries")
+def _entries(dictionary: DataFrame, limit: int) -> list[tuple] | None:
+    """The complete rows of a dictionary; None if there are more than ``limit``."""
+    entries = dictionary.dropna().limit(limit + 1).toArrow()
+    return list(zip(*entries.to_pydict().values())) if entries.num_rows <= limit else None
+
+
+def _closed_list(dictionary: DataFrame) -> list[tuple]:
+    entries = _entries(dictionary, MAX_ENTRIES)
+    if entries is None:
+        raise ValueError(f"a dictionary of {dictionary.columns} may have at most {MAX_ENTRIES} entries")
     return entries
 
 
 def emoji_names_from(names: DataFrame) -> EmojiNames:
     """Emoji naming for a table of ``(emoji, name)``."""
-    return EmojiNames(dict(_entries(names.select("emoji", "name"))))
-
+    return EmojiNames(dict(_closed_list(names.select("emoji", "name"))))
 
-def valences_from(lexicon: DataFrame) -> dict[str, float]:
-    """The entries of a lexicon of ``(token, valence)``."""
-    return dict(_entries(lexicon.select("token", "valence")))
 
-
-def sentiment_rules_from(lexicon: DataFrame, modifiers: DataFrame) -> SentimentRules:
+def sentiment_rules_from(lexicon: DataFrame, modifiers: DataFrame, max_shipped: int = MAX_ENTRIES) -> SentimentRules:
     """Scoring for a lexicon of ``(token, valence)`` and modifiers of ``(term, kind, weight)``."""
-    terms = _entries(modifiers.select("term", "kind", "weight"))
-
-    def weights(kind: str) -> dict[str, float]:
-        return {entry.term: entry.weight for entry in terms if entry.kind == kind}
-
-    return SentimentRules(valences_from(lexicon), weights("booster"), weights("negator"), weights("idiom"))
+    terms = _closed_list(modifiers.select("term", "kind", "weight"))
+    boosters, negators, idioms = (
+        {term: weight for term, kind, weight in terms if kind == wanted} for wanted in ("booster", "negator", "idiom")
+    )
+    valences = _entries(lexicon.select("token", "valence"), max_shipped)
+    if valences is None:
+        return JoinedSentimentRules(lexicon, boosters, negators, idioms)
+    return SentimentRules(dict(valences), boosters, negators, idioms)
 
 
 def read_emoji_names(spark: SparkSession, data_dir: str) -> EmojiNames:

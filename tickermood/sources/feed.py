@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +12,17 @@ from tickermood.functions.expressions import once
 from tickermood.functions.messages import arrival_number, json_object
 from tickermood.operators.ranking import first_per_key
 
-_MEMBERS = (
-    "id bigint, created_at string, text string, in_reply_to_status_id bigint, "
-    "user struct<id bigint, screen_name string, followers_count bigint>, "
-    "retweeted_status struct<id bigint>, delete struct<status struct<id bigint>>"
-)
-_COLUMNS = {
-    "post_id": "id",
-    "created_at": "created_at",
-    "text": "text",
-    "parent_id": "in_reply_to_status_id",
-    "author_id": "user.id",
-    "screen_name": "user.screen_name",
-    "followers": "user.followers_count",
-    "original_id": "retweeted_status.id",
-    "deleted_id": "delete.status.id",
+# The columns that can be read from a line: where each stands in the JSON object, and its type.
+FIELDS = {
+    "post_id": ("id", "bigint"),
+    "created_at": ("created_at", "string"),
+    "text": ("text", "string"),
+    "parent_id": ("in_reply_to_status_id", "bigint"),
+    "author_id": ("user.id", "bigint"),
+    "screen_name": ("user.screen_name", "string"),
+    "followers": ("user.followers_count", "bigint"),
+    "original_id": ("retweeted_status.id", "bigint"),
+    "deleted_id": ("delete.status.id", "bigint"),
 }
 
 
@@ -37,22 +36,26 @@ def stream_text_feed(spark: SparkSession, folder: str, files_per_batch: int | No
     return reader.text(folder).select(seq.alias("seq"), arrived.alias("received_at"), "value")
 
 
-def objects(lines: DataFrame, members: str) -> DataFrame:
-    """The lines that are one complete JSON object, with ``value`` replaced by the declared members."""
-    kept = [column for column in lines.columns if column != "value"]
-    parsed = lines.select(*kept, once(json_object(F.col("value"), members)).alias("object"))
-    return parsed.where(F.col("object").isNotNull()).select(*kept, "object.*")
+def _members(fields: Iterable[tuple[str, str]]) -> str:
+    """The schema that declares each ``(path, type)`` and nothing else."""
+    inner = defaultdict(list)
+    for path, data_type in fields:
+        name, _, rest = path.partition(".")
+        inner[name].append((rest, data_type))
+    types = {name: f"struct<{_members(held)}>" if held[0][0] else held[0][1] for name, held in inner.items()}
+    return ", ".join(f"{name} {data_type}" for name, data_type in types.items())
 
 
-def events(lines: DataFrame) -> DataFrame:
-    """Posts and notices as flat columns, each null where a line lacks the member."""
-    columns = (F.col(member).alias(name) for name, member in _COLUMNS.items())
-    return objects(lines, _MEMBERS).select("seq", "received_at", *columns)
+def events(lines: DataFrame, *fields: str) -> DataFrame:
+    """The chosen :data:`FIELDS` of each line that is one complete JSON object, null where it lacks one."""
+    members = json_object(F.col("value"), _members(FIELDS[name] for name in fields))
+    objects = lines.select("seq", "received_at", once(members).alias("object")).dropna(subset="object")
+    return objects.select("seq", "received_at", *(F.col(f"object.{FIELDS[name][0]}").alias(name) for name in fields))
 
 
-def deliveries(lines: DataFrame) -> DataFrame:
-    """The :func:`events` that deliver a post, which takes an id and a text. Redeliveries stay."""
-    return events(lines).dropna(subset=["post_id", "text"])
+def deliveries(lines: DataFrame, *fields: str) -> DataFrame:
+    """The :func:`events` that deliver a post, with ``post_id``, ``text`` and more fields. Redeliveries stay."""
+    return events(lines, "post_id", "text", *fields).dropna(subset=["post_id", "text"])
 
 
 def first_deliveries(delivered: DataFrame) -> DataFrame:

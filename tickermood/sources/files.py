@@ -1,4 +1,4 @@
-"""Questions about paths, asked through Hadoop so that any file system Spark can read will do."""
+"""Paths, handled through Hadoop so that any file system Spark can read will do."""
 
 from __future__ import annotations
 
@@ -24,6 +24,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder ``path`` unless it exists, and return it."""
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob ``pattern``, relative to it and sorted."""
     literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)

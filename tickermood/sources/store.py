@@ -14,6 +14,9 @@ from tickermood.operators import keys
 from tickermood.sources.datasets import MENTION_SCHEMA
 from tickermood.sources.tables import WRITE_COLUMN, Table
 
+# A refused write, whole, with the names of its null key columns.
+REJECT_SCHEMA = f"{MENTION_SCHEMA}, missing_fields array<string>"
+
 
 class MentionSink(Protocol):
     """Anything that a stream of mentions can be upserted into."""
@@ -22,14 +25,9 @@ class MentionSink(Protocol):
         """Merge ``writes`` in. Doing so again, under the same ``label`` or not, changes nothing."""
 
 
-def rejects_table(spark: SparkSession, path: str) -> Table:
-    """Refused writes, whole, with their null key columns in ``missing_fields``."""
-    return Table(
-        spark,
-        path,
-        f"{MENTION_SCHEMA}, missing_fields array<string>",
-        merge=lambda rows: rows.drop(WRITE_COLUMN).distinct(),
-    )
+def _rejects_table(spark: SparkSession, path: str) -> Table:
+    """Each refused write once, however often it is sent."""
+    return Table(spark, path, REJECT_SCHEMA, merge=lambda rows: rows.drop(WRITE_COLUMN).distinct())
 
 
 class MentionStore:
@@ -50,7 +48,7 @@ class MentionStore:
         if not set(partition_by) <= set(key):
             raise ValueError(f"the partition columns {list(partition_by)} must be part of the key")
         self.key = key
-        self.rejects = rejects_table(spark, f"{path}/rejects")
+        self.rejects = _rejects_table(spark, f"{path}/rejects")
         self.table = Table(
             spark,
             f"{path}/mentions",
@@ -77,17 +75,9 @@ class MentionStore:
         self.table.replace(mentions)
 
     def upsert(self, writes: DataFrame, label: str | None = None) -> None:
-        """Merge ``writes`` in. They are read twice, so cache them if they are costly to compute."""
-        self.commit(self.winners(writes), keys.refused(writes, self.key), label)
-
-    def winners(self, writes: DataFrame) -> DataFrame:
-        """Of the writes with a complete key, the one per key that can replace a stored row."""
-        return keys.latest_per_key(keys.accepted(writes, self.key), self.key)
-
-    def commit(self, winners: DataFrame, refused: DataFrame, label: str | None = None) -> None:
-        """Finish an upsert whose :meth:`winners` are at hand."""
-        self.rejects.append(refused, label)
-        self.table.append(winners, label)
+        """Merge ``writes`` in. They are read twice, so stage them if they are costly to compute."""
+        self.rejects.append(keys.refused(writes, self.key).distinct(), label)
+        self.table.append(keys.latest_per_key(keys.accepted(writes, self.key), self.key), label)
 
 
 class ConnectorStore:
@@ -98,9 +88,9 @@ class ConnectorStore:
 
     def __init__(self, spark: SparkSession, source: str, options: Mapping[str, str], rejects_path: str):
         self.source, self.options = source, options
-        self.rejects = rejects_table(spark, rejects_path)
+        self.rejects = _rejects_table(spark, rejects_path)
 
     def upsert(self, writes: DataFrame, label: str | None = None) -> None:
-        self.rejects.append(keys.refused(writes), label)
+        self.rejects.append(keys.refused(writes).distinct(), label)
         rows = keys.latest_per_key(keys.accepted(writes)).drop("seq", "event_date")
         rows.write.format(self.source).options(**self.options).mode("append").save()

@@ -3,7 +3,7 @@
 Every write is an ordinary Spark write into a new numbered folder, and counts once Spark has marked it
 with ``_SUCCESS``::
 
-    <path>/write=000000000-replace-<id>/year=2024/month=1/day=1/part-....parquet
+    <path>/write=000000000-replace-<label>/year=2024/month=1/day=1/part-....parquet
     <path>/write=000000001-append-<label>/year=2024/month=1/day=2/part-....parquet
 
 So a stop midway leaves the table as it was, an update costs only its own size, and nothing is ever
@@ -14,10 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickermood.sources import files
 
@@ -25,13 +27,15 @@ WRITE_COLUMN = "write"
 
 
 @dataclass(frozen=True)
-class _Write:
+class Write:
+    """One folder of a table. Its ``kind`` is ``replace``, ``append`` or ``compact``."""
+
     number: int
     kind: str
     label: str
 
     @classmethod
-    def parse(cls, path: str) -> _Write:
+    def parse(cls, path: str) -> Write:
         number, kind, label = path.split("/")[0].removeprefix(f"{WRITE_COLUMN}=").split("-", 2)
         return cls(int(number), kind, label)
 
@@ -45,6 +49,12 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
 
 
+def _pending(writes: list[Write]) -> list[Write]:
+    """The appends that no later replacement or compaction covers."""
+    covered = max((index for index, write in enumerate(writes) if write.kind != "append"), default=-1)
+    return writes[covered + 1 :]
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table made of the finished writes under ``path``.
@@ -63,14 +73,18 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int | None = None
 
-    def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._finished())
+    def latest(self) -> Write | None:
+        """The last finished write that changed the rows; None if there is none."""
+        return next((write for write in reversed(self._finished()) if write.kind != "compact"), None)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on partition columns prune the files that are read."""
         return self._rows(self._partitions(self._finished()).values())
 
+    def read_as_of(self, number: int) -> DataFrame:
+        """The rows as they were after the write with that number."""
+        return self._rows(self._partitions([write for write in self._finished() if write.number <= number]).values())
+
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``rows`` would fall into."""
         partitions = self._partitions(self._finished())
@@ -79,54 +93,61 @@ class Table:
         wanted = names.where(F.col("name").isin(list(partitions))).distinct().collect() if partitions else []
         return self._rows(partitions[row.name] for row in wanted)
 
-    def replace(self, rows: DataFrame) -> None:
+    def read_appends(self, after: int, until: int) -> tuple[DataFrame, DataFrame] | None:
+        """The rows appended between two write numbers, and the rows that their partitions held before.
+
+        None if the table was also replaced or compacted in between.
+        """
+        finished = self._finished()
+        between = [write for write in finished if after < write.number <= until]
+        if _pending(between) != between:
+            return None
+        added = self._partitions(between)
+        earlier = self._partitions([write for write in finished if write.number <= after])
+        return self._rows(added.values()), self._rows(earlier[name] for name in added if name in earlier)
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, _Write(self._next_number(), "replace", uuid4().hex))
+        self._write(rows, Write(self._next_number(), "replace", label or uuid4().hex))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, unless an append with the same ``label`` has finished, as in a replayed batch."""
-        finished = self._finished()
-        if any(write.label == label for write in finished):
+        """Add ``rows``, unless a write with the same ``label`` has finished, as in a replayed batch."""
+        if any(write.label == label for write in self._finished()):
             return
-        self._write(rows, _Write(self._next_number(), "append", label or uuid4().hex))
-        if self.compact_after and len(self._pending(finished)) + 1 >= self.compact_after:
-            self.compact()
+        self._write(rows, Write(self._next_number(), "append", label or uuid4().hex))
+        if self.compact_after:
+            self.compact(self.compact_after)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that several writes hold, so that reading them is a plain scan again."""
+    def compact(self, min_appends: int = 1) -> None:
+        """Rewrite the partitions that were appended to, so that reading them is a plain scan again."""
         finished = self._finished()
-        if pending := self._pending(finished):
+        pending = _pending(finished)
+        if len(pending) >= min_appends:
             appended = tuple(write.folder for write in pending)
             changed = [held for held in self._partitions(finished).values() if held[-1].startswith(appended)]
             # Sharing the number of the last write it covers keeps it before any append made meanwhile.
-            self._write(self._rows(changed), _Write(pending[-1].number, "compact", uuid4().hex))
+            self._write(self._rows(changed), Write(pending[-1].number, "compact", uuid4().hex))
 
     def superseded_folders(self) -> list[str]:
         """Finished writes that no new reader needs, for a retention policy to clear away."""
         finished = self._finished()
-        needed = {_Write.parse(folder) for held in self._partitions(finished).values() for folder in held}
-        # The newest append tells a restarted stream that its last batch is done.
-        needed.update([write for write in finished if write.kind == "append"][-1:], finished[-1:])
+        needed = {Write.parse(folder) for held in self._partitions(finished).values() for folder in held}
+        # The latest label tells a restarted stream that its last batch is done.
+        needed.update([self.latest()], finished[-1:])
         return [f"{self.path}/{write.folder}" for write in finished if write not in needed]
 
-    def _finished(self) -> list[_Write]:
-        return list(map(_Write.parse, files.find(self.spark, self.path, f"{WRITE_COLUMN}=*/_SUCCESS")))
+    def _finished(self) -> list[Write]:
+        return list(map(Write.parse, files.find(self.spark, self.path, f"{WRITE_COLUMN}=*/_SUCCESS")))
 
     def _next_number(self) -> int:
         started = files.find(self.spark, self.path, f"{WRITE_COLUMN}=*")
-        return _Write.parse(started[-1]).number + 1 if started else 0
-
-    @staticmethod
-    def _pending(writes: list[_Write]) -> list[_Write]:
-        """The appends that no later replacement or compaction covers."""
-        covered = max((index for index, write in enumerate(writes) if write.kind != "append"), default=-1)
-        return writes[covered + 1 :]
+        return Write.parse(started[-1]).number + 1 if started else 0
 
-    def _partitions(self, writes: list[_Write]) -> dict[str, list[str]]:
+    def _partitions(self, writes: list[Write]) -> dict[str, list[str]]:
         """Per partition, the folders that hold its current rows, oldest first."""
         start = max((index for index, write in enumerate(writes) if write.kind == "replace"), default=0)
         partitions: dict[str, list[str]] = {}
-        for write in [write for write in writes[start:] if write.kind != "append"] + self._pending(writes):
+        for write in [write for write in writes[start:] if write.kind != "append"] + _pending(writes):
             pattern = "/".join([write.folder, *(f"{name}=*" for name in self.partition_by)])
             for folder in files.find(self.spark, self.path, pattern):
                 name = folder.partition("/")[2]
@@ -137,19 +158,20 @@ class Table:
         settled, overlapping = [], []
         for held in partitions:
             (overlapping if self.merge and len(held) > 1 else settled).extend(held)
-        rows = empty_frame(self.spark, self.schema)
-        if settled:
-            rows = rows.union(self._scan(settled).select(rows.columns))
+        parts = [self._scan(settled)] if settled else []
         if overlapping:
-            rows = rows.union(self.merge(self._scan(overlapping)).select(rows.columns))
-        return rows
+            parts.append(self.merge(self._scan(overlapping)))
+        if not parts:
+            return empty_frame(self.spark, self.schema)
+        columns = StructType.fromDDL(self.schema).names
+        return reduce(DataFrame.union, (part.select(columns) for part in parts))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {WRITE_COLUMN} string").option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, write: _Write) -> None:
-        rows = rows.to(empty_frame(self.spark, self.schema).schema)
+    def _write(self, rows: DataFrame, write: Write) -> None:
+        rows = rows.to(StructType.fromDDL(self.schema))
         if self.partition_by:
             # Rebalancing gathers each small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)

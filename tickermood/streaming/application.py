@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickermood.operators.enrich import Enricher
+from tickermood.sources import files
 from tickermood.sources.store import MentionStore
 from tickermood.sources.topic import FolderTopic, Topic
 from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
 from tickermood.streaming.leaderboard import LiveLeaderboard
 from tickermood.streaming.runner import LIVE, Schedule
+from tickermood.streaming.totals import COMPACT_AFTER
 
 
 class Application:
@@ -24,7 +26,7 @@ class Application:
 
     def __init__(self, spark: SparkSession, path: str, schedule: Schedule = LIVE, topic: Topic | None = None):
         self.spark, self.path, self.schedule = spark, path, schedule
-        self.topic = topic or FolderTopic(f"{path}/topic")
+        self.topic = topic or FolderTopic(files.make_folder(spark, f"{path}/topic"))
         self.store = MentionStore(spark, f"{path}/store")
         self.leaderboard = LiveLeaderboard(self.store, f"{path}/leaderboard")
 
@@ -36,7 +38,10 @@ class Application:
         return start_enrichment(records, enricher, self.leaderboard, checkpoint, self.schedule)
 
     def run(self, lines: DataFrame, symbols: Collection[str], enricher: Enricher) -> None:
-        """Drain the stages one after the other, or run them side by side until either stops."""
+        """Drain the stages one after the other, or run them side by side until either stops.
+
+        While they run, this thread compacts the store, so that no batch has to wait for that.
+        """
         if self.schedule.drain:
             self.start_ingest(lines, symbols).awaitTermination()
             self.start_enrichment(enricher).awaitTermination()
@@ -45,7 +50,7 @@ class Application:
         try:
             stages.append(self.start_enrichment(enricher))
             while not any(stage.awaitTermination(timeout=1) for stage in stages):
-                pass
+                self.store.table.compact(COMPACT_AFTER)
         finally:
             for stage in stages:
                 stage.stop()

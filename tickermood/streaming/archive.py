@@ -32,7 +32,8 @@ class FeedArchive:
         """Record the deliveries and deletions in one batch of feed lines."""
         delivered_id = F.when(F.col("text").isNotNull(), F.col("post_id"))
         both_roles = F.stack(F.lit(2), delivered_id, F.lit(False), "deleted_id", F.lit(True))
-        named = feed.events(spread(lines)).select(both_roles.alias("post_id", "deleted"), "seq", "created_at", "text")
+        events = feed.events(spread(lines), "post_id", "created_at", "text", "deleted_id")
+        named = events.select(both_roles.alias("post_id", "deleted"), "seq", "created_at", "text")
         delivered = ~F.col("deleted")
         entries = named.dropna(subset="post_id").withColumns(
             {"first": F.when(delivered, F.struct("seq", "created_at", "text")), "deliveries": delivered.cast("int")}

@@ -10,7 +10,7 @@ from tickermood.sources.datasets import spread
 from tickermood.sources.store import MentionSink
 from tickermood.sources.topic import decode_records
 from tickermood.streaming import runner
-from tickermood.workspace import cached
+from tickermood.workspace import staged
 
 
 def start_enrichment(
@@ -23,7 +23,7 @@ def start_enrichment(
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(enricher.mentions(decode_records(spread(batch)))) as mentions:
+        with staged(enricher.mentions(decode_records(spread(batch)))) as mentions:
             sink.upsert(mentions, label)
 
     return runner.start_batches(records, apply, checkpoint, schedule)

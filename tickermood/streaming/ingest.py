@@ -7,7 +7,6 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tickermood.functions.messages import MESSAGE_MEMBERS
 from tickermood.operators.watchlist import tracked
 from tickermood.sources import feed
 from tickermood.sources.topic import Topic, encode_posts
@@ -16,7 +15,7 @@ from tickermood.streaming import runner
 
 def tracked_records(lines: DataFrame, symbols: Collection[str]) -> DataFrame:
     """A topic record with just the time and text of each feed line that tags one of the symbols."""
-    return encode_posts(tracked(feed.objects(lines, MESSAGE_MEMBERS), symbols))
+    return encode_posts(tracked(feed.events(lines, "created_at", "text"), symbols))
 
 
 def start_ingest(

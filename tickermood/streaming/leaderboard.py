@@ -1,17 +1,17 @@
-"""The third stage: leaderboards that stay current while writes stream into the store."""
+"""The third stage: leaderboards that follow the store."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickermood.functions.scores import row_totals
+from tickermood.functions.scores import row_totals, summed_totals
 from tickermood.operators import keys
 from tickermood.operators.leaderboard import BOARD_SIZE, boards_from_totals, ticker_totals
 from tickermood.sources.store import MentionStore
 from tickermood.sources.tables import WRITE_COLUMN, Table
 from tickermood.streaming.totals import COMPACT_AFTER, period_totals_table
-from tickermood.workspace import cached
+from tickermood.workspace import staged
 
 _BOARD_SCHEMA = (
     "year int, month int, day int, rank int, ticker string, mention_count bigint, mean_score double, "
@@ -25,11 +25,12 @@ def _newest_boards(rows: DataFrame) -> DataFrame:
 
 
 class LiveLeaderboard:
-    """Upserts into a store and publishes, under ``<path>/boards``, the board of each period touched.
+    """Publishes the board of each period of a store under ``<path>/boards``.
 
-    The boards come from running totals in ``<path>/totals``. A batch adds its winning rows to these and
-    takes out the rows that they replace, so a period is never counted anew. All writes must therefore go
-    through :meth:`upsert`; after any other change to the store, call :meth:`rebuild`.
+    The boards come from running totals in ``<path>/totals``. New rows are added to these and the rows that
+    they replace are taken out, so a period is not counted anew after every batch. The totals are labelled
+    with the number of the last store write that they cover, and are written last, so a refresh that was
+    stopped is simply done again.
     """
 
     def __init__(self, store: MentionStore, path: str, size: int = BOARD_SIZE):
@@ -42,28 +43,40 @@ class LiveLeaderboard:
         """The latest published board of every period, without tickers whose rows were all replaced."""
         return self.boards.read().where(F.col("mention_count") > 0)
 
-    def rebuild(self) -> None:
-        """Count the whole store afresh and publish all its boards."""
-        with cached(ticker_totals(self.store.read(), keys.PERIOD)) as totals:
-            self.boards.replace(boards_from_totals(totals, self.size))
-            self.totals.replace(totals)
-
     def upsert(self, writes: DataFrame, label: str | None = None) -> None:
         """Merge one batch of writes into the store and publish the boards that it changes."""
-        if self.store.table.exists() and not self.totals.exists():
-            self.rebuild()
-        # The store is written last, so a replay of an interrupted batch still sees the rows it replaces.
-        with cached(self.store.winners(writes)) as winners:
-            self.totals.append(self._changes(winners), label)
-            self.boards.append(boards_from_totals(self.totals.read_partitions_of(winners), self.size), label)
-            self.store.commit(winners, keys.refused(writes, self.store.key), label)
-
-    def _changes(self, winners: DataFrame) -> DataFrame:
-        """The totals of the batch's keys after it, less their totals before it."""
+        self.store.upsert(writes, label)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with whatever was written to the store, by this job or another, since the last time."""
+        stored, counted = self.store.table.latest(), self.totals.latest()
+        if stored is None or (counted and counted.label == str(stored.number)):
+            return
+        appends = counted and self.store.table.read_appends(int(counted.label), stored.number)
+        if appends:
+            self._update(self._changes(*appends), str(stored.number))
+        else:
+            self._recount(self.store.table.read_as_of(stored.number), str(stored.number))
+
+    def _recount(self, mentions: DataFrame, label: str) -> None:
+        with staged(ticker_totals(mentions, keys.PERIOD)) as totals:
+            self.boards.replace(boards_from_totals(totals, self.size))
+            self.totals.replace(totals, label)
+
+    def _update(self, changes: DataFrame, label: str) -> None:
+        with staged(changes) as changes:
+            touched = self.totals.read_partitions_of(changes).unionByName(changes)
+            totals = touched.groupBy(*keys.PERIOD, "ticker").agg(*summed_totals())
+            self.boards.append(boards_from_totals(totals, self.size))
+            self.totals.append(changes, label)
+
+    def _changes(self, added: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The totals of the added rows' keys as they are now, less their totals as they were."""
         key = list(self.store.key)
-        before = self.store.table.read_partitions_of(winners).join(winners, key, "left_semi")
-        rivals = before.withColumn("stored", F.lit(True)).unionByName(winners.withColumn("stored", F.lit(False)))
-        # A key has two rivals at most here, the stored row and the batch's winner.
+        before = earlier.join(added, key, "left_semi")
+        rivals = before.withColumn("stored", F.lit(True)).unionByName(added.withColumn("stored", F.lit(False)))
+        # A key has two rivals at most here, the stored row and the added one.
         order = Window.partitionBy(*key).orderBy(*keys.precedence(), "stored")
         sign = (F.row_number().over(order) == 1).cast("int") - F.col("stored").cast("int")
         signed = rivals.withColumn("sign", sign).dropna(subset="ticker")

@@ -33,7 +33,7 @@ class RepostMatches:
     def apply(self, lines: DataFrame, label: str | None = None) -> None:
         """Append the matches that one batch of feed lines completes, whichever side comes second."""
         received_ms = F.unix_millis("received_at").alias("received_ms")
-        delivered = feed.deliveries(spread(lines)).select(
+        delivered = feed.deliveries(spread(lines), "original_id").select(
             "seq", "post_id", received_ms, "original_id", tickers(F.col("text")).alias("tickers")
         )
         # The posts are written last, so a replay of an interrupted batch still finds them new.

@@ -33,18 +33,34 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def _written(frame: DataFrame) -> tuple[DataFrame, str]:
+    """``frame`` as read back from a new folder of its own, and that folder."""
+    folder = new_folder(frame.sparkSession, "intermediate")
+    frame.write.mode("errorifexists").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder), folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a Parquet table of its own and read it back.
 
     This cuts lineage like a checkpoint, and also lets Spark prune columns and plan joins from the
     table's real size. The table is removed when the application ends.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "intermediate")
-    frame.write.mode("errorifexists").parquet(folder)
-    file_system, own_folder = files.locate(spark, folder)
+    stored, folder = _written(frame)
+    file_system, own_folder = files.locate(frame.sparkSession, folder)
     file_system.deleteOnExit(own_folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return stored
+
+
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of a block, so that an endless stream leaves nothing behind."""
+    stored, folder = _written(frame)
+    try:
+        yield stored
+    finally:
+        file_system, own_folder = files.locate(frame.sparkSession, folder)
+        file_system.delete(own_folder, True)
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
