@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same, frame, named_tickers, read_rows, rows_of
-from tickermood.operators import network
+from tickermood.graphs.centrality import page_rank
+from tickermood.graphs.communities import communities
+from tickermood.graphs.components import connected_groups
 from tickermood.plans.network import ticker_centrality, ticker_communities
 
-PAIRS = "ticker_a string, ticker_b string, pair_count bigint"
+PAIRS = "one string, other string, weight bigint"
 
 
 def weight_matrix(data_dir: str) -> tuple[list[str], np.ndarray]:
@@ -55,7 +57,7 @@ def test_centrality_solves_the_page_rank_equation(spark, data_dir):
 def test_centrality_converges_on_a_star_beside_a_chain(spark):
     star = [("HUB", f"S{index:03d}", 1000) for index in range(200)]
     chain = [(*link, 1) for link in pairwise(f"C{index:02d}" for index in range(49))]
-    ranks = {row.ticker: row.centrality for row in network.page_rank(frame(spark, star + chain, PAIRS)).collect()}
+    ranks = {row.node: row.centrality for row in page_rank(frame(spark, star + chain, PAIRS)).collect()}
     assert ranks["HUB"] == pytest.approx((1 + 0.85 * 200) / 1.85 / 250, rel=0.001)
     assert sum(rank for ticker, rank in ranks.items() if ticker[0] == "C") == pytest.approx(49 / 250, rel=0.001)
 
@@ -81,12 +83,12 @@ def test_loosely_tied_cliques_become_communities(spark):
     cliques = [[f"{letter}{index}" for index in range(5)] for letter in "ABCD"]
     links = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)]
     links += [(first[-1], second[0], 1) for first, second in pairwise(cliques)]
-    found = network.communities(frame(spark, links, PAIRS)).select("ticker", "community")
+    found = communities(frame(spark, links, PAIRS)).select("node", "community")
     assert rows_of(found) == [(ticker, clique[0]) for clique in cliques for ticker in clique]
 
 
 def test_a_long_shuffled_chain_is_one_group(spark):
     chain = [f"T{number:03d}" for number in np.random.default_rng(1).permutation(500)]
     links = [(*sorted(link), 1) for link in [*pairwise(chain), ("X", "Y")]]
-    groups = network.connected_groups(frame(spark, links, PAIRS))
+    groups = connected_groups(frame(spark, links, PAIRS))
     assert rows_of(groups) == [*((ticker, "T000", 500) for ticker in sorted(chain)), ("X", "X", 2), ("Y", "X", 2)]

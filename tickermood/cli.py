@@ -14,9 +14,9 @@ from tickermood import maintenance
 from tickermood.learning import classifiers
 from tickermood.learning.features import with_labels
 from tickermood.operators import keys
+from tickermood.operators import leaderboard as boards
 from tickermood.operators.audience import ReachSummaries
 from tickermood.operators.enrich import Enricher
-from tickermood.operators.leaderboard import chart_payload, leaderboard
 from tickermood.operators.ranking import numbered
 from tickermood.operators.watchlist import WATCHLIST_SIZE, tracked_symbols
 from tickermood.plans.catalog import QUERIES
@@ -164,11 +164,17 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
     start_enrichment(records, enricher, sink, args.checkpoint, _schedule(args)).awaitTermination()
 
 
+@_command("--store --as-of", "--by-date --output")
+def leaderboard(spark: SparkSession, args: Namespace) -> None:
+    """Rank the tickers of a date's period, reading only that partition of the store."""
+    _deliver(boards.leaderboard(_store(spark, args).read_period(args.as_of)), args)
+
+
 @_command("--store --as-of --output", "--by-date")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Export the leaderboard of a date's period as the chart's JSON document."""
-    board = leaderboard(_store(spark, args).read_period(args.as_of))
-    publish_payload(chart_payload(board), args.output)
+    board = boards.leaderboard(_store(spark, args).read_period(args.as_of))
+    publish_payload(boards.chart_payload(board), args.output)
 
 
 @_command("--store --as-of", "--by-date --output")

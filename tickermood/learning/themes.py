@@ -1,64 +1,79 @@
-"""Discovering what stored posts are about, by latent Dirichlet allocation."""
+"""Discovering what stored posts are about.
+
+A post is too short to show a theme, so the posts of each ticker are pooled. That links tickers to words,
+and a *theme* is a community of this network: words that the same tickers share. Their number comes from
+the data. The posts are read twice however long the search takes, and no vocabulary is ever collected.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermood.functions.expressions import constant, once
-from tickermood.functions.scores import mean_score, row_totals, sentiment_class, summed_totals
+from tickermood.functions.scores import TOTALS, mean_score, row_totals, sentiment_class, summed_totals
 from tickermood.functions.text import words
-from tickermood.learning.features import commonest_words, vectorizer, word_counts
+from tickermood.graphs.communities import communities
+from tickermood.operators.joins import lookup_join
 from tickermood.operators.ranking import top_per_group
-from tickermood.sources.datasets import spread
-from tickermood.sources.tables import empty_frame
-from tickermood.workspace import cached, materialize, materialize_measured
+from tickermood.workspace import materialize, materialize_measured
+
+# Two uses of a telling word are this many times likelier than chance to be about the same ticker.
+MIN_CONCENTRATION = 2.0
+# Words added to the size of every pool, so that a coincidence in a tiny one proves little.
+_PRIOR_POOL_SIZE = 200
+
 
-VOCABULARY_SIZE = 1 << 16
-# A word in more than this share of all texts says nothing about a theme.
-MAX_TEXT_SHARE = 0.3
+def _telling(pools: DataFrame, all_uses: int, min_texts: int) -> DataFrame:
+    """The words that keep to some tickers, with their ``count``. Filler and opinions go with all of them."""
+    sizes = pools.groupBy("ticker").agg((F.sum("count") + _PRIOR_POOL_SIZE).alias("size"))
+    count = F.col("count").cast("double")
+    coincidences = F.sum(count * (count - 1) * all_uses / F.col("size")).alias("coincidences")
+    per_word = lookup_join(pools, sizes, ["ticker"]).groupBy("word").agg(F.sum("count").alias("count"), coincidences)
+    telling = per_word.where((count >= min_texts) & (F.col("coincidences") >= MIN_CONCENTRATION * count * (count - 1)))
+    symbols = sizes.select(F.lower("ticker").alias("word"))
+    return materialize(telling.join(symbols, "word", "left_anti").select("word", "count"))
 
-_SCHEMA = (
-    "topic int, words array<string>, tickers array<string>, mention_count bigint, mean_score double, "
-    "sentiment_class string"
-)
+
+def _themed(pools: DataFrame, telling: DataFrame) -> DataFrame:
+    """Add each telling word's ``community``. Links count on a log scale, so no one ticker shapes a theme."""
+    # No word holds a space, so one in front keeps the tickers apart from the words.
+    links = lookup_join(pools, telling.select("word"), ["word"], "left_semi").select(
+        F.concat(F.lit(" "), "ticker"), "word", F.ceil(F.log2(F.col("count") + 1))
+    )
+    return materialize(telling.join(communities(links).select(F.col("node").alias("word"), "community"), "word"))
 
 
-def discover(mentions: DataFrame, themes: int = 8, shown: int = 10, min_texts: int = 3, seed: int = 7) -> DataFrame:
-    """A row per theme: its ``shown`` likeliest words and most mentioned tickers, and its posts' figures.
+def _leading(counts: DataFrame, item: str, count: str, shown: int) -> DataFrame:
+    """Per community, the array of its ``shown`` items with the highest count."""
+    ranked = top_per_group(counts.dropna(subset=item), ["community"], [F.desc(count), item], shown)
+    return ranked.groupBy("community").agg(F.sort_array(F.collect_list(F.struct("rank", item)))[item].alias(f"{item}s"))
+
+
+def discover(mentions: DataFrame, shown: int = 10, min_texts: int = 5) -> DataFrame:
+    """A row per theme, named after its commonest word, with its top words and tickers and its posts' figures.
 
     Copies of a text are learned from once, so that a campaign cannot claim a theme, but they all count in
-    the figures. A post belongs to its strongest theme, or to none if it has no word of the vocabulary.
+    the figures. A post belongs to the theme that most of its telling words do, or to none if it has none.
     """
     copies = mentions.groupBy("ticker", "cleaned_tweet").agg(*row_totals())
-    texts, measured = materialize_measured(copies, size=F.count("*"))
-    documents = spread(texts).withColumn("words", F.array_distinct(words(F.col("cleaned_tweet"))))
-
-    is_stop_word = F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english"))
-    telling = ~is_stop_word & F.col("count").between(min_texts, MAX_TEXT_SHARE * measured["size"])
-    symbols = texts.select(F.lower("ticker").alias("word")).distinct()
-    vocabulary = commonest_words(word_counts(documents).where(telling).join(symbols, "word", "left_anti"), VOCABULARY_SIZE)
-    if not vocabulary:
-        return empty_frame(mentions.sparkSession, _SCHEMA)
-
-    with cached(vectorizer(vocabulary).transform(documents).drop("cleaned_tweet", "words")) as vectors:
-        model = LDA(k=themes, optimizer="online", maxIter=20, subsamplingRate=0.1, learningOffset=2.0, seed=seed).fit(vectors)
-        mixes = model.transform(vectors).select("*", once(vector_to_array("topicDistribution")).alias("mix"))
-        topic = (F.array_position("mix", F.array_max("mix")) - 1).cast("int").alias("topic")
-        totals = materialize(mixes.where(F.array_max("mix") > 0).groupBy(topic, "ticker").agg(*summed_totals()))
-
-    leaders = top_per_group(totals.dropna(subset="ticker"), ["topic"], [F.desc("mention_count"), "ticker"], shown)
-    in_rank_order = F.sort_array(F.collect_list(F.struct("rank", "ticker")))["ticker"]
-    terms = constant(vocabulary, "array<string>")
-    wording = model.describeTopics(shown).select("topic", F.transform("termIndices", lambda at: terms[at]).alias("words"))
+    bag = F.array_distinct(words(F.col("cleaned_tweet")))
+    texts = materialize(copies.select(F.monotonically_increasing_id().alias("id"), "ticker", *TOTALS, bag.alias("bag")))
+    uses = texts.withColumn("word", F.explode("bag")).drop("bag")
+
+    pooled = uses.dropna(subset="ticker").groupBy("ticker", "word").count()
+    pools, measured = materialize_measured(pooled, uses=F.sum("count"))
+    themed = _themed(pools, _telling(pools, measured["uses"] or 0, min_texts))
+
+    votes = lookup_join(uses, themed.drop("count"), ["word"]).groupBy("id", "ticker", *TOTALS)
+    placed = votes.agg(F.mode("community", deterministic=True).alias("community"))
+    totals = materialize(placed.groupBy("community", "ticker").agg(*summed_totals()))
     return (
-        wording.join(totals.groupBy("topic").agg(*summed_totals()), "topic")
-        .join(leaders.groupBy("topic").agg(in_rank_order.alias("tickers")), "topic", "left")
+        totals.groupBy("community")
+        .agg(*summed_totals())
+        .join(_leading(themed, "word", "count", shown), "community")
+        .join(_leading(totals, "ticker", "mention_count", shown), "community", "left")
         .select(
-            "topic",
+            F.col("words")[0].alias("theme"),
             "words",
             F.coalesce("tickers", F.array()).alias("tickers"),
             "mention_count",

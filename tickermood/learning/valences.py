@@ -1,4 +1,4 @@
-"""Learning what words are worth in market talk: from readers' labels, or from how the words are used."""
+"""Learning what words are worth in market talk, from readers' labels."""
 
 from __future__ import annotations
 
@@ -14,9 +14,6 @@ from tickermood.functions.text import words
 from tickermood.learning.features import commonest_words, vectorizer, word_counts
 from tickermood.operators.enrich import cleaned_text
 from tickermood.operators.joins import lookup_join
-from tickermood.sources.datasets import SCHEMAS
-from tickermood.sources.dictionaries import sentiment_rules_from
-from tickermood.sources.tables import empty_frame
 from tickermood.workspace import materialize, materialize_measured
 
 # The most weights that are fitted as one vector, which goes to every executor.
@@ -94,67 +91,3 @@ def from_labels(
         weights = _ridge_by_joins(documents, vocabulary, penalty, posts["size"])
     rated = lexicon.select(F.col("token").alias("word"), F.col("valence").alias("lexicon_valence"))
     return vocabulary.withColumnRenamed("count", "post_count").join(weights, "word").join(rated, "word", "left")
-
-
-def _usage(posts: DataFrame, emoji: EmojiNames, lexicon: DataFrame) -> DataFrame:
-    """How often each word stands in each *context*: after which word, and in a post of which mood.
-
-    The mood is the sign of the valences of the post's other words. Copies of a text count once.
-    """
-    rules = sentiment_rules_from(lexicon, empty_frame(posts.sparkSession, SCHEMAS["modifier_words"]))
-    without_cashtags = F.regexp_replace("text", r"\$\p{L}+", " ")
-    texts = posts.select(once(without_cashtags).alias("text")).select(cleaned_text(F.col("text"), emoji).alias("text"))
-    rated = rules.plain_valences(texts.distinct(), F.col("text"))
-    total = F.aggregate("valences", F.lit(0.0), lambda so_far, valence: F.coalesce(valence + so_far, so_far))
-    each = rated.withColumn("total", total).select("words", "total", F.posexplode("valences").alias("at", "valence"))
-    mood = F.signum(F.rint((F.col("total") - F.coalesce("valence", F.lit(0.0))) * 1000)).cast("int")
-    return each.groupBy(
-        F.get("words", "at").alias("word"),
-        "valence",
-        F.coalesce(F.get("words", F.col("at") - 1), F.lit("")).alias("after"),
-        mood.alias("mood"),
-    ).agg(F.count("*").alias("uses"))
-
-
-def from_usage(
-    posts: DataFrame, emoji: EmojiNames, lexicon: DataFrame, min_uses: int = 5, min_likeness: float = 0.6
-) -> DataFrame:
-    """Valences for the unrated words that are used like rated ones, learned without labels.
-
-    Valence flows from rated words to the contexts that they stand in, and on to the other words in those
-    contexts, so words are never compared pair by pair. ``likeness`` is the share of rated words in a word's
-    contexts, relative to that of a typical rated word. Averaging pulls every estimate towards the middle;
-    that is undone by a line fitted to the rated words, each estimated as if it were unrated.
-    """
-    usage = materialize(_usage(posts, emoji, lexicon))
-    uses, valence = F.col("uses"), F.col("valence")
-    own = {"all": uses, "rated": F.when(valence.isNotNull(), uses).otherwise(0), "mass": F.coalesce(uses * valence, F.lit(0.0))}
-    contexts = usage.groupBy("after", "mood").agg(*(F.sum(part).alias(name) for name, part in own.items()))
-    others = {name: F.col(name) - part for name, part in own.items()}
-    reach = uses / (others["all"] + 1)
-    estimates = (
-        lookup_join(usage, contexts, ["after", "mood"])
-        .groupBy("word", "valence")
-        .agg(
-            F.sum(uses).alias("occurrences"),
-            (F.sum(reach * others["rated"]) / F.sum(uses)).alias("rated_share"),
-            F.try_divide(F.sum(reach * others["mass"]), F.sum(reach * others["rated"])).alias("estimate"),
-        )
-        .where(F.col("occurrences") >= min_uses)
-    )
-    known = F.when(valence.isNotNull(), F.col("estimate"))
-    estimates, fit = materialize_measured(
-        estimates,
-        typical_share=F.avg(F.when(valence.isNotNull(), F.col("rated_share"))),
-        slope=F.greatest(F.regr_slope(valence, F.col("estimate")), F.lit(1.0)),
-        mean_estimate=F.avg(known),
-        mean_valence=F.avg(F.when(known.isNotNull(), valence)),
-    )
-    stretched = (F.col("estimate") - F.lit(fit["mean_estimate"])) * fit["slope"] + F.lit(fit["mean_valence"])
-    candidates = estimates.where(valence.isNull()).select(
-        "word",
-        "occurrences",
-        F.round(F.try_divide("rated_share", F.lit(fit["typical_share"])), 3).alias("likeness"),
-        F.round(F.greatest(F.least(stretched, F.lit(4.0)), F.lit(-4.0)), 2).alias("valence"),
-    )
-    return candidates.where(F.col("likeness") >= min_likeness)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermood.learning import activity, classifiers, evaluation, themes, valences
+from tickermood.learning import activity, classifiers, evaluation, expansion, themes, valences
 from tickermood.learning.features import with_labels
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.watchlist import tracked_symbols
@@ -41,7 +41,7 @@ def learned_valences(spark: SparkSession, data_dir: str) -> DataFrame:
 def lexicon_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valences for unrated slang, spread from the rated words that are used alike."""
     emoji, lexicon = read_emoji_names(spark, data_dir), read_table(spark, data_dir, "lexicon")
-    return valences.from_usage(_posts(spark, data_dir), emoji, lexicon)
+    return expansion.expand_lexicon(_posts(spark, data_dir), emoji, lexicon)
 
 
 def suggest_ticker(spark: SparkSession, data_dir: str) -> DataFrame:

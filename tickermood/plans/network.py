@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickermood.operators import network, pairs
+from tickermood.graphs.centrality import page_rank
+from tickermood.graphs.communities import communities
+from tickermood.graphs.components import connected_groups
+from tickermood.operators import pairs
 from tickermood.sources.datasets import read_table
 
 
@@ -24,14 +27,14 @@ def ticker_basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each ticker is in the network of co-mentions."""
-    return network.page_rank(_baskets(spark, data_dir).pair_counts())
+    return page_rank(_baskets(spark, data_dir).pair_counts()).withColumnRenamed("node", "ticker")
 
 
 def ticker_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of tickers that chains of strong co-mention connect, such as baskets promoted together."""
-    return network.connected_groups(pairs.strong_links(_baskets(spark, data_dir)))
+    return connected_groups(pairs.strong_links(_baskets(spark, data_dir))).withColumnRenamed("node", "ticker")
 
 
 def ticker_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The communities of tickers that people discuss together."""
-    return network.communities(_baskets(spark, data_dir).pair_counts())
+    return communities(_baskets(spark, data_dir).pair_counts()).withColumnRenamed("node", "ticker")
