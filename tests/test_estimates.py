@@ -85,8 +85,23 @@ def test_quantiles_stand_near_their_rank(spark, data_dir):
             assert bisect_left(ordered, estimate) + 1 - slack <= share * size <= bisect_right(ordered, estimate) + slack
 
 
-def test_every_dominant_phrase_is_found(spark, data_dir):
+def phrase_counts(data_dir: str) -> Counter:
     texts = (row["cleaned_tweet"].lower().split() for row in read_rows(data_dir, "mentions"))
-    exact = Counter(" ".join(pair) for words in texts for pair in pairwise(words))
-    expected = [(phrase, count) for phrase, count in exact.items() if count * 1000 >= exact.total()]
-    assert sorted(wording.approx_top_phrases(spark, data_dir).collect()) == sorted(expected) != []
+    return Counter(" ".join(pair) for words in texts for pair in pairwise(words))
+
+
+def test_every_dominant_phrase_is_found(spark, data_dir):
+    exact = phrase_counts(data_dir)
+    total = exact.total()
+    expected = [(phrase, count) for phrase, count in exact.items() if count * 1000 >= total]
+    assert sorted(wording.approx_top_phrases(spark, data_dir, exact=True).collect()) == sorted(expected) != []
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "large_dir"])
+def test_sketched_phrases_keep_their_error_bound(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact, estimated = phrase_counts(data_dir), dict(wording.approx_top_phrases(spark, data_dir).collect())
+    threshold = exact.total() / 1000
+    assert set() < {phrase for phrase, count in exact.items() if count >= threshold} <= estimated.keys()
+    for phrase, estimate in estimated.items():
+        assert max(exact[phrase], threshold) <= estimate <= exact[phrase] + threshold / 4

@@ -108,6 +108,11 @@ def test_learned_valences_are_the_ridge_solution(spark, data_dir):
     assert_ridge_solution(spark, data_dir)
 
 
+def test_a_larger_vocabulary_is_fitted_iteratively(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(valences, "MAX_EXACT_WEIGHTS", 3)
+    assert_ridge_solution(spark, sample_dir)
+
+
 def test_a_vocabulary_too_large_for_one_vector_is_fitted_by_joins(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(valences, "MAX_VECTOR_WEIGHTS", 3)
     assert_ridge_solution(spark, awkward_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
 from datetime import date, datetime
 from itertools import count
 
@@ -169,17 +170,29 @@ def test_the_same_enrichment_serves_a_stream(spark, awkward_dir, tmp_path):
     assert_same(spark.read.parquet(f"{tmp_path}/mentions"), run_sql(posts_sql.ENRICH_MESSAGES, awkward_dir))
 
 
-def test_live_stages_take_up_lines_as_they_arrive(spark, awkward_dir, tmp_path):
-    application = Application(spark, f"{tmp_path}/home", Schedule("200 milliseconds"))
+def test_enrichment_may_start_before_anything_was_published(spark, awkward_dir, tmp_path):
+    application = Application(spark, str(tmp_path), DRAIN)
+    application.start_enrichment(Enricher.load(spark, awkward_dir)).awaitTermination()
+    assert application.store.read().count() == 0
+
+
+def test_the_live_application_takes_up_lines_as_they_arrive(spark, awkward_dir, tmp_path):
+    application = Application(spark, f"{tmp_path}/home", Schedule("200 milliseconds", compact_after=2))
     symbols = tracked_symbols(newest_listing(read_table(spark, awkward_dir, "listing_lines")))
     lines = read_stream(spark, deliver(tmp_path / "feed", [], "raw_feed"), SCHEMAS["raw_feed"])
-    stages = [application.start_enrichment(Enricher.load(spark, awkward_dir)), application.start_ingest(lines, symbols)]
-    try:
-        for rows in batches(awkward_dir, "raw_feed", 2):
-            deliver(tmp_path / "feed", rows, "raw_feed")
-            for stage in reversed(stages):
-                stage.processAllAvailable()
-    finally:
-        for stage in stages:
-            stage.stop()
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(application.run, lines, symbols, Enricher.load(spark, awkward_dir))
+        try:
+            while len(spark.streams.active) < 2 and not running.done():
+                wait([running], timeout=0.1)
+            for rows in batches(awkward_dir, "raw_feed", 3):
+                deliver(tmp_path / "feed", rows, "raw_feed")
+                # Twice over, so that the topic's reader has a turn after its writer.
+                for stage in spark.streams.active * 2:
+                    stage.processAllAvailable()
+        finally:
+            for stage in spark.streams.active[:1]:
+                stage.stop()
+        running.result()
+    assert spark.streams.active == [] and any(tmp_path.glob("home/store/mentions/*-compact-*"))
     assert_same(application.leaderboard.read(), run_sql(streams_sql.FEED_TO_DASHBOARD, awkward_dir))

@@ -26,10 +26,10 @@ from tickermood.sources.dashboard import publish_payload
 from tickermood.sources.datasets import SCHEMAS, read_stream
 from tickermood.sources.dictionaries import read_sentiment_rules
 from tickermood.sources.feed import stream_text_feed
-from tickermood.sources.store import ConnectorStore, MentionSink, MentionStore
+from tickermood.sources.store import ConnectorStore, MentionStore
 from tickermood.sources.topic import encode_posts, topic_at
 from tickermood.streaming.alerts import SentimentAlerts
-from tickermood.streaming.application import Application
+from tickermood.streaming.application import Application, supervise
 from tickermood.streaming.archive import FeedArchive
 from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
@@ -55,6 +55,7 @@ OPTIONS = {
     "--batch-limit": {"type": int, "help": "most files, or Kafka records, per batch"},
     "--by-date": {"action": "store_true", "help": "the store is also keyed by calendar date and ticker"},
     "--checkpoint": {"help": "shared folder from which the stream resumes"},
+    "--compact-after": {"type": int, "default": Schedule.compact_after, "help": "batches between compactions"},
     "--connector": {"nargs": "+", "metavar": "WORD", "help": "write to a database: its format, then key=value"},
     "--data": {"help": "folder that holds the input tables as <name>.parquet"},
     "--dictionaries": {"help": "folder that holds lexicon, modifier_words and emoji_names"},
@@ -85,6 +86,7 @@ Command = Callable[[SparkSession, Namespace], None]
 
 _COMMANDS: dict[Command, tuple[list[str], list[str]]] = {}
 _PACING = "--interval --drain --batch-limit"
+_STORING = "--by-date --leaderboard --compact-after"
 
 
 def _command(required: str, optional: str = "") -> Callable[[Command], Command]:
@@ -109,7 +111,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def _schedule(args: Namespace) -> Schedule:
-    return Schedule(args.interval, args.drain)
+    return Schedule(args.interval, args.drain, getattr(args, "compact_after", Schedule.compact_after))
 
 
 def _symbols(spark: SparkSession, args: Namespace) -> list[str]:
@@ -126,17 +128,16 @@ def _store(spark: SparkSession, args: Namespace) -> MentionStore:
     return MentionStore.by_date(spark, args.store) if args.by_date else MentionStore(spark, args.store)
 
 
-def _sink(spark: SparkSession, args: Namespace) -> MentionSink:
-    store = _store(spark, args)
-    return LiveLeaderboard(store, args.leaderboard) if args.leaderboard else store
+def _boards(store: MentionStore, args: Namespace) -> LiveLeaderboard | None:
+    return LiveLeaderboard(store, args.leaderboard) if args.leaderboard else None
 
 
 def _refresh_leaderboard(store: MentionStore, args: Namespace) -> None:
-    if args.leaderboard:
-        LiveLeaderboard(store, args.leaderboard).refresh()
+    if live := _boards(store, args):
+        live.refresh()
 
 
-@_command("--listing --feed --dictionaries --home", f"--size --json-lines --topic {_PACING}")
+@_command("--listing --feed --dictionaries --home", f"--size --json-lines --topic --compact-after {_PACING}")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole application: feed to topic to store to leaderboards."""
     topic = topic_at(args.topic, args.batch_limit) if args.topic else None
@@ -151,17 +152,20 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     start_ingest(lines, symbols, topic_at(args.topic), args.checkpoint, _schedule(args)).awaitTermination()
 
 
-@_command("--topic --dictionaries --store --checkpoint", f"--by-date --leaderboard --connector {_PACING}")
+@_command("--topic --dictionaries --store --checkpoint", f"--connector {_STORING} {_PACING}")
 def enrich(spark: SparkSession, args: Namespace) -> None:
     """Score the topic's messages and upsert their mentions into the store."""
-    sink = _sink(spark, args)
+    records = topic_at(args.topic, args.batch_limit).subscribe(spark)
+    enricher, schedule = Enricher.load(spark, args.dictionaries), _schedule(args)
     if args.connector:
         source, *settings = args.connector
         options = dict(setting.split("=", 1) for setting in settings)
-        sink = ConnectorStore(spark, source, options, f"{args.store}/rejects")
-    records = topic_at(args.topic, args.batch_limit).subscribe(spark)
-    enricher = Enricher.load(spark, args.dictionaries)
-    start_enrichment(records, enricher, sink, args.checkpoint, _schedule(args)).awaitTermination()
+        database = ConnectorStore(spark, source, options, f"{args.store}/rejects")
+        start_enrichment(records, enricher, database, args.checkpoint, schedule).awaitTermination()
+    else:
+        store = _store(spark, args)
+        stage = start_enrichment(records, enricher, store, args.checkpoint, schedule)
+        supervise([stage], store, schedule, _boards(store, args))
 
 
 @_command("--store --as-of", "--by-date --output")
@@ -183,11 +187,12 @@ def partition(spark: SparkSession, args: Namespace) -> None:
     _deliver(numbered(_store(spark, args).read_period(args.as_of), keys.newest_first()), args)
 
 
-@_command("--writes --store --checkpoint", f"--by-date --leaderboard {_PACING}")
+@_command("--writes --store --checkpoint", f"{_STORING} {_PACING}")
 def stream_writes(spark: SparkSession, args: Namespace) -> None:
     """Upsert a stream of scored rows into the store."""
     writes = read_stream(spark, args.writes, SCHEMAS["mention_writes"], args.batch_limit)
-    start_batches(writes, _sink(spark, args).upsert, args.checkpoint, _schedule(args)).awaitTermination()
+    store, schedule = _store(spark, args), _schedule(args)
+    supervise([start_batches(writes, store.upsert, args.checkpoint, schedule)], store, schedule, _boards(store, args))
 
 
 @_command("view --source --output --checkpoint", _PACING)
@@ -248,10 +253,9 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold upserts into the store's partitions, and print the folders that are no longer needed."""
     store = _store(spark, args)
-    for table in (store.table, store.rejects):
-        table.compact()
-        for folder in table.superseded_folders():
-            print(folder)
+    store.compact()
+    for folder in store.table.superseded_folders() + store.rejects.superseded_folders():
+        print(folder)
 
 
 @_command("--writes --output", "--key")

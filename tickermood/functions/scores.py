@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SCORE_UNITS = 10_000
 CLASS_THRESHOLD = 0.3
 CLASSES = ("negative", "neutral", "positive")
 TOTALS = ("mention_count", "scored_count", "score_sum")
@@ -22,7 +23,7 @@ def _column(value: Column | str) -> Column:
 
 def score_units(score: Column | str = "sentiment_score") -> Column:
     """A score in whole ten-thousandths."""
-    return F.rint(_column(score) * 10_000).cast("bigint")
+    return F.rint(_column(score) * SCORE_UNITS).cast("bigint")
 
 
 def row_totals(weight: Column | int = 1) -> list[Column]:

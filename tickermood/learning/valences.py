@@ -16,16 +16,28 @@ from tickermood.operators.enrich import cleaned_text
 from tickermood.operators.joins import lookup_join
 from tickermood.workspace import materialize, materialize_measured
 
+# The most weights that are solved for directly, which takes a matrix of their number squared.
+MAX_EXACT_WEIGHTS = 1 << 11
 # The most weights that are fitted as one vector, which goes to every executor.
 MAX_VECTOR_WEIGHTS = 1 << 21
 _WEIGHT_TOLERANCE = 0.002
 
 
-def _ridge_by_vector(documents: DataFrame, vocabulary: DataFrame, penalty: float, scale: float) -> DataFrame:
-    """Fit with MLlib. It averages the errors and standardises the target, which ``scale`` undoes."""
+def _ridge_by_vector(
+    documents: DataFrame, vocabulary: DataFrame, penalty: float, size: int, deviation: float
+) -> DataFrame:
+    """Fit with MLlib: exactly and in one pass for a small vocabulary, otherwise by L-BFGS.
+
+    MLlib averages the errors and standardises the target, so the penalty and the tolerance are rescaled.
+    """
     terms = commonest_words(vocabulary, MAX_VECTOR_WEIGHTS)
     regression = LinearRegression(
-        labelCol="target", regParam=penalty * scale, standardization=False, solver="l-bfgs", maxIter=1000, tol=1e-9
+        labelCol="target",
+        regParam=penalty * deviation / size,
+        standardization=False,
+        solver="normal" if len(terms) <= MAX_EXACT_WEIGHTS else "l-bfgs",
+        maxIter=5000,
+        tol=penalty * _WEIGHT_TOLERANCE**2 / size,
     )
     weights = regression.fit(vectorizer(terms).transform(documents)).coefficients.toArray()
     return documents.sparkSession.createDataFrame(pa.table({"word": terms, "weight": weights}))
@@ -44,7 +56,9 @@ def _ridge_by_joins(documents: DataFrame, vocabulary: DataFrame, penalty: float,
     progress = {"energy": F.sum(residual * scaled), "squared_residual": F.sum(residual * residual)}
 
     mean_target = documents.agg(F.avg("target")).first()[0]
-    start = holds.groupBy("word").agg(F.count("*").alias("count"), F.sum(F.col("target") - mean_target).alias("residual"))
+    start = holds.groupBy("word").agg(
+        F.count("*").alias("count"), F.sum(F.col("target") - mean_target).alias("residual")
+    )
     state, now = materialize_measured(start.withColumns({"weight": F.lit(0.0), "direction": scaled}), **progress)
     while now["squared_residual"] > (penalty * _WEIGHT_TOLERANCE) ** 2:
         per_post = (
@@ -60,7 +74,8 @@ def _ridge_by_joins(documents: DataFrame, vocabulary: DataFrame, penalty: float,
         )
         step = now["energy"] / (sums["curvature"] - size * sums["mean_change"] ** 2)
         effect = F.col("change") - count * sums["mean_change"] + penalty * direction
-        stepped = moved.withColumns({"weight": F.col("weight") + step * direction, "residual": residual - step * effect})
+        weight = F.col("weight") + step * direction
+        stepped = moved.withColumns({"weight": weight, "residual": residual - step * effect})
         before, (state, now) = now, materialize_measured(stepped.drop("change"), **progress)
         state = state.withColumn("direction", scaled + now["energy"] / before["energy"] * direction)
     return state.select("word", "weight")
@@ -86,7 +101,7 @@ def from_labels(
     if not terms["size"] or not posts["deviation"]:
         weights = vocabulary.select("word", F.lit(0.0).alias("weight"))
     elif terms["size"] <= MAX_VECTOR_WEIGHTS:
-        weights = _ridge_by_vector(documents, vocabulary, penalty, posts["deviation"] / posts["size"])
+        weights = _ridge_by_vector(documents, vocabulary, penalty, posts["size"], posts["deviation"])
     else:
         weights = _ridge_by_joins(documents, vocabulary, penalty, posts["size"])
     rated = lexicon.select(F.col("token").alias("word"), F.col("valence").alias("lexicon_valence"))

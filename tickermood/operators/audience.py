@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickermood.functions.expressions import once
-from tickermood.functions.scores import mean_score, score_units
+from tickermood.functions.scores import mean_score, score_units, sentiment_class
 from tickermood.functions.tags import tickers
 from tickermood.functions.times import utc_date
 from tickermood.operators.enrich import Enricher
@@ -43,28 +43,71 @@ def top_authors(lines: DataFrame, k: int = 3) -> DataFrame:
     return shares.dropna(subset="author_id")
 
 
-def follower_weighted(lines: DataFrame, enricher: Enricher) -> DataFrame:
-    """Each ticker's plain mean score beside the mean weighted by the followers that its posts reached."""
-    weight = F.greatest("followers", F.lit(0)).alias("weight")
-    named = feed.deliveries(lines, "followers").select(
-        "post_id", "seq", weight, "text", once(tickers(F.col("text"))).alias("tickers")
-    )
+def _scored_tickers(lines: DataFrame, enricher: Enricher, field: str) -> DataFrame:
+    """A row per post and ``ticker``, with one more field of the feed and the post's score in ``units``."""
+    named = feed.deliveries(lines, field).select("*", once(tickers(F.col("text"))).alias("tickers"))
     # Scoring comes first so that no text is shuffled, and is spared where no ticker would use the score.
     scored = enricher.scored(named.withColumn("text", F.when(F.size("tickers") > 0, F.col("text"))))
-    posts = feed.first_deliveries(scored.select("post_id", "seq", "weight", "tickers", score_units().alias("units")))
-    wide_weight = F.col("weight").cast("decimal(19, 0)")
+    posts = feed.first_deliveries(scored.select("post_id", "seq", field, "tickers", score_units().alias("units")))
+    return posts.select(F.explode("tickers").alias("ticker"), field, "units")
+
+
+def follower_weighted(lines: DataFrame, enricher: Enricher) -> DataFrame:
+    """Each ticker's plain mean score beside the mean weighted by the followers that its posts reached."""
+    weight = F.greatest("followers", F.lit(0))
+    wide_weight = weight.cast("decimal(19, 0)")
     return (
-        posts.select(F.explode("tickers").alias("ticker"), "weight", "units")
+        _scored_tickers(lines, enricher, "followers")
         .groupBy("ticker")
         .agg(
             F.count("*").alias("post_count"),
-            F.sum("weight").alias("total_weight"),
+            F.sum(weight).alias("total_weight"),
             mean_score(F.sum("units"), F.count("*")),
             mean_score(F.sum(wide_weight * F.col("units")), F.sum(wide_weight)).alias("weighted_score"),
         )
     )
 
 
+def author_balanced(lines: DataFrame, enricher: Enricher) -> DataFrame:
+    """Each ticker's plain mean score beside the mean of its authors' own rounded means, and their classes."""
+    signed = _scored_tickers(lines, enricher, "author_id").dropna(subset="author_id")
+    authors = signed.groupBy("ticker", "author_id").agg(
+        F.count("*").alias("posts"), F.sum("units").alias("units"), mean_score(F.sum("units"), F.count("*"))
+    )
+    return authors.groupBy("ticker").agg(
+        F.sum("posts").alias("post_count"),
+        F.count("*").alias("author_count"),
+        mean_score(F.sum("units"), F.sum("posts")),
+        mean_score(F.sum(score_units("mean_score")), F.count("*")).alias("balanced_score"),
+        F.count_if(sentiment_class("mean_score") == "positive").alias("positive_authors"),
+        F.count_if(sentiment_class("mean_score") == "negative").alias("negative_authors"),
+    )
+
+
+def cascades(lines: DataFrame) -> DataFrame:
+    """Per reposted post, arrived or not: how often, by how many authors and over what time it was reposted.
+
+    An author's followers count once, at their peak. ``tickers`` are those that the earliest repost names.
+    """
+    delivered = feed.deliveries(lines, "original_id", "author_id", "followers")
+    posts = feed.first_deliveries(delivered.withColumn("tickers", tickers(F.col("text"))).drop("text"))
+    by_author = posts.dropna(subset="original_id").groupBy("original_id", "author_id")
+    authors = by_author.agg(
+        F.count("*").alias("reposts"),
+        F.greatest(F.max("followers"), F.lit(0)).alias("followers"),
+        F.min(F.struct("received_at", "seq", "tickers")).alias("first"),
+        F.max("received_at").alias("last"),
+    )
+    return authors.groupBy("original_id").agg(
+        F.min("first")["tickers"].alias("tickers"),
+        F.sum("reposts").alias("repost_count"),
+        F.count("author_id").alias("author_count"),
+        F.sum(F.when(F.col("author_id").isNull(), 0).otherwise(F.col("followers"))).alias("followers_reached"),
+        F.min("first.received_at").alias("first_repost"),
+        F.max("last").alias("last_repost"),
+    )
+
+
 def _authors_by_ticker(lines: DataFrame) -> DataFrame:
     signed = feed.events(lines, "text", "author_id").dropna(subset="author_id")
     return signed.select("received_at", "author_id", F.explode(tickers(F.col("text"))).alias("ticker"))

@@ -6,6 +6,7 @@ Every board first sums the mentions up per ticker, so ranking never sees a ticke
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,6 +81,19 @@ def opinion_split(mentions: DataFrame) -> DataFrame:
     return totals.select(*PERIOD, *_entry(), *counts)
 
 
+def board_confidence(mentions: DataFrame, confidence: float = 0.95, size: int = BOARD_SIZE) -> DataFrame:
+    """Each period's board with the ``margin`` of error of every mean, taking the scores as independent.
+
+    A class is ``settled`` if it is the same throughout the margin. Fewer than two scores have no margin.
+    """
+    error = F.try_divide(F.stddev_samp("sentiment_score"), F.sqrt(F.count("sentiment_score")))
+    margin = (error * NormalDist().inv_cdf((1 + confidence) / 2)).alias("margin")
+    totals = mentions.dropna(subset="ticker").groupBy(*PERIOD, "ticker").agg(*row_totals(), margin)
+    boards = top_per_group(totals, PERIOD, _most_first(), size).select(*PERIOD, "rank", *_entry(), "margin")
+    low, high = F.col("mean_score") - F.col("margin"), F.col("mean_score") + F.col("margin")
+    return boards.withColumn("settled", low.isNotNull() & (sentiment_class(low) == sentiment_class(high)))
+
+
 def _ranks_by_date(counts: DataFrame, count: str, name: str) -> DataFrame:
     """Rank all the tickers of each date. A date has one row per ticker here, however many it had."""
     return counts.withColumn(name, F.row_number().over(Window.partitionBy("event_date").orderBy(_most_first(count))))

@@ -13,7 +13,8 @@ from tickermood.workspace import materialize, materialize_measured
 
 def _jump(paths: DataFrame) -> DataFrame:
     """Extend every open path by the path of the post that it ends at, which doubles its length."""
-    onward = paths.select(F.col("post_id").alias("root_id"), F.struct("root_id", "depth", "ticker", "open").alias("rest"))
+    rest = F.struct("root_id", "depth", "ticker", "open").alias("rest")
+    onward = paths.select(F.col("post_id").alias("root_id"), rest)
     extended = lookup_join(paths.where("open"), onward, ["root_id"], "left").select(
         "post_id",
         F.coalesce("rest.root_id", "root_id").alias("root_id"),

@@ -11,10 +11,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickermood.functions.scores import mean_score, mean_thousandths, row_totals, sentiment_class
+from tickermood.functions.scores import SCORE_UNITS, TOTALS, mean_score, mean_thousandths, row_totals, sentiment_class
 from tickermood.functions.times import HOUR_SECONDS, WEEKDAYS, mention_time, slot_number
 from tickermood.operators.leaderboard import ticker_totals
 from tickermood.operators.pairs import ordered_pairs
+from tickermood.operators.ranking import first_per_key
 
 WEEK_HOURS = 7 * 24
 
@@ -28,15 +29,15 @@ def _hourly_totals(mentions: DataFrame) -> DataFrame:
 def rolling_day(mentions: DataFrame) -> DataFrame:
     """Each ticker's hourly figures, and the same over that hour and the 23 before it."""
     last_day = Window.partitionBy("ticker").orderBy("hour_number").rangeBetween(-23, 0)
-    return _hourly_totals(mentions).select(
+    trailing = _hourly_totals(mentions).withColumns({f"{name}_24h": F.sum(name).over(last_day) for name in TOTALS})
+    return trailing.select(
         "ticker",
         "hour_start",
         "mention_count",
         mean_score(),
-        F.sum("mention_count").over(last_day).alias("count_24h"),
-        F.sum("score_sum").over(last_day).alias("score_sum"),
-        F.sum("scored_count").over(last_day).alias("scored_count"),
-    ).withColumn("mean_24h", mean_score()).drop("score_sum", "scored_count")
+        F.col("mention_count_24h").alias("count_24h"),
+        mean_score("score_sum_24h", "scored_count_24h").alias("mean_24h"),
+    )
 
 
 def spikes(mentions: DataFrame, baseline_hours: int = WEEK_HOURS, threshold: float = 3.0) -> DataFrame:
@@ -97,6 +98,33 @@ def streaks(mentions: DataFrame) -> DataFrame:
     ).drop("run")
 
 
+def turning_points(mentions: DataFrame, min_scores: int = 20) -> DataFrame:
+    """Per ticker, the date from which its mean score differs most clearly from its mean before.
+
+    ``strength`` is the shift of the mean, weighted by the sizes of both sides as in a two-sample test.
+    Each side needs ``min_scores`` scores. The earliest date wins a tie.
+    """
+    daily = ticker_totals(mentions.dropna(subset="sentiment_score"), ["event_date"])
+    history = Window.partitionBy("ticker")
+    earlier = history.orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    sides = {}
+    for name, total in {"count": F.sum("scored_count"), "sum": F.sum("score_sum")}.items():
+        sides |= {f"{name}_before": total.over(earlier), f"{name}_after": total.over(history) - total.over(earlier)}
+    before, after = F.col("count_before"), F.col("count_after")
+    shift = (F.col("sum_after") / after - F.col("sum_before") / before) / SCORE_UNITS
+    splits = daily.withColumns(sides).where((before >= min_scores) & (after >= min_scores))
+    described = splits.select(
+        "ticker",
+        F.col("event_date").alias("turning_date"),
+        before,
+        mean_score("sum_before", before).alias("mean_before"),
+        after,
+        mean_score("sum_after", after).alias("mean_after"),
+        F.round(F.abs(shift) / F.sqrt(1 / before + 1 / after), 6).alias("strength"),
+    )
+    return first_per_key(described, ["ticker"], [F.desc("strength"), "turning_date"])
+
+
 def weekly_profile(mentions: DataFrame) -> DataFrame:
     """Each ticker's mentions per hour of the day, with a column per weekday."""
     usable = F.col("ticker").isNotNull() & F.col("hour").between(0, 23) & F.col("day").between(1, 7)

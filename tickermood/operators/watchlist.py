@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickermood.functions.expressions import lookup, once
@@ -119,6 +119,30 @@ def untracked_tickers(mentions: DataFrame, listing: DataFrame, size: int = WATCH
     )
 
 
+def _with_one_deletion(name: Column) -> Column:
+    """A name and all that it becomes without one character. Names one edit apart share one of these."""
+
+    def without(position: Column) -> Column:
+        return F.overlay(name, F.lit(""), position, 1)
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.length(name) + 1), without))
+
+
+def near_misses(mentions: DataFrame, listing: DataFrame, size: int = WATCHLIST_SIZE) -> DataFrame:
+    """The unlisted stored tickers that one added, missing or wrong character parts from watchlist ``symbols``."""
+    watched = largest_companies(listing, size).select(F.upper("symbol").alias("symbol"))
+    counts = mentions.dropna(subset="ticker").groupBy("ticker").agg(F.count("*").alias("mention_count"))
+    short = counts.where(F.length("ticker") <= watched.agg(F.max(F.length("symbol")) + 1).scalar())
+    unlisted = short.join(listing.select(F.upper("symbol").alias("ticker")), "ticker", "left_anti")
+    return (
+        unlisted.withColumn("variant", F.explode(_with_one_deletion(F.col("ticker"))))
+        .join(watched.withColumn("variant", F.explode(_with_one_deletion(F.col("symbol")))), "variant")
+        .where(F.levenshtein("ticker", "symbol") == 1)
+        .groupBy("ticker", "mention_count")
+        .agg(F.sort_array(F.collect_set("symbol")).alias("symbols"))
+    )
+
+
 def sector_rollup(mentions: DataFrame, listing: DataFrame) -> DataFrame:
     """Daily mentions and sentiment per industry, per sector and for the whole market."""
     companies = first_per_key(

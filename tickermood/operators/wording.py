@@ -13,6 +13,8 @@ from tickermood.operators.enrich import Enricher
 from tickermood.operators.joins import lookup_join
 from tickermood.operators.ranking import top_per_group
 
+_SKETCH_GROUPS = 256
+
 
 def weightiest_words(mentions: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
     """Per ticker, the lexicon words whose occurrences times valence weigh most, ignoring context."""
@@ -54,15 +56,37 @@ def unrated_polar_words(
     return polar.join(known.union(lexicon.select("token")).union(modifiers.select("term")), "word", "left_anti")
 
 
-def dominant_phrases(mentions: DataFrame, one_in: int = 1000) -> DataFrame:
-    """The two-word phrases that make up at least one in ``one_in`` of all phrase occurrences."""
-    split = mentions.select(once(tokens(F.lower("cleaned_tweet"))).alias("words")).where(F.size("words") > 1)
-    seconds = split.select("words", F.posexplode(F.slice("words", 2, F.size("words"))).alias("index", "second"))
-    phrase = F.concat_ws(" ", F.get("words", "index"), "second")
-    counts = seconds.groupBy(phrase.alias("phrase")).agg(F.count("*").alias("occurrences"))
+def phrases(mentions: DataFrame) -> DataFrame:
+    """A row with the lower-cased ``phrase`` for each two neighbouring tokens of each cleaned text."""
+    split = mentions.select(tokens(F.lower("cleaned_tweet")).alias("words"))
+    seconds = split.select("words", F.posexplode_outer("words").alias("index", "second")).where(F.col("index") > 0)
+    return seconds.select(F.concat_ws(" ", F.get("words", F.col("index") - 1), "second").alias("phrase"))
+
+
+def dominant_by_count(occurrences: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The phrases that make up at least one in ``one_in`` of all occurrences. Every phrase is shuffled."""
+    counts = occurrences.groupBy("phrase").agg(F.count("*").alias("occurrences"))
     return counts.where(F.col("occurrences") * one_in >= counts.agg(F.sum("occurrences")).scalar())
 
 
+def dominant_by_sketch(occurrences: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Like :func:`dominant_by_count`, but each task shuffles only one frequent-items sketch of fixed size.
+
+    No dominant phrase is missed. A count may be too high by a quarter of the threshold, never too low.
+    The sketches are merged in two steps, so that no task has to fetch them all.
+    """
+    groups = occurrences.groupBy(F.spark_partition_id() % _SKETCH_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", F.col("phrase"), F.lit(12 * one_in)).alias("sketch"),
+        F.count("*").alias("total"),
+    )
+    merged = groups.groupBy(F.lit(True)).agg(
+        F.call_function("approx_top_k_combine", F.col("sketch")).alias("sketch"), F.sum("total").alias("total")
+    )
+    leaders = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in)))
+    counts = merged.select(leaders.alias("phrase", "occurrences"), "total")
+    return counts.where(F.col("occurrences") * one_in >= F.col("total")).drop("total")
+
+
 def accompanying_hashtags(posts: DataFrame, k: int = 5) -> DataFrame:
     """Per ticker, the hashtags that most of its posts carry."""
     text = F.col("text")

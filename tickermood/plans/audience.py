@@ -27,6 +27,16 @@ def follower_weighted_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
     return audience.follower_weighted(_lines(spark, data_dir), Enricher.load(spark, data_dir))
 
 
+def author_balanced_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticker's sentiment with one vote per author, which a few busy accounts cannot sway."""
+    return audience.author_balanced(_lines(spark, data_dir), Enricher.load(spark, data_dir))
+
+
+def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far and for how long each reposted post carried its tickers."""
+    return audience.cascades(_lines(spark, data_dir))
+
+
 def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of authors who discuss each ticker, per date and in ``all``."""
     summaries = audience.ReachSummaries(spark, new_folder(spark, "reach"))

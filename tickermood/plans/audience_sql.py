@@ -20,6 +20,28 @@ FOLLOWER_WEIGHTED_SENTIMENT = f"""
                / 1000 + 0.0 AS weighted_score
     FROM (SELECT *, unnest({sql.TICKERS}) AS ticker FROM ({scored(_WEIGHED_POSTS)})) GROUP BY ticker"""
 
+_SIGNED_POSTS = f"SELECT seq, text, author_id FROM ({sql.FEED_POSTS}) WHERE author_id IS NOT NULL"
+
+AUTHOR_BALANCED_SENTIMENT = f"""
+    WITH voted AS (
+        SELECT ticker, sentiment_score, if(seq = min(seq) OVER w, {sql.mean(over='OVER w')}, NULL) AS vote
+        FROM (SELECT *, unnest({sql.TICKERS}) AS ticker FROM ({scored(_SIGNED_POSTS)}))
+        WINDOW w AS (PARTITION BY ticker, author_id)
+    )
+    SELECT ticker, count(*) AS post_count, count(vote) AS author_count,
+           {sql.mean()} AS mean_score, {sql.mean('vote')} AS balanced_score,
+           count(*) FILTER (vote >= 0.3) AS positive_authors, count(*) FILTER (vote <= -0.3) AS negative_authors
+    FROM voted GROUP BY ticker"""
+
+REPOST_CASCADES = f"""
+    SELECT original_id, first({sql.TICKERS} ORDER BY received_at, seq) AS tickers,
+           count(*) AS repost_count, count(DISTINCT author_id) AS author_count,
+           sum(if(is_peak AND author_id IS NOT NULL AND followers > 0, followers, 0))::BIGINT AS followers_reached,
+           min(received_at) AS first_repost, max(received_at) AS last_repost
+    FROM (SELECT *, row_number() OVER (PARTITION BY original_id, author_id ORDER BY followers DESC) = 1 AS is_peak
+          FROM ({sql.FEED_POSTS}) WHERE original_id IS NOT NULL)
+    GROUP BY original_id"""
+
 REPLY_THREADS = f"""
     WITH RECURSIVE seen AS (SELECT post_id, parent_id, {sql.CASHTAGS}[1] AS ticker FROM ({sql.FEED_POSTS})),
     replies AS (FROM seen WHERE parent_id < post_id AND parent_id IN (SELECT post_id FROM seen)),

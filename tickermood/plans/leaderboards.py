@@ -32,6 +32,11 @@ def ticker_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard.opinion_split(read_table(spark, data_dir, "mentions"))
 
 
+def leaderboard_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every period's board with margins of error, to tell a bar's real colour from chance."""
+    return leaderboard.board_confidence(read_table(spark, data_dir, "mentions"))
+
+
 def leaderboard_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of every calendar date, with their rank on the day before."""
     return leaderboard.daily_boards(read_table(spark, data_dir, "mentions"))

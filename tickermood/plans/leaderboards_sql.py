@@ -39,6 +39,16 @@ TICKER_SENTIMENT = f"""
            count(*) FILTER (abs(sentiment_score) < 0.3) AS neutral_count
     FROM mentions WHERE ticker IS NOT NULL GROUP BY year, month, day, ticker"""
 
+LEADERBOARD_CONFIDENCE = f"""
+    WITH margins AS (
+        SELECT year, month, day, ticker,
+               1.959963984540054 * sqrt(var_samp(sentiment_score) / count(sentiment_score)) AS margin
+        FROM mentions GROUP BY ALL
+    )
+    SELECT *, margin IS NOT NULL
+              AND {sql.class_of('mean_score - margin')} = {sql.class_of('mean_score + margin')} AS settled
+    FROM ({period_boards('FROM mentions')}) JOIN margins USING (year, month, day, ticker)"""
+
 LEADERBOARD_BY_DATE = f"""
     WITH ranked AS ({_ranking('FROM mentions', 'event_date')})
     SELECT today.*, before.rank AS previous_rank

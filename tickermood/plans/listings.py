@@ -49,6 +49,11 @@ def off_watchlist_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
     return watchlist.untracked_tickers(mentions, read_table(spark, data_dir, "listing"))
 
 
+def mistyped_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted tickers that are one slip away from a watchlist symbol, and the mentions that this may cost."""
+    return watchlist.near_misses(read_table(spark, data_dir, "mentions"), read_table(spark, data_dir, "listing"))
+
+
 def sector_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mentions and sentiment of industries, sectors and the whole market."""
     mentions = read_table(spark, data_dir, "mentions")

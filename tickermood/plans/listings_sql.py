@@ -75,6 +75,20 @@ OFF_WATCHLIST_TICKERS = f"""
            count(*) AS mention_count, {sql.mean()} AS mean_score, min(event_date) AS first_date
     FROM mentions WHERE ticker IS NOT NULL AND ticker NOT IN ({TRACKED_SYMBOLS}) GROUP BY ticker"""
 
+MISTYPED_TICKERS = f"""
+    WITH unlisted AS (
+        SELECT ticker, count(*) AS mention_count FROM mentions
+        WHERE NOT EXISTS (FROM listing WHERE upper(symbol) = ticker) GROUP BY ticker
+    ),
+    edits AS (
+        SELECT *, unnest(range(0, length(ticker) + 1)) AS same FROM unlisted, ({TRACKED_SYMBOLS}) watched(symbol)
+    )
+    SELECT ticker, mention_count, list(DISTINCT symbol ORDER BY symbol) AS symbols
+    FROM edits
+    WHERE left(ticker, same) = left(symbol, same)
+      AND (ticker[same + 2:] IN (symbol[same + 2:], symbol[same + 1:]) OR ticker[same + 1:] = symbol[same + 2:])
+    GROUP BY ALL"""
+
 SECTOR_SENTIMENT_ROLLUP = f"""
     WITH companies AS (
         SELECT upper(symbol) AS ticker, sector, industry FROM listing

@@ -24,6 +24,11 @@ def sentiment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.streaks(read_table(spark, data_dir, "mentions"))
 
 
+def sentiment_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which opinion of each ticker changed most, with its mean before and after."""
+    return trends.turning_points(read_table(spark, data_dir, "mentions"))
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each ticker is discussed, by hour of the day and weekday."""
     return trends.weekly_profile(read_table(spark, data_dir, "mentions"))

@@ -50,6 +50,20 @@ SENTIMENT_STREAKS = f"""
     SELECT runs.*, days.sentiment_class AS next_class
     FROM runs LEFT JOIN days ON days.ticker = runs.ticker AND days.event_date = runs.end_date + 1"""
 
+SENTIMENT_TURNING_POINTS = f"""
+    WITH sides AS (
+        SELECT ticker, days.event_date AS turning_date,
+               if(mentions.event_date < turning_date, sentiment_score, NULL) AS earlier,
+               if(mentions.event_date >= turning_date, sentiment_score, NULL) AS later
+        FROM ({_DAILY_MEANS}) days JOIN mentions USING (ticker)
+    )
+    SELECT ticker, turning_date, count(earlier) AS count_before, {sql.mean('earlier')} AS mean_before,
+           count(later) AS count_after, {sql.mean('later')} AS mean_after,
+           round(abs(avg(later) - avg(earlier)) * sqrt(count_before * count_after / (count_before + count_after)), 6)
+               AS strength
+    FROM sides GROUP BY ticker, turning_date HAVING least(count_before, count_after) >= 20
+    QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY strength DESC, turning_date) = 1"""
+
 WEEKDAY_HOUR_PROFILE = f"""
     SELECT ticker, hour,
            count(*) FILTER (day = 1) AS mon, count(*) FILTER (day = 2) AS tue, count(*) FILTER (day = 3) AS wed,

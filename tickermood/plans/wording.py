@@ -29,9 +29,10 @@ def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return wording.unrated_polar_words(_mentions(spark, data_dir), lexicon, modifiers)
 
 
-def approx_top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two-word phrases that dominate the conversation."""
-    return wording.dominant_phrases(_mentions(spark, data_dir))
+def approx_top_phrases(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
+    """The two-word phrases that dominate the conversation, with estimated or ``exact`` counts."""
+    dominant = wording.dominant_by_count if exact else wording.dominant_by_sketch
+    return dominant(wording.phrases(_mentions(spark, data_dir)))
 
 
 def ticker_hashtags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column operation slows down planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch needs more generated classes than the default 100, and would compile them all each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams share those classes with each other only if they share a class loader.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -79,6 +79,11 @@ class MentionStore:
         self.rejects.append(keys.refused(writes, self.key).distinct(), label)
         self.table.append(keys.latest_per_key(keys.accepted(writes, self.key), self.key), label)
 
+    def compact(self, min_upserts: int = 1) -> None:
+        """Fold the upserts into their partitions, if there have been that many since the last time."""
+        self.table.compact(min_upserts)
+        self.rejects.compact(min_upserts)
+
 
 class ConnectorStore:
     """An external database that replaces rows by primary key itself, behind a Spark data source.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +16,38 @@ from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
 from tickermood.streaming.leaderboard import LiveLeaderboard
 from tickermood.streaming.runner import LIVE, Schedule
-from tickermood.streaming.totals import COMPACT_AFTER
+
+_POLL_SECONDS = 0.5
+
+
+def supervise(
+    stages: Sequence[StreamingQuery], store: MentionStore, schedule: Schedule, boards: LiveLeaderboard | None = None
+) -> None:
+    """Wait until one of the stages ends, then stop the others.
+
+    Meanwhile the leaderboards follow the store and another thread compacts it, so no batch waits for either.
+    """
+    with ThreadPoolExecutor(1) as background:
+        compaction = background.submit(store.compact, schedule.compact_after)
+        try:
+            ended = False
+            while not ended:
+                ended = any(stage.awaitTermination(_POLL_SECONDS) for stage in stages)
+                if boards:
+                    boards.refresh()
+                if compaction.done():
+                    compaction.result()
+                    compaction = background.submit(store.compact, schedule.compact_after)
+        finally:
+            for stage in stages:
+                stage.stop()
+    compaction.result()
 
 
 class Application:
     """Keeps its ``topic``, ``store``, ``leaderboard`` and ``checkpoints`` in folders under ``path``.
 
-    The two stages share nothing but the topic, so each can be stopped and resumed on its own.
+    Each stage reads only what the one before has written, so each can be stopped and resumed on its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, schedule: Schedule = LIVE, topic: Topic | None = None):
@@ -31,26 +57,21 @@ class Application:
         self.leaderboard = LiveLeaderboard(self.store, f"{path}/leaderboard")
 
     def start_ingest(self, lines: DataFrame, symbols: Collection[str]) -> StreamingQuery:
+        """Start publishing the feed lines that tag one of the symbols."""
         return start_ingest(lines, symbols, self.topic, f"{self.path}/checkpoints/ingest", self.schedule)
 
     def start_enrichment(self, enricher: Enricher) -> StreamingQuery:
+        """Start scoring the topic's messages into the store."""
         records, checkpoint = self.topic.subscribe(self.spark), f"{self.path}/checkpoints/enrichment"
-        return start_enrichment(records, enricher, self.leaderboard, checkpoint, self.schedule)
+        return start_enrichment(records, enricher, self.store, checkpoint, self.schedule)
 
     def run(self, lines: DataFrame, symbols: Collection[str], enricher: Enricher) -> None:
-        """Drain the stages one after the other, or run them side by side until either stops.
-
-        While they run, this thread compacts the store, so that no batch has to wait for that.
-        """
-        if self.schedule.drain:
-            self.start_ingest(lines, symbols).awaitTermination()
-            self.start_enrichment(enricher).awaitTermination()
-            return
-        stages = [self.start_ingest(lines, symbols)]
+        """Drain the stages one after the other, or run them side by side until one stops."""
+        ingest = self.start_ingest(lines, symbols)
         try:
-            stages.append(self.start_enrichment(enricher))
-            while not any(stage.awaitTermination(timeout=1) for stage in stages):
-                self.store.table.compact(COMPACT_AFTER)
+            if self.schedule.drain:
+                ingest.awaitTermination()
+            running = [] if self.schedule.drain else [ingest]
+            supervise([*running, self.start_enrichment(enricher)], self.store, self.schedule, self.leaderboard)
         finally:
-            for stage in stages:
-                stage.stop()
+            ingest.stop()

@@ -74,7 +74,9 @@ class LiveLeaderboard:
     def _changes(self, added: DataFrame, earlier: DataFrame) -> DataFrame:
         """The totals of the added rows' keys as they are now, less their totals as they were."""
         key = list(self.store.key)
-        before = earlier.join(added, key, "left_semi")
+        # Hashes keep even a large batch small enough to broadcast. A row that matches by chance nets to zero.
+        hashes = added.select(F.xxhash64(*key).alias("key_hash"))
+        before = earlier.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")
         rivals = before.withColumn("stored", F.lit(True)).unionByName(added.withColumn("stored", F.lit(False)))
         # A key has two rivals at most here, the stored row and the added one.
         order = Window.partitionBy(*key).orderBy(*keys.precedence(), "stored")

@@ -59,7 +59,8 @@ class RepostMatches:
         return seen.where(F.col("post_id").between(first_id, last_id)), seen.where(in_reach)
 
     def _match(self, reposts: DataFrame, originals: DataFrame) -> DataFrame:
-        by_id = originals.select(F.col("post_id").alias("original_id"), F.struct("received_ms", "tickers").alias("original"))
+        original = F.struct("received_ms", "tickers").alias("original")
+        by_id = originals.select(F.col("post_id").alias("original_id"), original)
         matched = lookup_join(reposts.where(F.col("original_id") != F.col("post_id")), by_id, ["original_id"])
         delay = F.col("received_ms") - F.col("original.received_ms")
         return matched.where(F.abs(delay) <= self.max_delay_ms).select(

@@ -13,10 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 @dataclass(frozen=True)
 class Schedule:
-    """Run a batch every ``interval`` until stopped; or, with ``drain``, work off what is there and stop."""
+    """Run a batch every ``interval`` until stopped; or, with ``drain``, work off what is there and stop.
+
+    A store that the batches go to is compacted after ``compact_after`` of them.
+    """
 
     interval: str = "5 seconds"
     drain: bool = False
+    compact_after: int = 60
 
 
 LIVE = Schedule()

@@ -15,7 +15,7 @@ from tickermood.operators.keys import PERIOD
 from tickermood.sources.tables import WRITE_COLUMN, Table
 
 # After this many batches, a table of running state rewrites the partitions that they touched.
-COMPACT_AFTER = 50
+COMPACT_AFTER = 12
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
