@@ -67,7 +67,7 @@ def test_looking_after_a_store(spark, run, expected, tmp_path, capsys):
 
     run("stream-writes --writes {data}/mention_writes.parquet --store {tmp}/store --checkpoint {tmp}/done --drain")
     run("upsert --writes {data}/mention_writes.parquet --store {tmp}/store --leaderboard {tmp}/boards")
-    run("compact --store {tmp}/store")
+    run("compact --store {tmp}/store --leaderboard {tmp}/boards")
     assert f"{tmp_path}/store/mentions/write=000000001-append-" in capsys.readouterr().out
     assert_same(store.read(), expected("store_upsert"))
     assert_same(LiveLeaderboard(store, f"{tmp_path}/boards").read(), expected("stream_live_leaderboard"))
@@ -75,6 +75,7 @@ def test_looking_after_a_store(spark, run, expected, tmp_path, capsys):
 
 def test_following_and_showing_a_view(spark, run, expected, tmp_path):
     run("follow archive --source {data}/raw_feed.parquet --output {tmp}/view --checkpoint {tmp}/done --drain")
+    run("compact-view archive --source {tmp}/view")
     run("show archive --source {tmp}/view --output {tmp}/rows")
     assert_same(spark.read.parquet(f"{tmp_path}/rows"), expected("stream_feed_archive"))
 

@@ -11,9 +11,9 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.support import read_rows, rows_of, run_sql, write_tables
-from tickermood.operators.audience import ReachSummaries
 from tickermood.plans import audience, common_sql, trends, wording
 from tickermood.sources.datasets import read_table
+from tickermood.streaming.reach import ReachSummaries
 
 
 @pytest.fixture(scope="module")

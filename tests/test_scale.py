@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tickermood.plans import monitoring_sql
 from tickermood.plans.catalog import QUERIES
 from tickermood.sources import feed
 from tickermood.sources.datasets import read_table
+from tickermood.sources.store import MentionStore
 from tickermood.sources.topic import decode_records
 from tickermood.streaming.ingest import tracked_records
 
@@ -60,6 +62,24 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_small_upsert_does_not_shuffle_the_partitions_that_it_touches(spark, sample_dir, tmp_path):
+    store, mentions = MentionStore(spark, str(tmp_path)), read_table(spark, sample_dir, "mentions")
+    store.replace(mentions)
+    for size in (5, 2):
+        store.upsert(mentions.orderBy("seq").limit(size))
+    merged = []
+
+    def counting_merge(rows):
+        merged.append(rows.count())
+        return store.table.merge(rows)
+
+    table = replace(store.table, merge=counting_merge)
+    assert_same(table.read(), mentions)
+    added, earlier = table.read_appends(after=1, until=2)
+    assert_same(added, earlier)
+    assert merged == [5 + 5 + 2, 2 + 2]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_spreads_its_hot_keys(spark, configure, as_if_large, how):
     configure("spark.sql.shuffle.partitions", "32")
@@ -92,6 +112,8 @@ def test_gaps_are_found_across_blocks_of_offsets(spark, awkward_dir, offsets_per
         "reply_threads",
         "sentiment_drivers",
         "tracked_posts_as_of",
+        "store_upsert",
+        "stream_live_leaderboard",
         "stream_repost_join",
         "stream_sentiment_alerts",
     ],

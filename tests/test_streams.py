@@ -88,13 +88,17 @@ def drain_with_crashes(monkeypatch) -> Callable[[Callable[[], StreamingQuery]],
         pytest.param(RepostMatches, "raw_feed", True, streams_sql.STREAM_REPOST_JOIN, id="reposts"),
     ],
 )
-def test_views_survive_batching_and_crashes(
+def test_views_survive_batching_crashes_and_compaction(
     spark, awkward_dir, tmp_path, stream_of, drain_with_crashes, view_type, table, in_order, statement
 ):
-    stream, output = stream_of(table, 3, in_order), f"{tmp_path}/output"
+    stream, output, restarts = stream_of(table, 3, in_order), f"{tmp_path}/output", count()
 
     def start():
-        return start_batches(stream, view_type(spark, output).apply, f"{tmp_path}/checkpoint", DRAIN)
+        view = view_type(spark, output)
+        if next(restarts) % 2 == 0:
+            for stored in view.tables:
+                stored.compact()
+        return start_batches(stream, view.apply, f"{tmp_path}/checkpoint", DRAIN)
 
     assert drain_with_crashes(start) >= 3
     assert_same(view_type(spark, output).read(), run_sql(statement, awkward_dir))

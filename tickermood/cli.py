@@ -15,7 +15,6 @@ from tickermood.learning import classifiers
 from tickermood.learning.features import with_labels
 from tickermood.operators import keys
 from tickermood.operators import leaderboard as boards
-from tickermood.operators.audience import ReachSummaries
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.ranking import numbered
 from tickermood.operators.watchlist import WATCHLIST_SIZE, tracked_symbols
@@ -27,6 +26,7 @@ from tickermood.sources.datasets import SCHEMAS, read_stream
 from tickermood.sources.dictionaries import read_sentiment_rules
 from tickermood.sources.feed import stream_text_feed
 from tickermood.sources.store import ConnectorStore, MentionStore
+from tickermood.sources.tables import Table
 from tickermood.sources.topic import encode_posts, topic_at
 from tickermood.streaming.alerts import SentimentAlerts
 from tickermood.streaming.application import Application, supervise
@@ -34,6 +34,7 @@ from tickermood.streaming.archive import FeedArchive
 from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
 from tickermood.streaming.leaderboard import LiveLeaderboard
+from tickermood.streaming.reach import ReachSummaries
 from tickermood.streaming.reposts import RepostMatches
 from tickermood.streaming.runner import Schedule, start_batches
 from tickermood.streaming.windows import Bursts, SlidingWindows
@@ -137,6 +138,13 @@ def _refresh_leaderboard(store: MentionStore, args: Namespace) -> None:
         live.refresh()
 
 
+def _compact(tables: Sequence[Table]) -> None:
+    for table in tables:
+        table.compact()
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 @_command("--listing --feed --dictionaries --home", f"--size --json-lines --topic --compact-after {_PACING}")
 def run(spark: SparkSession, args: Namespace) -> None:
     """Run the whole application: feed to topic to store to leaderboards."""
@@ -249,13 +257,19 @@ def rescore(spark: SparkSession, args: Namespace) -> None:
     _refresh_leaderboard(store, args)
 
 
-@_command("--store", "--by-date")
+@_command("--store", "--by-date --leaderboard")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Fold upserts into the store's partitions, and print the folders that are no longer needed."""
     store = _store(spark, args)
-    store.compact()
-    for folder in store.table.superseded_folders() + store.rejects.superseded_folders():
-        print(folder)
+    live = _boards(store, args)
+    _compact(store.tables + (live.tables if live else ()))
+
+
+@_command("view --source")
+def compact_view(spark: SparkSession, args: Namespace) -> None:
+    """Merge the batches that follow has kept in a folder, and print the folders that are no longer needed."""
+    view_type, _ = VIEWS[args.view]
+    _compact(view_type(spark, args.source).tables)
 
 
 @_command("--writes --output", "--key")

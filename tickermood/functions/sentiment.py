@@ -9,6 +9,7 @@ which holds what the dictionaries know about each word. So a token is looked up
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from functools import cached_property
@@ -16,7 +17,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickermood.functions.expressions import constant, lookup, once
+from tickermood.functions.expressions import bind, constant, lookup, once
 from tickermood.functions.text import tokens
 
 # Constants of the scoring method. Tuples hold the values for one, two and three tokens back.
@@ -29,6 +30,8 @@ BEFORE_BUT_FACTOR = 0.5
 AFTER_BUT_FACTOR = 1.5
 NORMALISER = 15
 
+# How many tokens before and after a rated word can bear on it.
+REACH_BACK, REACH_AHEAD = 3, 2
 # Where an idiom may stand, as first and last offset from the rated word, in order of precedence.
 IDIOM_SPANS = ((0, 2), (0, 1), (-1, 0), (-2, 0), (-2, -1), (-3, -1), (-3, -2))
 # Where a hedge, a two-word booster such as "kind of", may stand.
@@ -46,6 +49,11 @@ def _entry(position: Column) -> Column:
     return F.get("_entries", position)
 
 
+def _within_reach(array: str, position: Column) -> Column:
+    """The part of a working array around a position that has its full reach of tokens before it."""
+    return F.slice(array, position + (1 - REACH_BACK), REACH_BACK + 1 + REACH_AHEAD)
+
+
 def _is_unrated(position: Column) -> Column:
     """Whether a token stands at ``position`` that the lexicon lacks. Only those modify a rating."""
     return (position >= 0) & _entry(position)["valence"].isNull()
@@ -102,18 +110,19 @@ def _but_factor(position: Column) -> Column:
 
 
 def _phrase_weight(weights: Mapping[str, float], spans: tuple[tuple[int, int], ...], position: Column) -> Column:
-    """The weight of the first of ``spans`` around ``position`` that holds a known phrase, else null."""
-    openers = sorted({phrase.split(" ")[0] for phrase in weights})
-    weight_of = lookup(weights, "double")
+    """The weight of the first of ``spans`` around ``position`` that holds a known phrase, else null.
+
+    The words within reach are joined, and one regular expression with a branch per span picks the phrase.
+    """
 
-    def try_span(found: Column, span: Column) -> Column:
-        start = position + span["offset"]
-        phrase = F.array_join(F.slice("_words", start + 1, span["length"]), " ")
-        return F.coalesce(found, F.when(_word(start).isin(openers), weight_of(phrase)))
+    def branch(first: int, last: int) -> str:
+        fitting = [re.escape(phrase) for phrase in weights if phrase.count(" ") == last - first]
+        return "[^ ]++ " * (first + REACH_BACK) + f"({'|'.join(fitting) or '(?!)'})(?![^ ])"
 
-    layout = [{"offset": first, "length": last - first + 1} for first, last in spans]
-    nothing = F.lit(None).cast("double")
-    return F.aggregate(constant(layout, "array<struct<offset int, length int>>"), nothing, try_span)
+    pattern = rf"\A(?:{'|'.join(branch(*span) for span in spans)})?.*"
+    matched_group = "".join(f"${number + 1}" for number in range(len(spans)))
+    phrase = F.regexp_replace(F.array_join(_within_reach("_words", position), " "), pattern, matched_group)
+    return bind(phrase, lookup(weights, "double"))
 
 
 def _each_rated_word(rate: Callable[[Column, Column], Column]) -> Column:
@@ -184,8 +193,8 @@ class SentimentRules:
         """The score in terms of the working columns. It is built once for all the batches of a stream."""
 
         def rate(position: Column, valence: Column) -> Column:
-            within_reach = F.slice("_entries", position - 2, 6)
-            near_phrase = _is_unrated(position - 3) & F.array_contains(within_reach["hints_phrase"], True)
+            hinted = F.array_contains(_within_reach("_entries", position)["hints_phrase"], True)
+            near_phrase = _is_unrated(position - REACH_BACK) & hinted
             idiom = F.when(near_phrase, _phrase_weight(self._idioms, IDIOM_SPANS, position))
             hedge = F.when(near_phrase, _phrase_weight(self._hedges, HEDGE_SPANS, position))
             rating = F.coalesce(idiom, _in_context(position, valence)) + F.coalesce(hedge, F.lit(0.0))

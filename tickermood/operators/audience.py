@@ -3,26 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickermood.functions.expressions import once
 from tickermood.functions.scores import mean_score, score_units, sentiment_class
 from tickermood.functions.tags import tickers
-from tickermood.functions.times import utc_date
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.joins import lookup_join
 from tickermood.operators.pairs import ordered_pairs
 from tickermood.operators.ranking import top_per_group
 from tickermood.sources import feed
-from tickermood.sources.tables import Table
 from tickermood.workspace import materialize
 
-# Base-2 logarithms of the sketch sizes. They give standard errors of 0.8% of a reach, and of at most
-# 0.006 in an overlap.
-REACH_PRECISION = 14
+# The base-2 logarithm of a sketch's size. It gives an overlap a standard error of at most 0.006.
 OVERLAP_PRECISION = 13
 
 
@@ -108,48 +103,19 @@ def cascades(lines: DataFrame) -> DataFrame:
     )
 
 
-def _authors_by_ticker(lines: DataFrame) -> DataFrame:
+def authors_by_ticker(lines: DataFrame) -> DataFrame:
+    """``(received_at, author_id, ticker)`` for each ticker of each line with an author."""
     signed = feed.events(lines, "text", "author_id").dropna(subset="author_id")
     return signed.select("received_at", "author_id", F.explode(tickers(F.col("text"))).alias("ticker"))
 
 
-class ReachSummaries:
-    """HyperLogLog sketches of each ticker's authors per UTC date, which combine into any range of dates.
-
-    A sketch ignores authors that it has seen, so lines may be added in any order and more than once.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(
-            spark,
-            path,
-            "ticker string, sketch binary, date date",
-            partition_by=["date"],
-            merge=lambda rows: rows.groupBy("date", "ticker").agg(F.hll_union_agg("sketch").alias("sketch")),
-        )
-
-    def apply(self, lines: DataFrame, label: str | None = None) -> None:
-        """Summarise more feed lines."""
-        by_day = _authors_by_ticker(lines).groupBy("ticker", utc_date(F.col("received_at")).alias("date"))
-        self.table.append(by_day.agg(F.hll_sketch_agg("author_id", REACH_PRECISION).alias("sketch")), label)
-
-    def read(self) -> DataFrame:
-        """The estimated number of ``authors`` per ticker and date."""
-        return self.table.read().select("ticker", "date", F.hll_sketch_estimate("sketch").alias("authors"))
-
-    def between(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The estimated number of ``authors`` per ticker from ``first`` to ``last``, both included."""
-        days = self.table.read().where(F.col("date").between(first.isoformat(), last.isoformat()))
-        return days.groupBy("ticker").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("authors"))
-
-
 def audience_overlap(lines: DataFrame, symbols: Collection[str]) -> DataFrame:
     """The estimated Jaccard index of the authors of each two of the symbols that have any.
 
     Each audience shrinks to one theta sketch of fixed size, and only the given symbols are paired, so
     nothing after the scan grows with the feed.
     """
-    watched = _authors_by_ticker(lines).where(F.col("ticker").isin(list(symbols)))
+    watched = authors_by_ticker(lines).where(F.col("ticker").isin(list(symbols)))
     sketch = F.theta_sketch_agg("author_id", OVERLAP_PRECISION).alias("sketch")
     sketches = materialize(watched.groupBy("ticker").agg(sketch))
     heard = sketches.agg(F.sort_array(F.collect_list("ticker")).alias("tickers"))

@@ -29,6 +29,7 @@ def lookup_join(
     A lookup that :func:`fits_broadcast` is broadcast; ``small`` passes in the outcome of that check where
     it was made on a table of the same size. Otherwise the facts are salted, and each lookup row is copied
     to just the salts that its key occurs with, so a rare key costs one copy and a hot one is spread out.
+    The salt is a hash of the whole row, which a retried task repeats, so the facts should hold some id.
     """
     if fits_broadcast(lookup) if small is None else small:
         return facts.join(F.broadcast(lookup), list(on), how)

@@ -18,7 +18,8 @@ _SKETCH_GROUPS = 256
 
 def weightiest_words(mentions: DataFrame, lexicon: DataFrame, k: int = 5) -> DataFrame:
     """Per ticker, the lexicon words whose occurrences times valence weigh most, ignoring context."""
-    said = mentions.dropna(subset="ticker").select("ticker", F.explode(words(F.col("cleaned_tweet"))).alias("word"))
+    each_word = F.explode(words(F.col("cleaned_tweet"))).alias("word")
+    said = mentions.dropna(subset="ticker").select("seq", "ticker", each_word)
     rated = lookup_join(said, lexicon.select(F.col("token").alias("word"), "valence"), ["word"])
     counts = rated.groupBy("ticker", "word", "valence").agg(F.count("*").alias("occurrences"))
     weighed = counts.withColumn("contribution", F.round(F.col("occurrences") * F.col("valence"), 4))

@@ -10,6 +10,7 @@ from tickermood.operators.enrich import Enricher
 from tickermood.operators.threads import trace_threads
 from tickermood.operators.watchlist import tracked_symbols
 from tickermood.sources.datasets import read_table, spread
+from tickermood.streaming.reach import ReachSummaries
 from tickermood.workspace import new_folder
 
 
@@ -39,7 +40,7 @@ def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_ticker_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of authors who discuss each ticker, per date and in ``all``."""
-    summaries = audience.ReachSummaries(spark, new_folder(spark, "reach"))
+    summaries = ReachSummaries(spark, new_folder(spark, "reach"))
     summaries.apply(_lines(spark, data_dir))
     daily = summaries.read().select("ticker", F.col("date").cast("string").alias("period"), "authors")
     return daily.unionByName(summaries.between().withColumn("period", F.lit("all")))

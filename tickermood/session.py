@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default type for timestamps has no statistics, by which to skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column operation slows down planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A micro-batch needs more generated classes than the default 100, and would compile them all each time.

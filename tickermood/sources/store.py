@@ -56,7 +56,9 @@ class MentionStore:
             partition_by=partition_by,
             order_by=keys.newest_first(),
             merge=lambda rows: keys.latest_per_key(rows, key, then_by=[F.desc(WRITE_COLUMN)]),
+            key=key,
         )
+        self.tables = (self.table, self.rejects)
 
     @classmethod
     def by_date(cls, spark: SparkSession, path: str) -> MentionStore:
@@ -64,6 +66,7 @@ class MentionStore:
         return cls(spark, path, key=keys.LOSSLESS_KEY, partition_by=["event_date"])
 
     def read(self) -> DataFrame:
+        """The winning row of every key."""
         return self.table.read()
 
     def read_period(self, as_of: date) -> DataFrame:
@@ -81,8 +84,8 @@ class MentionStore:
 
     def compact(self, min_upserts: int = 1) -> None:
         """Fold the upserts into their partitions, if there have been that many since the last time."""
-        self.table.compact(min_upserts)
-        self.rejects.compact(min_upserts)
+        for table in self.tables:
+            table.compact(min_upserts)
 
 
 class ConnectorStore:

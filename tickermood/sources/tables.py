@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickermood.operators.joins import fits_broadcast
 from tickermood.sources import files
 
 WRITE_COLUMN = "write"
@@ -62,7 +63,8 @@ class Table:
     ``partition_by`` names integer or date columns without nulls, and ``order_by`` sorts each file.
     ``merge`` makes the table keyed. It gets the rows of the partitions that several writes hold, with a
     :data:`WRITE_COLUMN` that sorts in write order, and combines the rows of each key; no single write may
-    then repeat a key. With ``compact_after``, that many appends are followed by :meth:`compact`.
+    then repeat a key. Naming the ``key`` spares it the rows of keys that no append holds. With
+    ``compact_after``, that many appends are followed by :meth:`compact`.
     """
 
     spark: SparkSession
@@ -71,6 +73,7 @@ class Table:
     partition_by: Sequence[str] = ()
     order_by: Sequence[Column | str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
+    key: Sequence[str] = ()
     compact_after: int | None = None
 
     def latest(self) -> Write | None:
@@ -94,7 +97,7 @@ class Table:
         return self._rows(partitions[row.name] for row in wanted)
 
     def read_appends(self, after: int, until: int) -> tuple[DataFrame, DataFrame] | None:
-        """The rows appended between two write numbers, and the rows that their partitions held before.
+        """The rows appended between two write numbers, and the earlier rows that they may replace.
 
         None if the table was also replaced or compacted in between.
         """
@@ -104,7 +107,8 @@ class Table:
             return None
         added = self._partitions(between)
         earlier = self._partitions([write for write in finished if write.number <= after])
-        return self._rows(added.values()), self._rows(earlier[name] for name in added if name in earlier)
+        rows = self._rows(added.values())
+        return rows, self._rows((earlier[name] for name in added if name in earlier), rows if self.key else None)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -149,22 +153,44 @@ class Table:
         partitions: dict[str, list[str]] = {}
         for write in [write for write in writes[start:] if write.kind != "append"] + _pending(writes):
             pattern = "/".join([write.folder, *(f"{name}=*" for name in self.partition_by)])
-            for folder in files.find(self.spark, self.path, pattern):
+            for folder in files.find(self.spark, self.path, pattern) if self.partition_by else [pattern]:
                 name = folder.partition("/")[2]
                 partitions[name] = [*partitions.get(name, []), folder] if write.kind == "append" else [folder]
         return partitions
 
-    def _rows(self, partitions: Iterable[list[str]]) -> DataFrame:
-        settled, overlapping = [], []
+    def _rows(self, partitions: Iterable[list[str]], among: DataFrame | None = None) -> DataFrame:
+        """The merged rows of some partitions; with ``among``, only those whose key hash occurs there."""
+        settled, oldest, newer = [], [], []
         for held in partitions:
-            (overlapping if self.merge and len(held) > 1 else settled).extend(held)
-        parts = [self._scan(settled)] if settled else []
-        if overlapping:
-            parts.append(self.merge(self._scan(overlapping)))
-        if not parts:
-            return empty_frame(self.spark, self.schema)
+            if self.merge and len(held) > 1:
+                oldest += held[:1]
+                newer += held[1:]
+            else:
+                settled += held
+
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self._scan(folders)
+            return rows if among is None else self._join_keys(rows, among, "left_semi")
+
+        parts = [scan(settled)] if settled else []
+        if newer and self.key and among is None and fits_broadcast(self._short_keys(changes := scan(newer))):
+            # After small appends, the bulk of a partition has no rival and need not be shuffled.
+            bulk = scan(oldest)
+            parts.append(self._join_keys(bulk, changes, "left_anti"))
+            parts.append(self.merge(self._join_keys(bulk, changes, "left_semi").union(changes)))
+        elif newer:
+            parts.append(self.merge(scan(oldest + newer)))
         columns = StructType.fromDDL(self.schema).names
-        return reduce(DataFrame.union, (part.select(columns) for part in parts))
+        parts = [part.select(columns) for part in parts] or [empty_frame(self.spark, self.schema)]
+        return reduce(DataFrame.union, parts)
+
+    def _short_keys(self, rows: DataFrame) -> DataFrame:
+        """A hash of each row's key, beside the partition columns so that filters on those still prune."""
+        return rows.select(*self.partition_by, F.xxhash64(*self.key).alias("_hash"))
+
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        hashed = rows.withColumn("_hash", F.xxhash64(*self.key))
+        return hashed.join(self._short_keys(others), [*self.partition_by, "_hash"], how).select(rows.columns)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {WRITE_COLUMN} string").option("basePath", self.path)

@@ -62,6 +62,7 @@ class SentimentAlerts:
     def __init__(self, spark: SparkSession, path: str):
         self.alerts = Table(spark, f"{path}/alerts", _SCHEMA)
         self.totals = period_totals_table(spark, f"{path}/totals")
+        self.tables = (self.alerts, self.totals)
 
     def apply(self, mentions: DataFrame, label: str | None = None) -> None:
         """Raise the alerts of one batch of mentions."""
@@ -71,4 +72,5 @@ class SentimentAlerts:
             self.totals.append(ticker_totals(rows, PERIOD), label)
 
     def read(self) -> DataFrame:
+        """Every alert so far, with the ``seq`` of the mention that raised it."""
         return self.alerts.read()

@@ -27,6 +27,7 @@ class FeedArchive:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, _SCHEMA, order_by=["post_id"], merge=_combine)
+        self.tables = (self.table,)
 
     def apply(self, lines: DataFrame, label: str | None = None) -> None:
         """Record the deliveries and deletions in one batch of feed lines."""

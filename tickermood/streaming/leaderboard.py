@@ -38,6 +38,7 @@ class LiveLeaderboard:
         self.store, self.size = store, size
         self.totals = period_totals_table(spark, f"{path}/totals")
         self.boards = Table(spark, f"{path}/boards", _BOARD_SCHEMA, merge=_newest_boards, compact_after=COMPACT_AFTER)
+        self.tables = (self.totals, self.boards)
 
     def read(self) -> DataFrame:
         """The latest published board of every period, without tickers whose rows were all replaced."""
@@ -73,13 +74,9 @@ class LiveLeaderboard:
 
     def _changes(self, added: DataFrame, earlier: DataFrame) -> DataFrame:
         """The totals of the added rows' keys as they are now, less their totals as they were."""
-        key = list(self.store.key)
-        # Hashes keep even a large batch small enough to broadcast. A row that matches by chance nets to zero.
-        hashes = added.select(F.xxhash64(*key).alias("key_hash"))
-        before = earlier.join(hashes, F.xxhash64(*key) == F.col("key_hash"), "left_semi")
-        rivals = before.withColumn("stored", F.lit(True)).unionByName(added.withColumn("stored", F.lit(False)))
-        # A key has two rivals at most here, the stored row and the added one.
-        order = Window.partitionBy(*key).orderBy(*keys.precedence(), "stored")
+        rivals = earlier.withColumn("stored", F.lit(True)).unionByName(added.withColumn("stored", F.lit(False)))
+        # A key has two rivals at most here, the stored row and the added one. A lone stored row nets to zero.
+        order = Window.partitionBy(*self.store.key).orderBy(*keys.precedence(), "stored")
         sign = (F.row_number().over(order) == 1).cast("int") - F.col("stored").cast("int")
         signed = rivals.withColumn("sign", sign).dropna(subset="ticker")
         return signed.groupBy(*keys.PERIOD, "ticker").agg(*row_totals(weight=F.col("sign")))

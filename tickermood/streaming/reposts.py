@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickermood.functions.tags import tickers
-from tickermood.functions.times import HOUR_SECONDS
+from tickermood.functions.times import HOUR_SECONDS, utc_date
 from tickermood.operators.joins import lookup_join
 from tickermood.sources import feed
 from tickermood.sources.datasets import spread
@@ -14,7 +14,7 @@ from tickermood.sources.tables import Table
 from tickermood.workspace import cached
 
 _MATCH_SCHEMA = "repost_id bigint, original_id bigint, delay_ms bigint, lost_tickers array<string>"
-_POST_SCHEMA = "post_id bigint, received_ms bigint, original_id bigint, tickers array<string>"
+_POST_SCHEMA = "post_id bigint, received_ms bigint, original_id bigint, tickers array<string>, date date"
 
 
 class RepostMatches:
@@ -28,13 +28,16 @@ class RepostMatches:
     def __init__(self, spark: SparkSession, path: str, max_hours_apart: int = 24):
         self.max_delay_ms = max_hours_apart * HOUR_SECONDS * 1000
         self.matches = Table(spark, f"{path}/matches", _MATCH_SCHEMA)
-        self.seen = Table(spark, f"{path}/seen", _POST_SCHEMA, order_by=["post_id"])
+        self.seen = Table(spark, f"{path}/seen", _POST_SCHEMA, partition_by=["date"], order_by=["post_id"])
+        self.tables = (self.matches, self.seen)
 
     def apply(self, lines: DataFrame, label: str | None = None) -> None:
         """Append the matches that one batch of feed lines completes, whichever side comes second."""
-        received_ms = F.unix_millis("received_at").alias("received_ms")
         delivered = feed.deliveries(spread(lines), "original_id").select(
-            "seq", "post_id", received_ms, "original_id", tickers(F.col("text")).alias("tickers")
+            *("seq", "post_id", "original_id"),
+            F.unix_millis("received_at").alias("received_ms"),
+            utc_date(F.col("received_at")).alias("date"),
+            tickers(F.col("text")).alias("tickers"),
         )
         # The posts are written last, so a replay of an interrupted batch still finds them new.
         with cached(feed.first_deliveries(delivered).drop("seq")) as posts:
@@ -45,6 +48,7 @@ class RepostMatches:
                 self.seen.append(new, label)
 
     def read(self) -> DataFrame:
+        """Each matched repost with its delay and the original's tickers that it lacks."""
         return self.matches.read()
 
     def _seen_around(self, posts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -10,6 +10,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickermood.sources.tables import Table
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -28,7 +30,9 @@ DRAIN = Schedule(drain=True)
 
 
 class StreamView(Protocol):
-    """A result that is kept current under a path, batch by batch."""
+    """A result that is kept current under a path, batch by batch, in some ``tables``."""
+
+    tables: tuple[Table, ...]
 
     def __init__(self, spark: SparkSession, path: str):
         """Open the view, which is empty until a batch has been applied."""

@@ -24,6 +24,7 @@ class SlidingWindows:
         self.length, self.slide = length, slide
         key = "window_start timestamp, window_end timestamp, ticker string, date date"
         self.table = totals_table(spark, path, key, partition_by=["date"])
+        self.tables = (self.table,)
 
     def apply(self, mentions: DataFrame, label: str | None = None) -> None:
         """Add one batch of mentions to their windows, however late they are."""
@@ -33,6 +34,7 @@ class SlidingWindows:
         self.table.append(grouped.agg(*row_totals()).withColumns(bounds), label)
 
     def read(self) -> DataFrame:
+        """Every window in which a ticker was mentioned."""
         return self.table.read().select("window_start", "window_end", "ticker", "mention_count", mean_score())
 
 
@@ -53,6 +55,7 @@ class Bursts:
             merge=lambda rows: first_per_key(rows, ["date", "ticker", "first_time"], [F.desc(WRITE_COLUMN)]),
             compact_after=COMPACT_AFTER,
         )
+        self.tables = (self.table,)
 
     def apply(self, mentions: DataFrame, label: str | None = None) -> None:
         """Start, extend and join bursts with one batch of mentions."""
@@ -81,12 +84,17 @@ class Bursts:
         return F.make_dt_interval(secs=F.lit(self.gap_seconds))
 
     def _stored_near(self, pieces: DataFrame) -> DataFrame:
-        """The stored bursts within a gap of the time that the pieces of their ticker span."""
+        """The stored bursts within a gap of the time that the pieces of their ticker span.
+
+        The batch's earliest time is a literal, so Parquet's statistics rule out the files of older bursts.
+        """
+        [earliest] = pieces.agg(F.unix_seconds(F.min("first_time")) - self.gap_seconds).first()
+        recent = self._stored().where(F.col("last_time") >= F.timestamp_seconds(F.lit(earliest)))
         spans = pieces.groupBy("ticker").agg(
             (F.min("first_time") - self._gap()).alias("since"), (F.max("last_time") + self._gap()).alias("until")
         )
         in_span = (F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until"))
-        return self._stored().join(spans, "ticker").where(in_span).drop("since", "until")
+        return recent.join(spans, "ticker").where(in_span).drop("since", "until")
 
     def _with_burst_starts(self, pieces: DataFrame) -> DataFrame:
         """Set each piece's ``first_time`` to that of the burst which it belongs to."""
