@@ -73,6 +73,13 @@ def test_without_training_posts_everything_is_neutral(spark, tmp_path):
     assert rows_of(classified) == [(5, "test", "neutral", 1 / 3), (6, "unlabelled", "neutral", 1 / 3)]
 
 
+def test_without_any_word_the_commonest_label_is_predicted(spark, tmp_path):
+    posts = frame(spark, [(1, None, "123"), (2, None, ""), (3, None, "🚀"), (4, None, "new words")], "posts")
+    labels = frame(spark, [(1, "positive"), (2, "positive"), (3, "negative")], "post_labels")
+    classified = classifiers.learn_and_classify(posts, labels, f"{tmp_path}/model")
+    assert [row.predicted for row in classified.collect()] == ["positive"] * 4
+
+
 def test_suggested_tickers_keep_up_with_naive_bayes(spark, data_dir):
     texts, watched = texts_of(data_dir), tracked_symbols(read_table(spark, data_dir, "listing"))
     named = {seq: named_tickers(text) for seq, text in texts.items()}

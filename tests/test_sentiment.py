@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.support import assert_same, evaluate, frame, rows_of
-from tickermood.functions.scores import mean_score, sentiment_class
+from tickermood.functions.scores import class_of_mean, mean_score, sentiment_class
 from tickermood.functions.sentiment import SentimentRules
 from tickermood.operators.large_lexicon import JoinedSentimentRules
 from tickermood.sources import dictionaries
@@ -107,6 +107,16 @@ def test_means_are_exact_and_round_halves_to_even(spark):
     assert means == [*(round(Fraction(units, count * 10)) / 1000 for units, count in cases), None]
 
 
+def test_a_mean_is_classed_after_rounding(spark):
+    cases = [(sign * (2995 * count + off), count) for sign in (1, -1) for count in (1, 3) for off in range(-20, 20)]
+
+    def both_ways(pair):
+        return F.array(class_of_mean(pair[0], pair[1]), sentiment_class(mean_score(pair[0], pair[1])))
+
+    classes = evaluate(spark, both_ways, [*cases, (0, 0)], "array<bigint>")
+    assert set(map(tuple, classes)) == {("positive",) * 2, ("neutral",) * 2, ("negative",) * 2}
+
+
 def test_class_thresholds_are_inclusive(spark):
     classes = evaluate(spark, sentiment_class, [0.3, 0.2999, None, -0.2999, -0.3], "double")
     assert classes == ["positive", "neutral", "neutral", "neutral", "negative"]

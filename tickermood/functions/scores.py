@@ -56,3 +56,10 @@ def sentiment_class(score: Column | str, threshold: Column | float = CLASS_THRES
     """``positive`` from the threshold up, ``negative`` from its negative down, else ``neutral``."""
     score = _column(score)
     return F.when(score >= threshold, "positive").when(score <= -threshold, "negative").otherwise("neutral")
+
+
+def class_of_mean(units: Column, count: Column) -> Column:
+    """The class of :func:`mean_score`, found without dividing, for where that is needed on every row."""
+    # The threshold is an even number of thousandths, so half a thousandth less still rounds up to it.
+    least_mean = round(CLASS_THRESHOLD * SCORE_UNITS) - 5
+    return sentiment_class(units, F.greatest(count, F.lit(1)) * least_mean)

@@ -15,7 +15,7 @@ from tickermood.functions.expressions import once
 from tickermood.functions.scores import CLASSES
 from tickermood.functions.tags import tickers
 from tickermood.functions.text import tokens
-from tickermood.learning.features import commonest_words, is_held_out, vectorizer, with_labels, word_counts
+from tickermood.learning.features import fit_vectorizer, is_held_out, with_labels
 from tickermood.workspace import materialize
 
 # A model has a weight per word and class and goes to every executor. This many take 64 MiB.
@@ -29,7 +29,7 @@ def train(examples: DataFrame) -> PipelineModel | None:
     indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(documents)
     if not indexer.labels:
         return None
-    counter = vectorizer(commonest_words(word_counts(documents), MAX_WEIGHTS // len(indexer.labels)))
+    counter = fit_vectorizer(documents, MAX_WEIGHTS // len(indexer.labels))
     bayes = NaiveBayes(labelCol="class", smoothing=1.0).fit(counter.transform(indexer.transform(documents)))
     namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return PipelineModel([tokenizer, counter, bayes, namer])

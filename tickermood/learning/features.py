@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +21,9 @@ def is_held_out() -> Column:
     return F.col("seq") % HOLD_OUT_ONE_IN == 0
 
 
-def word_counts(documents: DataFrame) -> DataFrame:
-    """``(word, count)`` over the arrays in the column ``words``."""
-    return documents.select(F.explode("words").alias("word")).groupBy("word").count()
-
-
-def commonest_words(counts: DataFrame, size: int) -> list[str]:
-    """The ``size`` words with the highest count. Ties go by word, so that a model is repeatable."""
-    return [row.word for row in counts.orderBy(F.desc("count"), "word").limit(size).select("word").collect()]
-
-
-def vectorizer(vocabulary: list[str]) -> CountVectorizerModel:
-    """Turns ``words`` into counts in ``features``. Without a vocabulary, every vector is a single zero."""
-    return CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="words", outputCol="features")
+def fit_vectorizer(documents: DataFrame, max_words: int, min_documents: int = 1) -> CountVectorizerModel:
+    """Turns ``words`` into counts of the commonest in ``features``. Without any, each vector is one zero."""
+    columns = {"inputCol": "words", "outputCol": "features"}
+    if documents.where(F.size("words") > 0).isEmpty():
+        return CountVectorizerModel.from_vocabulary([""], **columns)
+    return CountVectorizer(vocabSize=max_words, minDF=min_documents, **columns).fit(documents)

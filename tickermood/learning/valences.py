@@ -11,7 +11,7 @@ from tickermood.functions.emoji import EmojiNames
 from tickermood.functions.expressions import once
 from tickermood.functions.scores import CLASSES
 from tickermood.functions.text import words
-from tickermood.learning.features import commonest_words, vectorizer, word_counts
+from tickermood.learning.features import fit_vectorizer
 from tickermood.operators.enrich import cleaned_text
 from tickermood.operators.joins import lookup_join
 from tickermood.workspace import materialize, materialize_measured
@@ -23,14 +23,13 @@ MAX_VECTOR_WEIGHTS = 1 << 21
 _WEIGHT_TOLERANCE = 0.002
 
 
-def _ridge_by_vector(
-    documents: DataFrame, vocabulary: DataFrame, penalty: float, size: int, deviation: float
-) -> DataFrame:
+def _ridge_by_vector(documents: DataFrame, min_posts: int, penalty: float, size: int, deviation: float) -> DataFrame:
     """Fit with MLlib: exactly and in one pass for a small vocabulary, otherwise by L-BFGS.
 
     MLlib averages the errors and standardises the target, so the penalty and the tolerance are rescaled.
     """
-    terms = commonest_words(vocabulary, MAX_VECTOR_WEIGHTS)
+    counter = fit_vectorizer(documents, MAX_VECTOR_WEIGHTS, min_posts)
+    terms = counter.vocabulary
     regression = LinearRegression(
         labelCol="target",
         regParam=penalty * deviation / size,
@@ -39,7 +38,7 @@ def _ridge_by_vector(
         maxIter=5000,
         tol=penalty * _WEIGHT_TOLERANCE**2 / size,
     )
-    weights = regression.fit(vectorizer(terms).transform(documents)).coefficients.toArray()
+    weights = regression.fit(counter.transform(documents)).coefficients.toArray()
     return documents.sparkSession.createDataFrame(pa.table({"word": terms, "weight": weights}))
 
 
@@ -96,12 +95,13 @@ def from_labels(
         size=F.count("*"),
         deviation=F.stddev_samp("target"),
     )
-    frequent = word_counts(documents).where(F.col("count") >= min_posts)
+    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    frequent = counts.where(F.col("count") >= min_posts)
     vocabulary, terms = materialize_measured(frequent, size=F.count("*"))
     if not terms["size"] or not posts["deviation"]:
         weights = vocabulary.select("word", F.lit(0.0).alias("weight"))
     elif terms["size"] <= MAX_VECTOR_WEIGHTS:
-        weights = _ridge_by_vector(documents, vocabulary, penalty, posts["size"], posts["deviation"])
+        weights = _ridge_by_vector(documents, min_posts, penalty, posts["size"], posts["deviation"])
     else:
         weights = _ridge_by_joins(documents, vocabulary, penalty, posts["size"])
     rated = lexicon.select(F.col("token").alias("word"), F.col("valence").alias("lexicon_valence"))

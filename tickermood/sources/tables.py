@@ -25,6 +25,7 @@ from tickermood.operators.joins import fits_broadcast
 from tickermood.sources import files
 
 WRITE_COLUMN = "write"
+_WRITERS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
@@ -199,8 +200,9 @@ class Table:
     def _write(self, rows: DataFrame, write: Write) -> None:
         rows = rows.to(StructType.fromDDL(self.schema))
         if self.partition_by:
-            # Rebalancing gathers each small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
+            # Each partition is gathered into a few files, and rebalancing splits a large one over more tasks.
+            salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+            rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
         if self.partition_by or self.order_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -6,7 +6,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickermood.functions.scores import mean_score, row_totals, score_units, sentiment_class
+from tickermood.functions.scores import class_of_mean, mean_score, row_totals, score_units
 from tickermood.operators.joins import shuffle_width
 from tickermood.operators.keys import PERIOD
 from tickermood.operators.leaderboard import ticker_totals
@@ -48,9 +48,9 @@ def class_changes(rows: DataFrame, earlier: DataFrame) -> DataFrame:
     running = sliced.join(shifts, [*_GROUP, "slice"]).withColumns(
         {"scored_count": count + F.count("*").over(so_far), "score_sum": total + F.sum(score_units()).over(so_far)}
     )
-    means = running.withColumns({"mean_score": mean_score(), "old_mean": mean_score(total - score_units(), count - 1)})
-    classes = means.withColumns({"old_class": sentiment_class("old_mean"), "new_class": sentiment_class("mean_score")})
-    return classes.where(F.col("old_class") != F.col("new_class"))
+    classes = {"old_class": class_of_mean(total - score_units(), count - 1), "new_class": class_of_mean(total, count)}
+    changes = running.withColumns(classes).where(F.col("old_class") != F.col("new_class"))
+    return changes.withColumn("mean_score", mean_score())
 
 
 class SentimentAlerts:

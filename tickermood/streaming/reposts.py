@@ -11,7 +11,7 @@ from tickermood.operators.joins import lookup_join
 from tickermood.sources import feed
 from tickermood.sources.datasets import spread
 from tickermood.sources.tables import Table
-from tickermood.workspace import cached
+from tickermood.workspace import staged
 
 _MATCH_SCHEMA = "repost_id bigint, original_id bigint, delay_ms bigint, lost_tickers array<string>"
 _POST_SCHEMA = "post_id bigint, received_ms bigint, original_id bigint, tickers array<string>, date date"
@@ -40,9 +40,9 @@ class RepostMatches:
             tickers(F.col("text")).alias("tickers"),
         )
         # The posts are written last, so a replay of an interrupted batch still finds them new.
-        with cached(feed.first_deliveries(delivered).drop("seq")) as posts:
+        with staged(feed.first_deliveries(delivered).drop("seq")) as posts:
             same_ids, same_time = self._seen_around(posts)
-            with cached(posts.join(same_ids.join(posts, "post_id", "left_semi"), "post_id", "left_anti")) as new:
+            with staged(posts.join(same_ids.join(posts, "post_id", "left_semi"), "post_id", "left_anti")) as new:
                 matches = self._match(new, same_time.unionByName(new)).unionByName(self._match(same_time, new))
                 self.matches.append(matches, label)
                 self.seen.append(new, label)

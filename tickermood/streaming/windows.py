@@ -10,7 +10,7 @@ from tickermood.functions.times import mention_time, slot_number, utc_date
 from tickermood.operators.ranking import first_per_key
 from tickermood.sources.tables import WRITE_COLUMN, Table
 from tickermood.streaming.totals import COMPACT_AFTER, totals_table
-from tickermood.workspace import cached
+from tickermood.workspace import staged
 
 
 def _timed(mentions: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ class Bursts:
         """Start, extend and join bursts with one batch of mentions."""
         slots = _timed(mentions).groupBy("ticker", slot_number(F.col("time"), self.gap_seconds).alias("slot"))
         summed = slots.agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"), *row_totals())
-        with cached(summed.drop("slot")) as pieces:
+        with staged(summed.drop("slot")) as pieces:
             touched = self._stored_near(pieces)
             # A stored burst that no longer starts where it did is overwritten by one without mentions.
             cleared = touched.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
