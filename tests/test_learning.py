@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from statistics import fmean
 
 import numpy as np
@@ -206,3 +206,10 @@ def test_forecasts_beat_the_baseline_without_seeing_the_test_week(spark, large_d
     assert forecast_error < baseline_error
     doubled = activity.backtest_week(mentions.union(mentions.where(F.col("event_date") >= week_start)))
     assert_same(doubled.drop("actual"), tested.drop("actual"))
+
+
+def test_one_flood_does_not_become_the_forecast(spark):
+    dates = [date(2024, 1, 1) + timedelta(days) for days in range(35)] * 2 + [date(2024, 1, 10)] * 1000
+    rows = [(seq, 2024, 1, 1, 0, 0, 0, "ABC", None, "", None, day) for seq, day in enumerate(dates)]
+    week = activity.backtest_week(frame(spark, rows, "mentions")).collect()
+    assert len(week) == 7 and all(row.baseline > 30 and 2 <= row.forecast < 2.5 for row in week)

@@ -6,7 +6,7 @@ from statistics import fmean
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickermood.functions.expressions import constant
@@ -15,6 +15,8 @@ from tickermood.workspace import cached, materialize_measured
 _PROFILES_PER_TASK = 20_000
 _SEEDS = range(20)
 _WEEK = 7
+# A ticker's busiest date counts as at most this many times its second busiest, or this many mentions.
+_FLOOD_FACTOR = 3
 
 
 def _centres(profiles: DataFrame, size: int, clusters: int) -> list[list[float]]:
@@ -61,19 +63,30 @@ def _weekday_factors(history: DataFrame) -> list[float]:
     return [levels.get(weekday, ordinary) / ordinary for weekday in range(_WEEK)]
 
 
+def _flood() -> Column:
+    """By how much a date stands out from all the other dates of its ticker; zero for an ordinary one."""
+    busiest_first = Window.partitionBy("ticker").orderBy(F.desc("count"), "event_date")
+    excess = F.col("count") - _FLOOD_FACTOR * F.lead("count", default=1).over(busiest_first)
+    return F.when((F.row_number().over(busiest_first) == 1) & (excess > 0), excess).otherwise(0)
+
+
 def backtest_week(mentions: DataFrame) -> DataFrame:
     """Forecast each ticker's daily mentions in the latest seven dates from the dates before them.
 
-    ``baseline`` is the ticker's mean daily count. ``forecast`` scales that by the weekly rhythm of the
-    whole market, since most tickers are too rare to show a rhythm of their own.
+    ``baseline`` is the ticker's mean daily count. ``forecast`` leaves out a one-off flood, given over a week
+    to tell it by, and follows the weekly rhythm of the whole market, since most tickers are too rare to show
+    a rhythm of their own.
     """
     counts = mentions.dropna(subset=["ticker", "event_date"]).groupBy("ticker", "event_date").count()
     day = F.unix_date("event_date")
     daily, span = materialize_measured(counts, first=F.min(day), last=F.max(day))
     first_day, week_start = span["first"] or 0, (span["last"] or 0) - _WEEK + 1
 
-    history = daily.where(day < week_start)
-    levels = history.groupBy("ticker").agg((F.sum("count") / max(week_start - first_day, 1)).alias("baseline"))
+    history, days = daily.where(day < week_start), max(week_start - first_day, 1)
+    calmed = history.withColumn("ordinary", F.col("count") - (_flood() if days > _WEEK else 0))
+    levels = calmed.groupBy("ticker").agg(
+        (F.sum("count") / days).alias("baseline"), (F.sum("ordinary") / days).alias("level")
+    )
     week = F.array(*(F.date_from_unix_date(F.lit(week_start + offset)) for offset in range(_WEEK)))
     factor = constant(_weekday_factors(history), "array<double>")[F.weekday("event_date")]
     return (
@@ -84,6 +97,6 @@ def backtest_week(mentions: DataFrame) -> DataFrame:
             "event_date",
             F.coalesce("count", F.lit(0)).alias("actual"),
             "baseline",
-            (F.col("baseline") * factor).alias("forecast"),
+            (F.col("level") * factor).alias("forecast"),
         )
     )
