@@ -1,8 +1,9 @@
-"""A many-to-one join that stays balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data, and cheap when keys are long."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,3 +37,25 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), shuffle_width(facts.sparkSession)))
     copies = salted.select(*on, "_salt").distinct().join(lookup, list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+@dataclass(frozen=True)
+class HashedKey:
+    """Matches rows by a hash of their key ``columns``, which is cheap to broadcast however long the key is.
+
+    A rare row matches by chance, so this only picks candidates. The key columns in ``prune_by`` are also
+    compared as they are, which lets a filter on them reach the files of both sides.
+    """
+
+    columns: Sequence[str]
+    prune_by: Sequence[str] = ()
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The hashed key of each row."""
+        return rows.select(*self.prune_by, F.xxhash64(*self.columns).alias("_hash"))
+
+    def split(self, rows: DataFrame, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` that may share a key with ``others``, and those that do not."""
+        hashed, on = rows.withColumn("_hash", F.xxhash64(*self.columns)), [*self.prune_by, "_hash"]
+        found, rest = (hashed.join(self.of(others), on, how).select(rows.columns) for how in ("semi", "anti"))
+        return found, rest

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickermood.functions.times import in_period
 from tickermood.operators import keys
+from tickermood.operators.joins import HashedKey
 from tickermood.sources.datasets import MENTION_SCHEMA
 from tickermood.sources.tables import WRITE_COLUMN, Table
 
@@ -56,7 +57,7 @@ class MentionStore:
             partition_by=partition_by,
             order_by=keys.newest_first(),
             merge=lambda rows: keys.latest_per_key(rows, key, then_by=[F.desc(WRITE_COLUMN)]),
-            key=key,
+            key=HashedKey(key, prune_by=partition_by),
         )
         self.tables = (self.table, self.rejects)
 

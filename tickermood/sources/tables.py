@@ -15,13 +15,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import inf
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickermood.operators.joins import fits_broadcast
+from tickermood.operators.joins import HashedKey, fits_broadcast
 from tickermood.sources import files
 
 WRITE_COLUMN = "write"
@@ -74,20 +75,16 @@ class Table:
     partition_by: Sequence[str] = ()
     order_by: Sequence[Column | str] = ()
     merge: Callable[[DataFrame], DataFrame] | None = None
-    key: Sequence[str] = ()
+    key: HashedKey | None = None
     compact_after: int | None = None
 
     def latest(self) -> Write | None:
         """The last finished write that changed the rows; None if there is none."""
         return next((write for write in reversed(self._finished()) if write.kind != "compact"), None)
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on partition columns prune the files that are read."""
-        return self._rows(self._partitions(self._finished()).values())
-
-    def read_as_of(self, number: int) -> DataFrame:
-        """The rows as they were after the write with that number."""
-        return self._rows(self._partitions([write for write in self._finished() if write.number <= number]).values())
+    def read(self, until: float = inf) -> DataFrame:
+        """The rows of all writes, or of those ``until`` a number. Filters on partition columns prune files."""
+        return self._rows(self._partitions([write for write in self._finished() if write.number <= until]).values())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``rows`` would fall into."""
@@ -109,7 +106,7 @@ class Table:
         added = self._partitions(between)
         earlier = self._partitions([write for write in finished if write.number <= after])
         rows = self._rows(added.values())
-        return rows, self._rows((earlier[name] for name in added if name in earlier), rows if self.key else None)
+        return rows, self._rows((earlier[name] for name in added if name in earlier), among=rows)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
@@ -160,7 +157,7 @@ class Table:
         return partitions
 
     def _rows(self, partitions: Iterable[list[str]], among: DataFrame | None = None) -> DataFrame:
-        """The merged rows of some partitions; with ``among``, only those whose key hash occurs there."""
+        """The merged rows of some partitions; those that share no key with ``among`` may be left out."""
         settled, oldest, newer = [], [], []
         for held in partitions:
             if self.merge and len(held) > 1:
@@ -171,28 +168,20 @@ class Table:
 
         def scan(folders: list[str]) -> DataFrame:
             rows = self._scan(folders)
-            return rows if among is None else self._join_keys(rows, among, "left_semi")
+            return self.key.split(rows, among)[0] if self.key and among is not None else rows
 
         parts = [scan(settled)] if settled else []
-        if newer and self.key and among is None and fits_broadcast(self._short_keys(changes := scan(newer))):
-            # After small appends, the bulk of a partition has no rival and need not be shuffled.
-            bulk = scan(oldest)
-            parts.append(self._join_keys(bulk, changes, "left_anti"))
-            parts.append(self.merge(self._join_keys(bulk, changes, "left_semi").union(changes)))
-        elif newer:
-            parts.append(self.merge(scan(oldest + newer)))
+        if newer:
+            stored, changes = scan(oldest), scan(newer)
+            if self.key and among is None and fits_broadcast(self.key.of(changes)):
+                # After small appends, the bulk of a partition has no rival and need not be shuffled.
+                stored, unchanged = self.key.split(stored, changes)
+                parts.append(unchanged)
+            parts.append(self.merge(stored.union(changes)))
         columns = StructType.fromDDL(self.schema).names
         parts = [part.select(columns) for part in parts] or [empty_frame(self.spark, self.schema)]
         return reduce(DataFrame.union, parts)
 
-    def _short_keys(self, rows: DataFrame) -> DataFrame:
-        """A hash of each row's key, beside the partition columns so that filters on those still prune."""
-        return rows.select(*self.partition_by, F.xxhash64(*self.key).alias("_hash"))
-
-    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        hashed = rows.withColumn("_hash", F.xxhash64(*self.key))
-        return hashed.join(self._short_keys(others), [*self.partition_by, "_hash"], how).select(rows.columns)
-
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, {WRITE_COLUMN} string").option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))

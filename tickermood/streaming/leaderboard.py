@@ -58,7 +58,7 @@ class LiveLeaderboard:
         if appends:
             self._update(self._changes(*appends), str(stored.number))
         else:
-            self._recount(self.store.table.read_as_of(stored.number), str(stored.number))
+            self._recount(self.store.table.read(until=stored.number), str(stored.number))
 
     def _recount(self, mentions: DataFrame, label: str) -> None:
         with staged(ticker_totals(mentions, keys.PERIOD)) as totals:
