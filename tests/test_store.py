@@ -110,6 +110,15 @@ def test_a_repeated_backfill_adds_nothing(spark, awkward_dir, tmp_path):
     assert all(file.parent.match("event_date=*") for file in data_files(store))
 
 
+def test_skipping_hopeless_mentions_changes_neither_store_nor_rejects(spark, awkward_dir, tmp_path):
+    posts, enricher = read_table(spark, awkward_dir, "posts"), Enricher.load(spark, awkward_dir)
+    direct, thorough = MentionStore(spark, f"{tmp_path}/direct"), MentionStore(spark, f"{tmp_path}/thorough")
+    maintenance.upsert_posts(posts, enricher, direct)
+    thorough.upsert(enricher.mentions(posts))
+    for actual, expected in zip(direct.tables, thorough.tables):
+        assert_same(actual.read(), expected.read())
+
+
 def test_rescoring_changes_only_scores_and_only_once(spark, awkward_dir, store):
     rules, versions = read_sentiment_rules(spark, awkward_dir), [store.read()]
     for _ in range(2):

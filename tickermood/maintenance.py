@@ -9,17 +9,22 @@ from pyspark.sql import functions as F
 
 from tickermood.functions.sentiment import SentimentRules
 from tickermood.operators import keys
-from tickermood.operators.enrich import Enricher
+from tickermood.operators.enrich import Enricher, fan_out
 from tickermood.sources.datasets import MENTION_SCHEMA, spread
-from tickermood.sources.store import REJECT_SCHEMA, MentionStore
+from tickermood.sources.store import REJECT_SCHEMA, MentionSink, MentionStore
 from tickermood.sources.tables import Table
 from tickermood.workspace import staged
 
 
+def upsert_posts(posts: DataFrame, enricher: Enricher, sink: MentionSink, label: str | None = None) -> None:
+    """Score posts once and upsert their mentions. Those that would lose to their own post are never made."""
+    with staged(enricher.tagged(posts)) as tagged:
+        sink.upsert(fan_out(tagged, keys.contenders(F.col("tags"), sink.key)), label)
+
+
 def backfill(posts: DataFrame, enricher: Enricher, store: MentionStore) -> None:
-    """Score archived posts once and upsert their mentions."""
-    with staged(enricher.mentions(spread(posts))) as mentions:
-        store.upsert(mentions)
+    """Upsert the mentions of a whole archive of posts."""
+    upsert_posts(spread(posts), enricher, store)
 
 
 def rescore(mentions: DataFrame, rules: SentimentRules, store: MentionStore) -> None:

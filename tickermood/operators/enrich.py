@@ -22,6 +22,15 @@ def cleaned_text(text: Column, emoji: EmojiNames) -> Column:
     return plain_words(emoji.replace(text))
 
 
+def fan_out(tagged: DataFrame, tickers: Column) -> DataFrame:
+    """A row in the store's layout for each of the ``tickers`` of each :meth:`Enricher.tagged` post."""
+    return tagged.select(
+        *("seq", "year", "month", "day", "hour", "minute", "second"),
+        F.explode(tickers).alias("ticker"),
+        *("sentiment_score", "cleaned_tweet", "text", "event_date"),
+    )
+
+
 @dataclass(frozen=True)
 class Enricher:
     """Cleans and scores posts with one set of dictionaries."""
@@ -43,15 +52,15 @@ class Enricher:
         cleaned = posts.select("*", once(self._cleaned).alias("cleaned_tweet"))
         return self.rules.with_score(cleaned, F.col("cleaned_tweet"))
 
-    def mentions(self, posts: DataFrame) -> DataFrame:
-        """A row in the store's layout per cashtag occurrence in posts ``(seq, created_at, text)``.
+    def tagged(self, posts: DataFrame) -> DataFrame:
+        """The posts ``(seq, created_at, text)`` that have cashtags, with those ``tags``, a score and time fields.
 
-        Posts without a cashtag are dropped before cleaning, and the rest are scored before they fan out.
+        The other posts are dropped before they cost any cleaning.
         """
         tagged = posts.select("seq", "created_at", "text", once(cashtags(F.col("text"))).alias("tags"))
-        timed = self.scored(tagged.where(F.size("tags") > 0)).withColumns(time_parts(F.col("created_at")))
-        return timed.select(
-            *("seq", "year", "month", "day", "hour", "minute", "second"),
-            F.explode("tags").alias("ticker"),
-            *("sentiment_score", "cleaned_tweet", "text", "event_date"),
-        )
+        scored = self.scored(tagged.where(F.size("tags") > 0))
+        return scored.withColumns(time_parts(F.col("created_at"))).drop("created_at")
+
+    def mentions(self, posts: DataFrame) -> DataFrame:
+        """A row in the store's layout per cashtag occurrence. A post is scored once, before it fans out."""
+        return fan_out(self.tagged(posts), F.col("tags"))

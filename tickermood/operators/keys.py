@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,14 @@ def refused(writes: DataFrame, key: Sequence[str] = STORE_KEY) -> DataFrame:
     return writes.where(missing != "").withColumn("missing_fields", F.split(missing, ","))
 
 
+def contenders(tags: Column, key: Sequence[str]) -> Column:
+    """Those of a post's ``tags`` that can leave a row of their own, in the store or among its rejects."""
+    if "ticker" in key:
+        return F.array_distinct(tags)
+    is_refused = reduce(or_, (F.col(name).isNull() for name in key))
+    return F.when(is_refused, F.array_distinct(tags)).otherwise(F.array(F.array_max(tags)))
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str] = STORE_KEY, then_by: Sequence[Column] = ()) -> DataFrame:
     """The winning row of each key, by :func:`precedence` and then by ``then_by``."""
     return first_per_key(rows, key, [*precedence(), *then_by])

@@ -20,7 +20,9 @@ REJECT_SCHEMA = f"{MENTION_SCHEMA}, missing_fields array<string>"
 
 
 class MentionSink(Protocol):
-    """Anything that a stream of mentions can be upserted into."""
+    """Anything that a stream of mentions can be upserted into, keeping one row per ``key``."""
+
+    key: Sequence[str]
 
     def upsert(self, writes: DataFrame, label: str | None = None) -> None:
         """Merge ``writes`` in. Doing so again, under the same ``label`` or not, changes nothing."""
@@ -95,6 +97,8 @@ class ConnectorStore:
     Within a batch the store's own rule picks each key's row. Between batches the database decides.
     """
 
+    key = keys.STORE_KEY
+
     def __init__(self, spark: SparkSession, source: str, options: Mapping[str, str], rejects_path: str):
         self.source, self.options = source, options
         self.rejects = _rejects_table(spark, rejects_path)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tickermood.maintenance import upsert_posts
 from tickermood.operators.enrich import Enricher
 from tickermood.sources.datasets import spread
 from tickermood.sources.store import MentionSink
 from tickermood.sources.topic import decode_records
 from tickermood.streaming import runner
-from tickermood.workspace import staged
 
 
 def start_enrichment(
@@ -23,7 +23,6 @@ def start_enrichment(
     """
 
     def apply(batch: DataFrame, label: str) -> None:
-        with staged(enricher.mentions(decode_records(spread(batch)))) as mentions:
-            sink.upsert(mentions, label)
+        upsert_posts(decode_records(spread(batch)), enricher, sink, label)
 
     return runner.start_batches(records, apply, checkpoint, schedule)
