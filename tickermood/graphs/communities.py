@@ -12,6 +12,8 @@ from tickermood.operators.joins import fits_broadcast, lookup_join
 from tickermood.workspace import materialize, materialize_measured
 
 _MAX_SWEEPS = 25
+# No more is expected of further sweeps than this many times what the last one brought.
+_PATIENCE = 10
 
 
 class _ModularitySearch:
@@ -35,12 +37,16 @@ class _ModularitySearch:
 
     def settle(self, graph: DataFrame, division: DataFrame) -> tuple[DataFrame, bool]:
         """Move nodes between communities until little is left to gain. Say whether much was."""
+        reached = float("-inf")
         for sweeps in range(1, _MAX_SWEEPS + 1):
             division, measured = materialize_measured(
                 self._sweep(graph, division), gain=F.sum("gain"), modularity=F.sum("modularity")
             )
+            before, reached = reached, measured["modularity"]
+            # Simultaneous moves can undo each other, so the gain on offer may never be realised.
+            promise = min(measured["gain"], _PATIENCE * (reached - before))
             # Rounding keeps the order of summation from deciding when to stop.
-            if round(measured["gain"] - self.min_gain * max(measured["modularity"], 0.0), 9) <= 0:
+            if round(promise - self.min_gain * max(reached, 0.0), 9) <= 0:
                 break
         return division.select("node", "strength", "label"), sweeps > 1
 
