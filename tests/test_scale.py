@@ -57,6 +57,14 @@ def test_the_leaderboard_reads_only_what_it_needs(spark, configure, sample_dir):
     assert "TakeOrderedAndProject" in plan and plan.count("Exchange") == 1
 
 
+def test_the_leaderboard_prunes_a_partitioned_table(spark, configure, sample_dir, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", "1000")
+    read_table(spark, sample_dir, "mentions").write.partitionBy(*keys.PERIOD).parquet(f"{tmp_path}/mentions.parquet")
+    board = QUERIES["leaderboard_today"](spark, str(tmp_path))
+    assert re.search(r"PartitionFilters: [^]]*year#\d+ = 2024[^]]*month#\d+ = 1[^]]*day#\d+ = 1", physical_plan(board))
+    assert_same(board, run_sql(statement_of("leaderboard_today"), sample_dir))
+
+
 def test_copies_of_a_key_are_dropped_before_the_shuffle(spark, sample_dir):
     plan = physical_plan(keys.latest_per_key(read_table(spark, sample_dir, "mention_writes")))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

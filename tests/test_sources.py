@@ -9,7 +9,7 @@ import pytest
 
 from tests import awkward
 from tests.support import evaluate, frame, read_rows, rows_of
-from tickermood.functions.messages import decode_message
+from tickermood.functions.messages import MESSAGE_MEMBERS, json_object, message_text
 from tickermood.plans.posts import message_encode
 from tickermood.sources import feed
 from tickermood.sources.listing import read_listing_csv
@@ -18,6 +18,10 @@ from tickermood.sources.topic import RECORD_SCHEMA, FolderTopic, KafkaTopic, top
 NOON = datetime(2024, 1, 15, 12, tzinfo=UTC)
 
 
+def decode_message(value):
+    return json_object(message_text(value), MESSAGE_MEMBERS)
+
+
 def test_messages_decode_to_their_top_level_members(spark):
     cases = {
         b'{"text":"hi","created_at":"x","id":1}': ("x", "hi"),

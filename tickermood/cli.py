@@ -331,6 +331,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """A parser with a subcommand for each job."""
     parser = ArgumentParser(prog="tickermood", description="Stock ticker mentions and sentiment on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for function, (required, optional) in _COMMANDS.items():
@@ -344,5 +345,6 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name, by default those of the process."""
     args = build_parser().parse_args(arguments)
     args.command(build_session(), args)

@@ -53,9 +53,9 @@ def encode_message(created_at: Column, text: Column) -> Column:
     return F.to_json(post, {"ignoreNullFields": "true"}).cast("binary")
 
 
-def decode_message(value: Column) -> Column:
-    """A message as ``(created_at, text)``, with invalid bytes read as U+FFFD; null if it is broken."""
-    return bind(F.make_valid_utf8(value.cast("string")), lambda line: json_object(line, MESSAGE_MEMBERS))
+def message_text(value: Column) -> Column:
+    """The bytes of a message as text, with invalid ones read as U+FFFD."""
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def arrival_number(arrived: Column, tie_break: Column) -> Column:

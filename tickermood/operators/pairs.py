@@ -46,6 +46,7 @@ class Baskets:
 
     @classmethod
     def of(cls, posts: DataFrame) -> Baskets:
+        """Count and store the baskets of rows with a ``text``."""
         named = posts.select(once(tickers(F.col("text"))).alias("tickers")).where(F.size("tickers") > 0)
         counted = named.groupBy("tickers").agg(F.count("*").alias("posts"))
         table, measured = materialize_measured(

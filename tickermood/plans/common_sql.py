@@ -13,6 +13,7 @@ MONTH_NAMES = "['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', '
 
 
 def not_null(columns: str) -> str:
+    """Whether none of the comma-separated columns is null."""
     return " AND ".join(f"{column} IS NOT NULL" for column in columns.split(", "))
 
 
@@ -22,22 +23,27 @@ def mean(score: str = "sentiment_score", over: str = "") -> str:
 
 
 def class_of(score: str, threshold: str = "0.3") -> str:
+    """The sentiment class of a score."""
     return f"if({score} >= {threshold}, 'positive', if({score} <= -{threshold}, 'negative', 'neutral'))"
 
 
 def utc(instant: str) -> str:
+    """An instant as a UTC clock time."""
     return f"make_timestamp(epoch_us({instant}))"
 
 
 def tokens(text: str) -> str:
+    """The white-space-separated tokens."""
     return f"regexp_extract_all({text}, '[^{SPACE}]+')"
 
 
 def words(text: str) -> str:
+    """The lower-cased tokens of two or more characters."""
     return f"[lower(t) FOR t IN {tokens(text)} IF length(t) > 1]"
 
 
 def without_noise(text: str) -> str:
+    """A text after social cleaning, rule by rule."""
     for pattern in (rf"(?i:https?://|www\.)[^{SPACE}]+", r"@[\pL\pN_]*", r"#[\pL\pN_]*", r"[^\x00-\x7f]"):
         text = f"regexp_replace({text}, '{pattern}', '', 'g')"
     kept = rf"""[
@@ -47,6 +53,7 @@ def without_noise(text: str) -> str:
 
 
 def without_punctuation(text: str) -> str:
+    """A text with single spaces in place of punctuation, digits and white space."""
     return f"trim(regexp_replace({text}, '[[:punct:]0-9{SPACE}]+', ' ', 'g'), ' ')"
 
 

@@ -17,7 +17,10 @@ DEFAULT_AS_OF = date(2024, 1, 15)
 
 
 def leaderboard_today(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The ten tickers mentioned most in the current period, and how people feel about them."""
+    """The ten tickers mentioned most in the current period, and how people feel about them.
+
+    If the table is partitioned by year, month and day, only the period's partition is opened.
+    """
     return leaderboard.leaderboard(read_table(spark, data_dir, "mentions").where(in_period(as_of)))
 
 

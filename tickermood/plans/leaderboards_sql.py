@@ -14,6 +14,7 @@ def _ranking(source: str, by: str) -> str:
 
 
 def period_boards(source: str) -> str:
+    """The top ten of each period, from a statement in the store's layout."""
     return f"SELECT * FROM ({_ranking(source, 'year, month, day')}) WHERE rank <= 10"
 
 

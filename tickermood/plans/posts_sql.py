@@ -58,6 +58,7 @@ def with_emoji_named(source: str) -> str:
 
 
 def with_cleaned_text(source: str) -> str:
+    """Add ``cleaned_tweet`` to a statement with a unique ``seq`` and a ``text``."""
     cleaned = sql.without_punctuation(sql.without_noise("named_text"))
     return f"SELECT *, {cleaned} AS cleaned_tweet FROM ({with_emoji_named(source)})"
 
@@ -138,10 +139,12 @@ def with_score(source: str) -> str:
 
 
 def scored(source: str) -> str:
+    """Clean and score a statement with a unique ``seq`` and a ``text``."""
     return with_score(with_cleaned_text(source))
 
 
 def mentions_of(source: str) -> str:
+    """A scored row per cashtag occurrence in a statement of posts."""
     return f"SELECT *, unnest({sql.CASHTAGS}) AS ticker FROM ({scored(with_time_parts(source))})"
 
 

@@ -32,6 +32,7 @@ _WORTHWHILE_TASK_BYTES = 128 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{name}.parquet"
 
 

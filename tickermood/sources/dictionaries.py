@@ -48,9 +48,11 @@ def sentiment_rules_from(lexicon: DataFrame, modifiers: DataFrame, max_shipped:
 
 
 def read_emoji_names(spark: SparkSession, data_dir: str) -> EmojiNames:
+    """Emoji naming by a data folder's ``emoji_names``."""
     return emoji_names_from(read_table(spark, data_dir, "emoji_names"))
 
 
 def read_sentiment_rules(spark: SparkSession, data_dir: str) -> SentimentRules:
+    """Scoring by a data folder's ``lexicon`` and ``modifier_words``."""
     lexicon = read_table(spark, data_dir, "lexicon")
     return sentiment_rules_from(lexicon, read_table(spark, data_dir, "modifier_words"))

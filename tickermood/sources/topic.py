@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickermood.functions.expressions import once
-from tickermood.functions.messages import arrival_number, decode_message, encode_message
+from tickermood.functions.messages import MESSAGE_MEMBERS, arrival_number, encode_message, json_object, message_text
 from tickermood.sources import files
 from tickermood.sources.datasets import read_stream
 
@@ -24,7 +24,8 @@ def encode_posts(posts: DataFrame) -> DataFrame:
 def decode_records(records: DataFrame) -> DataFrame:
     """Replace ``value`` by ``text``, ``created_at`` and whether the message was ``readable``."""
     kept = [column for column in records.columns if column != "value"]
-    decoded = records.select(*kept, once(decode_message(F.col("value"))).alias("post"))
+    lines = records.withColumn("value", message_text(F.col("value")))
+    decoded = lines.select(*kept, once(json_object(F.col("value"), MESSAGE_MEMBERS)).alias("post"))
     return decoded.select(*kept, "post.text", "post.created_at", F.col("post").isNotNull().alias("readable"))
 
 
@@ -36,12 +37,15 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All the records published so far."""
         return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream, from the oldest on."""
         return read_stream(spark, self.path, RECORD_SCHEMA, self.files_per_batch)
 
     def publish(self, records: DataFrame) -> None:
+        """Publish a table of records."""
         if files.exists(records.sparkSession, f"{self.path}/_spark_metadata"):
             raise ValueError(f"{self.path} is filled by a stream, and its readers would miss added files")
         records.select("seq", "value").write.mode("append").parquet(self.path)
@@ -63,6 +67,7 @@ class KafkaTopic:
     records_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The records as a stream, from the oldest that the brokers still hold."""
         reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
         reader = reader.options(subscribe=self.name, startingOffsets="earliest", includeHeaders=True)
         if self.records_per_batch:
@@ -70,9 +75,11 @@ class KafkaTopic:
         return self.from_kafka_rows(reader.load())
 
     def publish(self, records: DataFrame) -> None:
+        """Publish a table of records."""
         self.to_kafka_rows(records).write.format("kafka").options(**self._sink_options()).save()
 
     def publisher(self, records: DataFrame) -> DataStreamWriter:
+        """A writer that publishes each record of a stream at least once."""
         return self.to_kafka_rows(records).writeStream.format("kafka").options(**self._sink_options())
 
     def _sink_options(self) -> dict[str, str]:
@@ -80,6 +87,7 @@ class KafkaTopic:
 
     @staticmethod
     def to_kafka_rows(records: DataFrame) -> DataFrame:
+        """Records in the layout of Spark's Kafka sink."""
         seq = F.col("seq").cast("string").cast("binary")
         header = F.struct(F.lit("seq").alias("key"), seq.alias("value"))
         return records.select("value", F.array(header).alias("headers"))
