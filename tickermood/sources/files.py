@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -33,10 +34,19 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches only ``path``."""
+    return re.sub(r"[][*?{}\\]", r"\\\g<0>", path)
+
+
+def from_uri(uri: str) -> str:
+    """The path by which to read a file again that ``_metadata.file_path`` names in escaped form."""
+    return literal(unquote(uri))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob ``pattern``, relative to it and sorted."""
-    literal_folder = re.sub(r"[][*?{}\\]", r"\\\g<0>", folder)
-    file_system, location = locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
     matches = file_system.globStatus(location) or []
     depth = pattern.count("/") + 1
     paths = (matches[index].getPath().toString() for index in range(len(matches)))

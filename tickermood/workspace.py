@@ -33,6 +33,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared folder, which is removed when the application ends."""
+    folder = files.make_folder(spark, new_folder(spark, purpose))
+    file_system, own_folder = files.locate(spark, folder)
+    file_system.deleteOnExit(own_folder)
+    return folder
+
+
 def _written(frame: DataFrame) -> tuple[DataFrame, str]:
     """``frame`` as read back from a new folder of its own, and that folder."""
     folder = new_folder(frame.sparkSession, "intermediate")
