@@ -94,7 +94,28 @@ def test_suggested_tickers_keep_up_with_naive_bayes(spark, data_dir):
     assert accuracy >= naive_bayes_accuracy(visible, examples) - 0.03
 
 
-def assert_ridge_solution(spark, data_dir: str) -> None:
+def test_rare_words_among_many_common_ones_still_tell_the_ticker(spark):
+    def spelled(number: int) -> str:
+        return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+    symbols = [f"T{spelled(number).upper()}" for number in range(250)]
+    texts = {}
+    for number, symbol in enumerate(symbols):
+        fillers = " ".join(f"filler{spelled(word)}" for word in range(number, 34_000, 250))
+        texts[5 * number + 1] = f"${symbol} telling{spelled(number)} {fillers} {fillers}"
+        texts[5 * number] = f"${symbol} telling{spelled(number)}"
+    posts = frame(spark, [(seq, None, text) for seq, text in texts.items()], "posts")
+    assert sorted(row[1:] for row in classifiers.suggest_tickers(posts, symbols).collect()) == sorted(zip(symbols, symbols))
+
+
+def test_a_word_keeps_its_neighbours_across_passages(spark, awkward_dir):
+    posts = frame(spark, [(1, None, " ".join(["filler"] * (expansion.PASSAGE_WORDS - 1) + ["not", "good"]))], "posts")
+    passages = expansion._passages(posts, read_emoji_names(spark, awkward_dir), frame(spark, [("good", 2.0)], "lexicon"))
+    usage = expansion._usage(passages).where("word != 'filler'").select("word", "preceding", "before_rated")
+    assert rows_of(usage) == [("good", "not", False), ("not", "filler", True)]
+
+
+def test_learned_valences_are_the_ridge_solution(spark, data_dir):
     labels, cleaned = labels_of(data_dir), dict(rows_of(run_sql(posts_sql.CLEAN_POST_TEXT, data_dir)))
     bags = [{word for word in cleaned[seq].lower().split() if len(word) > 1} for seq in labels]
     counts = Counter(word for bag in bags for word in bag)
@@ -111,20 +132,6 @@ def assert_ridge_solution(spark, data_dir: str) -> None:
     assert [row.weight for row in rows] == pytest.approx(exact, abs=0.005)
 
 
-def test_learned_valences_are_the_ridge_solution(spark, data_dir):
-    assert_ridge_solution(spark, data_dir)
-
-
-def test_a_larger_vocabulary_is_fitted_iteratively(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(valences, "MAX_EXACT_WEIGHTS", 3)
-    assert_ridge_solution(spark, sample_dir)
-
-
-def test_a_vocabulary_too_large_for_one_vector_is_fitted_by_joins(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(valences, "MAX_VECTOR_WEIGHTS", 3)
-    assert_ridge_solution(spark, awkward_dir)
-
-
 def test_expansion_recovers_valences_that_were_held_out(spark, large_dir):
     lexicon, posts = read_table(spark, large_dir, "lexicon"), read_table(spark, large_dir, "posts")
     is_hidden = F.pmod(F.xxhash64("token"), 4) == 0

@@ -7,8 +7,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tests import awkward
-from tests.support import assert_same, evaluate, frame, rows_of
+from tests.support import assert_same, deliver, evaluate, frame, rows_of
 from tickermood.functions.scores import class_of_mean, mean_score, sentiment_class
 from tickermood.functions.sentiment import SentimentRules
 from tickermood.operators.large_lexicon import JoinedSentimentRules
@@ -85,14 +84,23 @@ def test_repeated_words_are_rated_in_their_own_context(spark, rules):
 def test_a_joined_lexicon_scores_like_a_shipped_one(spark, configure, awkward_dir, threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", threshold)
     tables = [read_table(spark, awkward_dir, name) for name in ("lexicon", "modifier_words")]
-    shipped = dictionaries.sentiment_rules_from(*tables, max_shipped=len(awkward.LEXICON))
-    joined = dictionaries.sentiment_rules_from(*tables, max_shipped=len(awkward.LEXICON) - 1)
+    shipped = dictionaries.sentiment_rules_from(*tables)
+    joined = dictionaries.sentiment_rules_from(*tables, joined=True)
     assert isinstance(joined, JoinedSentimentRules) and not isinstance(shipped, JoinedSentimentRules)
     posts, text = read_table(spark, awkward_dir, "posts"), F.col("text")
     assert_same(joined.with_score(posts, text), shipped.with_score(posts, text))
     assert_same(joined.word_valences(posts, text), shipped.word_valences(posts, text))
 
 
+def test_a_lexicon_of_over_a_hundred_thousand_words_scores_a_stream(spark, tmp_path):
+    lexicon = spark.range(120_000).selectExpr("concat('w', id) AS token", "1.0D AS valence")
+    rules = dictionaries.sentiment_rules_from(lexicon, frame(spark, [], "modifier_words"))
+    posts = spark.readStream.schema("text string").parquet(deliver(tmp_path / "posts", [("w119999",)], "text string"))
+    writer = rules.with_score(posts, F.col("text")).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/scored", checkpointLocation=f"{tmp_path}/done").awaitTermination()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/scored")) == [("w119999", 0.25)]
+
+
 def test_an_oversized_emoji_table_is_refused(spark):
     names = spark.range(dictionaries.MAX_ENTRIES + 1).selectExpr("string(id) AS emoji", "'digits' AS name")
     with pytest.raises(ValueError, match="at most"):

@@ -11,7 +11,6 @@ from tickermood.graphs.links import both_ways, named_by_least, nodes_of
 from tickermood.operators.joins import fits_broadcast, lookup_join
 from tickermood.workspace import materialize, materialize_measured
 
-_MAX_SWEEPS = 25
 # No more is expected of further sweeps than this many times what the last one brought.
 _PATIENCE = 10
 
@@ -36,9 +35,12 @@ class _ModularitySearch:
         return materialize(lookup_join(links.unionByName(loops), strengths, ["node"], small=self.small))
 
     def settle(self, graph: DataFrame, division: DataFrame) -> tuple[DataFrame, bool]:
-        """Move nodes between communities until little is left to gain. Say whether much was."""
+        """Move nodes between communities until little is left to gain. Say whether much was.
+
+        Another sweep follows only if this one raised the modularity, which is bounded, so the loop ends.
+        """
         reached = float("-inf")
-        for sweeps in range(1, _MAX_SWEEPS + 1):
+        for sweeps in count(1):
             division, measured = materialize_measured(
                 self._sweep(graph, division), gain=F.sum("gain"), modularity=F.sum("modularity")
             )

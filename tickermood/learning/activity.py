@@ -14,6 +14,7 @@ from tickermood.workspace import cached, materialize_measured
 
 _PROFILES_PER_TASK = 20_000
 _SEEDS = range(20)
+_MAX_STEPS = 1000
 _WEEK = 7
 # A ticker's busiest date counts as at most this many times its second busiest, or this many mentions.
 _FLOOD_FACTOR = 3
@@ -29,7 +30,10 @@ def _centres(profiles: DataFrame, size: int, clusters: int) -> list[list[float]]
         if len(first) <= clusters:
             return sorted(row.profile for row in first)
         for seed in _SEEDS:
-            model = KMeans(k=clusters, weightCol="tickers", initSteps=5, maxIter=1000, tol=0.0, seed=seed).fit(points)
+            search = KMeans(k=clusters, weightCol="tickers", initSteps=5, maxIter=_MAX_STEPS, tol=0.0, seed=seed)
+            model = search.fit(points)
+            if model.summary.numIter >= _MAX_STEPS:
+                raise RuntimeError(f"k-means did not come to rest in {_MAX_STEPS} steps")
             if all(model.summary.clusterSizes):
                 return sorted(centre.round(9).tolist() for centre in model.clusterCenters())
     raise RuntimeError(f"k-means left one of {clusters} clusters empty with every seed")

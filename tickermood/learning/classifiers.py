@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,41 +11,22 @@ from tickermood.functions.expressions import once
 from tickermood.functions.scores import CLASSES
 from tickermood.functions.tags import tickers
 from tickermood.functions.text import tokens
-from tickermood.learning.features import fit_vectorizer, is_held_out, with_labels
-from tickermood.workspace import materialize
+from tickermood.learning.bayes import NaiveBayes
+from tickermood.learning.features import is_held_out, with_labels
+from tickermood.workspace import materialize, scratch_folder
 
-# A model has a weight per word and class and goes to every executor. This many take 64 MiB.
-MAX_WEIGHTS = 1 << 23
 
-
-def train(examples: DataFrame) -> PipelineModel | None:
-    """Fit a model from ``text`` to ``label`` that adds the column ``predicted``; None without examples."""
-    tokenizer = RegexTokenizer(inputCol="text", outputCol="words", pattern="[a-z]+", gaps=False)
-    documents = materialize(tokenizer.transform(examples).select("label", "words"))
-    indexer = StringIndexer(inputCol="label", outputCol="class", stringOrderType="alphabetAsc").fit(documents)
-    if not indexer.labels:
-        return None
-    counter = fit_vectorizer(documents, MAX_WEIGHTS // len(indexer.labels))
-    bayes = NaiveBayes(labelCol="class", smoothing=1.0).fit(counter.transform(indexer.transform(documents)))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    return PipelineModel([tokenizer, counter, bayes, namer])
-
-
-def classify_sentiment(posts: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add the ``predicted`` class and its ``confidence``. Without a model, every post is neutral."""
-    if model is None:
-        return posts.withColumns({"predicted": F.lit("neutral"), "confidence": F.lit(1 / len(CLASSES))})
-    confidence = F.greatest(F.array_max(vector_to_array("probability")), F.lit(1 / len(CLASSES)))
-    return model.transform(posts).select(*posts.columns, "predicted", confidence.alias("confidence"))
+def classify_sentiment(posts: DataFrame, model: NaiveBayes) -> DataFrame:
+    """Add the ``predicted`` class and its ``confidence``. If the model saw no example, every post is neutral."""
+    predicted = F.coalesce("predicted", F.lit("neutral")).alias("predicted")
+    confidence = F.greatest("probability", F.lit(1 / len(CLASSES))).alias("confidence")
+    return model.classify(posts).select(*posts.columns, predicted, confidence)
 
 
 def learn_and_classify(posts: DataFrame, labels: DataFrame, model_path: str) -> DataFrame:
     """Train on the labelled posts that are not held out, save the model, and classify all posts with it."""
     split = F.when(F.col("label").isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
-    model = train(with_labels(posts, labels).where(~is_held_out()))
-    if model is not None:
-        model.save(model_path)
-        model = PipelineModel.load(model_path)
+    model = NaiveBayes.fit(with_labels(posts, labels).where(~is_held_out()), model_path)
     classified = classify_sentiment(posts.dropna(subset="text"), model)
     return with_labels(classified, labels, "left").select("seq", split.alias("split"), "predicted", "confidence")
 
@@ -67,6 +44,6 @@ def suggest_tickers(posts: DataFrame, symbols: Collection[str]) -> DataFrame:
     cases = materialize(usable.select("seq", label.alias("label"), visible.alias("text")))
 
     for_training = F.col("label").isNotNull() & ~is_held_out()
-    model, asked = train(cases.where(for_training)), cases.where(~for_training)
-    answered = model.transform(asked) if model else asked.withColumn("predicted", F.lit(None).cast("string"))
+    model = NaiveBayes.fit(cases.where(for_training), scratch_folder(posts.sparkSession, "model"))
+    answered = model.classify(cases.where(~for_training))
     return answered.select("seq", F.col("label").alias("actual"), F.col("predicted").alias("suggested"))

@@ -16,9 +16,8 @@ from tickermood.functions.emoji import EmojiNames
 from tickermood.functions.expressions import once
 from tickermood.operators.enrich import cleaned_text
 from tickermood.operators.joins import lookup_join
-from tickermood.sources.datasets import SCHEMAS
+from tickermood.sources.datasets import SCHEMAS, empty_frame
 from tickermood.sources.dictionaries import sentiment_rules_from
-from tickermood.sources.tables import empty_frame
 from tickermood.workspace import materialize_measured
 
 PASSAGE_WORDS = 32
@@ -28,13 +27,20 @@ _PRIOR_USES = 20
 
 
 def _passages(posts: DataFrame, emoji: EmojiNames, lexicon: DataFrame) -> DataFrame:
-    """Each distinct text cut into ``words`` and their ``valences``, so that a long one has many moods."""
+    """Each distinct text cut into ``words`` and their ``valences``, so that a long one has many moods.
+
+    A word's neighbours do not end with its passage, so each also has the ``word_before`` and ``valence_after`` it.
+    """
     rules = sentiment_rules_from(lexicon, empty_frame(posts.sparkSession, SCHEMAS["modifier_words"]))
     untagged = posts.select(once(F.regexp_replace("text", r"\$\p{L}+", " ")).alias("text"))
     texts = untagged.select(cleaned_text(F.col("text"), emoji).alias("text")).distinct()
     starts = F.explode(F.sequence(F.lit(1), F.size("words"), F.lit(PASSAGE_WORDS)))
     cut = rules.plain_valences(texts, F.col("text")).withColumn("start", starts)
-    return cut.select(*(F.slice(name, F.col("start"), PASSAGE_WORDS).alias(name) for name in ("words", "valences")))
+    return cut.select(
+        *(F.slice(name, F.col("start"), PASSAGE_WORDS).alias(name) for name in ("words", "valences")),
+        F.get("words", F.col("start") - 2).alias("word_before"),
+        F.get("valences", F.col("start") + PASSAGE_WORDS - 1).alias("valence_after"),
+    )
 
 
 def _usage(passages: DataFrame) -> DataFrame:
@@ -42,15 +48,16 @@ def _usage(passages: DataFrame) -> DataFrame:
     # Equal ratings count once, so that a repeated word is no evidence for itself.
     rated = passages.withColumn("ratings", F.array_compact(F.array_distinct("valences")))
     total = F.aggregate("ratings", F.lit(0.0), lambda so_far, rating: so_far + rating)
-    summed = rated.select("words", "valences", F.size("ratings").alias("size"), total.alias("total"))
+    summed = rated.select(*passages.columns, F.size("ratings").alias("size"), total.alias("total"))
     each = summed.select("*", F.posexplode("valences").alias("at", "valence"))
     at, valence = F.col("at"), F.col("valence")
     mood = F.try_divide(F.col("total") - F.zeroifnull(valence), F.col("size") - valence.isNotNull().cast("int"))
+    following = F.when(at == PASSAGE_WORDS - 1, F.col("valence_after")).otherwise(F.get("valences", at + 1))
     return each.groupBy(
         F.get("words", at).alias("word"),
         "valence",
-        F.coalesce(F.get("words", at - 1), F.lit("")).alias("preceding"),
-        F.get("valences", at + 1).isNotNull().alias("before_rated"),
+        F.coalesce(F.get("words", at - 1), "word_before", F.lit("")).alias("preceding"),
+        following.isNotNull().alias("before_rated"),
     ).agg(
         F.count("*").alias("uses"),
         F.count(mood).alias("moods"),

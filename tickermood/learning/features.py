@@ -1,8 +1,7 @@
-"""Labelled posts and bags of words, which the models share."""
+"""Labelled posts, which the models share."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,11 +18,3 @@ def with_labels(posts: DataFrame, labels: DataFrame, how: str = "inner") -> Data
 def is_held_out() -> Column:
     """Whether a post is kept from training, so that the model can be tested on it."""
     return F.col("seq") % HOLD_OUT_ONE_IN == 0
-
-
-def fit_vectorizer(documents: DataFrame, max_words: int, min_documents: int = 1) -> CountVectorizerModel:
-    """Turns ``words`` into counts of the commonest in ``features``. Without any, each vector is one zero."""
-    columns = {"inputCol": "words", "outputCol": "features"}
-    if documents.where(F.size("words") > 0).isEmpty():
-        return CountVectorizerModel.from_vocabulary([""], **columns)
-    return CountVectorizer(vocabSize=max_words, minDF=min_documents, **columns).fit(documents)

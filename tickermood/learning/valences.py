@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +9,14 @@ from tickermood.functions.emoji import EmojiNames
 from tickermood.functions.expressions import once
 from tickermood.functions.scores import CLASSES
 from tickermood.functions.text import words
-from tickermood.learning.features import fit_vectorizer
 from tickermood.operators.enrich import cleaned_text
 from tickermood.operators.joins import lookup_join
 from tickermood.workspace import materialize, materialize_measured
 
-# The most weights that are solved for directly, which takes a matrix of their number squared.
-MAX_EXACT_WEIGHTS = 1 << 11
-# The most weights that are fitted as one vector, which goes to every executor.
-MAX_VECTOR_WEIGHTS = 1 << 21
 _WEIGHT_TOLERANCE = 0.002
 
 
-def _ridge_by_vector(documents: DataFrame, min_posts: int, penalty: float, size: int, deviation: float) -> DataFrame:
-    """Fit with MLlib: exactly and in one pass for a small vocabulary, otherwise by L-BFGS.
-
-    MLlib averages the errors and standardises the target, so the penalty and the tolerance are rescaled.
-    """
-    counter = fit_vectorizer(documents, MAX_VECTOR_WEIGHTS, min_posts)
-    terms = counter.vocabulary
-    regression = LinearRegression(
-        labelCol="target",
-        regParam=penalty * deviation / size,
-        standardization=False,
-        solver="normal" if len(terms) <= MAX_EXACT_WEIGHTS else "l-bfgs",
-        maxIter=5000,
-        tol=penalty * _WEIGHT_TOLERANCE**2 / size,
-    )
-    weights = regression.fit(counter.transform(documents)).coefficients.toArray()
-    return documents.sparkSession.createDataFrame(pa.table({"word": terms, "weight": weights}))
-
-
-def _ridge_by_joins(documents: DataFrame, vocabulary: DataFrame, penalty: float, size: int) -> DataFrame:
+def _ridge(documents: DataFrame, vocabulary: DataFrame, penalty: float, size: int) -> DataFrame:
     """Fit by preconditioned conjugate gradients with every vector in a table, for any number of words.
 
     The intercept is eliminated by centring. The penalty is a floor under the system's eigenvalues, so a
@@ -100,9 +74,7 @@ def from_labels(
     vocabulary, terms = materialize_measured(frequent, size=F.count("*"))
     if not terms["size"] or not posts["deviation"]:
         weights = vocabulary.select("word", F.lit(0.0).alias("weight"))
-    elif terms["size"] <= MAX_VECTOR_WEIGHTS:
-        weights = _ridge_by_vector(documents, min_posts, penalty, posts["size"], posts["deviation"])
     else:
-        weights = _ridge_by_joins(documents, vocabulary, penalty, posts["size"])
+        weights = _ridge(documents, vocabulary, penalty, posts["size"])
     rated = lexicon.select(F.col("token").alias("word"), F.col("valence").alias("lexicon_valence"))
     return vocabulary.withColumnRenamed("count", "post_count").join(weights, "word").join(rated, "word", "left")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickermood.sources import files
 
@@ -29,6 +32,7 @@ SCHEMAS = {
 _SMALLEST_SPLIT_BYTES = 4 << 20
 # Compressed text of this size takes longer to parse or score than a task takes to start.
 _WORTHWHILE_TASK_BYTES = 128 << 10
+_WRITERS_PER_PARTITION = 4
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -58,6 +62,41 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A DataFrame without rows, which the optimizer can see to be empty."""
+    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+
+
+def write_partitioned(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column | str] = (),
+    file_format: str = "parquet",
+) -> None:
+    """Write to a new folder. Each partition is gathered into a few files, and a large one is split over more tasks."""
+    salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
+    gathered = salted.hint("rebalance", *partition_by, "_salt").drop("_salt")
+    gathered.sortWithinPartitions(*partition_by, *order_by).write.save(folder, file_format, partitionBy=partition_by)
+
+
+def write_result(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write plain Parquet that appears all at once in a new ``folder``, and read it back.
+
+    A job that was stopped midway has left no such folder, and can simply be run again.
+    """
+    spark, (parent, separator, _) = rows.sparkSession, folder.rstrip("/").rpartition("/")
+    if files.exists(spark, folder):
+        raise FileExistsError(folder)
+    staging = files.claim(f"{parent}{separator}_staged")
+    if partition_by:
+        write_partitioned(rows, staging, list(partition_by))
+    else:
+        rows.write.parquet(staging)
+    files.place(spark, staging, folder)
+    return spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+
+
 def planned_bytes(frame: DataFrame) -> int:
     """The size that Spark plans with. It is measured for stored and cached tables, and guessed otherwise."""
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -1,8 +1,8 @@
 """Loading the dictionaries that cleaning and scoring need.
 
-A dictionary of at most :data:`MAX_ENTRIES` is shipped to the executors inside the expressions that use
-it. A larger lexicon is joined to the posts instead. Emoji and modifiers are closed lists of a few
-thousand entries at most, so a larger table of those is taken for a mistake.
+Dictionaries are shipped to the executors inside the expressions that use them, so the same scorer serves tables
+and streams. One that is too large for that is an error, and never changes how posts are scored. For such a
+lexicon, :class:`~tickermood.operators.large_lexicon.JoinedSentimentRules` can be chosen with ``joined``.
 """
 
 from __future__ import annotations
@@ -14,36 +14,33 @@ from tickermood.functions.sentiment import SentimentRules
 from tickermood.operators.large_lexicon import JoinedSentimentRules
 from tickermood.sources.datasets import read_table
 
+# Emoji and modifiers are closed lists of a few thousand entries, so more than this is taken for a mistake.
 MAX_ENTRIES = 100_000
+MAX_LEXICON_ENTRIES = 2_000_000
 
 
-def _entries(dictionary: DataFrame, limit: int) -> list[tuple] | None:
-    """The complete rows of a dictionary; None if there are more than ``limit``."""
+def _entries(dictionary: DataFrame, limit: int = MAX_ENTRIES) -> list[tuple]:
+    """The complete rows of a dictionary, of which there may be ``limit``."""
     entries = dictionary.dropna().limit(limit + 1).toArrow()
-    return list(zip(*entries.to_pydict().values())) if entries.num_rows <= limit else None
-
-
-def _closed_list(dictionary: DataFrame) -> list[tuple]:
-    entries = _entries(dictionary, MAX_ENTRIES)
-    if entries is None:
-        raise ValueError(f"a dictionary of {dictionary.columns} may have at most {MAX_ENTRIES} entries")
-    return entries
+    if entries.num_rows > limit:
+        raise ValueError(f"a shipped dictionary of {dictionary.columns} may have at most {limit} entries")
+    return list(zip(*entries.to_pydict().values()))
 
 
 def emoji_names_from(names: DataFrame) -> EmojiNames:
     """Emoji naming for a table of ``(emoji, name)``."""
-    return EmojiNames(dict(_closed_list(names.select("emoji", "name"))))
+    return EmojiNames(dict(_entries(names.select("emoji", "name"))))
 
 
-def sentiment_rules_from(lexicon: DataFrame, modifiers: DataFrame, max_shipped: int = MAX_ENTRIES) -> SentimentRules:
+def sentiment_rules_from(lexicon: DataFrame, modifiers: DataFrame, joined: bool = False) -> SentimentRules:
     """Scoring for a lexicon of ``(token, valence)`` and modifiers of ``(term, kind, weight)``."""
-    terms = _closed_list(modifiers.select("term", "kind", "weight"))
+    terms = _entries(modifiers.select("term", "kind", "weight"))
     boosters, negators, idioms = (
         {term: weight for term, kind, weight in terms if kind == wanted} for wanted in ("booster", "negator", "idiom")
     )
-    valences = _entries(lexicon.select("token", "valence"), max_shipped)
-    if valences is None:
+    if joined:
         return JoinedSentimentRules(lexicon, boosters, negators, idioms)
+    valences = _entries(lexicon.select("token", "valence"), MAX_LEXICON_ENTRIES)
     return SentimentRules(dict(valences), boosters, negators, idioms)
 
 

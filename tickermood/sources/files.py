@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 import re
+import time
+from collections.abc import Iterable
+from functools import cache
+from itertools import accumulate
 from urllib.parse import unquote
+from uuid import uuid4
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject, JVMView
 from pyspark.sql import SparkSession
 
+# The folders that this process made and may therefore remove, each with the time at which it was first retired.
+_own_folders: dict[str, float | None] = {}
+
+
+@cache
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for ``path``."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -47,7 +60,49 @@ def from_uri(uri: str) -> str:
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob ``pattern``, relative to it and sorted."""
     file_system, location = locate(spark, f"{literal(folder)}/{pattern}")
-    matches = file_system.globStatus(location) or []
+    matches = file_system.globStatus(location)
+    if not matches:
+        return []
+    # The names leave the JVM as one string, since every call across costs as much as listing many files.
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+    joined = _java_class(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\n")
     depth = pattern.count("/") + 1
-    paths = (matches[index].getPath().toString() for index in range(len(matches)))
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def claim(parent: str) -> str:
+    """An unused path in ``parent`` for a folder that this process is about to make, and may :func:`retire`."""
+    folder = f"{parent}/{uuid4().hex}"
+    _own_folders[folder] = None
+    return folder
+
+
+def place(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to an unused path. It counts as this process's own only if it did, or lay in one that did."""
+    (file_system, origin), (_, destination) = locate(spark, source), locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+    if any(folder in _own_folders for folder in accumulate(source.split("/"), "{}/{}".format)):
+        _own_folders[target] = _own_folders.pop(source, None)
+
+
+def retire(spark: SparkSession, folders: Iterable[str], grace_seconds: float) -> list[str]:
+    """Remove the ``folders`` that this process made and first retired that long ago. Return all the others."""
+    left, now = [], time.monotonic()
+    for folder in folders:
+        if folder in _own_folders:
+            since = _own_folders[folder] = _own_folders[folder] or now
+            if now - since >= grace_seconds:
+                file_system, own_folder = locate(spark, folder)
+                file_system.delete(own_folder, True)
+                del _own_folders[folder]
+                continue
+        left.append(folder)
+    return left
