@@ -213,8 +213,8 @@ def _listing_lines(rng: random.Random) -> list[tuple]:
     files = {}
     for week in range(4):
         records = [
-            f'{symbol or ""},"Made-up ""A"", Inc.",$1.00,{cap},1999,10,"{sector or ""}",{industry or ""}'
-            for symbol, _, cap, sector, industry in _listing(rng)
+            f'{symbol or ""},"Made-up ""A"", Inc.",${at * week % 7}.50,{cap},1999,10,"{sector or ""}",{industry or ""}'
+            for at, (symbol, _, cap, sector, industry) in enumerate(_listing(rng))
         ]
         files[date(2023, 12, 29) + timedelta(weeks=week)] = records + odd
     files[date(2024, 1, 8)] = []

@@ -24,7 +24,7 @@ def expected(awkward_dir):
     return lambda name: run_sql(statement_of(name), awkward_dir)
 
 
-def test_from_plain_files_to_the_dashboard(run, tmp_path):
+def test_from_plain_files_to_the_dashboard(run, tmp_path, capsys):
     def line(second: int, text: str) -> str:
         return json.dumps({"created_at": f"Mon Jan 15 08:50:{second:02d} +0000 2024", "text": text})
 
@@ -40,6 +40,10 @@ def test_from_plain_files_to_the_dashboard(run, tmp_path):
         )
     run("dashboard --store {tmp}/store --as-of 2024-01-22 --output {tmp}/chart")
     [payload] = tmp_path.glob("chart/*/*.json")
+    run("payload --leaderboard {tmp}/leaderboard --as-of 2024-01-22")
+    assert json.loads(capsys.readouterr().out) == json.loads(payload.read_text())
+    run("payload --leaderboard {tmp}/leaderboard")
+    assert json.loads(capsys.readouterr().out)["ticker"] == []
     assert json.loads(payload.read_text()) == {
         "ticker": ["UP", "DOWN"],
         "sentiment_score": [0.459, -0.459],
@@ -68,7 +72,7 @@ def test_looking_after_a_store(spark, run, expected, tmp_path, capsys):
     run("stream-writes --writes {data}/mention_writes.parquet --store {tmp}/store --checkpoint {tmp}/done --drain")
     run("upsert --writes {data}/mention_writes.parquet --store {tmp}/store --leaderboard {tmp}/boards")
     run("compact --store {tmp}/store --leaderboard {tmp}/boards")
-    assert f"{tmp_path}/store/mentions/write=000000001-append-" in capsys.readouterr().out
+    assert f"{tmp_path}/store/mentions/year=2024/month=1/day=1/write=000000001-" in capsys.readouterr().out
     assert_same(store.read(), expected("store_upsert"))
     assert_same(LiveLeaderboard(store, f"{tmp_path}/boards").read(), expected("stream_live_leaderboard"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -12,7 +13,8 @@ from tests.support import evaluate, frame, read_rows, rows_of
 from tickermood.functions.messages import MESSAGE_MEMBERS, json_object, message_text
 from tickermood.plans.posts import message_encode
 from tickermood.sources import feed
-from tickermood.sources.listing import read_listing_csv
+from tickermood.sources.datasets import read_table
+from tickermood.sources.listing import newest_listing, read_listing_csv
 from tickermood.sources.topic import RECORD_SCHEMA, FolderTopic, KafkaTopic, topic_at
 
 NOON = datetime(2024, 1, 15, 12, tzinfo=UTC)
@@ -78,18 +80,51 @@ def test_topics_are_chosen_by_address():
 def test_kafka_records_keep_their_seq(spark):
     records = [(2**62, b"a"), (-1, None)]
     sent = KafkaTopic.to_kafka_rows(frame(spark, records, RECORD_SCHEMA))
-    received = sent.selectExpr("*", "current_timestamp() AS timestamp", "7L AS offset")
+    received = sent.selectExpr("*", "current_timestamp() AS timestamp", "7L AS offset", "0 AS partition")
     assert rows_of(KafkaTopic.from_kafka_rows(received)) == sorted(records)
 
 
 def test_kafka_records_without_a_seq_are_ordered_by_arrival(spark):
-    rows = [(b"a", None, NOON, 900), (b"b", [], NOON, 901), (b"c", None, NOON + timedelta(milliseconds=1), 3)]
+    rows = [(b"a", None, NOON, 900, 0), (b"b", [], NOON, 900, 1), (b"c", [], NOON, 901, 0)]
+    rows += [(b"d", None, NOON + timedelta(milliseconds=1), 3, 0)]
     schema = "value binary, headers array<struct<key string, value binary>>, timestamp timestamp, offset bigint"
-    records = KafkaTopic.from_kafka_rows(frame(spark, rows[::-1], schema)).orderBy("seq").collect()
-    assert [record.value for record in records] == [b"a", b"b", b"c"]
+    records = KafkaTopic.from_kafka_rows(frame(spark, rows[::-1], f"{schema}, partition int")).orderBy("seq").collect()
+    assert [record.value for record in records] == [b"a", b"b", b"c", b"d"]
+    assert len({record.seq for record in records}) == 4
+
+
+def test_json_lines_get_rising_numbers_across_splits_and_files(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", "70001")
+    (tmp_path / "feed").mkdir()
+    for second, numbers in enumerate([range(25_000), range(25_000, 25_010)]):
+        path = tmp_path / "feed" / f"{9 - second}.json"
+        path.write_text("\n".join(map(str, numbers)))
+        os.utime(path, (0, NOON.timestamp() + second))
+    runs = []
+    for run in ("first", "replay"):
+        writer = feed.stream_text_feed(spark, f"{tmp_path}/feed").writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/{run}", checkpointLocation=f"{tmp_path}/{run}-done").awaitTermination()
+        runs.append(sorted(spark.read.parquet(f"{tmp_path}/{run}").select("seq", "value").collect()))
+    assert runs[0] == runs[1] and len(dict(runs[0])) == 25_010
+    assert [int(value) for _, value in runs[0]] == list(range(25_010))
+    assert len(list(tmp_path.glob("first/*.parquet"))) > 1
 
 
 def test_listing_columns_are_found_by_their_header(spark, tmp_path):
     path = tmp_path / "listing.csv"
     path.write_text('Market Cap,Name,Symbol\n5e3,"A ""B"", Inc.",NA\n"1,200",C, cc\nNaN,D,NULL\n7,E,\n')
     assert rows_of(read_listing_csv(spark, str(path))) == [(" cc", None), ("NA", 5000.0), ("NULL", None)]
+
+
+def test_a_listing_file_loses_its_malformed_lines(spark, tmp_path):
+    path = tmp_path / "listing.csv"
+    path.write_text('\ufeffSymbol,Market Cap\r\nMANY,9,9\r\nFEW\r\nOPEN,"9\r\nGOOD,1\r\n')
+    assert rows_of(read_listing_csv(spark, str(path))) == [("GOOD", 1.0)]
+
+
+def test_a_listing_file_reads_like_its_downloaded_lines(spark, data_dir, tmp_path):
+    lines = sorted((row["file_date"], row["line_no"], row["line_text"]) for row in read_rows(data_dir, "listing_lines"))
+    path = tmp_path / "listing.csv"
+    path.write_text("\n".join(text or "" for file_date, _, text in lines if file_date == lines[-1][0]))
+    downloaded = newest_listing(read_table(spark, data_dir, "listing_lines")).select("symbol", "market_cap")
+    assert rows_of(read_listing_csv(spark, str(path))) == rows_of(downloaded) != []

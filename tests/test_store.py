@@ -13,10 +13,12 @@ from tickermood.operators import keys
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.leaderboard import chart_payload, leaderboard
 from tickermood.plans import leaderboards_sql, store_sql
+from tickermood.retention import Retention
 from tickermood.sources.dashboard import publish_payload
 from tickermood.sources.datasets import read_table
 from tickermood.sources.dictionaries import read_sentiment_rules
 from tickermood.sources.store import ConnectorStore, MentionStore
+from tickermood.sources.tables import Table
 
 MONDAY = date(2024, 1, 15)
 
@@ -62,7 +64,8 @@ def test_upserts_may_come_in_any_batches_and_twice(spark, awkward_dir, store):
     writes = read_table(spark, awkward_dir, "mention_writes")
     for part in (2, 0, 1, 0):
         store.upsert(writes.where(f"pmod(hash(seq, ticker), 3) = {part}"))
-        store.table.compact(min_appends=3)
+        if part == 1:
+            store.compact()
     assert_same(store.read(), run_sql(store_sql.STORE_UPSERT, awkward_dir))
     refused = run_sql(store_sql.WRITE_REJECTS, awkward_dir).drop_columns("copies")
     assert_same(store.rejects.read().select(refused.column_names), refused)
@@ -72,7 +75,7 @@ def test_an_upsert_leaves_other_partitions_alone(spark, store):
     before = data_files(store)
     store.upsert(frame(spark, [write(1, 12, "ABC", "new")], "mentions"))
     [added] = data_files(store) - before
-    assert before < data_files(store) and added.parent.match("year=2021/month=8/day=4")
+    assert before < data_files(store) and added.parents[1].match("year=2021/month=8/day=4")
 
 
 def test_stored_rows_are_newest_first(store):
@@ -85,16 +88,37 @@ def test_stored_rows_are_newest_first(store):
 def test_the_leaderboard_opens_no_file_of_another_period(spark, awkward_dir, store):
     store.upsert(read_table(spark, awkward_dir, "mentions"))
     for file in data_files(store):
-        if not file.parent.match("year=2024/month=1/day=1"):
+        if not file.parents[1].match("year=2024/month=1/day=1"):
             file.write_text("made unreadable for the test")
     assert_same(leaderboard(store.read_period(MONDAY)), run_sql(leaderboards_sql.LEADERBOARD_TODAY, awkward_dir))
     assert leaderboard(store.read_period(date(1999, 1, 1))).collect() == []
 
 
+def test_a_store_by_date_opens_only_the_dates_of_a_period(spark, tmp_path):
+    store = MentionStore.by_date(spark, str(tmp_path))
+    store.upsert(frame(spark, [write(day, day, "ABC", "") for day in (5, 13, 26)], "mentions"))
+    next(tmp_path.glob("mentions/event_date=2021-08-13/*/*.parquet")).write_text("made unreadable for the test")
+    assert rows_of(store.read_period(date(2021, 8, 12)).select("seq")) == [(26,), (5,)]
+
+
+def test_expiry_survives_stops_and_leaves_other_partitions_alone(spark, awkward_dir, store, tmp_path, monkeypatch):
+    store.upsert(frame(spark, [(1, 2030, 1, 2, 0, 0, 0, None, 0.5, "", "", date(2030, 1, 1))], "mentions"))
+    retention, untouched = Retention(store, f"{tmp_path}/totals"), set(tmp_path.rglob("year=2030/**/*.parquet"))
+    for step, cutoff in [("renew", date(2024, 1, 12)), ("append", date(2024, 1, 9))]:
+        with monkeypatch.context() as patched, pytest.raises(AttributeError):
+            patched.delattr(Table, step)
+            retention.expire(cutoff)
+    for _ in range(2):
+        assert retention.expire(MONDAY) == []
+    assert_same(retention.report(), run_sql(store_sql.STORE_RETENTION, awkward_dir))
+    assert spark.read.parquet(store.table.path).where("event_date < '2024-01-15'").isEmpty()
+    assert set() < untouched < data_files(store)
+
+
 def test_each_payload_is_one_json_object_in_a_new_edition(store, tmp_path):
     for as_of in (MONDAY, date(1999, 1, 1)):
         publish_payload(chart_payload(leaderboard(store.read_period(as_of))), f"{tmp_path}/chart")
-    full, empty = (json.loads(file.read_text()) for file in sorted(tmp_path.glob("chart/edition=*/*.json")))
+    full, empty = (json.loads(file.read_text()) for file in sorted(tmp_path.glob("chart/write=*/*.json")))
     assert empty == dict.fromkeys(["ticker", "sentiment_score", "count", "border_colour", "background_colour"], [])
     assert {name: len(values) for name, values in full.items()} == dict.fromkeys(empty, 10)
 
@@ -107,7 +131,7 @@ def test_a_repeated_backfill_adds_nothing(spark, awkward_dir, tmp_path):
         refused.append(rows_of(store.rejects.read()))
     assert_same(store.read(), run_sql(store_sql.BACKFILL_POSTS_TO_STORE, awkward_dir))
     assert refused[0] == refused[1] != []
-    assert all(file.parent.match("event_date=*") for file in data_files(store))
+    assert all(file.parents[1].match("event_date=*") for file in data_files(store))
 
 
 def test_skipping_hopeless_mentions_changes_neither_store_nor_rejects(spark, awkward_dir, tmp_path):
@@ -131,9 +155,9 @@ def test_rescoring_changes_only_scores_and_only_once(spark, awkward_dir, store):
 def test_validation_loses_no_write(spark, awkward_dir, tmp_path):
     writes = read_table(spark, awkward_dir, "mention_writes")
     accepted, quarantine = maintenance.validate_writes(writes, str(tmp_path))
-    assert_same(accepted.read().union(quarantine.read().drop("missing_fields")), writes)
+    assert_same(accepted.union(quarantine.drop("missing_fields")), writes)
     complete = [row for row in read_rows(awkward_dir, "mention_writes") if None not in map(row.get, keys.STORE_KEY)]
-    assert accepted.read().count() == len(complete)
+    assert accepted.count() == len(complete)
 
 
 def test_a_connector_gets_one_row_per_key(spark, tmp_path):

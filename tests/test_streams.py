@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor, wait
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -28,6 +30,7 @@ from tickermood.streaming.archive import FeedArchive
 from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
 from tickermood.streaming.leaderboard import LiveLeaderboard
+from tickermood.streaming.payloads import LiveDashboard, published_payload
 from tickermood.streaming.reposts import RepostMatches
 from tickermood.streaming.runner import DRAIN, Schedule, start_batches
 from tickermood.streaming.windows import Bursts, SlidingWindows
@@ -114,10 +117,55 @@ def test_enrichment_survives_batching_and_crashes(spark, awkward_dir, tmp_path,
 def test_leaderboards_survive_batching_and_crashes(spark, awkward_dir, tmp_path, stream_of, drain_with_crashes):
     store, writes = MentionStore(spark, f"{tmp_path}/store"), stream_of("mention_writes", 3)
     store.replace(read_table(spark, awkward_dir, "mentions"))
-    boards = LiveLeaderboard(store, f"{tmp_path}/boards")
+    boards = LiveDashboard(store, f"{tmp_path}/boards")
     boards.refresh()
     assert drain_with_crashes(lambda: start_batches(writes, boards.upsert, f"{tmp_path}/checkpoint", DRAIN)) >= 9
     assert_same(boards.read(), run_sql(streams_sql.STREAM_LIVE_LEADERBOARD, awkward_dir))
+    assert_same(boards.payloads.read(), run_sql(streams_sql.STREAM_DASHBOARD_PAYLOAD, awkward_dir))
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Make sure that a job fails if it opens any of the files."""
+    assert [file.write_text("made unreadable for the test") for file in files]
+
+
+def test_a_refresh_after_compaction_opens_and_publishes_only_the_touched_period(spark, tmp_path):
+    store = MentionStore(spark, f"{tmp_path}/store")
+    store.replace(frame(spark, [mention(1, "OLD"), (2, 2020, *mention(2, None)[2:])], "mentions"))
+    boards = LiveDashboard(store, f"{tmp_path}/boards")
+    boards.refresh()
+    spoil(tmp_path.glob("store/mentions/year=2020/**/*.parquet"))
+    store.upsert(frame(spark, [mention(3, "NEW")], "mentions"))
+    store.table.compact(fully=True)
+    boards.refresh()
+    assert rows_of(boards.payloads.read().select("year", "ticker")) == [(2020, []), (2024, ["NEW"])]
+    assert len(list(tmp_path.glob("boards/payloads/year=2020/**/*.json"))) == 1
+    assert published_payload(spark, f"{tmp_path}/boards", date(1999, 1, 1))["count"] == []
+
+
+def line(seq: int, day: int, **members) -> tuple:
+    """A feed line that is made up for the tests."""
+    return (seq, datetime(2024, 1, day, tzinfo=UTC), json.dumps(members))
+
+
+def test_deleted_text_leaves_the_files_of_the_archive(spark, tmp_path):
+    archive = FeedArchive(spark, str(tmp_path))
+    archive.apply(frame(spark, [line(1, 1, id=5, text="regretted"), line(2, 1, id=2**60, text="kept")], "raw_feed"))
+    other_range = set(tmp_path.glob("id_block=4096/*"))
+    archive.apply(frame(spark, [line(3, 2, delete={"status": {"id": 5}})], "raw_feed"))
+    archive.table.compact()
+    assert rows_of(spark.read.parquet(str(tmp_path)).select("first.text")) == [("kept",), (None,)]
+    assert set(tmp_path.glob("id_block=4096/*")) == other_range != set()
+
+
+def test_a_batch_of_reposts_opens_only_nearby_dates_and_ids(spark, tmp_path):
+    matches = RepostMatches(spark, str(tmp_path))
+    matches.apply(frame(spark, [line(day, day, id=day << 48, text="$A") for day in (1, 10, 20)], "raw_feed"))
+    spoil(tmp_path.glob("posts/date=2024-01-10/*/*.parquet"))
+    spoil(tmp_path.glob("seen/id_block=10/*/*.parquet"))
+    reposts = [line(30 + n, 21, id=n << 48, text="", retweeted_status={"id": 20 << 48}) for n in (1, 21)]
+    matches.apply(frame(spark, reposts, "raw_feed"))
+    assert rows_of(matches.read()) == [(21 << 48, 20 << 48, 86_400_000, ["A"])]
 
 
 def test_leaderboards_catch_up_with_any_change_to_the_store(spark, tmp_path):
@@ -198,5 +246,5 @@ def test_the_live_application_takes_up_lines_as_they_arrive(spark, awkward_dir,
             for stage in spark.streams.active[:1]:
                 stage.stop()
         running.result()
-    assert spark.streams.active == [] and any(tmp_path.glob("home/store/mentions/*-compact-*"))
+    assert spark.streams.active == [] and any("write=" in path for path in application.store.table.tidy())
     assert_same(application.leaderboard.read(), run_sql(streams_sql.FEED_TO_DASHBOARD, awkward_dir))

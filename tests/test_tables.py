@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, physical_plan, rows_of
 from tickermood import workspace
+from tickermood.sources import files
+from tickermood.sources.datasets import write_result
 from tickermood.sources.tables import Table
 
 SCHEMA = "part int, name string, amount bigint"
@@ -44,23 +47,52 @@ def test_a_table_can_be_replaced_by_its_own_rows(table):
     assert rows_of(table.read()) == [(2, "a", 7)]
 
 
-def test_a_write_that_stopped_midway_is_invisible_and_can_be_repeated(table):
-    add(table, (1, "a", 10), label="batch")
-    (Path(table.path) / table.latest().folder / "_SUCCESS").unlink()
+@pytest.mark.parametrize("moves", range(4))
+def test_a_write_that_stopped_midway_is_invisible_and_can_be_repeated(table, monkeypatch, moves):
+    place, allowed = files.place, iter(range(moves))
+
+    def place_or_die(*arguments):
+        if next(allowed, None) is None:
+            raise InterruptedError("crash staged by the test")
+        place(*arguments)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "place", place_or_die)
+        add(table, (1, "a", 10), (2, "a", 20), label="batch")
     assert rows_of(table.read()) == [(1, "a", 1), (2, "a", 2)]
-    add(table, (1, "a", 10), label="batch")
-    assert rows_of(table.read()) == [(1, "a", 11), (2, "a", 2)]
+    add(table, (1, "a", 10), (2, "a", 20), label="batch")
+    assert rows_of(table.read()) == [(1, "a", 11), (2, "a", 22)]
 
 
-def test_compaction_makes_reading_a_plain_scan(table):
+def test_compaction_makes_reading_a_plain_scan(spark, table):
     add(table, (1, "a", 10))
     add(table, (1, "b", 20), (3, "a", 30))
     before = rows_of(table.read())
-    table.compact(min_appends=3)
     assert "Exchange" in physical_plan(table.read())
-    table.compact(min_appends=2)
+    replace(table, grace_seconds=0).compact()
     assert "Exchange" not in physical_plan(table.read())
-    assert rows_of(table.read()) == before
+    assert rows_of(table.read()) == rows_of(spark.read.parquet(table.path).select("part", "name", "amount")) == before
+
+
+def test_the_number_of_folders_does_not_grow_with_the_number_of_batches(table):
+    busy, counts = replace(table, compact_after=3, grace_seconds=0), []
+    for _ in range(12):
+        add(busy, (1, "a", 10))
+        counts.append(sum(path.is_dir() for path in Path(table.path).rglob("*")))
+    assert counts[-3:] == counts[3:6]
+    assert rows_of(busy.read()) == [(1, "a", 121), (2, "a", 2)]
+
+
+def test_late_rows_do_not_rewrite_a_large_partition_and_no_rows_add_no_piece(spark, table):
+    table.replace(spark.range(20_000).selectExpr("1 AS part", "string(id) AS name", "id AS amount"))
+    large = set(table.read().inputFiles())
+    add(table)
+    assert set(table.read().inputFiles()) == large
+    for _ in range(2):
+        add(table, (1, "7", 10))
+    table.compact()
+    assert len(set(table.read().inputFiles()) ^ large) == 1
+    assert rows_of(table.read().where("name = '7'")) == [(1, "7", 27)]
 
 
 def test_an_append_during_compaction_is_kept(spark, table):
@@ -73,18 +105,35 @@ def test_an_append_during_compaction_is_kept(spark, table):
     assert rows_of(table.read()) == [(1, "a", 111), (2, "a", 2)]
 
 
-def test_superseded_folders_can_be_cleared_away(table):
+def test_replaced_folders_of_another_job_are_only_listed(table, monkeypatch):
     for label in ("first", "second", "third"):
         add(table, (1, "a", 10), label=label)
+    monkeypatch.setattr(files, "_own_folders", {})
     table.compact()
-    superseded = table.superseded_folders()
-    assert [folder.rpartition("-")[2] for folder in superseded] == ["first", "second"]
-    for folder in superseded:
+    replaced = table.tidy(grace_seconds=0)
+    assert len(replaced) == 6
+    for folder in replaced:
         shutil.rmtree(folder)
     add(table, (1, "a", 10), label="third")
     assert rows_of(table.read()) == [(1, "a", 31), (2, "a", 2)]
 
 
+def test_a_reader_outlasts_a_compaction(table):
+    add(table, (1, "a", 10))
+    reader = table.read()
+    table.compact()
+    assert rows_of(reader) == [(1, "a", 11), (2, "a", 2)]
+
+
+def test_a_result_is_plain_parquet_that_appears_only_when_complete(spark, tmp_path):
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        write_result(spark.range(3).selectExpr("6 div id AS id"), f"{tmp_path}/out")
+    write_result(spark.range(3), f"{tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(0,), (1,), (2,)]
+    with pytest.raises(FileExistsError):
+        write_result(spark.range(3), f"{tmp_path}/out")
+
+
 def test_appends_can_be_read_beside_what_their_partitions_held(table):
     add(table, (1, "a", 10))
     add(table, (1, "a", 20), (3, "a", 30))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import inspect
+import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermood import maintenance
 from tickermood.learning import classifiers
+from tickermood.learning.bayes import NaiveBayes
 from tickermood.learning.features import with_labels
 from tickermood.operators import keys
 from tickermood.operators import leaderboard as boards
@@ -19,6 +20,7 @@ from tickermood.operators.enrich import Enricher
 from tickermood.operators.ranking import numbered
 from tickermood.operators.watchlist import WATCHLIST_SIZE, tracked_symbols
 from tickermood.plans.catalog import QUERIES
+from tickermood.retention import Retention
 from tickermood.session import build_session
 from tickermood.sources import listing, starter
 from tickermood.sources.dashboard import publish_payload
@@ -33,7 +35,7 @@ from tickermood.streaming.application import Application, supervise
 from tickermood.streaming.archive import FeedArchive
 from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
-from tickermood.streaming.leaderboard import LiveLeaderboard
+from tickermood.streaming.payloads import LiveDashboard, published_payload
 from tickermood.streaming.reach import ReachSummaries
 from tickermood.streaming.reposts import RepostMatches
 from tickermood.streaming.runner import Schedule, start_batches
@@ -52,12 +54,13 @@ VIEWS = {
 OPTIONS = {
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of: %(choices)s"},
     "view": {"choices": VIEWS},
-    "--as-of": {"type": date.fromisoformat, "help": "a date such as 2024-01-15"},
+    "--as-of": {"type": date.fromisoformat, "help": "a date such as 2024-01-15; a store is read for today"},
     "--batch-limit": {"type": int, "help": "most files, or Kafka records, per batch"},
     "--by-date": {"action": "store_true", "help": "the store is also keyed by calendar date and ticker"},
     "--checkpoint": {"help": "shared folder from which the stream resumes"},
     "--compact-after": {"type": int, "default": Schedule.compact_after, "help": "batches between compactions"},
     "--connector": {"nargs": "+", "metavar": "WORD", "help": "write to a database: its format, then key=value"},
+    "--cutoff": {"type": date.fromisoformat, "help": "first date whose posts are kept"},
     "--data": {"help": "folder that holds the input tables as <name>.parquet"},
     "--dictionaries": {"help": "folder that holds lexicon, modifier_words and emoji_names"},
     "--drain": {"action": "store_true", "help": "work off what has arrived, then stop"},
@@ -67,7 +70,7 @@ OPTIONS = {
     "--json-lines": {"action": "store_true", "help": "the feed is plain JSON-lines files"},
     "--key": {"nargs": "+", "default": keys.LOSSLESS_KEY, "help": "key columns"},
     "--labels": {"help": "Parquet files of readers' labels"},
-    "--leaderboard": {"help": "folder of the live leaderboard that is kept in step with the store"},
+    "--leaderboard": {"help": "folder of the leaderboards and chart payloads that follow the store"},
     "--lexicon": {"help": "text file with a token, a tab and a valence on each line"},
     "--listing": {"help": "CSV file whose header names Symbol and Market Cap"},
     "--model": {"help": "folder of the sentiment model"},
@@ -78,6 +81,7 @@ OPTIONS = {
     "--source": {"help": "files or folder to read"},
     "--store": {"help": "folder of the store"},
     "--topic": {"help": "folder, or kafka://host:port/name"},
+    "--totals": {"help": "folder of the daily totals of expired posts"},
     "--until": {"type": date.fromisoformat, "default": date.max, "help": "last date"},
     "--writes": {"help": "Parquet files of rows in the store's layout"},
     "--zone": {"help": "a time zone such as America/New_York"},
@@ -115,8 +119,14 @@ def _schedule(args: Namespace) -> Schedule:
     return Schedule(args.interval, args.drain, getattr(args, "compact_after", Schedule.compact_after))
 
 
+def _as_of(args: Namespace) -> date:
+    return args.as_of or date.today()
+
+
 def _symbols(spark: SparkSession, args: Namespace) -> list[str]:
-    return tracked_symbols(listing.read_listing_csv(spark, args.listing), args.size)
+    if symbols := tracked_symbols(listing.read_listing_csv(spark, args.listing), args.size):
+        return symbols
+    raise SystemExit(f"{args.listing} has no well-formed line with a Symbol and a Market Cap")
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,8 +139,8 @@ def _store(spark: SparkSession, args: Namespace) -> MentionStore:
     return MentionStore.by_date(spark, args.store) if args.by_date else MentionStore(spark, args.store)
 
 
-def _boards(store: MentionStore, args: Namespace) -> LiveLeaderboard | None:
-    return LiveLeaderboard(store, args.leaderboard) if args.leaderboard else None
+def _boards(store: MentionStore, args: Namespace) -> LiveDashboard | None:
+    return LiveDashboard(store, args.leaderboard) if args.leaderboard else None
 
 
 def _refresh_leaderboard(store: MentionStore, args: Namespace) -> None:
@@ -140,14 +150,14 @@ def _refresh_leaderboard(store: MentionStore, args: Namespace) -> None:
 
 def _compact(tables: Sequence[Table]) -> None:
     for table in tables:
-        table.compact()
-        for folder in table.superseded_folders():
+        table.compact(fully=True)
+        for folder in table.tidy():
             print(folder)
 
 
 @_command("--listing --feed --dictionaries --home", f"--size --json-lines --topic --compact-after {_PACING}")
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Run the whole application: feed to topic to store to leaderboards."""
+    """Run the whole application: feed to topic to store to leaderboards and chart payloads."""
     topic = topic_at(args.topic, args.batch_limit) if args.topic else None
     application = Application(spark, args.home, _schedule(args), topic)
     application.run(_feed(spark, args), _symbols(spark, args), Enricher.load(spark, args.dictionaries))
@@ -176,23 +186,29 @@ def enrich(spark: SparkSession, args: Namespace) -> None:
         supervise([stage], store, schedule, _boards(store, args))
 
 
-@_command("--store --as-of", "--by-date --output")
+@_command("--store", "--as-of --by-date --output")
 def leaderboard(spark: SparkSession, args: Namespace) -> None:
     """Rank the tickers of a date's period, reading only that partition of the store."""
-    _deliver(boards.leaderboard(_store(spark, args).read_period(args.as_of)), args)
+    _deliver(boards.leaderboard(_store(spark, args).read_period(_as_of(args))), args)
 
 
-@_command("--store --as-of --output", "--by-date")
+@_command("--store --output", "--as-of --by-date")
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Export the leaderboard of a date's period as the chart's JSON document."""
-    board = boards.leaderboard(_store(spark, args).read_period(args.as_of))
+    board = boards.leaderboard(_store(spark, args).read_period(_as_of(args)))
     publish_payload(boards.chart_payload(board), args.output)
 
 
-@_command("--store --as-of", "--by-date --output")
+@_command("--leaderboard", "--as-of")
+def payload(spark: SparkSession, args: Namespace) -> None:
+    """Print the chart's JSON document that was last published for a date's period."""
+    print(json.dumps(published_payload(spark, args.leaderboard, _as_of(args))))
+
+
+@_command("--store", "--as-of --by-date --output")
 def partition(spark: SparkSession, args: Namespace) -> None:
     """Read the stored rows of a date's period, numbered from the latest time of day on."""
-    _deliver(numbered(_store(spark, args).read_period(args.as_of), keys.newest_first()), args)
+    _deliver(numbered(_store(spark, args).read_period(_as_of(args)), keys.newest_first()), args)
 
 
 @_command("--writes --store --checkpoint", f"{_STORING} {_PACING}")
@@ -265,6 +281,15 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     _compact(store.tables + (live.tables if live else ()))
 
 
+@_command("--store --totals --cutoff", "--by-date --leaderboard")
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Turn the store's old posts into daily totals, and print the folders that are no longer needed."""
+    store = _store(spark, args)
+    for folder in Retention(store, args.totals).expire(args.cutoff):
+        print(folder)
+    _refresh_leaderboard(store, args)
+
+
 @_command("view --source")
 def compact_view(spark: SparkSession, args: Namespace) -> None:
     """Merge the batches that follow has kept in a folder, and print the folders that are no longer needed."""
@@ -307,17 +332,17 @@ def dictionaries(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Learn sentiment from all labelled posts and save the model."""
     labels = _read(spark, args.labels, "post_labels")
-    model = classifiers.train(with_labels(_read(spark, args.posts, "posts"), labels))
-    if model is None:
+    examples = with_labels(_read(spark, args.posts, "posts"), labels)
+    if examples.isEmpty():
         raise SystemExit("no post has both a text and a label")
-    model.save(args.model)
+    NaiveBayes.fit(examples, args.model)
 
 
 @_command("--posts --model", "--output")
 def classify(spark: SparkSession, args: Namespace) -> None:
     """Classify posts with a saved sentiment model."""
     posts = _read(spark, args.posts, "posts").dropna(subset="text")
-    _deliver(classifiers.classify_sentiment(posts, PipelineModel.load(args.model)), args)
+    _deliver(classifiers.classify_sentiment(posts, NaiveBayes(spark, args.model)), args)
 
 
 @_command("name --data", "--as-of --zone --output")

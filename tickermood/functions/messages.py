@@ -20,7 +20,6 @@ _STANDARD_JSON = {
 }
 # A member name that no line can hold, by accident or by design.
 _END_MARK = f"end_{token_hex(8)}"
-_ARRIVALS_PER_MILLISECOND = 1 << 20
 
 
 def json_object(line: Column, members: str) -> Column:
@@ -56,8 +55,3 @@ def encode_message(created_at: Column, text: Column) -> Column:
 def message_text(value: Column) -> Column:
     """The bytes of a message as text, with invalid ones read as U+FFFD."""
     return F.make_valid_utf8(value.cast("string"))
-
-
-def arrival_number(arrived: Column, tie_break: Column) -> Column:
-    """A ``seq`` for records that carry none. It grows with time and is the same when read again."""
-    return F.unix_millis(arrived) * _ARRIVALS_PER_MILLISECOND + F.pmod(tie_break, _ARRIVALS_PER_MILLISECOND)

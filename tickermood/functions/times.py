@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import date
 
 from pyspark.sql import Column
@@ -91,6 +92,12 @@ def period_of(day: Column) -> dict[str, Column]:
     return {"year": F.year(day), "month": F.month(day), "day": F.weekday(day) + 1}
 
 
+def period_dates(as_of: date) -> list[date]:
+    """The four or five dates of the period of ``as_of``."""
+    last_day = calendar.monthrange(as_of.year, as_of.month)[1]
+    return [as_of.replace(day=day) for day in range((as_of.day - 1) % 7 + 1, last_day + 1, 7)]
+
+
 def in_period(as_of: date) -> Column:
     """Whether a stored row lies in the period of ``as_of``. This prunes the store to one partition."""
     in_month = (F.col("year") == as_of.year) & (F.col("month") == as_of.month)

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tickermood.functions.sentiment import SentimentRules
 from tickermood.operators import keys
 from tickermood.operators.enrich import Enricher, fan_out
-from tickermood.sources.datasets import MENTION_SCHEMA, spread
-from tickermood.sources.store import REJECT_SCHEMA, MentionSink, MentionStore
-from tickermood.sources.tables import Table
+from tickermood.sources.datasets import spread, write_result
+from tickermood.sources.store import MentionSink, MentionStore
 from tickermood.workspace import staged
 
 
@@ -32,18 +31,12 @@ def rescore(mentions: DataFrame, rules: SentimentRules, store: MentionStore) ->
     store.replace(rules.with_score(spread(mentions), F.col("cleaned_tweet")))
 
 
-def validate_writes(writes: DataFrame, destination: str) -> tuple[Table, Table]:
+def validate_writes(writes: DataFrame, destination: str) -> tuple[DataFrame, DataFrame]:
     """Split writes into the tables ``<destination>/accepted`` and ``<destination>/quarantine``."""
-    spark = writes.sparkSession
-    accepted = Table(spark, f"{destination}/accepted", MENTION_SCHEMA)
-    quarantine = Table(spark, f"{destination}/quarantine", REJECT_SCHEMA)
-    quarantine.replace(keys.refused(writes))
-    accepted.replace(keys.accepted(writes))
-    return accepted, quarantine
+    accepted = write_result(keys.accepted(writes), f"{destination}/accepted")
+    return accepted, write_result(keys.refused(writes), f"{destination}/quarantine")
 
 
-def write_compacted_log(writes: DataFrame, destination: str, key: Sequence[str] = keys.LOSSLESS_KEY) -> Table:
+def write_compacted_log(writes: DataFrame, destination: str, key: Sequence[str] = keys.LOSSLESS_KEY) -> DataFrame:
     """Write the latest row of each key, partitioned by period. The log itself is left as it is."""
-    table = Table(writes.sparkSession, destination, f"{MENTION_SCHEMA}, write_count bigint", keys.PERIOD)
-    table.replace(keys.compact_log(writes, key))
-    return table
+    return write_result(keys.compact_log(writes, key), destination, keys.PERIOD)

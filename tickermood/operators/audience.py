@@ -82,10 +82,12 @@ def author_balanced(lines: DataFrame, enricher: Enricher) -> DataFrame:
 def cascades(lines: DataFrame) -> DataFrame:
     """Per reposted post, arrived or not: how often, by how many authors and over what time it was reposted.
 
-    An author's followers count once, at their peak. ``tickers`` are those that the earliest repost names.
+    An author's followers count once, at their peak. ``tickers`` are those of the original's text as the
+    earliest repost carries it, or of that repost's own text, which may be cut, if it does not carry one.
     """
-    delivered = feed.deliveries(lines, "original_id", "author_id", "followers")
-    posts = feed.first_deliveries(delivered.withColumn("tickers", tickers(F.col("text"))).drop("text"))
+    delivered = feed.deliveries(lines, "original_id", "original_text", "author_id", "followers")
+    named = delivered.withColumn("tickers", tickers(F.coalesce("original_text", "text")))
+    posts = feed.first_deliveries(named.drop("text", "original_text"))
     by_author = posts.dropna(subset="original_id").groupBy("original_id", "author_id")
     authors = by_author.agg(
         F.count("*").alias("reposts"),

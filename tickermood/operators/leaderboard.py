@@ -5,8 +5,8 @@ Every board first sums the mentions up per ticker, so ranking never sees a ticke
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from tickermood.functions.tags import tickers
 from tickermood.functions.times import created_instant, local_date, period_of
 from tickermood.operators.keys import PERIOD
 from tickermood.operators.ranking import top_overall, top_per_group
+from tickermood.workspace import materialize
 
 BOARD_SIZE = 10
 
@@ -55,15 +56,17 @@ def period_boards(mentions: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     return boards_from_totals(ticker_totals(mentions, PERIOD), size)
 
 
-def chart_payload(board: DataFrame) -> DataFrame:
-    """One board as a single row of five parallel lists in rank order, ready for a bar chart."""
+def chart_payload(board: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """A board, or each ``by`` some columns, as a row of five parallel lists in rank order, ready for a bar chart."""
     rgb = F.create_map(*(F.lit(part) for entry in CLASS_COLOURS.items() for part in entry))
 
     def colours(opacity: str) -> Column:
         return F.transform("bars.sentiment_class", lambda name: F.format_string(f"rgba(%s, {opacity})", rgb[name]))
 
     bar = F.struct("rank", "ticker", "mean_score", "mention_count", "sentiment_class")
-    return board.agg(F.sort_array(F.collect_list(bar)).alias("bars")).select(
+    bars = F.sort_array(F.collect_list(F.when(F.col("rank").isNotNull(), bar))).alias("bars")
+    return board.groupBy(*by).agg(bars).select(
+        *by,
         F.col("bars.ticker").alias("ticker"),
         F.col("bars.mean_score").alias("sentiment_score"),
         F.col("bars.mention_count").alias("count"),
@@ -84,10 +87,15 @@ def opinion_split(mentions: DataFrame) -> DataFrame:
 def board_confidence(mentions: DataFrame, confidence: float = 0.95, size: int = BOARD_SIZE) -> DataFrame:
     """Each period's board with the ``margin`` of error of every mean, taking the scores as independent.
 
-    A class is ``settled`` if it is the same throughout the margin. Fewer than two scores have no margin.
+    The margin holds for any number of scores from -1 to 1, however they are distributed. It is the lesser of
+    Hoeffding's bound and the empirical Bernstein bound of Maurer and Pontil (2009), each at half the risk.
+    A class is ``settled`` if it is the same throughout the margin.
     """
-    error = F.try_divide(F.stddev_samp("sentiment_score"), F.sqrt(F.count("sentiment_score")))
-    margin = (error * NormalDist().inv_cdf((1 + confidence) / 2)).alias("margin")
+    count, risk = F.nullif(F.count("sentiment_score"), F.lit(0)), (1 - confidence) / 2
+    hoeffding = F.sqrt(2 * math.log(2 / risk) / count)
+    by_variance = F.sqrt(2 * math.log(4 / risk) * F.var_samp("sentiment_score") / count)
+    bernstein = by_variance + F.try_divide(F.lit(14 / 3 * math.log(4 / risk)), count - 1)
+    margin = F.least(hoeffding, bernstein).alias("margin")
     totals = mentions.dropna(subset="ticker").groupBy(*PERIOD, "ticker").agg(*row_totals(), margin)
     boards = top_per_group(totals, PERIOD, _most_first(), size).select(*PERIOD, "rank", *_entry(), "margin")
     low, high = F.col("mean_score") - F.col("margin"), F.col("mean_score") + F.col("margin")
@@ -134,7 +142,8 @@ def local_day_boards(posts: DataFrame, zone: str, size: int = BOARD_SIZE) -> Dat
 
 def pooling_effect(mentions: DataFrame, size: int = BOARD_SIZE) -> DataFrame:
     """The board shown at the end of each date, which pools its period so far, beside the date's own."""
-    cells = mentions.dropna(subset=["ticker", "event_date"]).groupBy(*PERIOD, "event_date", "ticker").count()
+    dated = mentions.dropna(subset=["ticker", "event_date"])
+    cells = materialize(dated.groupBy(*PERIOD, "event_date", "ticker").count())
     own = cells.groupBy("event_date", "ticker").agg(F.sum("count").alias("own_count"))
     dates = cells.select("event_date").distinct().withColumns(period_of(F.col("event_date")))
     # A period has at most five dates, which bounds the fan-out of this join.

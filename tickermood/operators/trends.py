@@ -16,6 +16,7 @@ from tickermood.functions.times import HOUR_SECONDS, WEEKDAYS, mention_time, slo
 from tickermood.operators.leaderboard import ticker_totals
 from tickermood.operators.pairs import ordered_pairs
 from tickermood.operators.ranking import first_per_key
+from tickermood.workspace import materialize
 
 WEEK_HOURS = 7 * 24
 
@@ -46,7 +47,7 @@ def spikes(mentions: DataFrame, baseline_hours: int = WEEK_HOURS, threshold: flo
     Hours without mentions count as zero, and one is added to the variance so that a quiet ticker does not
     spike on a single post. Hours without a full baseline behind them are not judged.
     """
-    hourly = _hourly_totals(mentions)
+    hourly = materialize(_hourly_totals(mentions))
     history = Window.partitionBy("ticker").orderBy("hour_number")
 
     def baseline_sum(value: Column) -> Column:

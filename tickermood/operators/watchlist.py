@@ -91,7 +91,8 @@ def coverage(mentions: DataFrame, listing: DataFrame, size: int = WATCHLIST_SIZE
         .groupBy(F.upper("symbol").alias("symbol"))
         .agg(F.min("rank").alias("cap_rank"), F.max("market_cap").alias("market_cap"))
     )
-    by_symbol = mentions.groupBy(F.col("ticker").alias("symbol"))
+    watched = mentions.where(F.col("ticker").isin(tracked_symbols(listing, size)))
+    by_symbol = watched.groupBy(F.col("ticker").alias("symbol"))
     talk = by_symbol.agg(*row_totals(), F.max("event_date").alias("last_date"))
     mention_count = F.coalesce("mention_count", F.lit(0)).alias("mention_count")
     row = F.struct("symbol", "cap_rank", "market_cap", mention_count, mean_score(), "last_date")

@@ -38,7 +38,8 @@ REPOST_CASCADES = f"""
            count(*) AS repost_count, count(DISTINCT author_id) AS author_count,
            sum(if(is_peak AND author_id IS NOT NULL AND followers > 0, followers, 0))::BIGINT AS followers_reached,
            min(received_at) AS first_repost, max(received_at) AS last_repost
-    FROM (SELECT *, row_number() OVER (PARTITION BY original_id, author_id ORDER BY followers DESC) = 1 AS is_peak
+    FROM (SELECT * REPLACE (coalesce(doc ->> '$.retweeted_status.text', text) AS text),
+                 row_number() OVER (PARTITION BY original_id, author_id ORDER BY followers DESC) = 1 AS is_peak
           FROM ({sql.FEED_POSTS}) WHERE original_id IS NOT NULL)
     GROUP BY original_id"""
 

@@ -22,15 +22,19 @@ LEADERBOARD_TODAY = f"""
     SELECT * EXCLUDE (year, month, day) FROM ({period_boards('FROM mentions')})
     WHERE year = 2024 AND month = 1 AND day = 1"""
 
-DASHBOARD_PAYLOAD = f"""
-    SELECT coalesce(list(ticker ORDER BY rank), []) AS ticker,
-           coalesce(list(mean_score ORDER BY rank), []) AS sentiment_score,
-           coalesce(list(mention_count ORDER BY rank), []) AS count,
-           coalesce(list('rgba(' || rgb || ', 1)' ORDER BY rank), []) AS border_colour,
-           coalesce(list('rgba(' || rgb || ', 0.2)' ORDER BY rank), []) AS background_colour
-    FROM (SELECT *, CASE sentiment_class WHEN 'positive' THEN '0, 255, 0' WHEN 'negative' THEN '255, 0, 0'
-                    ELSE '202, 179, 136' END AS rgb
-          FROM ({LEADERBOARD_TODAY}))"""
+_RGB = "CASE sentiment_class WHEN 'positive' THEN '0, 255, 0' WHEN 'negative' THEN '255, 0, 0' ELSE '202, 179, 136' END"
+_BARS = {
+    "ticker": "ticker",
+    "sentiment_score": "mean_score",
+    "count": "mention_count",
+    "border_colour": f"'rgba(' || {_RGB} || ', 1)'",
+    "background_colour": f"'rgba(' || {_RGB} || ', 0.2)'",
+}
+CHART_LISTS = ", ".join(
+    f"coalesce(list({value} ORDER BY rank) FILTER (rank IS NOT NULL), []) AS {name}" for name, value in _BARS.items()
+)
+
+DASHBOARD_PAYLOAD = f"SELECT {CHART_LISTS} FROM ({LEADERBOARD_TODAY})"
 
 TICKER_SENTIMENT = f"""
     SELECT year, month, day, ticker, count(*) AS mention_count, {sql.mean()} AS mean_score,
@@ -43,8 +47,10 @@ TICKER_SENTIMENT = f"""
 LEADERBOARD_CONFIDENCE = f"""
     WITH margins AS (
         SELECT year, month, day, ticker,
-               1.959963984540054 * sqrt(var_samp(sentiment_score) / count(sentiment_score)) AS margin
-        FROM mentions GROUP BY ALL
+               least(sqrt(2 * ln(80) / n), sqrt(2 * ln(160) * variance / n) + 14 * ln(160) / (3 * (n - 1))) AS margin
+        FROM (SELECT year, month, day, ticker, nullif(count(sentiment_score), 0) AS n,
+                     var_samp(sentiment_score) AS variance
+              FROM mentions GROUP BY ALL)
     )
     SELECT *, margin IS NOT NULL
               AND {sql.class_of('mean_score - margin')} = {sql.class_of('mean_score + margin')} AS settled

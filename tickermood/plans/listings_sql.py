@@ -6,18 +6,18 @@ from tickermood.plans import common_sql as sql
 
 _CELL = ',("(?:[^"]|"")*"|[^,"][^,]*|)'
 
-LISTING_CSV_LOAD = rf"""
-    WITH records AS (
-        SELECT line_id, file_date, [
-                   nullif(if(c LIKE '"%', replace(c[2:-2], '""', '"'), c), '')
-                   FOR c IN regexp_extract_all(',' || line_text, '{_CELL}', 1)] AS cells
-        FROM listing_lines WHERE line_no > 1 AND regexp_full_match(',' || line_text, '({_CELL}){{8}}')
-    )
+RECORDS = rf"""
+    SELECT line_id, file_date, line_no, [
+               nullif(if(c LIKE '"%', replace(c[2:-2], '""', '"'), c), '')
+               FOR c IN regexp_extract_all(',' || line_text, '{_CELL}', 1)] AS cells
+    FROM listing_lines WHERE line_no > 1 AND regexp_full_match(',' || line_text, '({_CELL}){{8}}')"""
+
+LISTING_CSV_LOAD = f"""
     SELECT line_id, file_date, cells[1] AS symbol, cells[2] AS company,
            if(regexp_full_match(cells[4], ' *[-+.0-9eE]+ *') AND isfinite(try_cast(cells[4] AS DOUBLE)),
               try_cast(cells[4] AS DOUBLE), NULL) AS market_cap,
            cells[7] AS sector, cells[8] AS industry
-    FROM records WHERE cells[1] IS NOT NULL"""
+    FROM ({RECORDS}) WHERE cells[1] IS NOT NULL"""
 
 WATCHLIST_TOP_CAPS = """
     SELECT row_number() OVER (ORDER BY market_cap DESC, symbol)::INT AS rank,

@@ -85,4 +85,8 @@ def post_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scored ticker mentions in the topic's messages, computed in one batch."""
-    return Enricher.load(spark, data_dir).mentions(_messages(spark, data_dir)).drop("event_date")
+    records = read_table(spark, data_dir, "topic_messages").select("seq", "value")
+    # A cashtag needs a dollar sign, plain or escaped, so other messages are dropped ahead of the shuffle.
+    may_be_tagged = F.contains("value", F.lit(b"$")) | F.contains("value", F.lit(b"\\u0024"))
+    messages = decode_records(spread(records.where(may_be_tagged).dropDuplicates(["seq"])))
+    return Enricher.load(spark, data_dir).mentions(messages).drop("event_date")

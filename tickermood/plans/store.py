@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from tickermood import maintenance
 from tickermood.functions.scores import sentiment_class
+from tickermood.functions.times import in_period
 from tickermood.operators import keys
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.ranking import numbered
 from tickermood.plans.leaderboards import DEFAULT_AS_OF
+from tickermood.retention import Retention
 from tickermood.sources.datasets import read_table
 from tickermood.sources.dictionaries import read_sentiment_rules
 from tickermood.sources.store import MentionStore
@@ -37,7 +39,9 @@ def store_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_newest_first(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """One whole partition of the store, numbered from its latest time of day on."""
-    return numbered(_store_of_mentions(spark, data_dir).read_period(as_of), keys.newest_first())
+    store = _new_store(spark)
+    store.replace(read_table(spark, data_dir, "mentions").where(in_period(as_of)))
+    return numbered(store.read_period(as_of), keys.newest_first())
 
 
 def store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,14 +61,14 @@ def backfill_posts_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_write_log(spark: SparkSession, data_dir: str, key: Sequence[str] = keys.LOSSLESS_KEY) -> DataFrame:
     """Compact the log of writes to the latest row per key, counting the writes behind each."""
     writes = read_table(spark, data_dir, "mention_writes")
-    return maintenance.write_compacted_log(writes, new_folder(spark, "compacted-log"), key).read()
+    return maintenance.write_compacted_log(writes, new_folder(spark, "compacted-log"), key)
 
 
 def write_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the writes that the store would refuse, and list each once with its missing fields."""
     writes = read_table(spark, data_dir, "mention_writes")
     _, quarantine = maintenance.validate_writes(writes, new_folder(spark, "validated"))
-    copies = quarantine.read().groupBy("seq", "ticker", "missing_fields", "text").agg(F.count("*").alias("copies"))
+    copies = quarantine.groupBy("seq", "ticker", "missing_fields", "text").agg(F.count("*").alias("copies"))
     return copies.select("seq", "ticker", "missing_fields", "copies", "text")
 
 
@@ -78,6 +82,13 @@ def store_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     return old.join(new, "seq").withColumn("class_changed", changed)
 
 
+def store_retention(spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_AS_OF) -> DataFrame:
+    """Expire the store's old posts into daily totals, and report each ticker's kept and expired rows."""
+    retention = Retention(_store_of_mentions(spark, data_dir), new_folder(spark, "expired"))
+    retention.expire(cutoff)
+    return retention.report()
+
+
 def key_collision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many mentions each ticker loses because the store's key omits ticker, post and date."""
     return keys.collision_losses(read_table(spark, data_dir, "mention_writes"))

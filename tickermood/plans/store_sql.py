@@ -58,3 +58,9 @@ KEY_COLLISION_AUDIT = f"""
            count(*) FILTER (fate = 'post') AS lost_same_post, count(*) FILTER (fate = 'date') AS lost_other_date,
            count(*) FILTER (fate = 'second') AS lost_same_second
     FROM fates GROUP BY ticker"""
+
+STORE_RETENTION = f"""
+    SELECT year, month, day, ticker, count(*) FILTER (kept) AS kept_count, count(*) FILTER (NOT kept) AS expired_count,
+           min(event_date) FILTER (kept) AS first_kept_date, {sql.mean()} AS mean_score
+    FROM (SELECT *, coalesce(event_date >= '2024-01-15', (year, month) >= (2024, 1)) AS kept FROM mentions)
+    WHERE ticker IS NOT NULL GROUP BY year, month, day, ticker"""

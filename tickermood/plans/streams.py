@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermood.operators.enrich import Enricher
@@ -16,11 +18,14 @@ from tickermood.streaming.archive import FeedArchive
 from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
 from tickermood.streaming.leaderboard import LiveLeaderboard
+from tickermood.streaming.payloads import LiveDashboard
 from tickermood.streaming.reposts import RepostMatches
 from tickermood.streaming.runner import DRAIN, StreamView, start_batches
 from tickermood.streaming.windows import Bursts, SlidingWindows
 from tickermood.workspace import new_folder
 
+Boards = TypeVar("Boards", bound=LiveLeaderboard)
+
 
 def _current_symbols(spark: SparkSession, data_dir: str) -> list[str]:
     return tracked_symbols(newest_listing(read_table(spark, data_dir, "listing_lines")))
@@ -50,16 +55,25 @@ def stream_topic_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read().drop("event_date")
 
 
-def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the pending writes into the store while keeping every period's leaderboard current."""
+def _following_writes(spark: SparkSession, data_dir: str, board_type: type[Boards]) -> Boards:
     folder = new_folder(spark, "live-leaderboard")
     store = MentionStore(spark, f"{folder}/store")
     store.replace(read_table(spark, data_dir, "mentions"))
-    boards = LiveLeaderboard(store, f"{folder}/leaderboard")
+    boards = board_type(store, f"{folder}/leaderboard")
     boards.refresh()
     writes = stream_table(spark, data_dir, "mention_writes")
     start_batches(writes, boards.upsert, f"{folder}/checkpoint", DRAIN).awaitTermination()
-    return boards.read()
+    return boards
+
+
+def stream_live_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pending writes into the store while keeping every period's leaderboard current."""
+    return _following_writes(spark, data_dir, LiveLeaderboard).read()
+
+
+def stream_dashboard_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the pending writes into the store while keeping every period's chart payload current."""
+    return _following_writes(spark, data_dir, LiveDashboard).payloads.read()
 
 
 def feed_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tickermood.plans import common_sql as sql
-from tickermood.plans.leaderboards_sql import period_boards
+from tickermood.plans.leaderboards_sql import CHART_LISTS, period_boards
 from tickermood.plans.listings_sql import WATCHLISTS_BY_FILE
 from tickermood.plans.posts_sql import MESSAGE_DECODE, mentions_of
 from tickermood.plans.store_sql import STORE_UPSERT
@@ -25,6 +25,11 @@ STREAM_TOPIC_TO_STORE = _stored(MESSAGE_DECODE)
 
 STREAM_LIVE_LEADERBOARD = period_boards(STORE_UPSERT)
 
+STREAM_DASHBOARD_PAYLOAD = f"""
+    SELECT year, month, day, {CHART_LISTS}
+    FROM (SELECT DISTINCT year, month, day FROM ({STORE_UPSERT}))
+    LEFT JOIN ({STREAM_LIVE_LEADERBOARD}) USING (year, month, day) GROUP BY year, month, day"""
+
 FEED_TO_DASHBOARD = period_boards(_stored(INGEST_FEED_TO_TOPIC))
 
 STREAM_SLIDING_SENTIMENT = f"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickermood.operators import opinions, trends
+from tickermood.operators.returns import signal_correlations
 from tickermood.operators.watchlist import tracked_symbols
 from tickermood.sources.datasets import read_table
+from tickermood.sources.listing import share_prices
 
 
 def rolling_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,12 @@ def sentiment_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.streaks(read_table(spark, data_dir, "mentions"))
 
 
+def sentiment_vs_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sentiment or a rise in mentions leads the prices in successive listings, or only moves with them."""
+    lines = read_table(spark, data_dir, "listing_lines")
+    return signal_correlations(read_table(spark, data_dir, "mentions"), share_prices(lines), lines.select("file_date"))
+
+
 def sentiment_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date on which opinion of each ticker changed most, with its mean before and after."""
     return trends.turning_points(read_table(spark, data_dir, "mentions"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tickermood.plans import common_sql as sql
-from tickermood.plans.listings_sql import TRACKED_SYMBOLS
+from tickermood.plans.listings_sql import RECORDS, TRACKED_SYMBOLS
 
 _DAILY_MEANS = f"""
     SELECT ticker, event_date, count(*) AS mention_count, {sql.mean()} AS mean_score
@@ -98,3 +98,34 @@ TICKER_COPY_INFLATION = f"""
     FROM (SELECT *, seq = min(seq) OVER w AS is_original, count(*) OVER w AS copies
           FROM mentions WHERE ticker IS NOT NULL WINDOW w AS (PARTITION BY ticker, cleaned_tweet))
     GROUP BY ticker"""
+
+SENTIMENT_VS_RETURNS = rf"""
+    WITH periods AS (
+        SELECT file_date AS period_start, lead(file_date) OVER by_date AS period_end, row_number() OVER by_date AS n
+        FROM (SELECT DISTINCT file_date FROM listing_lines) WINDOW by_date AS (ORDER BY file_date)
+    ), prices AS (
+        SELECT file_date, upper(cells[1]) AS ticker, arg_min(amount, line_no) AS price
+        FROM (SELECT *, round(try_cast(cells[3][2:] AS DOUBLE) * 10000) AS amount FROM ({RECORDS}))
+        WHERE regexp_full_match(cells[3], '\$[0-9]+(\.[0-9]+)?') AND amount > 0 GROUP BY ALL
+    ), gains AS (
+        SELECT n AS later, opening.ticker, round_even(1e6 * (closing.price - opening.price) / opening.price, 0) AS gain
+        FROM periods JOIN prices opening ON opening.file_date = period_start
+        JOIN prices closing ON closing.file_date = period_end AND closing.ticker = opening.ticker
+    ), talk AS (
+        SELECT n, period_start, ticker, count(*) AS size, {sql.mean()} AS mean_score
+        FROM mentions JOIN periods ON event_date >= period_start AND event_date < period_end GROUP BY ALL
+    ), signals AS (
+        SELECT n, period_start, ticker, 'sentiment' AS signal, mean_score AS value FROM talk WHERE value IS NOT NULL
+        UNION ALL
+        SELECT talk.n, talk.period_start, talk.ticker, 'attention', talk.size / earlier.size
+        FROM talk JOIN talk earlier ON earlier.ticker = talk.ticker AND earlier.n = talk.n - 1
+    ), ranked AS (
+        SELECT period_start, signal, (later - n)::INT AS periods_ahead,
+               rank() OVER (series ORDER BY value) - rank() OVER (series ORDER BY value DESC) AS x,
+               rank() OVER (series ORDER BY gain) - rank() OVER (series ORDER BY gain DESC) AS y
+        FROM signals JOIN gains USING (ticker) WHERE later - n IN (0, 1)
+        WINDOW series AS (PARTITION BY n, signal, later)
+    )
+    SELECT period_start, signal, periods_ahead, count(*) AS symbol_count,
+           round(nullif(corr(x, y), 'NaN'), 6) AS correlation
+    FROM ranked GROUP BY ALL HAVING count(*) >= 3"""

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickermood.sources import files
+from tickermood.sources.tables import Table
+
+PAYLOAD_SCHEMA = (
+    "ticker array<string>, sentiment_score array<double>, count array<bigint>, "
+    "border_colour array<string>, background_colour array<string>"
+)
 
 
 def publish_payload(payload: DataFrame, destination: str) -> DataFrame:
     """Write a one-row payload as one JSON object, and return it as written.
 
-    Each export goes to a new folder ``<destination>/edition=<number>``, so a page that polls for the
-    highest edition with a ``_SUCCESS`` mark never reads half a document.
+    Each export appears at once as a new folder ``<destination>/write=<number>``, so a page that polls
+    for the highest number never reads half a document.
     """
-    spark = payload.sparkSession
-    editions = files.find(spark, destination, "edition=*")
-    number = int(editions[-1].removeprefix("edition=")) + 1 if editions else 0
-    folder = f"{destination}/edition={number:09d}"
-    payload.write.json(folder, mode="errorifexists")
-    return spark.read.schema(payload.schema).json(folder)
+    exports = Table(payload.sparkSession, destination, PAYLOAD_SCHEMA, compact_after=1, file_format="json")
+    exports.replace(payload)
+    return exports.read()

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickermood.functions.expressions import once
-from tickermood.functions.messages import arrival_number, json_object
+from tickermood.functions.messages import json_object
 from tickermood.operators.ranking import first_per_key
 
 # The columns that can be read from a line: where each stands in the JSON object, and its type.
@@ -22,18 +25,49 @@ FIELDS = {
     "screen_name": ("user.screen_name", "string"),
     "followers": ("user.followers_count", "bigint"),
     "original_id": ("retweeted_status.id", "bigint"),
+    "original_text": ("retweeted_status.text", "string"),
     "deleted_id": ("delete.status.id", "bigint"),
 }
+# Tables that are keyed by post id have a partition for each range of this many bits.
+ID_BLOCK_BITS = 48
 
 
 def stream_text_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Feed lines from plain JSON-lines files. A line arrives when its file was last modified."""
+    """Feed lines from plain JSON-lines files. A line arrives when its file was last modified.
+
+    ``seq`` is a time in nanoseconds, as if a file's bytes had come one per nanosecond up to that moment. It rises
+    within a file and from one file to a later one, and a replay repeats it. Each split of a file is numbered in
+    its own task. Files of the same millisecond are set apart by a hash of their names.
+    """
+
+    def number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, position = None, 0
+        for batch in batches:
+            splits = pc.run_end_encode(batch["seq"])
+            for start, end in pairwise([0, *splits.run_ends.to_pylist()]):
+                part = batch.slice(start, end - start)
+                if split != part["seq"][0].as_py():
+                    split = position = part["seq"][0].as_py()
+                # A line has at least as many bytes as characters, so a split never runs into the next one.
+                sizes = pc.utf8_length(part["value"]).to_numpy().astype("int64") + 1
+                yield part.set_column(0, part.schema.field(0), pa.array(position + sizes.cumsum() - sizes))
+                position += int(sizes.sum())
+
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    arrived = F.col("_metadata.file_modification_time")
-    seq = arrival_number(arrived, F.xxhash64("_metadata.file_name", "value"))
-    return reader.text(folder).select(seq.alias("seq"), arrived.alias("received_at"), "value")
+    file = F.col("_metadata")
+    file_end = F.unix_micros(file.file_modification_time) * 1000 - F.pmod(F.xxhash64(file.file_path), 500_000)
+    # Every split but the first leaves the line at its very start to the split before it.
+    split_start = file_end - file.file_size + file.file_block_start + F.sign(file.file_block_start).cast("long")
+    arrived = file.file_modification_time.alias("received_at")
+    lines = reader.text(folder).select(split_start.alias("seq"), arrived, "value")
+    return lines.mapInArrow(number_lines, lines.schema)
+
+
+def id_block() -> Column:
+    """The range that ``post_id`` lies in. Ids grow with time, so a batch touches few ranges."""
+    return F.shiftright("post_id", ID_BLOCK_BITS).cast("int")
 
 
 def _members(fields: Iterable[tuple[str, str]]) -> str:

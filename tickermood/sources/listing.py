@@ -6,15 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickermood.functions.expressions import once
-from tickermood.sources.datasets import SCHEMAS
-from tickermood.sources.tables import Table
+from tickermood.sources.datasets import write_result
 
-# The header of a downloaded listing.
+# The header of a downloaded listing, which also stands in for a first line that is missing.
 HEADER = ("Symbol", "Name", "Last Sale", "Market Cap", "IPO Year", "Volume", "Sector", "Industry")
 
 _CSV_DIALECT = {"quote": '"', "escape": '"'}
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WHOLE_LINE = rf"\A{_CELL}(?:,{_CELL}){{{len(HEADER) - 1}}}\z"
+_WHOLE_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
 _DECIMAL = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 
@@ -27,22 +26,38 @@ def _finite_number(cell: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
+def read_listing_lines(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as the lines that :func:`parse_lines` takes. A file's path stands in for its date."""
+    lines = F.posexplode(F.split(F.regexp_replace("value", "^\ufeff", ""), r"\r\n?|\n")).alias("line_id", "line_text")
+    listed = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_date"), lines)
+    return listed.withColumn("line_no", F.col("line_id") + 1)
+
+
 def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     """``(symbol, market_cap)`` from CSV files whose header names ``Symbol`` and ``Market Cap``."""
-    cells = spark.read.options(**_CSV_DIALECT).csv(path, header=True, enforceSchema=False)
-    symbol, market_cap = _text(cells["Symbol"]), _finite_number(cells["Market Cap"])
-    return cells.select(symbol.alias("symbol"), market_cap.alias("market_cap")).dropna(subset="symbol")
+    return parse_lines(read_listing_lines(spark, path)).select("symbol", "market_cap")
+
+
+def _split(line: Column) -> Column:
+    """The cells of a line without their quotes, or null if it is not well formed."""
+    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"{_CELL},"), 0)
+    cells = F.transform(written, lambda cell: F.from_csv(cell, "text string, rest string", _CSV_DIALECT)["text"])
+    return F.when(line.rlike(_WHOLE_LINE), cells)
+
+
+def _cell(name: str) -> Column:
+    """The cell under a name of the file's header, null if it is empty or there is no such name."""
+    return _text(F.get("cells", F.array_position("header", name).cast("int") - 1))
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
-    """The lines below each header with their ``cells``, and the ``problem`` of those that are no record."""
-    layout = ", ".join(f"`{name}` string" for name in HEADER)
-    cells = F.when(F.col("line_text").rlike(_WHOLE_LINE), F.from_csv("line_text", layout, _CSV_DIALECT))
-    problem = F.when(F.col("cells").isNull(), f"not {len(HEADER)} well-formed cells").when(
-        _text(F.col("cells.Symbol")).isNull(), "no symbol"
-    )
-    body = lines.where(F.col("line_no") > 1)
-    return body.select("*", once(cells).alias("cells")).withColumn("problem", problem)
+    """The lines below each ``header`` with their ``cells``, and the ``problem`` of those that are no record."""
+    headers = lines.where(F.col("line_no") == 1).select("file_date", _split(F.col("line_text")).alias("header"))
+    body = lines.where(F.col("line_no") > 1).select("*", once(_split(F.col("line_text"))).alias("cells"))
+    headed = body.join(headers, "file_date", "left").withColumn("header", F.coalesce("header", F.lit(list(HEADER))))
+    fits = F.array_size("cells").eqNullSafe(F.array_size("header"))
+    problem = F.when(~fits, "not one well-formed cell per column").when(_cell("Symbol").isNull(), "no symbol")
+    return headed.withColumn("problem", problem)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -50,22 +65,30 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Text cells stay as written, so the symbols ``NA`` and ``TRUE`` survive. An unreadable cap is null.
     """
-    cells = F.col("cells")
     records = _with_cells(lines).where(F.col("problem").isNull())
     return records.select(
         "line_id",
         "file_date",
-        cells["Symbol"].alias("symbol"),
-        _text(cells["Name"]).alias("company"),
-        _finite_number(cells["Market Cap"]).alias("market_cap"),
-        _text(cells["Sector"]).alias("sector"),
-        _text(cells["Industry"]).alias("industry"),
+        _cell("Symbol").alias("symbol"),
+        _cell("Name").alias("company"),
+        _finite_number(_cell("Market Cap")).alias("market_cap"),
+        _cell("Sector").alias("sector"),
+        _cell("Industry").alias("industry"),
+    )
+
+
+def share_prices(lines: DataFrame) -> DataFrame:
+    """``(file_date, symbol, price)``: each upper-cased symbol's first positive last sale in each file."""
+    amount = F.regexp_extract(_cell("Last Sale"), r"\A\$([0-9]+(\.[0-9]+)?)\z", 1).try_cast("decimal(18, 8)")
+    priced = _with_cells(lines).where(F.col("problem").isNull()).withColumn("price", amount).where("price > 0")
+    return priced.groupBy("file_date", F.upper(_cell("Symbol")).alias("symbol")).agg(
+        F.min_by("price", "line_no").alias("price")
     )
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """The lines that :func:`parse_lines` sets aside, with their ``problem``."""
-    return _with_cells(lines).where(F.col("problem").isNotNull()).drop("cells")
+    return _with_cells(lines).where(F.col("problem").isNotNull()).select(*lines.columns, "problem")
 
 
 def newest_listing(lines: DataFrame) -> DataFrame:
@@ -75,9 +98,5 @@ def newest_listing(lines: DataFrame) -> DataFrame:
 
 def load_listing(lines: DataFrame, destination: str) -> DataFrame:
     """Write ``<destination>/listing`` and ``<destination>/quarantine``, and return the written listing."""
-    spark = lines.sparkSession
-    listing = Table(spark, f"{destination}/listing", f"line_id bigint, file_date date, {SCHEMAS['listing']}")
-    quarantine = Table(spark, f"{destination}/quarantine", f"{SCHEMAS['listing_lines']}, problem string")
-    quarantine.replace(malformed_lines(lines))
-    listing.replace(parse_lines(lines))
-    return listing.read()
+    write_result(malformed_lines(lines), f"{destination}/quarantine")
+    return write_result(parse_lines(lines), f"{destination}/listing")

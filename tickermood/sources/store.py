@@ -9,7 +9,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickermood.functions.times import in_period
+from tickermood.functions.times import in_period, period_dates
 from tickermood.operators import keys
 from tickermood.operators.joins import HashedKey
 from tickermood.sources.datasets import MENTION_SCHEMA
@@ -30,7 +30,7 @@ class MentionSink(Protocol):
 
 def _rejects_table(spark: SparkSession, path: str) -> Table:
     """Each refused write once, however often it is sent."""
-    return Table(spark, path, REJECT_SCHEMA, merge=lambda rows: rows.drop(WRITE_COLUMN).distinct())
+    return Table(spark, path, REJECT_SCHEMA, merge=lambda rows: rows.drop(WRITE_COLUMN).distinct(), compact_after=60)
 
 
 class MentionStore:
@@ -73,8 +73,10 @@ class MentionStore:
         return self.table.read()
 
     def read_period(self, as_of: date) -> DataFrame:
-        """The one partition that the dashboard shows on ``as_of``."""
-        return self.read().where(in_period(as_of))
+        """The rows that the dashboard shows on ``as_of``. No partition of another period is opened."""
+        rows = self.read().where(in_period(as_of))
+        by_date = "event_date" in self.table.partition_by
+        return rows.where(F.col("event_date").isin(period_dates(as_of))) if by_date else rows
 
     def replace(self, mentions: DataFrame) -> None:
         """Make ``mentions``, which must not repeat a key, the whole store."""
@@ -85,10 +87,9 @@ class MentionStore:
         self.rejects.append(keys.refused(writes, self.key).distinct(), label)
         self.table.append(keys.latest_per_key(keys.accepted(writes, self.key), self.key), label)
 
-    def compact(self, min_upserts: int = 1) -> None:
-        """Fold the upserts into their partitions, if there have been that many since the last time."""
-        for table in self.tables:
-            table.compact(min_upserts)
+    def compact(self) -> None:
+        """Merge the upserts with each other, and into a partition once they are a good share of it."""
+        self.table.compact()
 
 
 class ConnectorStore:

@@ -1,21 +1,22 @@
-"""Output tables on plain Parquet that a job can be stopped and rerun against.
+"""Tables that a stream keeps current, on plain partitioned Parquet.
 
-Every write is an ordinary Spark write into a new numbered folder, and counts once Spark has marked it
-with ``_SUCCESS``::
+A partition is a few *pieces*, each named after the last and the first write that it covers::
 
-    <path>/write=000000000-replace-<label>/year=2024/month=1/day=1/part-....parquet
-    <path>/write=000000001-append-<label>/year=2024/month=1/day=2/part-....parquet
+    <path>/year=2024/month=1/day=1/write=000000060-000000000/part-....parquet
+    <path>/year=2024/month=1/day=1/write=000000061-000000061/part-....parquet
 
-So a stop midway leaves the table as it was, an update costs only its own size, and nothing is ever
-overwritten or deleted. Each table takes one writing job at a time; compaction may run beside it.
+A write is an ordinary Spark write into a hidden folder, whose pieces are then moved into place. So a stop midway
+leaves the table as it was, and an update costs only its own size. Each table takes one writing job at a time, and
+compaction may run beside it. A job removes the pieces that it wrote itself once they have been replaced.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from math import inf
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,49 +25,50 @@ from pyspark.sql.types import StructType
 
 from tickermood.operators.joins import HashedKey, fits_broadcast
 from tickermood.sources import files
+from tickermood.sources.datasets import empty_frame, write_partitioned
 
 WRITE_COLUMN = "write"
-_WRITERS_PER_PARTITION = 4
 
 
-@dataclass(frozen=True)
-class Write:
-    """One folder of a table. Its ``kind`` is ``replace``, ``append`` or ``compact``."""
+class Write(NamedTuple):
+    """A finished write. Its ``kind`` is ``append``, ``renew`` for whole partitions, or ``replace`` for all."""
 
     number: int
     kind: str
     label: str
 
     @classmethod
-    def parse(cls, path: str) -> Write:
-        number, kind, label = path.split("/")[0].removeprefix(f"{WRITE_COLUMN}=").split("-", 2)
+    def parse(cls, name: str) -> Write:
+        number, kind, label = name.split("-", 2)
         return cls(int(number), kind, label)
 
-    @property
-    def folder(self) -> str:
-        return f"{WRITE_COLUMN}={self.number:09d}-{self.kind}-{self.label}"
+    def __str__(self) -> str:
+        return f"{self.number:09d}-{self.kind}-{self.label}"
 
 
-def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
-    """A DataFrame without rows, which the optimizer can see to be empty."""
-    return spark.range(1).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)
+class _Piece(NamedTuple):
+    partition: str
+    last: int
+    first: int
 
+    @classmethod
+    def parse(cls, folder: str) -> _Piece:
+        partition, _, numbers = folder.rpartition(f"{WRITE_COLUMN}=")
+        return cls(partition, *map(int, numbers.split("-")))
 
-def _pending(writes: list[Write]) -> list[Write]:
-    """The appends that no later replacement or compaction covers."""
-    covered = max((index for index, write in enumerate(writes) if write.kind != "append"), default=-1)
-    return writes[covered + 1 :]
+    def __str__(self) -> str:
+        return f"{self.partition}{WRITE_COLUMN}={self.last:09d}-{self.first:09d}"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table made of the finished writes under ``path``.
+    """The table at ``path``.
 
     ``partition_by`` names integer or date columns without nulls, and ``order_by`` sorts each file.
-    ``merge`` makes the table keyed. It gets the rows of the partitions that several writes hold, with a
-    :data:`WRITE_COLUMN` that sorts in write order, and combines the rows of each key; no single write may
-    then repeat a key. Naming the ``key`` spares it the rows of keys that no append holds. With
-    ``compact_after``, that many appends are followed by :meth:`compact`.
+    ``merge`` makes the table keyed. It gets the rows of several pieces, with a :data:`WRITE_COLUMN` that sorts
+    in write order, and combines the rows of each key; no single write may then repeat a key. Naming the ``key``
+    spares it the rows of keys that no append holds. With ``compact_after``, that many writes are followed by
+    :meth:`compact`. Replaced pieces stay for ``grace_seconds``, for the readers that have already listed them.
     """
 
     spark: SparkSession
@@ -77,86 +79,113 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
     key: HashedKey | None = None
     compact_after: int | None = None
+    rewrite_share: float = 0.25
+    grace_seconds: float = 300
+    file_format: str = "parquet"
+
+    def writes(self) -> list[Write]:
+        """The latest write of each kind and any other recent ones, oldest first."""
+        return list(map(Write.parse, files.find(self.spark, f"{self.path}/_done", "*")))
 
     def latest(self) -> Write | None:
-        """The last finished write that changed the rows; None if there is none."""
-        return next((write for write in reversed(self._finished()) if write.kind != "compact"), None)
+        """The last write, if there is any."""
+        return max(self.writes(), default=None)
 
-    def read(self, until: float = inf) -> DataFrame:
-        """The rows of all writes, or of those ``until`` a number. Filters on partition columns prune files."""
-        return self._rows(self._partitions([write for write in self._finished() if write.number <= until]).values())
+    def read(self) -> DataFrame:
+        """All rows. Filters on partition columns prune files."""
+        return self._rows(self._partitions().values())
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The current rows of the partitions that ``rows`` would fall into."""
-        partitions = self._partitions(self._finished())
-        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self.partition_by)
-        names = rows.select(F.concat_ws("/", *parts).alias("name"))
-        wanted = names.where(F.col("name").isin(list(partitions))).distinct().collect() if partitions else []
-        return self._rows(partitions[row.name] for row in wanted)
+        partitions = self._partitions()
+        return self._rows(map(partitions.get, self._names_of(rows, list(partitions))))
+
+    def read_changed(self, after: int, until: int) -> tuple[DataFrame, bool]:
+        """The partitions appended to between two write numbers; after any other write all of them, and True."""
+        whole = any(write.kind != "append" and after < write.number <= until for write in self.writes())
+        return self._rows(held for held in self._partitions(until).values() if whole or held[-1].last > after), whole
 
     def read_appends(self, after: int, until: int) -> tuple[DataFrame, DataFrame] | None:
         """The rows appended between two write numbers, and the earlier rows that they may replace.
 
-        None if the table was also replaced or compacted in between.
+        None if the two can no longer be told apart.
         """
-        finished = self._finished()
-        between = [write for write in finished if after < write.number <= until]
-        if _pending(between) != between:
+        changed = [held for held in self._partitions(until).values() if held[-1].last > after]
+        mixed = any(piece.first <= after < piece.last for held in changed for piece in held)
+        if mixed or any(write.kind != "append" and after < write.number <= until for write in self.writes()):
             return None
-        added = self._partitions(between)
-        earlier = self._partitions([write for write in finished if write.number <= after])
-        rows = self._rows(added.values())
-        return rows, self._rows((earlier[name] for name in added if name in earlier), among=rows)
+        rows = self._rows([piece for piece in held if piece.last > after] for held in changed)
+        return rows, self._rows(([piece for piece in held if piece.last <= after] for held in changed), among=rows)
+
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add ``rows``, unless a recent write has the same ``label``, as in a replayed batch."""
+        self._write(rows, "append", label)
+
+    def renew(self, rows: DataFrame, label: str | None = None, also: DataFrame | None = None) -> None:
+        """Make ``rows`` the whole of their partitions, and of those that the rows of ``also`` lie in."""
+        self._write(rows, "renew", label, [] if also is None else self._names_of(also, list(self._partitions())))
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self._write(rows, Write(self._next_number(), "replace", label or uuid4().hex))
+        self._write(rows, "replace", label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add ``rows``, unless a write with the same ``label`` has finished, as in a replayed batch."""
-        if any(write.label == label for write in self._finished()):
-            return
-        self._write(rows, Write(self._next_number(), "append", label or uuid4().hex))
-        if self.compact_after:
-            self.compact(self.compact_after)
-
-    def compact(self, min_appends: int = 1) -> None:
-        """Rewrite the partitions that were appended to, so that reading them is a plain scan again."""
-        finished = self._finished()
-        pending = _pending(finished)
-        if len(pending) >= min_appends:
-            appended = tuple(write.folder for write in pending)
-            changed = [held for held in self._partitions(finished).values() if held[-1].startswith(appended)]
-            # Sharing the number of the last write it covers keeps it before any append made meanwhile.
-            self._write(self._rows(changed), Write(pending[-1].number, "compact", uuid4().hex))
-
-    def superseded_folders(self) -> list[str]:
-        """Finished writes that no new reader needs, for a retention policy to clear away."""
-        finished = self._finished()
-        needed = {Write.parse(folder) for held in self._partitions(finished).values() for folder in held}
-        # The latest label tells a restarted stream that its last batch is done.
-        needed.update([self.latest()], finished[-1:])
-        return [f"{self.path}/{write.folder}" for write in finished if write not in needed]
-
-    def _finished(self) -> list[Write]:
-        return list(map(Write.parse, files.find(self.spark, self.path, f"{WRITE_COLUMN}=*/_SUCCESS")))
-
-    def _next_number(self) -> int:
-        started = files.find(self.spark, self.path, f"{WRITE_COLUMN}=*")
-        return Write.parse(started[-1]).number + 1 if started else 0
-
-    def _partitions(self, writes: list[Write]) -> dict[str, list[str]]:
-        """Per partition, the folders that hold its current rows, oldest first."""
-        start = max((index for index, write in enumerate(writes) if write.kind == "replace"), default=0)
-        partitions: dict[str, list[str]] = {}
-        for write in [write for write in writes[start:] if write.kind != "append"] + _pending(writes):
-            pattern = "/".join([write.folder, *(f"{name}=*" for name in self.partition_by)])
-            for folder in files.find(self.spark, self.path, pattern) if self.partition_by else [pattern]:
-                name = folder.partition("/")[2]
-                partitions[name] = [*partitions.get(name, []), folder] if write.kind == "append" else [folder]
+    def recover(self) -> None:
+        """Finish a write that was stopped while its pieces were being moved."""
+        for write in map(Write.parse, files.find(self.spark, f"{self.path}/_ready", "*")):
+            first = write.number if write.kind == "append" else 0
+            self._publish(f"{self.path}/_ready/{write}", defaultdict(lambda: (write.number, first)))
+            files.place(self.spark, f"{self.path}/_ready/{write}", f"{self.path}/_done/{write}")
+
+    def compact(self, fully: bool = False) -> None:
+        """Merge a piece with the newer ones of its partition, once these have ``rewrite_share`` of its size.
+
+        So a row is rewritten only a logarithmic number of times. Compacting ``fully`` makes every read a plain scan.
+        """
+        groups, share = [], 0 if fully else self.rewrite_share
+        for held in (held for held in self._partitions().values() if len(held) > 1):
+            sizes = [files.size(self.spark, f"{self.path}/{piece}") for piece in held]
+            outgrown = (at for at in range(len(held) - 1) if sum(sizes[at + 1 :]) >= share * sizes[at])
+            groups += filter(None, [held[next(outgrown, len(held)) :]])
+        if groups:
+            staging = self._stage(self._rows(groups))
+            self._publish(staging, {held[0].partition: (held[-1].last, held[0].first) for held in groups})
+            files.retire(self.spark, [staging], 0)
+        self.tidy()
+
+    def tidy(self, grace_seconds: float | None = None) -> list[str]:
+        """Remove the replaced folders that this job made, after their grace period. Return those that are left."""
+        writes = self.writes()
+        needed = set({write.kind: write for write in writes}.values())
+        newest = writes[-1].number if writes else -1
+        pieces = [piece for piece in self._pieces(self.path) if piece.last <= newest]
+        needed.update(piece for held in self._partitions(newest).values() for piece in held)
+        folders = [f"{self.path}/_done/{write}" for write in writes if write not in needed]
+        folders += [f"{self.path}/{piece}" for piece in pieces if piece not in needed]
+        return files.retire(self.spark, folders, self.grace_seconds if grace_seconds is None else grace_seconds)
+
+    def _pieces(self, folder: str) -> list[_Piece]:
+        pattern = "/".join(f"{name}=*" for name in (*self.partition_by, WRITE_COLUMN))
+        return list(map(_Piece.parse, files.find(self.spark, folder, pattern)))
+
+    def _partitions(self, until: int | None = None) -> dict[str, list[_Piece]]:
+        """Per partition, the pieces that hold its rows as of a write, oldest first."""
+        writes = [write for write in self.writes() if until is None or write.number <= until]
+        floor = max((write.number for write in writes if write.kind == "replace"), default=0)
+        until = max((write.number for write in writes), default=-1) if until is None else until
+        partitions = defaultdict(list)
+        for piece in sorted(self._pieces(self.path), key=lambda piece: (piece.first, -piece.last)):
+            if floor <= piece.last <= until:
+                held = partitions[piece.partition]
+                if not held or piece.last > held[-1].last:
+                    held.append(piece)
         return partitions
 
-    def _rows(self, partitions: Iterable[list[str]], among: DataFrame | None = None) -> DataFrame:
+    def _names_of(self, rows: DataFrame, known: list[str]) -> list[str]:
+        """Those of the ``known`` partitions that any of the rows falls into."""
+        name = F.concat(*(F.format_string(f"{part}=%s/", F.col(part).cast("string")) for part in self.partition_by))
+        return [row[0] for row in rows.where(name.isin(known)).select(name).distinct().collect()] if known else []
+
+    def _rows(self, partitions: Iterable[list[_Piece]], among: DataFrame | None = None) -> DataFrame:
         """The merged rows of some partitions; those that share no key with ``among`` may be left out."""
         settled, oldest, newer = [], [], []
         for held in partitions:
@@ -166,8 +195,9 @@ class Table:
             else:
                 settled += held
 
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders)
+        def scan(pieces: list[_Piece]) -> DataFrame:
+            reader = self.spark.read.schema(f"{self.schema}, {WRITE_COLUMN} string").option("basePath", self.path)
+            rows = reader.load([f"{self.path}/{piece}" for piece in pieces], self.file_format)
             return self.key.split(rows, among)[0] if self.key and among is not None else rows
 
         parts = [scan(settled)] if settled else []
@@ -177,22 +207,33 @@ class Table:
                 # After small appends, the bulk of a partition has no rival and need not be shuffled.
                 stored, unchanged = self.key.split(stored, changes)
                 parts.append(unchanged)
-            parts.append(self.merge(stored.union(changes)))
+            parts.append(self.merge(stored.unionByName(changes)))
         columns = StructType.fromDDL(self.schema).names
         parts = [part.select(columns) for part in parts] or [empty_frame(self.spark, self.schema)]
         return reduce(DataFrame.union, parts)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, {WRITE_COLUMN} string").option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _write(self, rows: DataFrame, write: Write) -> None:
-        rows = rows.to(StructType.fromDDL(self.schema))
-        if self.partition_by:
-            # Each partition is gathered into a few files, and rebalancing splits a large one over more tasks.
-            salted = rows.withColumn("_salt", F.spark_partition_id() % _WRITERS_PER_PARTITION)
-            rows = salted.hint("rebalance", *self.partition_by, "_salt").drop("_salt")
-        if self.partition_by or self.order_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.order_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{write.folder}", mode="errorifexists")
+    def _write(self, rows: DataFrame, kind: str, label: str | None, emptied: Sequence[str] = ()) -> None:
+        self.recover()
+        writes = self.writes()
+        if any(write.label == label for write in writes):
+            return
+        write, staging = Write(writes[-1].number + 1 if writes else 0, kind, label or uuid4().hex), self._stage(rows)
+        for partition in emptied:
+            files.make_folder(self.spark, f"{staging}/{_Piece(partition, 0, 0)}")
+        files.place(self.spark, staging, f"{self.path}/_ready/{write}")
+        self.recover()
+        if self.compact_after and (write.number + 1) % self.compact_after == 0:
+            self.compact()
+
+    def _stage(self, rows: DataFrame) -> str:
+        """Write the rows to a new hidden folder, as a piece for each partition that has any."""
+        staging = files.claim(f"{self.path}/_staged")
+        name = F.lit(str(_Piece("", 0, 0)).partition("=")[2])
+        rows = rows.to(StructType.fromDDL(self.schema)).withColumn(WRITE_COLUMN, name)
+        write_partitioned(rows, staging, [*self.partition_by, WRITE_COLUMN], self.order_by, self.file_format)
+        return staging
+
+    def _publish(self, staging: str, numbers: dict[str, tuple[int, int]]) -> None:
+        for piece in self._pieces(staging):
+            target = _Piece(piece.partition, *numbers[piece.partition])
+            files.place(self.spark, f"{staging}/{piece}", f"{self.path}/{target}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickermood.functions.expressions import once
-from tickermood.functions.messages import MESSAGE_MEMBERS, arrival_number, encode_message, json_object, message_text
+from tickermood.functions.messages import MESSAGE_MEMBERS, encode_message, json_object, message_text
 from tickermood.sources import files
 from tickermood.sources.datasets import read_stream
 
@@ -94,10 +94,14 @@ class KafkaTopic:
 
     @staticmethod
     def from_kafka_rows(rows: DataFrame) -> DataFrame:
-        """Records of another producer have no ``seq`` header and are ordered by broker time and offset."""
+        """Records of another producer have no ``seq`` header, and get one from broker time, offset and partition.
+
+        It tells apart 256 partitions, and 4,096 records of a partition within one millisecond.
+        """
         header = F.get(F.filter("headers", lambda candidate: candidate["key"] == "seq"), 0)
         sent = header["value"].cast("string").try_cast("bigint")
-        seq = F.coalesce(sent, arrival_number(F.col("timestamp"), F.col("offset")))
+        within_partition = F.unix_millis("timestamp") * 4096 + F.col("offset") % 4096
+        seq = F.coalesce(sent, within_partition * 256 + F.col("partition") % 256)
         return rows.select(seq.alias("seq"), "value")
 
 

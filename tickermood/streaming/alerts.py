@@ -11,7 +11,7 @@ from tickermood.operators.joins import shuffle_width
 from tickermood.operators.keys import PERIOD
 from tickermood.operators.leaderboard import ticker_totals
 from tickermood.sources.tables import Table
-from tickermood.streaming.totals import period_totals_table
+from tickermood.streaming.totals import COMPACT_AFTER, period_totals_table
 from tickermood.workspace import cached
 
 _GROUP = (*PERIOD, "ticker")
@@ -60,7 +60,7 @@ class SentimentAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.alerts = Table(spark, f"{path}/alerts", _SCHEMA)
+        self.alerts = Table(spark, f"{path}/alerts", _SCHEMA, compact_after=COMPACT_AFTER)
         self.totals = period_totals_table(spark, f"{path}/totals")
         self.tables = (self.alerts, self.totals)
 

@@ -1,4 +1,4 @@
-"""The whole application: feed to topic, topic to store, store to leaderboards."""
+"""The whole application: feed to topic, topic to store, store to leaderboards and chart payloads."""
 
 from __future__ import annotations
 
@@ -15,6 +15,7 @@ from tickermood.sources.topic import FolderTopic, Topic
 from tickermood.streaming.enrichment import start_enrichment
 from tickermood.streaming.ingest import start_ingest
 from tickermood.streaming.leaderboard import LiveLeaderboard
+from tickermood.streaming.payloads import LiveDashboard
 from tickermood.streaming.runner import LIVE, Schedule
 
 _POLL_SECONDS = 0.5
@@ -25,19 +26,24 @@ def supervise(
 ) -> None:
     """Wait until one of the stages ends, then stop the others.
 
-    Meanwhile the leaderboards follow the store and another thread compacts it, so no batch waits for either.
+    The last stage writes the store. Whenever it has committed a batch, the leaderboards follow, and every so many
+    batches another thread compacts the store. No batch waits for either.
     """
     with ThreadPoolExecutor(1) as background:
-        compaction = background.submit(store.compact, schedule.compact_after)
+        compaction, followed, compacted = background.submit(store.compact), None, -1
         try:
             ended = False
             while not ended:
                 ended = any(stage.awaitTermination(_POLL_SECONDS) for stage in stages)
-                if boards:
+                progress = stages[-1].lastProgress
+                # An idle stream reports the number of the batch that is still to come.
+                committed = progress.batchId - ("addBatch" not in progress.durationMs) if progress else -1
+                if boards and (ended or committed != followed):
                     boards.refresh()
-                if compaction.done():
+                followed = committed
+                if committed - compacted >= schedule.compact_after and compaction.done():
                     compaction.result()
-                    compaction = background.submit(store.compact, schedule.compact_after)
+                    compaction, compacted = background.submit(store.compact), committed
         finally:
             for stage in stages:
                 stage.stop()
@@ -54,7 +60,7 @@ class Application:
         self.spark, self.path, self.schedule = spark, path, schedule
         self.topic = topic or FolderTopic(files.make_folder(spark, f"{path}/topic"))
         self.store = MentionStore(spark, f"{path}/store")
-        self.leaderboard = LiveLeaderboard(self.store, f"{path}/leaderboard")
+        self.leaderboard = LiveDashboard(self.store, f"{path}/leaderboard")
 
     def start_ingest(self, lines: DataFrame, symbols: Collection[str]) -> StreamingQuery:
         """Start publishing the feed lines that tag one of the symbols."""

@@ -10,12 +10,14 @@ from tickermood.sources.datasets import spread
 from tickermood.sources.tables import Table
 
 _SCHEMA = "post_id bigint, first struct<seq bigint, created_at string, text string>, deliveries bigint, deleted boolean"
+# Ten minutes of five-second batches, which is how long deleted text may linger.
+COMPACT_AFTER = 120
 
 
 def _combine(entries: DataFrame) -> DataFrame:
     """One entry per id. A deletion is kept for good, without content, to bar later deliveries too."""
     deleted = F.max("deleted")
-    return entries.groupBy("post_id").agg(
+    return entries.groupBy("post_id", feed.id_block().alias("id_block")).agg(
         F.when(~deleted, F.min("first")).alias("first"),
         F.sum("deliveries").alias("deliveries"),
         deleted.alias("deleted"),
@@ -23,10 +25,23 @@ def _combine(entries: DataFrame) -> DataFrame:
 
 
 class FeedArchive:
-    """A table with an entry per post id. Entries combine in any order, so a batch needs no lookup."""
+    """A table with an entry per post id, in ranges of ids. Entries combine in any order, so a batch needs no lookup.
+
+    Compaction rewrites the ranges that changed in full and grants no grace period, so deleted text leaves the files.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, _SCHEMA, order_by=["post_id"], merge=_combine)
+        self.table = Table(
+            spark,
+            path,
+            f"{_SCHEMA}, id_block int",
+            partition_by=["id_block"],
+            order_by=["post_id"],
+            merge=_combine,
+            compact_after=COMPACT_AFTER,
+            rewrite_share=0,
+            grace_seconds=0,
+        )
         self.tables = (self.table,)
 
     def apply(self, lines: DataFrame, label: str | None = None) -> None:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickermood.functions.scores import row_totals, summed_totals
+from tickermood.functions.scores import TOTALS, row_totals, summed_totals
 from tickermood.operators import keys
-from tickermood.operators.leaderboard import BOARD_SIZE, boards_from_totals, ticker_totals
+from tickermood.operators.leaderboard import BOARD_SIZE, boards_from_totals
 from tickermood.sources.store import MentionStore
 from tickermood.sources.tables import WRITE_COLUMN, Table
 from tickermood.streaming.totals import COMPACT_AFTER, period_totals_table
@@ -24,6 +24,12 @@ def _newest_boards(rows: DataFrame) -> DataFrame:
     return rows.withColumn("newest", newest).where(F.col(WRITE_COLUMN) == F.col("newest"))
 
 
+def _period_totals(mentions: DataFrame, weight: Column | int = 1) -> DataFrame:
+    """Rows without a ticker count for nothing, but still show that their period is in the store."""
+    counted = F.when(F.col("ticker").isNull(), 0).otherwise(weight)
+    return mentions.groupBy(*keys.PERIOD, "ticker").agg(*row_totals(weight=counted))
+
+
 class LiveLeaderboard:
     """Publishes the board of each period of a store under ``<path>/boards``.
 
@@ -51,19 +57,26 @@ class LiveLeaderboard:
 
     def refresh(self) -> None:
         """Catch up with whatever was written to the store, by this job or another, since the last time."""
+        for table in self.tables:
+            table.recover()
         stored, counted = self.store.table.latest(), self.totals.latest()
         if stored is None or (counted and counted.label == str(stored.number)):
             return
-        appends = counted and self.store.table.read_appends(int(counted.label), stored.number)
-        if appends:
-            self._update(self._changes(*appends), str(stored.number))
+        after, label = int(counted.label) if counted else -1, str(stored.number)
+        if appends := counted and self.store.table.read_appends(after, stored.number):
+            self._update(self._changes(*appends), label)
+            return
+        mentions, whole = self.store.table.read_changed(after, stored.number)
+        if whole or not counted or tuple(self.store.table.partition_by) != keys.PERIOD:
+            with staged(_period_totals(self.store.table.read_changed(-1, stored.number)[0])) as totals:
+                self.boards.replace(boards_from_totals(totals, self.size))
+                self.totals.replace(totals, label)
         else:
-            self._recount(self.store.table.read(until=stored.number), str(stored.number))
-
-    def _recount(self, mentions: DataFrame, label: str) -> None:
-        with staged(ticker_totals(mentions, keys.PERIOD)) as totals:
-            self.boards.replace(boards_from_totals(totals, self.size))
-            self.totals.replace(totals, label)
+            # Only the periods that were rewritten are counted again.
+            with staged(_period_totals(mentions)) as totals:
+                undone = self.totals.read_partitions_of(totals).withColumns({name: -F.col(name) for name in TOTALS})
+                changes = totals.unionByName(undone).groupBy(*keys.PERIOD, "ticker").agg(*summed_totals())
+                self._update(changes, label)
 
     def _update(self, changes: DataFrame, label: str) -> None:
         with staged(changes) as changes:
@@ -78,5 +91,4 @@ class LiveLeaderboard:
         # A key has two rivals at most here, the stored row and the added one. A lone stored row nets to zero.
         order = Window.partitionBy(*self.store.key).orderBy(*keys.precedence(), "stored")
         sign = (F.row_number().over(order) == 1).cast("int") - F.col("stored").cast("int")
-        signed = rivals.withColumn("sign", sign).dropna(subset="ticker")
-        return signed.groupBy(*keys.PERIOD, "ticker").agg(*row_totals(weight=F.col("sign")))
+        return _period_totals(rivals.withColumn("sign", sign), F.col("sign"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tickermood.operators.joins import lookup_join
 from tickermood.sources import feed
 from tickermood.sources.datasets import spread
 from tickermood.sources.tables import Table
+from tickermood.streaming.totals import COMPACT_AFTER
 from tickermood.workspace import staged
 
 _MATCH_SCHEMA = "repost_id bigint, original_id bigint, delay_ms bigint, lost_tickers array<string>"
@@ -18,7 +21,9 @@ _POST_SCHEMA = "post_id bigint, received_ms bigint, original_id bigint, tickers
 
 
 class RepostMatches:
-    """Appends matches to ``<path>/matches`` and remembers every post, without its text, in ``<path>/seen``.
+    """Appends matches to ``<path>/matches`` and remembers every post, without its text, in two more tables.
+
+    ``<path>/posts`` is partitioned by date of arrival, and ``<path>/seen`` by range of ids.
 
     A join of two streams would need a watermark, which drops late lines and forgets which posts were
     delivered before, and it would keep all the reposts of a viral post in one task. Here a batch looks up
@@ -27,9 +32,11 @@ class RepostMatches:
 
     def __init__(self, spark: SparkSession, path: str, max_hours_apart: int = 24):
         self.max_delay_ms = max_hours_apart * HOUR_SECONDS * 1000
-        self.matches = Table(spark, f"{path}/matches", _MATCH_SCHEMA)
-        self.seen = Table(spark, f"{path}/seen", _POST_SCHEMA, partition_by=["date"], order_by=["post_id"])
-        self.tables = (self.matches, self.seen)
+        table = partial(Table, spark, compact_after=COMPACT_AFTER)
+        self.matches = table(f"{path}/matches", _MATCH_SCHEMA)
+        self.posts = table(f"{path}/posts", _POST_SCHEMA, ["date"], ["post_id"])
+        self.seen = table(f"{path}/seen", "post_id bigint, id_block int", ["id_block"], ["post_id"])
+        self.tables = (self.matches, self.posts, self.seen)
 
     def apply(self, lines: DataFrame, label: str | None = None) -> None:
         """Append the matches that one batch of feed lines completes, whichever side comes second."""
@@ -39,28 +46,27 @@ class RepostMatches:
             utc_date(F.col("received_at")).alias("date"),
             tickers(F.col("text")).alias("tickers"),
         )
-        # The posts are written last, so a replay of an interrupted batch still finds them new.
+        # The ids are written last, so a replay of an interrupted batch still finds them new.
         with staged(feed.first_deliveries(delivered).drop("seq")) as posts:
             same_ids, same_time = self._seen_around(posts)
             with staged(posts.join(same_ids.join(posts, "post_id", "left_semi"), "post_id", "left_anti")) as new:
                 matches = self._match(new, same_time.unionByName(new)).unionByName(self._match(same_time, new))
                 self.matches.append(matches, label)
-                self.seen.append(new, label)
+                self.posts.append(new, label)
+                self.seen.append(new.withColumn("id_block", feed.id_block()), label)
 
     def read(self) -> DataFrame:
         """Each matched repost with its delay and the original's tickers that it lacks."""
         return self.matches.read()
 
     def _seen_around(self, posts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The earlier posts in the batch's range of ids, and those close enough in time to match.
-
-        Both ranges are literals, so Parquet's statistics rule out the files of older batches.
-        """
-        ends = posts.agg(F.min("post_id"), F.max("post_id"), F.min("received_ms"), F.max("received_ms"))
-        first_id, last_id, earliest, latest = map(F.lit, ends.first())
-        seen = self.seen.read()
-        in_reach = F.col("received_ms").between(earliest - self.max_delay_ms, latest + self.max_delay_ms)
-        return seen.where(F.col("post_id").between(first_id, last_id)), seen.where(in_reach)
+        """The earlier ids in the batch's ranges of ids, and the earlier posts close enough in time to match."""
+        reach = [utc_date(F.timestamp_millis(F.col("received_ms") + side * self.max_delay_ms)) for side in (-1, 1)]
+        each_date = posts.withColumn("date", F.explode(F.sequence(*reach)))
+        wanted = each_date.agg(F.min("post_id"), F.collect_set(feed.id_block()), F.collect_set("date"))
+        first_id, blocks, dates = wanted.first()
+        near_ids = F.col("id_block").isin(blocks) & (F.col("post_id") >= F.lit(first_id))
+        return self.seen.read().where(near_ids), self.posts.read().where(F.col("date").isin(dates))
 
     def _match(self, reposts: DataFrame, originals: DataFrame) -> DataFrame:
         original = F.struct("received_ms", "tickers").alias("original")

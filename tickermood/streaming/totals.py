@@ -14,7 +14,7 @@ from tickermood.functions.scores import TOTALS, TOTALS_SCHEMA, summed_totals
 from tickermood.operators.keys import PERIOD
 from tickermood.sources.tables import WRITE_COLUMN, Table
 
-# After this many batches, a table of running state rewrites the partitions that they touched.
+# After this many batches, a table of running state merges what they added.
 COMPACT_AFTER = 12
 
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickermood.functions.scores import TOTALS, TOTALS_SCHEMA, mean_score, row_totals, summed_totals
+from tickermood.functions.scores import TOTALS_SCHEMA, mean_score, row_totals, summed_totals
 from tickermood.functions.times import mention_time, slot_number, utc_date
-from tickermood.operators.ranking import first_per_key
-from tickermood.sources.tables import WRITE_COLUMN, Table
+from tickermood.sources.tables import Table
 from tickermood.streaming.totals import COMPACT_AFTER, totals_table
-from tickermood.workspace import staged
 
 
 def _timed(mentions: DataFrame) -> DataFrame:
@@ -41,8 +39,10 @@ class SlidingWindows:
 class Bursts:
     """A table of each ticker's bursts of talk, which end after more than ``gap_seconds`` of silence.
 
-    Mentions within one slot of that length always share a burst, so a batch is summed up per slot before
-    anything is put in order, and even the busiest ticker has only a few dozen rows a day to sort.
+    Mentions within one slot of that length always share a burst, so a batch is summed up per slot before anything
+    is put in order, and even the busiest ticker has only a few dozen rows a day to sort. The table holds each
+    date's bursts, which combine in any order. So a batch reads no state at all, however late its rows are, and
+    the bursts that run past midnight are joined when they are read.
     """
 
     def __init__(self, spark: SparkSession, path: str, gap_seconds: int = 30 * 60):
@@ -52,54 +52,29 @@ class Bursts:
             path,
             f"ticker string, first_time timestamp, last_time timestamp, {TOTALS_SCHEMA}, date date",
             partition_by=["date"],
-            merge=lambda rows: first_per_key(rows, ["date", "ticker", "first_time"], [F.desc(WRITE_COLUMN)]),
+            merge=lambda pieces: self._joined(pieces, "ticker", "date"),
             compact_after=COMPACT_AFTER,
         )
         self.tables = (self.table,)
 
     def apply(self, mentions: DataFrame, label: str | None = None) -> None:
         """Start, extend and join bursts with one batch of mentions."""
-        slots = _timed(mentions).groupBy("ticker", slot_number(F.col("time"), self.gap_seconds).alias("slot"))
-        summed = slots.agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"), *row_totals())
-        with staged(summed.drop("slot")) as pieces:
-            touched = self._stored_near(pieces)
-            # A stored burst that no longer starts where it did is overwritten by one without mentions.
-            cleared = touched.withColumns(dict.fromkeys(TOTALS, F.lit(0)))
-            bursts = (
-                self._with_burst_starts(pieces.unionByName(touched))
-                .unionByName(cleared)
-                .groupBy("ticker", "first_time")
-                .agg(F.max("last_time").alias("last_time"), *summed_totals())
-            )
-            self.table.append(bursts.withColumn("date", utc_date(F.col("first_time"))), label)
+        time = F.col("time")
+        slots = _timed(mentions).groupBy("ticker", utc_date(time).alias("date"), slot_number(time, self.gap_seconds))
+        pieces = slots.agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"), *row_totals())
+        self.table.append(self.table.merge(pieces), label)
 
     def read(self) -> DataFrame:
         """All bursts, including those that may still grow."""
-        return self._stored().select("ticker", "first_time", "last_time", "mention_count", mean_score())
+        bursts = self._joined(self.table.read(), "ticker")
+        return bursts.select("ticker", "first_time", "last_time", "mention_count", mean_score())
 
-    def _stored(self) -> DataFrame:
-        return self.table.read().where(F.col("mention_count") > 0).drop("date")
-
-    def _gap(self) -> Column:
-        return F.make_dt_interval(secs=F.lit(self.gap_seconds))
-
-    def _stored_near(self, pieces: DataFrame) -> DataFrame:
-        """The stored bursts within a gap of the time that the pieces of their ticker span.
-
-        The batch's earliest time is a literal, so Parquet's statistics rule out the files of older bursts.
-        """
-        [earliest] = pieces.agg(F.unix_seconds(F.min("first_time")) - self.gap_seconds).first()
-        recent = self._stored().where(F.col("last_time") >= F.timestamp_seconds(F.lit(earliest)))
-        spans = pieces.groupBy("ticker").agg(
-            (F.min("first_time") - self._gap()).alias("since"), (F.max("last_time") + self._gap()).alias("until")
-        )
-        in_span = (F.col("last_time") >= F.col("since")) & (F.col("first_time") <= F.col("until"))
-        return recent.join(spans, "ticker").where(in_span).drop("since", "until")
-
-    def _with_burst_starts(self, pieces: DataFrame) -> DataFrame:
-        """Set each piece's ``first_time`` to that of the burst which it belongs to."""
-        in_order = Window.partitionBy("ticker").orderBy("first_time")
+    def _joined(self, pieces: DataFrame, *group: str) -> DataFrame:
+        """Combine the pieces of each group that no longer silence than the gap parts."""
+        in_order = Window.partitionBy(*group).orderBy("first_time")
         talk_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opens = talk_until.isNull() | (F.col("first_time") > talk_until + self._gap())
+        gap = F.make_dt_interval(secs=F.lit(self.gap_seconds))
+        opens = talk_until.isNull() | (F.col("first_time") > talk_until + gap)
         marked = pieces.withColumn("opened", F.when(opens, F.col("first_time")))
-        return marked.withColumn("first_time", F.max("opened").over(in_order)).drop("opened")
+        bursts = marked.withColumn("first_time", F.max("opened").over(in_order)).groupBy(*group, "first_time")
+        return bursts.agg(F.max("last_time").alias("last_time"), *summed_totals())
