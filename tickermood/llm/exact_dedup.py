@@ -17,8 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickermood.llm.frames import settings, sieve, whole_text, without
 from tickermood.sources import files
-from tickermood.sources.datasets import read_stream
-from tickermood.sources.tables import empty_frame
+from tickermood.sources.datasets import empty_frame, read_stream
 from tickermood.workspace import materialize, scratch_folder, staged
 
 _STATE_SETTINGS = {
@@ -129,12 +128,11 @@ def _texts_in(named: DataFrame) -> DataFrame:
 
 
 def _compare_bytes(hits: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Add the ``colliding_text`` of each hit whose bytes differ from those at its origin."""
+    """Add the ``colliding_text`` of each hit whose bytes are not found at its origin."""
     originals = _texts_in(hits.select("origin.file")).toDF("origin", "original")
     with_text = hits.join(sieve(arrivals, hits, ["place"]), "place")
     both = with_text.join(sieve(originals, hits, ["origin"]), "origin", "left")
-    lost = F.when(F.col("original").isNull(), F.raise_error(F.concat(F.lit("a text is gone from "), "origin.file")))
-    verdict = lost.when(F.col("text") != F.col("original"), F.col("text"))
+    verdict = F.when(~F.col("text").eqNullSafe(F.col("original")), F.col("text"))
     return both.select("place", "digest", "origin", verdict.alias("colliding_text"))
 
 
