@@ -8,7 +8,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, stored_rows, unordered
@@ -60,7 +60,8 @@ def test_damage_and_foreign_tables_are_noticed():
 def test_encoding_by_word_equals_the_library(spark, name):
     encoders = [TextEncoder(spark, vocabulary_path(name), 1, by_word) for by_word in (True, False)]
 
-    @given(st.lists(st.text(" \n\t  \x85\x1c'sa1.Σé́…", max_size=12) | st.text(), min_size=1, max_size=5))
+    @given(st.lists(st.text(" \n\t  \x85\x1c'sa1.,Σé́…", max_size=12) | st.text(), min_size=1, max_size=5))
+    @example(["ends in white space\n\n", "the next text"])
     @settings(deadline=None, max_examples=300)
     def check(texts):
         for encoder in encoders:

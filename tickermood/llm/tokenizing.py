@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -22,9 +23,10 @@ MAX_VOCABULARY_BYTES = 256 << 20
 # Which bytes begin a character that is certainly not white space.
 _VISIBLE = np.arange(256) > 0x20
 _VISIBLE[[0xC2, 0xE1, 0xE2, 0xE3]] = False
+_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _TEXTS_PER_CALL = 256
-# Each worker remembers the ids of this many words, about 70 MB, and encodes the others each time.
-_REMEMBERED_WORDS = 600_000
+# Each worker remembers the ids of this many words, about 120 MB, and encodes the others each time.
+_REMEMBERED_WORDS = 1_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -56,11 +58,23 @@ def _load(definition: bytes, id_type: np.dtype) -> tuple[Tokenizer, dict[bytes,
     return tokenizer, {}
 
 
+def _word_boundaries(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+    """Cut before the space that leads a word, around such a line break, and between a letter and a stop or comma."""
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[text_offsets] = True
+    gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+    gaps = gaps[_VISIBLE[data[gaps + 1]] & ~is_cut[gaps + 1]]
+    before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    for cuts in (gaps, gaps[data[gaps] == ord("\n")] + 1, before_marks[_LETTER[data[before_marks]]] + 1):
+        is_cut[cuts] = True
+    return np.flatnonzero(is_cut)
+
+
 class TextEncoder:
     """Encodes texts inside tasks and appends ``end_id`` to each. Special tokens in a text are ordinary text.
 
     ``by_word`` encodes each distinct word only once, which is several times faster. It gives the same ids
-    for any tokenizer whose pre-tokenizer cuts before the space that leads a word.
+    for tokenizers that split words, white space and punctuation apart as those of the GPT-2 and CLIP families do.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False) -> None:
@@ -92,10 +106,7 @@ class TextEncoder:
         self, texts: pa.Array, tokenizer: Tokenizer, memory: dict[bytes, bytes]
     ) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & _VISIBLE[data[1:]]
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_boundaries(data, text_offsets)
         coded = binary_rows(data, cuts).dictionary_encode()
         words, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
 
