@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, unordered
-from tests.support import deliver
+from tests.support import assert_same, deliver
+from tickermood.llm import queries, queries_sql
 from tickermood.llm.exact_dedup import ExactDeduplicator, drop_exact_duplicates
 
 SCHEMA = "doc_id long, text string"
@@ -68,3 +70,10 @@ def test_survivors_keep_their_columns(spark, rows):
     assert kept.dtypes == given.dtypes
     assert unordered(kept.select("doc_id").collect()) == unordered([i] for i, *_, stays in expected_decisions(rows) if stays)
     assert kept.exceptAll(given).isEmpty()
+
+
+def test_the_query_agrees_with_its_statement(spark, sample_dir):
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(queries_sql.EXACT_DUPLICATES).to_arrow_table()
+    assert_same(queries.exact_duplicates(spark, sample_dir), expected)
