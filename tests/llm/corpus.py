@@ -26,7 +26,8 @@ CLASHING = (
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     """Sentences of invented words."""
     chance = random.Random(seed)
-    spelled = (f"{chance.randrange(vocabulary):x}".translate(str.maketrans("0123456789", "ghiklmnoré")) for _ in range(words))
+    letters = str.maketrans("0123456789", "ghiklmnoré")
+    spelled = (f"{chance.randrange(vocabulary):x}".translate(letters) for _ in range(words))
     return " ".join(word + chance.choice(["", "", "", "", "", "", ",", "."]) for word in spelled)
 
 

@@ -68,7 +68,8 @@ def test_survivors_keep_their_columns(spark, rows):
     given = documents(spark, rows)
     kept = drop_exact_duplicates(given)
     assert kept.dtypes == given.dtypes
-    assert unordered(kept.select("doc_id").collect()) == unordered([i] for i, *_, stays in expected_decisions(rows) if stays)
+    expected = unordered([i] for i, *_, stays in expected_decisions(rows) if stays)
+    assert unordered(kept.select("doc_id").collect()) == expected
     assert kept.exceptAll(given).isEmpty()
 
 

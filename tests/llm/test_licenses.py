@@ -32,7 +32,7 @@ def test_notices_in_their_usual_wordings(spark):
         "a | b |\nThis work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
         "Distributed under the terms of the GPLv2": ["GPL-2.0"],
         "# SPDX-License-Identifier: LGPL-2.1-or-later\nimport os": ["LGPL-2.1"],
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "It is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
         "Licensed under CC BY-NC 4.0.\r\nLicensed under CC BY 4.0.": ["CC-BY-4.0", "CC-BY-NC-4.0"],
         "© 2020 Example Works, all rights reserved": ["LicenseRef-Proprietary"],
         "We discussed the MIT License and the Apache License, Version 2.0.": [],
@@ -80,5 +80,6 @@ def test_the_query_finds_every_notice_of_the_sample(spark, sample_dir):
         "All rights reserved.": "LicenseRef-Proprietary",
         "Released under the MIT License.": "MIT",
     }
-    expected = {i: ",".join(name for line, name in notices.items() if line in text) for i, text in stored_rows(sample_dir)}
+    rows = stored_rows(sample_dir)
+    expected = {i: ",".join(name for line, name in notices.items() if line in text) for i, text in rows}
     assert dict(queries.license_findings(spark, sample_dir).select("doc_id", "licenses").collect()) == expected

@@ -86,4 +86,5 @@ def test_crowded_regions_demand_deeper_prefixes(spark):
 
 def test_the_query_against_brute_force_over_several_ranges(spark, sample_dir, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    assert unordered(queries.near_duplicates(spark, sample_dir).collect()) == brute_force(stored_rows(sample_dir), 3, 85)
+    expected = brute_force(stored_rows(sample_dir), 3, 85)
+    assert unordered(queries.near_duplicates(spark, sample_dir).collect()) == expected

@@ -39,7 +39,8 @@ def sequences_of(pieces, size: int) -> list[list]:
 
 
 def test_scores_follow_the_formula():
-    texts = [prose(n, 5 + n, vocabulary=300) for n in range(100)] + ["", "Élan, élan! extraordinarily", "extraordinarily"]
+    odd_texts = ["", "Élan, élan! extraordinarily", "extraordinarily"]
+    texts = [prose(n, 5 + n, vocabulary=300) for n in range(100)] + odd_texts
     bags = [Counter(re.findall(r"\w+", text.lower())) for text in texts]
     holders, mean = Counter(word for bag in bags for word in bag), np.mean([bag.total() for bag in bags])
 

@@ -31,7 +31,8 @@ def brute_force(rows, window: int) -> list[tuple]:
         for at in range(len(data) - window + 1):
             if uses[data[at : at + window]] > 1:
                 stays[at : at + window] = bytes(window)
-        expected.append((doc_id, len(data), [run.span() for run in re.finditer(b"\0+", stays)], bytes(compress(data, stays))))
+        spans = [run.span() for run in re.finditer(b"\0+", stays)]
+        expected.append((doc_id, len(data), spans, bytes(compress(data, stays))))
     return unordered(expected)
 
 
@@ -43,7 +44,8 @@ def removed(spark, rows, *arguments, **options) -> list[tuple]:
 def assert_sorted(data: bytes, depth: int, spill: Spill) -> None:
     order = sorted(range(len(data)), key=lambda at: data[at:], reverse=True)
     pairs = zip([len(data), *order], order)
-    expected = [(at, len(os.path.commonprefix([data[last : last + depth], data[at : at + depth]]))) for last, at in pairs]
+    shared = os.path.commonprefix
+    expected = [(at, len(shared([data[last : last + depth], data[at : at + depth]]))) for last, at in pairs]
     blocks = descending_suffixes(np.frombuffer(data, np.uint8), depth, spill)
     assert [pair for positions, shared in blocks for pair in zip(positions.tolist(), shared.tolist())] == expected
 
@@ -106,7 +108,8 @@ def test_the_edges_of_a_repeat(spark):
     rows = list(enumerate(texts))
     found = removed(spark, rows)
     assert found == brute_force(rows, 200)
-    assert {i: spans for i, _, spans, _ in found if spans} == {0: [(1, 201)], 1: [(1, 201)], 5: [(0, 201)], 6: [(0, 202)]}
+    cut = {i: spans for i, _, spans, _ in found if spans}
+    assert cut == {0: [(1, 201)], 1: [(1, 201)], 5: [(0, 201)], 6: [(0, 202)]}
 
 
 @pytest.mark.parametrize(("window", "crowd"), [(14, 1000), (17, 3)])

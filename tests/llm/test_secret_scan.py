@@ -38,7 +38,8 @@ WRAPPERS = {
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
-    assign = re.finditer(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", text, re.I | re.A)
+    flags = re.I | re.A
+    assign = re.finditer(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", text, flags)
     spans = [("assign", *found.span()) for found in assign if len(found[2]) >= 6]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 20]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 24]
@@ -82,11 +83,11 @@ def test_a_cut_off_stream_is_searched_and_a_bomb_is_reported():
 def test_deep_nesting_and_cycles_come_to_an_end(monkeypatch):
     findings = find_secrets(SECRET.replace("=", "%" + "25" * 1200 + "3D"))
     assert [len(finding.encodings) for finding in findings if finding.kind == "assign"] == [1201]
-    monkeypatch.setattr(secret_scan, "unwrap", lambda text: [Unwrapped("mirror", text[::-1], lambda *_: (0, len(text)))])
+    monkeypatch.setattr(secret_scan, "unwrap", lambda t: [Unwrapped("mirror", t[::-1], lambda *_: (0, len(t)))])
     assert find_secrets(SECRET[::-1]) == [("assign", 0, len(SECRET), ("mirror",))]
 
 
-@given(st.text() | st.text("%\\&#;uUx{}d80f=\n\0​\xe2\x80") | st.binary().map(lambda data: "x\x9c" + data.decode("latin-1")))
+@given(st.text() | st.text("%\\&#;uUx{}d80f=\n\0​\xe2\x80") | st.binary().map(lambda b: "x\x9c" + b.decode("latin-1")))
 @settings(deadline=None, max_examples=500)
 def test_any_text_can_be_scanned(text):
     assert all(0 <= finding.start < finding.end <= len(text) for finding in find_secrets(text))
@@ -95,7 +96,8 @@ def test_any_text_can_be_scanned(text):
 @pytest.mark.parametrize("odd_rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_scanning_and_redacting_odd_rows(spark, odd_rows):
     given_rows = documents(spark, [(doc_id, text and f"{text} {SECRET}") for doc_id, text in odd_rows])
-    found = [(row.doc_id, [f.start for f in row.findings if f.kind == "assign"]) for row in scan_secrets(given_rows).collect()]
+    scanned = scan_secrets(given_rows).collect()
+    found = [(row.doc_id, [f.start for f in row.findings if f.kind == "assign"]) for row in scanned]
     assert unordered(found) == unordered((doc_id, [len(text) + 1] if text else []) for doc_id, text in odd_rows)
     masked = redact_secrets(given_rows)
     assert masked.dtypes == given_rows.dtypes
