@@ -105,12 +105,14 @@ def test_rare_words_among_many_common_ones_still_tell_the_ticker(spark):
         texts[5 * number + 1] = f"${symbol} telling{spelled(number)} {fillers} {fillers}"
         texts[5 * number] = f"${symbol} telling{spelled(number)}"
     posts = frame(spark, [(seq, None, text) for seq, text in texts.items()], "posts")
-    assert sorted(row[1:] for row in classifiers.suggest_tickers(posts, symbols).collect()) == sorted(zip(symbols, symbols))
+    suggestions = classifiers.suggest_tickers(posts, symbols).collect()
+    assert sorted(row[1:] for row in suggestions) == sorted(zip(symbols, symbols))
 
 
 def test_a_word_keeps_its_neighbours_across_passages(spark, awkward_dir):
     posts = frame(spark, [(1, None, " ".join(["filler"] * (expansion.PASSAGE_WORDS - 1) + ["not", "good"]))], "posts")
-    passages = expansion._passages(posts, read_emoji_names(spark, awkward_dir), frame(spark, [("good", 2.0)], "lexicon"))
+    lexicon = frame(spark, [("good", 2.0)], "lexicon")
+    passages = expansion._passages(posts, read_emoji_names(spark, awkward_dir), lexicon)
     usage = expansion._usage(passages).where("word != 'filler'").select("word", "preceding", "before_rated")
     assert rows_of(usage) == [("good", "not", False), ("not", "filler", True)]
 

@@ -17,12 +17,13 @@ from tickermood.operators.returns import signal_correlations
 
 def mentions(spark, *rows: tuple[str, float | None, int]):
     """Mentions given as ticker, score and day of January 2024."""
-    full = [(n, 2024, 1, 1, 0, 0, 0, name, score, "", "", date(2024, 1, day)) for n, (name, score, day) in enumerate(rows)]
+    full = [(n, 2024, 1, 1, 0, 0, 0, *scored, "", "", date(2024, 1, day)) for n, (*scored, day) in enumerate(rows)]
     return frame(spark, full, "mentions")
 
 
 def feed_lines(spark, *posts: dict):
-    rows = [(n, datetime(2024, 1, 1, n, tzinfo=UTC), json.dumps({"id": 100 + n, **post})) for n, post in enumerate(posts)]
+    lines = [json.dumps({"id": post_id, **post}) for post_id, post in enumerate(posts, 100)]
+    rows = [(hour, datetime(2024, 1, 1, hour, tzinfo=UTC), line) for hour, line in enumerate(lines)]
     return frame(spark, rows, "raw_feed")
 
 
@@ -50,7 +51,8 @@ def test_a_cut_repost_reports_the_tickers_of_its_original(spark):
     repost = {"text": "RT $A …", "retweeted_status": {"id": 7, "text": "$A and $B"}}
     users = [{"id": 1, "followers_count": 10}, {"id": 1, "followers_count": 30}, {"id": 2, "followers_count": 5}]
     lines = feed_lines(spark, *({**repost, "user": user} for user in users))
-    assert rows_of(audience.cascades(lines)) == [(7, ["A", "B"], 3, 2, 35, datetime(2024, 1, 1), datetime(2024, 1, 1, 2))]
+    expected = [(7, ["A", "B"], 3, 2, 35, datetime(2024, 1, 1), datetime(2024, 1, 1, 2))]
+    assert rows_of(audience.cascades(lines)) == expected
 
 
 def test_only_unlisted_tickers_one_slip_away_are_mistyped(spark):
