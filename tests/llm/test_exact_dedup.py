@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -50,6 +51,15 @@ def test_colliding_digests_do_not_merge_different_texts(spark, tmp_path):
     assert decisions_of(deduplicator.catch_up(files_per_batch=1)) == expected_decisions(rows)
 
 
+def test_the_copies_of_one_text_are_compared_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = [*ODD_ROWS, *((100 + n, "the same again") for n in range(900))]
+    deduplicator = ExactDeduplicator(spark, deliver(tmp_path / "source", rows, SCHEMA), str(tmp_path / "home"))
+    assert decisions_of(deduplicator.catch_up()) == expected_decisions(rows)
+    rows_per_task = [pq.read_metadata(file).num_rows for file in tmp_path.glob("home/ledger/*/*.parquet")]
+    assert max(rows_per_task) < len(rows) / 2
+
+
 def test_a_replayed_batch_counts_once(spark, tmp_path):
     class Crashing(ExactDeduplicator):
         def _record(self, updates, batch_id):

@@ -4,6 +4,9 @@ The state is keyed by the digest of a text, lives in RocksDB and never expires.
 the first document that had the digest, and a locator of file and row at which its text can be read again. Every
 later document with that digest is a *hit*, and is compared byte by byte with the located text. A digest that
 collides therefore never merges different texts. The source files must stay as they are for locators to hold.
+
+Spark runs the batches of a stateful stream without adaptive execution, so nothing would split a much-copied text
+by itself. Every join on a digest or an origin is therefore salted.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickermood.llm.frames import settings, sieve, whole_text, without
+from tickermood.operators.joins import lookup_join
 from tickermood.sources import files
 from tickermood.sources.datasets import empty_frame, read_stream
 from tickermood.workspace import materialize, scratch_folder, staged
@@ -86,10 +90,9 @@ class ExactDeduplicator:
         ledger = self.spark.read.schema(_LEDGER_SCHEMA).parquet(files.make_folder(self.spark, f"{self.home}/ledger"))
         rows = ledger.select("place", "digest", F.struct("origin", "colliding_text").alias("content"))
         groups = rows.groupBy("content").agg(F.max("place").alias("keeper"), F.count("*").alias("group_size"))
-        # Against a stored table, adaptive execution can split the rows of a much-copied text over many tasks.
         copied = materialize(groups.where(F.col("group_size") > 1))
         keeper = F.coalesce("keeper", "place")
-        return rows.join(copied, "content", "left").select(
+        return lookup_join(rows, copied, ["content"], "left").select(
             "place.doc_id",
             keeper["doc_id"].alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -111,8 +114,10 @@ class ExactDeduplicator:
             if files.exists(self.spark, f"{target}/_SUCCESS"):
                 return
             arrivals = _texts_in(changed.where(F.col("digest").isNull()))
-            digests = arrivals.select("place", self.digest(F.col("text")).alias("digest"))
-            with staged(digests.join(changed.drop("file"), "digest")) as entries:
+            with (
+                staged(arrivals.select("place", self.digest(F.col("text")).alias("digest"))) as digests,
+                staged(lookup_join(digests, changed.drop("file"), ["digest"])) as entries,
+            ):
                 is_hit = F.col("place") != F.col("origin")
                 checked = _compare_bytes(entries.where(is_hit), arrivals)
                 ledger = checked.unionByName(entries.where(~is_hit), allowMissingColumns=True)
@@ -130,8 +135,8 @@ def _texts_in(named: DataFrame) -> DataFrame:
 def _compare_bytes(hits: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Add the ``colliding_text`` of each hit whose bytes are not found at its origin."""
     originals = _texts_in(hits.select("origin.file")).toDF("origin", "original")
-    with_text = hits.join(sieve(arrivals, hits, ["place"]), "place")
-    both = with_text.join(sieve(originals, hits, ["origin"]), "origin", "left")
+    with_original = lookup_join(hits, sieve(originals, hits, ["origin"]), ["origin"], "left", small=False)
+    both = with_original.join(sieve(arrivals, hits, ["place"]), "place")
     verdict = F.when(~F.col("text").eqNullSafe(F.col("original")), F.col("text"))
     return both.select("place", "digest", "origin", verdict.alias("colliding_text"))
 
