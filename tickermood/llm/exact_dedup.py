@@ -31,6 +31,8 @@ _STATE_SETTINGS = {
     # A batch then uploads only its changes, and all stores of an executor share one bounded cache.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Otherwise the store of every partition reserves 4 MB of disk for a manifest of a few hundred bytes.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 _SOURCE_SCHEMA = "doc_id long, text string"
