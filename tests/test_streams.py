@@ -14,7 +14,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from tests.support import assert_same, deliver, frame, read_rows, rows_of, run_sql
+from tests.support import assert_same, deliver, frame, physical_plan, read_rows, rows_of, run_sql
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.leaderboard import period_boards
 from tickermood.operators.watchlist import tracked_symbols
@@ -143,6 +143,24 @@ def test_a_refresh_after_compaction_opens_and_publishes_only_the_touched_period(
     assert published_payload(spark, f"{tmp_path}/boards", date(1999, 1, 1))["count"] == []
 
 
+def test_a_refresh_asks_the_stored_files_only_for_the_minutes_of_its_batch(spark, tmp_path, configure):
+    class Watched(LiveLeaderboard):
+        def _update(self, changes, label):
+            plans.append(physical_plan(changes))
+            super()._update(changes, label)
+
+    configure("spark.sql.maxMetadataStringLength", "10000")
+    store, plans = MentionStore(spark, f"{tmp_path}/store"), []
+    store.replace(frame(spark, [mention(minute, "OLD", minute) for minute in range(180)], "mentions"))
+    boards = Watched(store, f"{tmp_path}/boards")
+    boards.upsert(frame(spark, [mention(500, "MID", 7)], "mentions"))
+    boards.upsert(frame(spark, [mention(600 + minute, "NEW", minute) for minute in (7, 9, 161)], "mentions"))
+    assert rows_of(boards.read().select("ticker", "mention_count")) == [("NEW", 3), ("OLD", 177)]
+    scans = [step for step in plans[-1].splitlines() if "write=000000000-000000000" in step]
+    [pushed] = {scan.partition("PushedFilters")[2].partition("ReadSchema")[0] for scan in scans}
+    assert all(bound in pushed for bound in ("(minute,7)", "(minute,9)", "(hour,10)", "(minute,41)"))
+
+
 def line(seq: int, day: int, **members) -> tuple:
     """A feed line that is made up for the tests."""
     return (seq, datetime(2024, 1, day, tzinfo=UTC), json.dumps(members))

@@ -24,6 +24,20 @@ def newest_first() -> list[Column]:
     return [F.desc("hour"), F.desc("minute"), F.desc("second"), F.asc("cleaned_tweet"), F.asc("seq")]
 
 
+def at_times_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` that lie, hour by hour, between the first and the last minute of ``others``.
+
+    The filter is at most 24 ranges of constants, by which a scan skips most of a file in :func:`newest_first` order.
+    """
+    bounds = [extreme(name) for name in ("hour", "minute") for extreme in (F.min, F.max)]
+    spans = others.groupBy(F.pmod("hour", 24)).agg(*bounds).collect()
+    within = (
+        F.col("hour").between(first_hour, last_hour) & F.col("minute").between(first_minute, last_minute)
+        for _, first_hour, last_hour, first_minute, last_minute in spans
+    )
+    return rows.where(reduce(or_, within, F.lit(False)))
+
+
 def precedence() -> list[Column]:
     """The order of the rows of one key, winner first: highest ``seq``, then greatest ticker."""
     return [F.desc("seq"), F.desc_nulls_last("ticker")]

@@ -87,6 +87,8 @@ class LiveLeaderboard:
 
     def _changes(self, added: DataFrame, earlier: DataFrame) -> DataFrame:
         """The totals of the added rows' keys as they are now, less their totals as they were."""
+        if {"hour", "minute"} <= set(self.store.key):
+            earlier = keys.at_times_of(earlier, added)
         rivals = earlier.withColumn("stored", F.lit(True)).unionByName(added.withColumn("stored", F.lit(False)))
         # A key has two rivals at most here, the stored row and the added one. A lone stored row nets to zero.
         order = Window.partitionBy(*self.store.key).orderBy(*keys.precedence(), "stored")
