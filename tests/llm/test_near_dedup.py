@@ -44,6 +44,11 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
+def adjoining(spark, paths: list[bytes]) -> list[tuple]:
+    sets = frame(spark, enumerate(paths), "node long, signature binary")
+    return sorted(LshForest(trees=1, depth=3, min_depth=1, region_size=3).candidates(sets).collect())
+
+
 def test_odd_rows_chains_and_the_exact_threshold(spark):
     words, chance, chain = [f"w{n}" for n in range(102)], random.Random(0), [prose(20, 200)]
     while len(chain) < 15:
@@ -67,6 +72,14 @@ def test_a_crowd_that_spans_many_blocks_loses_no_link(spark):
     assert 10 < sum(row.kept for row in found) < 150
 
 
+def test_two_tight_crowds_on_the_threshold_are_linked(spark):
+    # The texts of a crowd differ only in how long they laugh. Each pair of crowds shares 81 of 101 shingles.
+    crowds = [" ".join(prose(seed, 100).split()[cut:]) for seed in range(60) for cut in (0, 20)]
+    rows = list(enumerate(text + " ha" * laughs for text in crowds for laughs in range(5, 25)))
+    found = NearDeduplicator(5, 0.8).groups(documents(spark, rows)).collect()
+    assert {row.doc_id // 40 for row in found if row.component_id != row.doc_id // 40 * 40} == set()
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (9, prose(3, 119)), (2, "")], []], ids=["odd", "empty"])
 def test_one_row_of_each_group_survives(spark, rows):
     given = documents(spark, rows)
@@ -78,10 +91,13 @@ def test_one_row_of_each_group_survives(spark, rows):
 
 
 def test_crowded_regions_demand_deeper_prefixes(spark):
+    paths = [b"aaa", b"aab", b"aac", b"aba", b"abb", b"abc", b"cab", b"cba", b"ddd"]
+    assert adjoining(spark, paths) == [(0, 1, 2), (1, 2, 2), (3, 4, 2), (4, 5, 2), (6, 7, 1)]
+
+
+def test_equal_paths_do_not_crowd_a_region(spark):
     paths = [b"aaa", b"aaa", b"aaa", b"abb", b"abb", b"abb", b"cab", b"cba", b"ddd"]
-    sets = frame(spark, enumerate(paths), "node long, signature binary")
-    found = LshForest(trees=1, depth=3, min_depth=1, region_size=3).candidates(sets).collect()
-    assert sorted(found) == [(0, 1, 3), (1, 2, 3), (3, 4, 3), (4, 5, 3), (6, 7, 1)]
+    assert adjoining(spark, paths) == [(0, 1, 3), (1, 2, 3), (2, 3, 1), (3, 4, 3), (4, 5, 3), (6, 7, 1)]
 
 
 def test_the_query_against_brute_force_over_several_ranges(spark, sample_dir, configure):

@@ -2,8 +2,11 @@
 
 In each tree a set has a *path* of MinHash values, and the tree is just the sets in the order of their paths.
 Two sets of Jaccard similarity ``s`` share a prefix of length ``d`` with chance ``s ** d``. A set's *region* is the
-deepest prefix that it shares with enough others, so crowded parts of a tree demand long prefixes and sparse parts
+deepest prefix that it shares with enough other paths, so crowded parts of a tree demand long prefixes and sparse parts
 settle for short ones. Only adjacent sets are paired, which chains up a region of any size with one pair per set.
+
+Sets with the same path count once. Otherwise a crowd of close copies would fill a region by itself, and never meet
+a second crowd that is just similar enough.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ _HASHES_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class LshForest:
-    """A region has at least ``region_size`` sets, unless its prefix would be shorter than ``min_depth``.
+    """A region has at least ``region_size`` distinct paths, unless its prefix would be shorter than ``min_depth``.
 
     With the defaults, two sets of similarity 0.8 share no such prefix in any tree 3 times in a million.
     """
@@ -89,10 +92,12 @@ class LshForest:
             paths = flat_bytes(batch["path"])[0].reshape(len(nodes), -1)
             shared = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1, dtype=np.int16) - 2
 
-            # How deep each run of a region's size agrees, and for each leaf the deepest run that it is part of.
-            runs = sliding_window_view(np.pad(shared, self.region_size - 1), self.region_size - 1).min(axis=1)
+            # How deep each run of a region's size agrees, and for each path the deepest run that it is part of.
+            within = shared == self.depth
+            forks = shared[~within]
+            runs = sliding_window_view(np.pad(forks, self.region_size - 1), self.region_size - 1).min(axis=1)
             depths = np.maximum(sliding_window_view(runs, self.region_size).max(axis=1), self.min_depth)
-            within = shared >= np.minimum(depths[1:], depths[:-1])
+            within[~within] = forks >= np.minimum(depths[1:], depths[:-1])
             one, other = nodes[:-1][within], nodes[1:][within]
             yield [pa.nulls(len(one), pa.int32()), np.minimum(one, other), np.maximum(one, other), shared[within]]
         if last is not None:
