@@ -60,3 +60,12 @@ def test_the_query_has_exact_scores_and_high_recall(spark, large_dir):
     assert len(found) == len(exact)
     assert all(row.score == pytest.approx(distances[row.query_id][row.vec_id], rel=1e-14) for row in found)
     assert len(exact & {(row.query_id, row.vec_id) for row in found}) >= 0.95 * len(exact)
+
+
+def test_recall_holds_where_the_codes_say_little(spark):
+    # A code knows only a vector's direction, and these vectors differ mostly in length.
+    chance = np.random.default_rng(3)
+    matrix = chance.standard_normal((6000, 96)) * chance.lognormal(0, 0.5, (6000, 1))
+    vectors = frame(spark, enumerate(matrix.tolist()), VECTORS)
+    asking = vectors.where("vec_id % 100 = 7")
+    assert recall(nearest_neighbours(vectors, asking), exact_neighbours(vectors, asking)) >= 0.95

@@ -5,7 +5,8 @@ code has a table of its own. Two codes within a Hamming radius ``r`` differ by a
 ``m`` substrings, so probing that far in each table finds them all (Norouzi, Punjani and Fleet, 2012). The radius of
 a query grows until it holds a shortlist of codes, and every vector within it is ranked by its true distance.
 
-Spark cuts the vectors into shards and the queries into blocks, so a task's memory is the same at any size.
+Spark cuts the vectors into shards and the queries into blocks, so a task's memory is the same at any size. How well
+codes stand for distances depends on the data, so each shard measures the shortlist that it needs on its own vectors.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tickermood.operators.ranking import top_per_group
 CODE_BITS = 256
 TRAINING_VECTORS = 8192
 SHORTLIST = 200
+TARGET_RECALL = 0.98
+TRIAL_VECTORS = 128
 SHARD_VECTORS = 32_768
 BLOCK_QUERIES = 1024
 
@@ -102,11 +105,25 @@ class MultiIndex:
         return np.flatnonzero(distances <= radius), radius
 
 
+def needed_shortlist(vectors: np.ndarray, codes: np.ndarray, k: int, target_recall: float) -> int:
+    """How many of the closest codes hold ``target_recall`` of the ``k`` true neighbours of some trial vectors."""
+    if len(vectors) <= k + 1:
+        return len(vectors)
+    squares, ranks = np.einsum("ij,ij->i", vectors, vectors), []
+    for trial in np.unique(np.linspace(0, len(vectors) - 1, TRIAL_VECTORS).astype(int)):
+        nearest = np.argpartition(squares - 2 * (vectors @ vectors[trial]), k)[: k + 1]
+        differing = np.bitwise_count(codes ^ codes[trial]).sum(axis=1, dtype=np.int64)
+        closer = offsets_of(np.bincount(differing))
+        ranks.append(closer[differing[nearest[nearest != trial]]] + 1)
+    return int(np.quantile(np.concatenate(ranks), target_recall, method="higher"))
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
     shortlist: int = SHORTLIST,
+    target_recall: float = TARGET_RECALL,
     bits: int = CODE_BITS,
     training_vectors: int = TRAINING_VECTORS,
     shard_vectors: int = SHARD_VECTORS,
@@ -119,8 +136,9 @@ def nearest_neighbours(
     Rows with a null id, or whose vector is null, zero or has a null or non-finite component, take no part.
     Repeated rows count once.
 
-    The rotation is learned from at most ``training_vectors`` rows, but every row is indexed. A longer
-    ``shortlist`` buys recall, which :func:`recall` measures.
+    The rotation is learned from at most ``training_vectors`` rows, but every row is indexed. A shard lengthens
+    the ``shortlist`` until :data:`TRIAL_VECTORS` of its own vectors would reach ``target_recall``. For queries of
+    another kind than the vectors, measure the outcome with :func:`recall`.
     """
     vectors = _usable(vectors)
     sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(training_vectors).toArrow()["embedding"]
@@ -131,8 +149,9 @@ def nearest_neighbours(
     coder = BinaryCoder.fit(np.unique(padded, axis=0), bits)
 
     def probe(shard: np.ndarray, block: np.ndarray) -> Iterator[np.ndarray]:
-        index = MultiIndex(coder.encode(shard))
-        return (index.search(code, max(shortlist, k + 1))[0] for code in coder.encode(block))
+        codes = coder.encode(shard)
+        index, at_least = MultiIndex(codes), max(shortlist, k + 1, needed_shortlist(shard, codes, k, target_recall))
+        return (index.search(code, at_least)[0] for code in coder.encode(block))
 
     return _search(vectors, _usable(queries), probe, k, shard_vectors, block_queries)
 
