@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import textwrap
 
+from pyspark.sql import functions as F
+
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows, unordered
-from tests.support import physical_plan
+from tests.support import frame, physical_plan
 from tickermood.llm import queries
 from tickermood.llm.license_rules import RULES, SENTENCES
-from tickermood.llm.licenses import scan_licenses
+from tickermood.llm.licenses import scan_licenses, sentence_ids
 
 
 def text_of(steps: str) -> str:
@@ -43,6 +45,34 @@ def test_notices_in_their_usual_wordings(spark):
     assert [row.licenses for row in scanned(spark, cases)] == list(cases.values())
 
 
+def test_each_licence_of_a_tag_expression_is_found(spark):
+    cases = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR ISC) AND Zlib\nthis or MIT": ["GPL-2.0", "ISC", "Zlib"],
+        "/* SPDX-License-Identifier: GPL-2.0+ WITH Linux-syscall-note */": ["GPL-2.0"],
+        "Pick a license: ISC or MIT": [],
+    }
+    assert [row.licenses for row in scanned(spark, cases)] == list(cases.values())
+
+
+def test_full_texts_are_known_by_their_openings(spark):
+    verbatim, holders = text_of("gnu-verbatim"), "Copyright 2020 Example Works.\nAll rights reserved.\n" * 3
+    cases = {
+        f"Apache License\nVersion 2.0, January 2004\nhttp://example.org/\n{text_of('apache-terms')}": ["Apache-2.0"],
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\nCopyright (C) 2007.\n{verbatim}": ["LGPL-3.0"],
+        "See also:\nGNU General Public License, Version 3, 29 June 2007": [],
+        holders + text_of("bsd-grant bsd-source bsd-binary"): ["BSD-2-Clause"],
+        "All rights reserved.\n" * 5000: ["LicenseRef-Proprietary"],
+    }
+    assert [row.licenses for row in scanned(spark, cases)] == list(cases.values())
+
+
+def test_every_wording_maps_to_its_sentence(spark):
+    cases = [(name, wording.replace("SOMEONE", "Example")) for name in SENTENCES for wording in SENTENCES[name]]
+    found = frame(spark, cases, "name string, text string").select("name", sentence_ids(F.col("text"))).collect()
+    assert [(name, ids) for name, ids in found if ids != [name]] == []
+
+
 def test_order_gaps_and_precedence(spark):
     grant, clauses = text_of("bsd-grant"), text_of("bsd-source bsd-binary")
     endorsement = SENTENCES["bsd-endorsement"][0].replace("SOMEONE", "Example Works, Inc.")

@@ -9,18 +9,43 @@ CATEGORIES = ("public-domain", "permissive", "weak-copyleft", "copyleft", "restr
 
 
 class Rule(NamedTuple):
-    """A licence applies where these sentence identifiers follow one another. One ending in ``?`` may be missing."""
+    """A licence applies where these sentence identifiers follow one another.
+
+    One ending in ``?`` may be missing or repeated, as a reservation of rights is for each holder.
+    """
 
     name: str
     license: str
     steps: str
 
 
-_GNU_FAMILIES = {
-    "GPL": ("GNU General Public License", "copyleft", ("2.0", "3.0")),
-    "LGPL": ("GNU Lesser General Public License", "weak-copyleft", ("2.1", "3.0")),
-    "AGPL": ("GNU Affero General Public License", "copyleft", ("3.0",)),
+# Each GNU licence with the name, version and date of its title.
+_GNU = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
+    "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
+    "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
+    "GFDL-1.2": ("GNU Free Documentation License", "1.2", "November 2002"),
+    "GFDL-1.3": ("GNU Free Documentation License", "1.3", "3 November 2008"),
 }
+# How a header grants a GNU licence, for a program and for a document.
+_PROGRAM_GRANTS = tuple(
+    f"You can redistribute it and/or modify it under the terms of the {{name}} {wording}"
+    for wording in (
+        "version {version} as published by the Free Software Foundation",
+        "as published by the Free Software Foundation, version {version} of the License",
+        "as published by the Free Software Foundation, either version {version}, or (at your option) any later version",
+        "as published by the Free Software Foundation, either version {version} of the License, or (at your option) "
+        "any later version",
+    )
+)
+_DOCUMENT_GRANTS = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {name}, Version "
+    "{version} or any later version published by the Free Software Foundation",
+)
 _CREATIVE_COMMONS = {
     "BY": ("Attribution", "permissive"),
     "BY-SA": ("Attribution-ShareAlike", "copyleft"),
@@ -37,17 +62,22 @@ LICENSES: dict[str, tuple[str, tuple[str, ...]]] = {
     "MIT": ("permissive", ("Expat",)),
     "ISC": ("permissive", ()),
     "Zlib": ("permissive", ()),
+    "NCSA": ("permissive", ("University of Illinois/NCSA Open Source",)),
+    "HPND": ("permissive", ()),
+    "PSF-2.0": ("permissive", ("Python Software Foundation License 2",)),
+    "0BSD": ("permissive", ("Zero-Clause BSD",)),
     "BSD-2-Clause": ("permissive", ("2-Clause BSD", "Simplified BSD")),
     "BSD-3-Clause": ("permissive", ("3-Clause BSD", "New BSD", "Modified BSD")),
     "BSD-4-Clause": ("permissive", ("4-Clause BSD", "Original BSD")),
     "BSL-1.0": ("permissive", ("Boost Software License 1.0",)),
     "Apache-2.0": ("permissive", ("Apache License 2.0", 'Apache License 2.0 (the "License")')),
+    "Artistic-1.0": ("weak-copyleft", ("Artistic License 1.0",)),
+    "MPL-1.1": ("weak-copyleft", ("Mozilla Public License 1.1",)),
     "MPL-2.0": ("weak-copyleft", ("Mozilla Public License 2.0",)),
     "EPL-2.0": ("weak-copyleft", ("Eclipse Public License 2.0",)),
     **{
-        f"{short}-{version}": (category, (f"{name} {version}", f"GNU {short} {version}"))
-        for short, (name, category, versions) in _GNU_FAMILIES.items()
-        for version in versions
+        short: ("weak-copyleft" if short.startswith("LGPL") else "copyleft", (f"{name} {version}", f"GNU {short}"))
+        for short, (name, version, _) in _GNU.items()
     },
     **{
         f"CC-{short}-{version}": (category, (f"Creative Commons {name} {version}",))
@@ -71,14 +101,44 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "mit-condition": (
         "The above copyright notice and this permission notice shall be included in all copies or substantial "
         "portions of the Software",
+        "The above copyright notice and this permission notice (including the next paragraph) shall be included in "
+        "all copies or substantial portions of the Software",
     ),
     "mit-disclaimer": (
         'The software is provided "as is", without warranty of any kind, express or implied, including but not '
         "limited to the warranties of merchantability, fitness for a particular purpose and noninfringement",
     ),
-    "isc-grant": (
+    "ncsa-grant": (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        'documentation files (the "Software"), to deal with the Software without restriction, including without '
+        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions",
+    ),
+    "boost-title": ("Boost Software License - Version 1.0 - August 17th, 2003",),
+    "isc-grant": tuple(
+        f"Permission to use, copy, modify, {either} distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies"
+        for either in ("and/or", "and")
+    ),
+    "0bsd-grant": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "hereby granted",
+    ),
+    "isc-disclaimer": (
+        'The software is provided "as is" and the author disclaims all warranties with regard to this software '
+        "including all implied warranties of merchantability and fitness",
+    ),
+    "hpnd-grant": (
+        "Permission to use, copy, modify, and distribute this software and its documentation for any purpose and "
+        "without fee is hereby granted, provided that the above copyright notice appear in all copies and that both "
+        "that copyright notice and this permission notice appear in supporting documentation, and that the name of "
+        "SOMEONE not be used in advertising or publicity pertaining to distribution of the software without "
+        "specific, written prior permission",
+    ),
+    "psf-parties": (
+        'This LICENSE AGREEMENT is between the Python Software Foundation ("PSF"), and the Individual or Organization '
+        '("Licensee") accessing and otherwise using SOMEONE in source or binary form and its associated documentation',
     ),
     "bsd-grant": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -91,14 +151,23 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "bsd-binary": (
         "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
         "following disclaimer in the documentation and/or other materials provided with the distribution",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+        "following disclaimer listed in this license in the documentation and/or other materials provided with the "
+        "distribution",
     ),
     "bsd-advertising": (
         "All advertising materials mentioning features or use of this software must display the following "
         "acknowledgement",
     ),
-    "bsd-endorsement": (
-        "Neither the name of SOMEONE nor the names of its contributors may be used to endorse or promote products "
-        "derived from this software without specific prior written permission",
+    "bsd-endorsement": tuple(
+        f"{whose} be used to endorse or promote products derived from this software without specific prior written "
+        "permission"
+        for whose in (
+            "Neither the name of SOMEONE nor the names of SOMEONE may",
+            "Neither the names of SOMEONE nor the names of SOMEONE may",
+            "The name of SOMEONE may not",
+            "The names of SOMEONE may not",
+        )
     ),
     "zlib-grant": (
         "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
@@ -108,19 +177,44 @@ SENTENCES: dict[str, tuple[str, ...]] = {
     "unlicense-release": ("This is free and unencumbered software released into the public domain",),
     "apache-foundation": ('SOMEONE licenses this file to you under the Apache License, Version 2.0 (the "License")',),
     "apache-compliance": ("You may not use this file except in compliance with the License",),
+    "apache-title": ("Apache License, Version 2.0, January 2004",),
+    "apache-terms": ("Terms and conditions for use, reproduction, and distribution",),
+    "artistic-title": ('The "Artistic License"',),
+    "artistic-intent": (
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package, while "
+        "giving the users of the package the right to use and distribute the Package in a more-or-less customary "
+        "fashion, plus the right to make reasonable modifications",
+    ),
+    "artistic-package": (
+        '"Package" refers to the collection of files distributed by the Copyright Holder, and derivatives of that '
+        "collection of files created through textual modification",
+    ),
     "mpl-subject": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
+    "mpl-contents": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License")',
+    ),
+    "cc-legal-code": ("Creative Commons Legal Code",),
+    "cc0-title": ("CC0 1.0 Universal",),
     **{
-        f"grant:{short}-{version}": tuple(
-            f"You can redistribute it and/or modify it under the terms of the {name} {wording}"
-            for wording in (
-                f"version {version} as published by the Free Software Foundation",
-                f"as published by the Free Software Foundation, either version {version} of the License, or (at "
-                "your option) any later version",
-            )
+        f"acceptance:CC-{short}-4.0": (
+            "By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+            f'conditions of this Creative Commons {name} 4.0 International Public License ("Public License")',
         )
-        for short, (name, _, versions) in _GNU_FAMILIES.items()
-        for version in versions
+        for short, (name, _) in _CREATIVE_COMMONS.items()
     },
+    **{f"title:{short}": (f"{name} Version {version}, {date}",) for short, (name, version, date) in _GNU.items()},
+    **{
+        f"grant:{short}": tuple(
+            grant.format(name=name, version=version)
+            for grant in (_DOCUMENT_GRANTS if short.startswith("GFDL") else _PROGRAM_GRANTS)
+        )
+        for short, (name, version, _) in _GNU.items()
+    },
+    "gnu-verbatim": (
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is "
+        "not allowed",
+    ),
     "gnu-free": ("SOMEONE is free software",),
     "gnu-hope": ("SOMEONE is distributed in the hope that it will be useful, but without any warranty",),
     **{
@@ -146,21 +240,29 @@ RULES = (
     Rule("bsd-3-text", "BSD-3-Clause", f"{_BSD} bsd-endorsement"),
     Rule("bsd-2-text", "BSD-2-Clause", _BSD),
     Rule("mit-text", "MIT", "rights-reserved? mit-grant mit-condition mit-disclaimer?"),
+    Rule("mit-short-text", "MIT", "rights-reserved? mit-grant mit-disclaimer"),
+    Rule("ncsa-text", "NCSA", "rights-reserved? ncsa-grant"),
     Rule("isc-text", "ISC", "rights-reserved? isc-grant"),
+    Rule("0bsd-text", "0BSD", "rights-reserved? 0bsd-grant isc-disclaimer"),
+    Rule("hpnd-text", "HPND", "rights-reserved? hpnd-grant"),
+    Rule("psf-text", "PSF-2.0", "psf-parties"),
+    Rule("boost-text", "BSL-1.0", "boost-title"),
     Rule("zlib-text", "Zlib", "zlib-grant zlib-origin"),
     Rule("unlicense-text", "Unlicense", "unlicense-release"),
+    Rule("cc0-text", "CC0-1.0", "cc-legal-code cc0-title"),
+    *(Rule("cc-text", f"CC-{short}-4.0", f"acceptance:CC-{short}-4.0") for short in _CREATIVE_COMMONS),
+    Rule("artistic-text", "Artistic-1.0", "artistic-title artistic-intent artistic-package"),
+    Rule("apache-text", "Apache-2.0", "apache-title apache-terms"),
     Rule("apache-header", "Apache-2.0", "rights-reserved? notice:Apache-2.0 apache-compliance"),
     Rule("apache-foundation-header", "Apache-2.0", "apache-foundation apache-compliance"),
     Rule("mpl-header", "MPL-2.0", "mpl-subject"),
-    *(
-        Rule("gnu-header", f"{short}-{version}", f"rights-reserved? gnu-free? grant:{short}-{version} gnu-hope?")
-        for short, (_, _, versions) in _GNU_FAMILIES.items()
-        for version in versions
-    ),
+    Rule("mpl-header", "MPL-1.1", "mpl-contents"),
+    *(Rule("gnu-text", short, f"title:{short} gnu-verbatim") for short in _GNU),
+    *(Rule("gnu-header", short, f"rights-reserved? gnu-free? grant:{short} gnu-hope?") for short in _GNU),
     *(Rule(kind, identifier, f"{kind}:{identifier}") for kind in ("tag", "notice") for identifier in LICENSES),
     Rule("confidential", "LicenseRef-Proprietary", "rights-reserved? no-copying"),
     Rule("reservation", "LicenseRef-Proprietary", "rights-reserved"),
 )
 
 # Every rule needs a sentence with one of these, so a text without any need not be split at all.
-CUES = ("licen", "reserved", "permi", "prohibited", "unencumbered", "under")
+CUES = ("licen", "reserved", "permi", "prohibited", "unencumbered", "under", "commons")

@@ -26,6 +26,8 @@ from tickermood.llm.license_rules import CATEGORIES, CUES, LICENSES, RULES, SENT
 UNKNOWN = "?"
 # How many unknown sentences or lines may lie between two steps of a rule.
 MAX_GAP = 4
+# How often an optional step of a rule may come in a row.
+MAX_REPEATS = 12
 
 # Replacements in lower-cased text, which mean the same to Java and to Python. Known sentences go through them too.
 _NORMALISATION = (
@@ -43,6 +45,11 @@ _NORMALISATION = (
         "licensed under ",
     ),
 )
+# Gives each licence of an expression such as "MIT OR Apache-2.0" a tag of its own.
+_TAG_EXPRESSION = (
+    r"(?:(spdx license identifier\s)|\G(?!\A))(.+?) (?:or(?! later)|and|with) ",
+    "$1$2\nspdx license identifier ",
+)
 _NAME = "someone"
 
 
@@ -66,7 +73,7 @@ def _any_of(sentences: Iterable[tuple[str, ...]]) -> str:
 
 def normalise(text: Column) -> Column:
     """Lower-case words, with a line break wherever a sentence may end and one wording for a notice's lead-in."""
-    return reduce(lambda column, step: F.regexp_replace(column, *step), _NORMALISATION, F.lower(text))
+    return reduce(lambda column, step: F.regexp_replace(column, *step), (*_NORMALISATION, _TAG_EXPRESSION), F.lower(text))
 
 
 def sentence_ids(text: Column) -> Column:
@@ -90,9 +97,9 @@ def _rule_pattern(rule: Rule) -> str:
     for step in rule.steps.split():
         sentence, optional = re.escape(f"<{step.removesuffix('?')}>"), step.endswith("?")
         if begun:
-            pattern += f"(?:{gap}{sentence})?" if optional else gap + sentence
+            pattern += f"(?:{gap}{sentence}){{0,{MAX_REPEATS}}}" if optional else gap + sentence
         else:
-            pattern += f"(?:{sentence}{gap})?" if optional else sentence
+            pattern += f"(?:{sentence}{gap}){{0,{MAX_REPEATS}}}" if optional else sentence
         begun = begun or not optional
     return pattern
 
