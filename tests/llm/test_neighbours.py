@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.support import frame, read_rows
-from tickermood.llm import queries
+from tickermood.llm import neighbours, queries
 from tickermood.llm.neighbours import BinaryCoder, MultiIndex, exact_neighbours, nearest_neighbours, recall
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -51,6 +51,19 @@ def test_recall_holds_over_shards_and_blocks_with_a_hot_vector(spark):
     assert recall(found, exact_neighbours(vectors, asked)) >= 0.95
 
 
+def test_a_much_repeated_row_reaches_its_task_once(spark, monkeypatch):
+    map_groups, sizes = neighbours.map_groups, []
+
+    def measured(tiles, *arguments):
+        sizes.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_groups", measured)
+    vectors = frame(spark, [(1, [1.0])] * 5000 + [(2, [3.0])], VECTORS)
+    assert sorted(nearest_neighbours(vectors, vectors).collect()) == [(1, 1, 2, 2.0), (2, 1, 1, 2.0)]
+    assert sizes[0] < 20
+
+
 def test_the_query_has_exact_scores_and_high_recall(spark, large_dir):
     rows = sorted(read_rows(large_dir, "embeddings"), key=lambda row: row["vec_id"])
     matrix = np.array([row["embedding"] for row in rows])

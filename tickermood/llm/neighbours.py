@@ -179,13 +179,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(F.col("vec_id").isNotNull() & complete & (extreme > 0) & (extreme < float("inf")))
 
 
-def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The ids in ascending order and their vectors, without repeats."""
+def _sorted_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in ascending order and their vectors."""
     ids = rows["vec_id"].to_numpy()
     matrix = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    _, places = np.unique(ids, return_index=True)
-    if len(places) < len(ids):
-        _, places = np.unique(np.column_stack([ids, matrix.view(np.int64)]), axis=0, return_index=True)
+    places = np.lexsort([matrix.sum(axis=1), ids])
     return ids[places], matrix[places]
 
 
@@ -198,7 +196,7 @@ def _search(
         asks = rows["asks"].to_numpy()
         if asks.all() or not asks.any():
             return []
-        (ids, shard), (query_ids, block) = _distinct_rows(rows.filter(~asks)), _distinct_rows(rows.filter(asks))
+        (ids, shard), (query_ids, block) = _sorted_rows(rows.filter(~asks)), _sorted_rows(rows.filter(asks))
         found = []
         for query_id, query, candidates in zip(query_ids, block, find(shard, block)):
             candidates = candidates[ids[candidates] != query_id]
@@ -214,8 +212,9 @@ def _search(
         return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
     shards, blocks = vectors.count() // shard_vectors + 1, queries.count() // block_queries + 1
-    indexed = vectors.select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
-    asking = queries.select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
+    # The repeats of a row would all fall into one shard, so they are merged first, beginning before the shuffle.
+    indexed = vectors.distinct().select("*", one_of(shards).alias("shard"), each_of(blocks).alias("block"))
+    asking = queries.distinct().select("*", each_of(shards).alias("shard"), one_of(blocks).alias("block"))
     both = indexed.withColumn("asks", F.lit(False)).union(asking.withColumn("asks", F.lit(True)))
     tiles = both.withColumn("length", F.size("embedding"))
     found = map_groups(tiles, ["shard", "block", "length"], rank, "query_id long, vec_id long, score double")
