@@ -29,8 +29,9 @@ TRAINING_VECTORS = 8192
 SHORTLIST = 200
 TARGET_RECALL = 0.98
 TRIAL_VECTORS = 128
+# Each vector is shuffled once per block and each query once per shard, so neither should be much the smaller.
 SHARD_VECTORS = 32_768
-BLOCK_QUERIES = 1024
+BLOCK_QUERIES = 16_384
 
 _SUBSTRING_BITS = 16
 
