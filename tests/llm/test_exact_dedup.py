@@ -88,3 +88,12 @@ def test_the_query_agrees_with_its_statement(spark, sample_dir):
         connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
         expected = connection.sql(queries_sql.EXACT_DUPLICATES).to_arrow_table()
     assert_same(queries.exact_duplicates(spark, sample_dir), expected)
+
+
+def test_a_single_batch_leaves_no_state_store_open(spark, sample_dir, tmp_path):
+    ExactDeduplicator(spark, f"{sample_dir}/documents.parquet", str(tmp_path / "home")).catch_up()
+    stores = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.streaming.state, "StateStore$"), "MODULE$")
+    fields = stores.getClass().getDeclaredFields()
+    (loaded,) = (field for field in fields if field.getName().endswith("loadedProviders"))
+    loaded.setAccessible(True)
+    assert str(tmp_path) not in loaded.get(stores).keySet().toString()

@@ -34,6 +34,8 @@ _STATE_SETTINGS = {
     # Otherwise the store of every partition reserves 4 MB of disk for a manifest of a few hundred bytes.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# Stores normally stay open for the next batch. Where there is none, they would only take memory from later jobs.
+_SINGLE_BATCH_SETTINGS = {**_STATE_SETTINGS, "spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
 _SOURCE_SCHEMA = "doc_id long, text string"
 _PLACE = "struct<doc_id: long, file: string, row: long>"
@@ -76,7 +78,7 @@ class ExactDeduplicator:
         keyed = arrivals.groupingSets([["digest"], ["file"]], "digest", "file")
         writer = keyed.agg(F.min("sighting").alias("first")).writeStream.outputMode("update").foreachBatch(self._record)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with settings(self.spark, _STATE_SETTINGS):
+        with settings(self.spark, _STATE_SETTINGS if interval or files_per_batch else _SINGLE_BATCH_SETTINGS):
             return writer.option("checkpointLocation", f"{self.home}/state").start()
 
     def catch_up(self, files_per_batch: int | None = None) -> ExactDeduplicator:
