@@ -80,6 +80,18 @@ def test_two_tight_crowds_on_the_threshold_are_linked(spark):
     assert {row.doc_id // 40 for row in found if row.component_id != row.doc_id // 40 * 40} == set()
 
 
+def test_short_near_copies_are_found_among_longer_holders_of_their_passage(spark):
+    def holder(passage: int, doc_id: int, own: int) -> tuple[int, str]:
+        return doc_id, " ".join([prose(passage, 102), *(f"own{doc_id}x{n}" for n in range(own))])
+
+    # Each pair shares 100 of 116 shingles. In shallow trees, few longer holders suffice to sort between the two.
+    pairs = [holder(doc_id // 2, doc_id, 8) for doc_id in range(8)]
+    longer = [holder(doc_id % 4, doc_id, 160) for doc_id in range(8, 2000)]
+    forest = LshForest(trees=192, depth=2, min_depth=2)
+    found = NearDeduplicator(3, 0.85, forest).groups(documents(spark, pairs + longer)).collect()
+    assert {row.doc_id: row.component_id for row in found if not row.kept} == {1: 0, 3: 2, 5: 4, 7: 6}
+
+
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (9, prose(3, 119)), (2, "")], []], ids=["odd", "empty"])
 def test_one_row_of_each_group_survives(spark, rows):
     given = documents(spark, rows)

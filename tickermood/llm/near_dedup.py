@@ -2,7 +2,8 @@
 
 1. Documents with the same words become one *node*, so exact copies cost nothing more.
 2. An :class:`~tickermood.llm.lsh_forest.LshForest` pairs up nodes. Pairs that look even loosely alike are joined
-   into *neighbourhoods*, and only the texts of their members are shuffled.
+   into *neighbourhoods*. A pair that does not leaves a gap in its region's chain, with perhaps a near copy on either
+   side. So the neighbourhoods at such gaps are also joined wherever an exact bound allows a link between them.
 3. Within a neighbourhood links are confirmed on the full shingle sets. A task sees a bounded *block* of members
    and reports only who is connected with whom, never all their pairs.
 
@@ -23,7 +24,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -34,7 +35,7 @@ from tickermood.llm.lsh_forest import LshForest
 from tickermood.llm.tasks import Columns, map_groups, map_slices
 from tickermood.workspace import materialize, staged
 
-# Candidates whose estimated similarity is this far below the threshold, about eight standard errors, are set aside.
+# Candidates whose estimated similarity is this far below the threshold, about eight standard errors, leave a gap.
 ESTIMATE_MARGIN = 0.25
 
 # A member weighs this many shingles besides its own, which bounds the members of a block.
@@ -125,17 +126,61 @@ class NearDeduplicator:
         for end in ("one", "other"):
             pairs = pairs.join(nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"{end}_sketch")), end)
         estimate = self.forest.estimated_similarity(F.col("one_sketch"), F.col("other_sketch"))
-        pairs = materialize(pairs.where(estimate >= self.threshold - ESTIMATE_MARGIN).select("one", "other", "shared"))
+        alike = (estimate >= self.threshold - ESTIMATE_MARGIN).alias("alike")
+        pairs = materialize(pairs.select("one", "other", "shared", alike))
 
-        ends = pairs.select(F.explode(F.array("one", "other")).alias("node"), "shared")
-        members = components(pairs).withColumnRenamed("component", "neighbourhood")
-        members = members.join(ends.groupBy("node").agg(F.sum("shared").alias("centrality")), "node")
+        ends = pairs.where("alike").select(F.explode(F.array("one", "other")).alias("node"), "shared")
+        members = self._bridged(components(pairs.where("alike")), pairs.where("NOT alike"), nodes, texts)
+        members = members.withColumnRenamed("component", "neighbourhood")
+        members = members.join(ends.groupBy("node").agg(F.sum("shared").alias("centrality")), "node", "left")
         members = materialize(members.join(nodes.select("node", "n_shingles", "first.key"), "node"))
         pivot = F.max(F.struct("centrality", "node"))["node"].alias("pivot")
         plans = materialize(members.groupBy("neighbourhood").agg(pivot, self._blocks_needed().alias("blocks")))
         wanted = sieve(texts.drop("doc_id"), members, ["key"]).dropDuplicates(["key"])
         return members.join(plans, "neighbourhood").join(wanted, "key").drop("key", "centrality")
 
+    def _bridged(self, chains: DataFrame, gaps: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``(node, component)`` of ``chains``, with those at ``gaps`` merged wherever they may have a link."""
+        placed = nodes.select("node", "first.key").join(chains, "node", "left")
+        placed = placed.withColumn("component", F.coalesce("component", "node"))
+        for end in ("one", "other"):
+            gaps = gaps.join(chains.toDF(end, f"{end}_chain"), end, "left")
+        one, other = F.coalesce("one_chain", "one"), F.coalesce("other_chain", "other")
+        broken = gaps.where(one != other).select(F.explode(F.array(one, other)).alias("component")).distinct()
+        doubtful = materialize(placed.join(broken, "component"))
+        if doubtful.isEmpty():
+            return chains
+        wanted = sieve(texts.drop("doc_id"), doubtful, ["key"]).dropDuplicates(["key"])
+        rare = self._rare_shingles(doubtful.join(wanted, "key"))
+        firsts = rare.groupBy("shingle").agg(F.min("component").alias("first"))
+        bridges = rare.join(firsts, "shingle").where("component != first").select("component", "first")
+        bridges = materialize(bridges.distinct())
+        return chains if bridges.isEmpty() else components(chains.union(bridges))
+
+    def _rare_shingles(self, members: DataFrame) -> DataFrame:
+        """The stored ``(shingle, component)`` by which any two members that are similar enough must meet.
+
+        A link takes ``threshold`` of a member's shingles. So with those in order from the most widely held, the last
+        one that a linked pair shares comes at least that far down in both. A member with too many shingles of its own
+        has no shared one there, and meets nobody.
+        """
+
+        def list_shingles(batch: pa.RecordBatch) -> Columns:
+            sets = [_hashes(self._shingles(_words(text))) for text in batch["text"].to_pylist()]
+            sizes = np.array(list(map(len, sets)))
+            about = batch["node"].to_numpy(), batch["component"].to_numpy(), sizes
+            return [np.concatenate(sets).view(np.int64), *(column.repeat(sizes) for column in about)]
+
+        schema = "shingle long, node long, component long, n_shingles long"
+        rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle")).cast("long")
+        with (
+            staged(map_slices(members.select("node", "component", "text"), list_shingles, schema)) as held,
+            staged(held.groupBy("shingle").count().where("count > 1")) as shared,
+        ):
+            ranked = held.join(shared, "shingle").withColumn("rank", rank)
+            rare = ranked.where(self._reaches(F.col("rank"), F.col("n_shingles")))
+            return materialize(rare.select("shingle", "component").distinct())
+
     def _links(self, members: DataFrame) -> DataFrame:
         """Pairs ``(node, root)`` that connect exactly the members that a chain of confirmed links connects."""
 
