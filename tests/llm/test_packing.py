@@ -15,7 +15,7 @@ import pytest
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, stored_rows
 from tickermood.llm import queries
 from tickermood.llm.arrays import owners
-from tickermood.llm.bm25 import TERM_COUNT, CorpusStatistics, InvertedIndex, hashed_terms
+from tickermood.llm.bm25 import TERM_COUNT, CorpusStatistics, InvertedIndex, QueryBlock, hashed_terms
 from tickermood.llm.packing import assemble_sequences, pack_documents
 from tickermood.llm.tokenizing import TextEncoder, vocabulary_path
 from tickermood.llm.words import count_pairs
@@ -54,6 +54,9 @@ def test_scores_follow_the_formula():
     index = InvertedIndex(*postings, len(texts), corpus)
     for row in (0, 57, 100, 101):
         assert index.scores(row) == pytest.approx([score(bags[row], bag) for bag in bags], rel=1e-5)
+    block = QueryBlock(postings[1], np.searchsorted(postings[0], np.arange(len(texts) + 1)))
+    for row, scores in enumerate(block.scores(*postings[:2], corpus.weights(*postings), len(texts))):
+        assert scores == pytest.approx(index.scores(row), rel=1e-5)
 
 
 def test_related_documents_share_sequences(spark, encoder):
@@ -63,6 +66,24 @@ def test_related_documents_share_sequences(spark, encoder):
     assert sum(len({piece.doc_id % 10 for piece in sequence}) > 1 for sequence in sequences) <= 9
 
 
+def test_a_seed_finds_its_best_neighbour_in_any_shard(spark, encoder):
+    # Only twins share a word, and two of them fill a window exactly.
+    def twin(doc_id: int) -> str:
+        text = f"pair{doc_id % 60} own{doc_id}"
+        return text + " ." * (16 - len(library_ids(VOCABULARY, text, 0)) // 4)
+
+    rows = [(doc_id, twin(doc_id)) for doc_id in range(120)]
+    sequences = sequences_of(pack_documents(documents(spark, rows), encoder, 32, shard_bytes=8000).collect(), 32)
+    assert sorted(sorted(piece.doc_id for piece in pieces) for pieces in sequences) == [[n, n + 60] for n in range(60)]
+
+
+def test_seeds_that_want_the_same_neighbours_search_deeper(spark, encoder):
+    rows = [(n, "red" if n % 2 else "blue") for n in range(6400)]
+    sequences = sequences_of(pack_documents(documents(spark, rows), encoder, 200, shard_bytes=800_000).collect(), 200)
+    assert sorted(piece.doc_id for pieces in sequences for piece in pieces) == list(range(6400))
+    assert [len({piece.doc_id % 2 for piece in pieces}) for pieces in sequences] == [1] * 64
+
+
 def test_every_id_of_odd_rows_is_packed_once(spark, encoder):
     pieces = pack_documents(documents(spark, ODD_ROWS), encoder, 64, shard_bytes=1500)
     found, expected = pieces.collect(), Counter()

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickermood.llm.arrays import flat_bytes, offsets_of, ranges
+from tickermood.llm.arrays import flat_bytes, offsets_of, owners, ranges, stable_order
 
 # Words are hashed to this many terms, which fixes the size of the corpus statistics.
 TERM_BITS = 20
@@ -19,6 +20,9 @@ _IN_WORD = bytes(byte > 0x7F or chr(byte).isalnum() for byte in range(256))
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # The postings of a term in more than this share of a shard's documents are kept as a full row.
 _DENSE_SHARE = 1 / 32
+# A term that more than this share of all pairs of a query and a document hold is scored by a matrix product.
+_PRODUCT_SHARE = 1 / 100
+_SCORES_AT_ONCE = 1 << 19
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +56,11 @@ class CorpusStatistics:
         idf = np.log1p((documents - holders + 0.5) / (holders + 0.5))
         return cls(idf.astype(np.float32), max(words, 1) / max(documents, 1))
 
+    def weights(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """What each distinct ``(row, term, count)`` adds to its row's score, if the query holds the term."""
+        damping = K1 * (1 - B + B * np.bincount(rows, counts) / self.mean_words)
+        return (self.idf[terms] * counts * (K1 + 1) / (counts + damping[rows])).astype(np.float32)
+
 
 class InvertedIndex:
     """The postings of a shard's ``size`` documents, given as distinct ``(row, term, count)`` in order of row."""
@@ -59,8 +68,7 @@ class InvertedIndex:
     def __init__(
         self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int, corpus: CorpusStatistics
     ) -> None:
-        damping = K1 * (1 - B + B * np.bincount(rows, counts, size) / corpus.mean_words)
-        weights = (corpus.idf[terms] * counts * (K1 + 1) / (counts + damping[rows])).astype(np.float32)
+        weights = corpus.weights(rows, terms, counts)
         self._size, self._terms, self._term_offsets = size, terms, np.searchsorted(rows, np.arange(size + 1))
 
         holders = np.bincount(terms, minlength=TERM_COUNT)
@@ -80,3 +88,41 @@ class InvertedIndex:
         postings = ranges(self._starts[terms], self._lengths[terms])
         rare = np.bincount(self._rows[postings], self._weights[postings], self._size)
         return rare + self._dense[self._dense_row[terms[self._is_common[terms]]]].sum(axis=0)
+
+
+class QueryBlock:
+    """Many queries that are scored together, given as their distinct terms end to end and each one's offset."""
+
+    def __init__(self, terms: np.ndarray, offsets: np.ndarray) -> None:
+        self._terms, self._offsets, self._queries = terms, offsets, owners(offsets)
+        self._askers = np.bincount(terms, minlength=TERM_COUNT)
+
+    def scores(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int) -> Iterator[np.ndarray]:
+        """For each query in turn, the scores of the ``size`` documents that have these postings.
+
+        The weights are summed at twice their precision, so a score does not depend on the shard that it comes from.
+        """
+        count, holders = len(self._offsets) - 1, np.bincount(terms, minlength=TERM_COUNT)
+        is_common = holders * self._askers > max(count * size * _PRODUCT_SHARE, 1)
+        column, common = np.cumsum(is_common) - 1, is_common[terms]
+        dense = np.zeros((size, column[-1] + 1))
+        dense[rows[common], column[terms[common]]] = weights[common]
+
+        lengths = holders * (~is_common & (self._askers > 0))
+        rare = np.flatnonzero((lengths > 0)[terms])
+        rare = rare[stable_order(terms[rare])]
+        rows, weights = rows[rare], weights[rare].astype(np.float64)
+        sought = np.flatnonzero((lengths > 0)[self._terms])
+        starts, lengths = offsets_of(lengths)[self._terms[sought]], lengths[self._terms[sought]]
+        bounds, step = np.searchsorted(sought, self._offsets), _SCORES_AT_ONCE // max(dense.shape) + 1
+
+        for first in range(0, count, step):
+            last = min(first + step, count)
+            start, end = self._offsets[[first, last]]
+            held = start + np.flatnonzero(is_common[self._terms[start:end]])
+            asked = np.zeros((last - first, dense.shape[1]))
+            asked[self._queries[held] - first, column[self._terms[held]]] = 1
+            for query, scores in enumerate(asked @ dense.T, first):
+                own = slice(bounds[query], bounds[query + 1])
+                postings = ranges(starts[own], lengths[own])
+                yield scores + np.bincount(rows[postings], weights[postings], size)

@@ -1,33 +1,50 @@
 """Packing documents into training sequences in which lexically related documents follow one another.
 
-A first pass counts terms over the whole corpus. Documents are then dealt into shards of bounded size by their
-least hashed term, which documents are the likelier to share the more words they share. In each shard a *seed*
-document queries a BM25 index, and its best unused neighbours fill its window. The neighbour that overflows is cut,
-and its rest is the seed of the next window. So only the last sequence of a shard needs padding.
+A *seed* document queries the whole corpus by BM25, and its best unused neighbours fill its window. The neighbour that
+overflows is cut, and its rest is the seed of the next window of that *chain*.
+
+Many chains grow side by side, so that one pass over the corpus answers a whole block of seeds. They choose in turn. A
+seed whose hits have gone to others takes nothing, and asks for more hits in the next pass. Once all that is left fits
+one index, the rests of the chains included, it is packed as a single chain. So only one sequence needs padding.
+
+Every seed is scored against every unused document, so the work grows with the square of the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from contextlib import ExitStack
+from functools import reduce
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickermood.llm.arrays import binary_rows, offsets_of, owners, run_starts
+from tickermood.llm.arrays import binary_rows, flat_bytes, offsets_of, owners, ranges
 from tickermood.llm.bm25 import TERM_COUNT, CorpusStatistics, InvertedIndex, hashed_terms
-from tickermood.llm.frames import texts_of
-from tickermood.llm.tasks import Columns, map_partitions, map_slices
+from tickermood.llm.frames import PROMPT_CLEANUP, settings, texts_of
+from tickermood.llm.retrieval import best_neighbours, postings_of
+from tickermood.llm.tasks import Columns, map_partitions, map_slices, table_maker
 from tickermood.llm.tokenizing import TextEncoder
 from tickermood.llm.words import count_pairs
+from tickermood.workspace import materialize, staged
 
 SEQUENCE_TOKENS = 1024
 SHARD_BYTES = 4 << 20
 
 # A document weighs this many bytes besides its text, which bounds the documents of a shard.
 _DOCUMENT_WEIGHT = 256
+# These bound the memory of a pass. A seed that finds no room waits for a later one.
+_SEEDS_AT_ONCE, _HITS_AT_ONCE, _SEED_BYTES_AT_ONCE = 8192, 1 << 20, 48 << 20
+_FIRST_DEPTH = 64
+# After this many placements they are stored, and the used documents leave the pool.
+_PLACEMENTS_AT_ONCE = 1 << 17
+# ``length`` of the last ``tokens`` ids of a document lie at ``position`` in a chain.
+_PLACEMENT_SCHEMA = "number long, tokens long, length long, chain long, position long"
 _PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -41,30 +58,21 @@ def pack_documents(
     integers. Sequence ids are unique but have gaps. Equal scores, as of texts that share no word with the
     seed, go to the smaller ``doc_id``, null first. Repeated rows are each packed.
     """
-    texts = texts_of(documents).withColumn("weight", F.octet_length("text").cast("long") + _DOCUMENT_WEIGHT)
-    statistics, topic_weights = _count_corpus(texts)
-    # Both hold one number for each of the fixed set of terms.
-    corpus = documents.sparkSession.sparkContext.broadcast(statistics)
-    topic_starts = documents.sparkSession.sparkContext.broadcast(offsets_of(topic_weights))
-
-    def route(batch: pa.RecordBatch) -> Columns:
-        # Topics lie end to end by weight, and a hash places a document within its topic, however large that is.
-        topics = _topics(*hashed_terms(batch["text"]))
-        start, end = topic_starts.value[topics], topic_starts.value[topics + 1]
-        return [*batch.columns, (start + batch["hash"].to_numpy() % np.maximum(end - start, 1)) // shard_bytes]
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for shard, parts in groupby(_by_shard(batches), lambda part: part["shard"][0].as_py()):
-            sequence_id = shard << 32
-            for some in _up_to(parts, 2 * shard_bytes):
-                pieces = _pack_shard(some, encoder, corpus.value, sequence_tokens, sequence_id)
-                sequence_id = pieces["sequence_id"][-1] + 1
-                yield list(pieces.values())
-
-    hashed = texts.withColumn("hash", F.xxhash64("doc_id", "text"))
-    routed = map_slices(hashed, route, "doc_id long, text string, weight long, hash long, shard long")
-    in_shards = routed.repartition("shard").sortWithinPartitions("shard", "doc_id", "hash")
-    return map_partitions(in_shards, pack, _PIECE_SCHEMA)
+    spark = documents.sparkSession
+    # The statistics hold one number for each of the fixed set of terms.
+    corpus = spark.sparkContext.broadcast(_count_corpus(texts_of(documents)))
+    with settings(spark, PROMPT_CLEANUP), ExitStack() as last_pool:
+        encoded = materialize(_encoded(texts_of(documents), encoder))
+        pool = encoded.select("number", F.col("doc_tokens").alias("tokens"), "weight", "terms", "counts")
+        placed, chains = [], count(1)
+        while (sweep := _Sweep(pool, corpus, sequence_tokens, shard_bytes, chains)).exceeds(2 * shard_bytes):
+            placed.append(materialize(sweep.run()))
+            gone = placed[-1].groupBy("number").agg(F.sum("length").alias("gone"))
+            left = pool.join(gone, "number", "left").withColumn("tokens", F.expr("tokens - coalesce(gone, 0)"))
+            with last_pool.pop_all():
+                pool = last_pool.enter_context(staged(left.where("tokens > 0").drop("gone")))
+        placed.append(materialize(_last_chain(pool, corpus, sequence_tokens)))
+    return _pieces(encoded, reduce(DataFrame.union, placed), sequence_tokens)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -76,52 +84,129 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_tokens: int = SE
     return joined.withColumn("ids", F.when(F.bit_count("n_tokens") == 1, F.col("ids")).otherwise(padded))
 
 
-def _topics(terms: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Each text's least term, or 0 if it has none."""
-    topics, has_words = np.zeros(len(offsets) - 1, np.int64), np.diff(offsets) > 0
-    topics[has_words] = np.minimum.reduceat(terms, offsets[:-1][has_words])
-    return topics
-
+def _count_corpus(texts: DataFrame) -> CorpusStatistics:
+    """The statistics of all documents."""
 
-def _count_corpus(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-    """The statistics of all documents, and the weight of the documents of each topic."""
-    names = ("holders", "words", "documents", "weight")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        holders, words, documents, weight = totals = np.zeros((len(names), TERM_COUNT), np.int64)
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        # The holders of each term, followed by the numbers of documents and of words.
+        totals = np.zeros(TERM_COUNT + 2, np.int64)
         for batch in batches:
             terms, offsets = hashed_terms(batch["text"])
-            topics = _topics(terms, offsets)
-            np.add.at(holders, count_pairs(owners(offsets), terms)[1], 1)
-            np.add.at(words, topics, np.diff(offsets))
-            np.add.at(documents, topics, 1)
-            np.add.at(weight, topics, batch["weight"].to_numpy())
+            np.add.at(totals, count_pairs(owners(offsets), terms)[1], 1)
+            totals[TERM_COUNT:] += len(batch), len(terms)
         cells = np.flatnonzero(totals)
-        yield [cells, totals.ravel()[cells]]
+        yield [cells, totals[cells]]
+
+    summed = map_partitions(texts, tally, "cell int, total long").groupBy("cell").sum("total").toArrow()
+    totals = np.zeros(TERM_COUNT + 2, np.int64)
+    totals[summed[0].to_numpy()] = summed[1].to_numpy()
+    return CorpusStatistics.of_counts(totals[:TERM_COUNT], *totals[TERM_COUNT:])
+
+
+def _encoded(texts: DataFrame, encoder: TextEncoder) -> DataFrame:
+    """Each row's ids and postings, under a ``number`` of its own that ascends with ``doc_id``."""
+
+    def encode(batch: pa.RecordBatch) -> Columns:
+        words, offsets = hashed_terms(batch["text"])
+        rows, *postings = count_pairs(owners(offsets), words)
+        bounds = np.searchsorted(rows, np.arange(len(batch) + 1))
+        terms, counts = (binary_rows(values.astype("<i4"), bounds) for values in postings)
+        ids, offsets = encoder.encode(batch["text"])
+        return [*batch.columns[:3], np.diff(offsets), terms, counts, binary_rows(ids.astype("<u4"), offsets)]
+
+    tasks, order = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), ("doc_id", "hash")
+    in_order = texts.withColumn("hash", F.xxhash64("doc_id", "text")).repartitionByRange(tasks, *order)
+    weight = F.octet_length("text").cast("long") + _DOCUMENT_WEIGHT
+    numbered = in_order.sortWithinPartitions(*order).select(F.monotonically_increasing_id(), "doc_id", weight, "text")
+    schema = "number long, doc_id long, weight long, doc_tokens long, terms binary, counts binary, ids binary"
+    return map_slices(numbered.toDF("number", "doc_id", "weight", "text"), encode, schema)
+
+
+class _Seed(NamedTuple):
+    """The last ``tokens`` ids of a document, which are to lie at ``position`` in a chain."""
+
+    number: int
+    tokens: int
+    weight: int
+    chain: int
+    position: int = 0
+    depth: int = _FIRST_DEPTH
 
-    summed = map_partitions(texts, count, "cell int, total long").groupBy("cell").sum("total").toArrow()
-    holders, words, documents, weight = totals = np.zeros((len(names), TERM_COUNT), np.int64)
-    totals.ravel()[summed[0].to_numpy()] = summed[1].to_numpy()
-    return CorpusStatistics.of_counts(holders, documents.sum(), words.sum()), weight
 
+class _Sweep:
+    """Fills a bounded number of windows from the ``pool`` of documents that have ``tokens`` left to place."""
 
-def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), batch.num_rows]):
-            yield batch.slice(start, end - start)
+    def __init__(
+        self, pool: DataFrame, corpus: Broadcast[CorpusStatistics], window: int, shard_bytes: int, chains: Iterator[int]
+    ) -> None:
+        self._pool, self._corpus, self._chains = pool, corpus, chains
+        self._window, self._shard_bytes = window, shard_bytes
+        self._unused_tokens, self._unused_weight = (n or 0 for n in pool.groupBy().sum("tokens", "weight").first())
+        self._used, self._placements = set(), []
 
+    def exceeds(self, weight: int) -> bool:
+        """Whether the unused documents weigh more than this, and suffice to fill any seed's window."""
+        return self._unused_weight > weight and self._unused_tokens >= self._window
 
-def _up_to(parts: Iterator[pa.RecordBatch], limit: int) -> Iterator[list[pa.RecordBatch]]:
-    """Cut a shard that came out too heavy, as it does when one row is repeated very often."""
-    some, weight = [], 0
-    for part in parts:
-        some.append(part)
-        weight += part["weight"].to_numpy().sum()
-        if weight >= limit:
-            yield some
-            some, weight = [], 0
-    if some:
-        yield some
+    def run(self) -> DataFrame:
+        """The placements of whole windows. The rests with which the chains end are not placed."""
+        seeds, width = [], min(self._unused_tokens // (12 * self._window) + 1, _SEEDS_AT_ONCE)
+        while self.exceeds(self._shard_bytes) and len(self._placements) < _PLACEMENTS_AT_ONCE:
+            if 2 * len(seeds) < width:
+                seeds += self._fresh_seeds(width - len(seeds), seeds)
+            hits, weights = np.cumsum([(seed.depth, seed.weight) for seed in seeds], axis=0).T
+            size = max(np.count_nonzero((hits <= _HITS_AT_ONCE) & (weights <= _SEED_BYTES_AT_ONCE)), 1)
+            # Those with the fewest hits choose first, as the others have more to fall back on.
+            block = sorted(seeds[:size], key=lambda seed: seed.depth)
+            seeds = [*seeds[size:], *map(self._fill, block, self._search(block))]
+            seeds = [seed for seed in seeds if self._is_open(seed)]
+        spark, columns = self._pool.sparkSession, list(zip(*self._placements))
+        return spark.createDataFrame(table_maker(spark, _PLACEMENT_SCHEMA)(columns))
+
+    def _is_open(self, seed: _Seed) -> bool:
+        """A rest belongs to its chain, but a document that is yet to begin one may be taken by any other."""
+        return seed.tokens > 0 and (seed.position > 0 or seed.number not in self._used)
+
+    def _joined(self, numbers: list[int], how: str) -> DataFrame:
+        listed = self._pool.sparkSession.createDataFrame(pa.table({"number": pa.array(numbers, pa.int64())}))
+        return self._pool.join(F.broadcast(listed), "number", how)
+
+    def _fresh_seeds(self, wanted: int, seeds: list[_Seed]) -> list[_Seed]:
+        unused = self._joined([*self._used, *(seed.number for seed in seeds)], "anti")
+        first = unused.select("number", "tokens", "weight").orderBy("number").limit(wanted)
+        return [_Seed(*row, next(self._chains)) for row in first.collect()]
+
+    def _search(self, seeds: list[_Seed]) -> list[np.ndarray]:
+        numbers = [seed.number for seed in seeds]
+        held = self._joined(numbers, "semi").select("number", "terms").toArrow().sort_by("number")
+        queries = held["terms"].take(np.searchsorted(held["number"].to_numpy(), numbers)).combine_chunks()
+        unused = self._joined(list(self._used), "anti")
+        return best_neighbours(unused, queries, [seed.depth for seed in seeds], self._corpus, self._shard_bytes)
+
+    def _fill(self, seed: _Seed, hits: np.ndarray) -> _Seed:
+        """Fill the seed's window and return the next seed. If the hits do not suffice, return it to ask for more."""
+        if not self._is_open(seed):
+            return seed
+        taken, room, rank = [seed[:3]], -seed.tokens % self._window, 0
+        while room > 0:
+            if rank == len(hits):
+                return seed._replace(depth=4 * seed.depth)
+            _, number, tokens, weight = hits[rank].item()
+            rank += 1
+            if number != seed.number and number not in self._used:
+                taken.append((number, tokens, weight))
+                room -= tokens
+
+        position, rest = seed.position, -room % self._window
+        for number, tokens, weight in taken:
+            length = tokens - rest * (number == taken[-1][0])
+            self._placements.append((number, tokens, length, seed.chain, position))
+            position += length
+            if number not in self._used:
+                self._used.add(number)
+                self._unused_tokens -= tokens
+                self._unused_weight -= weight
+        return _Seed(number, rest, weight, seed.chain, position, max(3 * rank, _FIRST_DEPTH))
 
 
 def retrieval_order(lengths: np.ndarray, index: InvertedIndex, window: int) -> np.ndarray:
@@ -139,27 +224,40 @@ def retrieval_order(lengths: np.ndarray, index: InvertedIndex, window: int) -> n
     return np.array(order)
 
 
-def _pack_shard(
-    parts: list[pa.RecordBatch], encoder: TextEncoder, corpus: CorpusStatistics, window: int, first_sequence: int
-) -> dict[str, np.ndarray | pa.Array]:
-    ids, postings = [], []
-    for part in parts:
-        terms, offsets = hashed_terms(part["text"])
-        postings.append(count_pairs(len(ids) + owners(offsets), terms))
-        part_ids, offsets = encoder.encode(part["text"])
-        ids.extend(np.split(part_ids, offsets[1:-1]))
-    lengths = np.array(list(map(len, ids)))
-    order = retrieval_order(lengths, InvertedIndex(*map(np.concatenate, zip(*postings)), len(ids), corpus), window)
-
-    starts = offsets_of(lengths[order])
-    cuts = np.union1d(starts, np.arange(0, starts[-1], window))
-    places = np.searchsorted(starts, cuts[:-1], "right") - 1
-    return {
-        "doc_id": pa.concat_arrays([part["doc_id"] for part in parts]).take(order[places]),
-        "start": cuts[:-1] - starts[places],
-        "length": np.diff(cuts),
-        "doc_tokens": lengths[order[places]],
-        "sequence_id": first_sequence + cuts[:-1] // window,
-        "offset": cuts[:-1] % window,
-        "ids": binary_rows(np.concatenate([ids[row] for row in order], dtype="<u4"), cuts),
-    }
+def _last_chain(pool: DataFrame, corpus: Broadcast[CorpusStatistics], window: int) -> DataFrame:
+    """The placements of all of a pool that fits one index."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        if parts := list(batches):
+            shard = pa.concat_batches(parts).sort_by("number")
+            tokens = shard["tokens"].to_numpy()
+            order = retrieval_order(tokens, InvertedIndex(*postings_of(shard), len(shard), corpus.value), window)
+            tokens = tokens[order]
+            yield [shard["number"].take(order), tokens, tokens, np.zeros_like(tokens), offsets_of(tokens)[:-1]]
+
+    return map_partitions(pool.coalesce(1), place, _PLACEMENT_SCHEMA)
+
+
+def _pieces(encoded: DataFrame, placements: DataFrame, window: int) -> DataFrame:
+    """Cut the placed ids where their windows end."""
+
+    def cut(batch: pa.RecordBatch) -> Columns:
+        skipped, length, chain, position = (column.to_numpy() for column in batch.columns[:4])
+        spanned = (position + length - 1) // window - position // window + 1
+        rows, windows = owners(offsets_of(spanned)), ranges(position // window, spanned)
+        begins = np.maximum(windows * window, position[rows])
+        lengths = np.minimum((windows + 1) * window, (position + length)[rows]) - begins
+        return [
+            batch["doc_id"].take(rows),
+            (skipped - position)[rows] + begins,
+            lengths,
+            batch["doc_tokens"].take(rows),
+            (chain[rows] << 32) + windows,
+            begins % window,
+            binary_rows(flat_bytes(batch["ids"])[0], 4 * offsets_of(lengths)),
+        ]
+
+    placed = encoded.join(placements, "number").withColumn("skipped", F.col("doc_tokens") - F.col("tokens"))
+    ids = F.expr("substring(ids, 4 * skipped + 1, 4 * length)").alias("ids")
+    placed = placed.select("skipped", "length", "chain", "position", "doc_id", "doc_tokens", ids)
+    return map_slices(placed, cut, _PIECE_SCHEMA)
