@@ -80,6 +80,23 @@ def test_a_cut_off_stream_is_searched_and_a_bomb_is_reported():
         assert [found.kind for found in find_secrets(f"{bomb} {WRAPPERS['base64'](SECRET)}")] == ["opaque", "assign"]
 
 
+@pytest.mark.parametrize("name", ["gzip", "bz2"])
+def test_a_long_stream_is_searched_to_its_end(name):
+    # Both credentials are made up. The first lies across the end of a chunk of the bz2 stream.
+    key = WRAPPERS["base64"]("AKIA" + "X" * 16)
+    blob = WRAPPERS[name](f"{' ' * (2 * MAX_INFLATED - 5)}{SECRET}{' ' * (2 << 20)}{key}")
+    found = {(one.kind, one.start, one.end, len(one.encodings)) for one in find_secrets(f"see {blob} there")}
+    assert found == {(kind, 4, 4 + len(blob), layers) for kind, layers in [("assign", 2), ("access", 3), ("opaque", 2)]}
+
+
+def test_a_spent_allowance_hides_only_its_own_part(monkeypatch):
+    monkeypatch.setattr(secret_scan, "MAX_INFLATED", 0)
+    blob = WRAPPERS["gzip"](" " * 100_000)
+    text = f"{blob} clean words {WRAPPERS['base64'](WRAPPERS['base64'](SECRET))}"
+    assert [found.kind for found in find_secrets(text)] == ["opaque", "assign"]
+    assert redact(text) == "[REDACTED] clean words [REDACTED]"
+
+
 def test_deep_nesting_and_cycles_come_to_an_end(monkeypatch):
     findings = find_secrets(SECRET.replace("=", "%" + "25" * 1200 + "3D"))
     assert [len(finding.encodings) for finding in findings if finding.kind == "assign"] == [1201]

@@ -4,6 +4,10 @@ Each text starts a worklist. A layer is searched for secrets, and everything tha
 layer, until nothing new turns up. A layer with the content and origin of an earlier one is a cycle, and is skipped.
 Findings are mapped back through all layers to the characters of the original text. No step needs a shuffle, and
 both operators also work on streams.
+
+A long compressed stream is searched to its end in overlapping chunks. It is also reported as opaque, since something
+longer than the overlap may lie across two chunks. Layers within layers can grow without bound, so each encoded part
+of the text has an allowance of its own for them. What that does not cover is reported as opaque, and nothing else.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import re
 from collections import deque
 from collections.abc import Callable, Iterator
 from hashlib import sha256
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickermood.llm.frames import texts_of, whole_text
 from tickermood.llm.tasks import Columns, map_slices, ship_library
-from tickermood.llm.unwrapping import MAX_INFLATED, Span, unwrap
+from tickermood.llm.unwrapping import COMPRESSIONS, MAX_INFLATED, Span, unwrap
 
 # Each kind of secret: its pattern, and the group of a match that must have at least so many characters.
 SECRET_PATTERNS = {
@@ -28,7 +33,7 @@ SECRET_PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]{24,}", 0, 24),
 }
-# Encoded content that is too large to unwrap, as a decompression bomb is. It is reported rather than trusted.
+# Encoded content that is too large to unwrap in one piece, as a bomb is. It is reported rather than trusted.
 OPAQUE = "opaque"
 KINDS = (*SECRET_PATTERNS, OPAQUE)
 MASK = "[REDACTED]"
@@ -68,32 +73,62 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
         yield from ((kind, *found.span()) for found in pattern.finditer(text) if len(found[group]) >= least)
 
 
+class _Allowance:
+    """How many characters may still be unwrapped from one encoded part of a text."""
+
+    def __init__(self, text: str) -> None:
+        self.left = _MAX_EXPANSION * len(text) + 4 * MAX_INFLATED
+
+    def spend(self, layer: str) -> bool:
+        """Whether there was enough left for the layer."""
+        self.left -= len(layer)
+        return self.left >= 0
+
+
 def find_secrets(text: str) -> list[Finding]:
     """All findings by start, then by kind. A span that is found in several layers is reported for the outermost."""
+    return _search(text, None)
+
+
+def _search(text: str, chunk_allowance: _Allowance | None) -> list[Finding]:
+    """The findings in an original text or, given its allowance, in a chunk of a long stream."""
     findings: dict[tuple[int, int, int], Finding] = {}
+    seen = set()
 
-    def report(kind: str, route: _Route | None, start: int, end: int) -> None:
-        finding = Finding(kind, *_trace(route, start, end))
-        findings.setdefault((finding.start, KINDS.index(kind), finding.end), finding)
+    def report(kind: str, route: _Route | None, start: int, end: int, deeper: tuple[str, ...] = ()) -> None:
+        start, end, encodings = _trace(route, start, end)
+        place, finding = (start, KINDS.index(kind), end), Finding(kind, start, end, encodings + deeper)
+        findings[place] = min(findings.get(place, finding), finding, key=lambda one: len(one.encodings))
 
-    worklist, seen, allowance = deque([(text, None)]), set(), _MAX_EXPANSION * len(text) + 4 * MAX_INFLATED
-    while worklist:
-        layer, route = worklist.popleft()
+    def search(layer: str, route: _Route | None, inherited: _Allowance | None, inflated: bool) -> Iterator[tuple]:
+        """Report what a layer shows, and yield the arguments for the new layers in it."""
         for kind, start, end in _matches(layer):
             report(kind, route, start, end)
         for encoding, inner, locate in unwrap(layer):
-            inner_route = _Route(encoding, locate, route)
-            allowance -= MAX_INFLATED if inner is None else len(inner)
-            if allowance < 0:
-                report(OPAQUE, route, 0, len(layer))
-                break
-            if inner is None:
-                report(OPAQUE, inner_route, 0, 1)
+            inner_route, allowance = _Route(encoding, locate, route), inherited or _Allowance(text)
+            if not isinstance(inner, str):
+                hidden = {(OPAQUE, ())}
+                for chunk in takewhile(allowance.spend, inner) if inflated else inner:
+                    found = _search(chunk, allowance if inflated else _Allowance(text))
+                    hidden.update((one.kind, one.encodings) for one in found)
+                for kind, deeper in sorted(hidden):
+                    report(kind, inner_route, 0, 1, deeper)
+            elif inner and not allowance.spend(inner):
+                report(OPAQUE, inner_route, 0, len(inner))
             elif inner:
                 identity = sha256(inner.encode(errors="surrogatepass")).digest(), _trace(inner_route, 0, len(inner))[:2]
                 if identity not in seen:
                     seen.add(identity)
-                    worklist.append((inner, inner_route))
+                    yield inner, inner_route, allowance, inflated or encoding in COMPRESSIONS
+            if inflated and allowance.left < 0:
+                # All of this layer lies in the stream that has just been reported.
+                break
+
+    # Each part of the text is finished before the next, so that only one allowance is in memory.
+    for part in search(text, None, chunk_allowance, chunk_allowance is not None):
+        worklist = deque([part])
+        while worklist:
+            worklist.extend(search(*worklist.popleft()))
     return [findings[place] for place in sorted(findings)]
 
 

@@ -15,22 +15,23 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import zstandard
 
 Span = tuple[int, int]
 
-# The longest text that is taken out of a compressed stream.
+# A compressed stream that yields more than this is taken out in overlapping chunks.
 MAX_INFLATED = 16 << 20
+_OVERLAP = 1 << 20
 
 
 class Unwrapped(NamedTuple):
-    """A decoded part of a text, and the map from its spans to those of that text. ``None`` is a text too long."""
+    """A decoded part of a text, and the map from its spans to those of that text. A long one comes in chunks."""
 
     encoding: str
-    text: str | None
+    text: str | Iterator[str]
     locate: Callable[[int, int], Span]
 
 
@@ -81,7 +82,8 @@ class _Zstandard:
         self._stream = zstandard.ZstdDecompressor().decompressobj()
 
     def decompress(self, data: bytes, max_length: int) -> bytes:
-        return self._stream.decompress(data)[:max_length]
+        """All that ``data`` yields. One step of input is too short to reach ``max_length``."""
+        return self._stream.decompress(data)
 
     def __getattr__(self, name: str) -> object:
         return getattr(self._stream, name)
@@ -95,6 +97,7 @@ _STREAMS = {
     "xz": ("\xfd7zXZ\x00", partial(lzma.LZMADecompressor, memlimit=128 << 20)),
     "zstd": ("\\(\xb5/\xfd", _Zstandard),
 }
+COMPRESSIONS = frozenset(_STREAMS)
 _MAGIC = {name: re.compile(magic) for name, (magic, _) in _STREAMS.items()}
 # Most long words decode as base64, but to noise. A layer must hold text or a compressed stream.
 _MEANINGFUL = re.compile(
@@ -160,15 +163,28 @@ def _decode_base64(blob: re.Match) -> Iterator[Unwrapped]:
 
 def _inflate(text: str, start: int, name: str) -> Iterator[Unwrapped]:
     """What a stream yields until it ends, is cut off or turns out corrupt. Any span of it maps to all of the stream."""
-    stream, inflated, end = _STREAMS[name][1](), bytearray(), start
-    try:
-        while end < len(text) and not stream.eof and len(inflated) <= MAX_INFLATED:
-            step = text[end : end + _INFLATE_STEP].encode("latin-1", "replace")
-            end += len(step)
-            inflated += stream.decompress(step, MAX_INFLATED + 1)
-        end -= len(stream.unused_data)
-    except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-        pass
-    if inflated:
-        content = inflated.decode("latin-1") if len(inflated) <= MAX_INFLATED else None
-        yield Unwrapped(name, content, lambda *_: (start, end))
+    # Until a stream has been read to its end, it is taken to reach to the end of the text.
+    end = len(text)
+
+    def chunks() -> Iterator[str]:
+        nonlocal end
+        stream, inflated, read, has_more = _STREAMS[name][1](), bytearray(), start, False
+        try:
+            while (has_more or read < len(text)) and not stream.eof:
+                step = b"" if has_more else text[read : read + _INFLATE_STEP].encode("latin-1", "replace")
+                read += len(step)
+                part = stream.decompress(step, MAX_INFLATED)
+                inflated += part
+                has_more = len(part) == MAX_INFLATED
+                if len(inflated) > MAX_INFLATED:
+                    yield inflated.decode("latin-1")
+                    del inflated[:-_OVERLAP]
+            read -= len(stream.unused_data)
+        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
+            pass
+        end = read
+        yield inflated.decode("latin-1")
+
+    later = chunks()
+    if first := next(later):
+        yield Unwrapped(name, first if len(first) <= MAX_INFLATED else chain([first], later), lambda *_: (start, end))
