@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 import re
 import string
-from itertools import combinations
+from itertools import combinations, count, islice
 
+import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, unordered
 from tests.support import frame
@@ -81,15 +83,26 @@ def test_two_tight_crowds_on_the_threshold_are_linked(spark):
 
 
 def test_short_near_copies_are_found_among_longer_holders_of_their_passage(spark):
-    def holder(passage: int, doc_id: int, own: int) -> tuple[int, str]:
-        return doc_id, " ".join([prose(passage, 102), *(f"own{doc_id}x{n}" for n in range(own))])
-
-    # Each pair shares 100 of 116 shingles. In shallow trees, few longer holders suffice to sort between the two.
-    pairs = [holder(doc_id // 2, doc_id, 8) for doc_id in range(8)]
-    longer = [holder(doc_id % 4, doc_id, 160) for doc_id in range(8, 2000)]
-    forest = LshForest(trees=192, depth=2, min_depth=2)
-    found = NearDeduplicator(3, 0.85, forest).groups(documents(spark, pairs + longer)).collect()
-    assert {row.doc_id: row.component_id for row in found if not row.kept} == {1: 0, 3: 2, 5: 4, 7: 6}
+    forest, fresh = LshForest(), (f"w{n}" for n in count())
+
+    def paths(words: list[str]) -> list[bytes]:
+        hashes = np.array([xxh3_64_intdigest(word.encode()) for word in words], np.uint64).astype(np.uint32)
+        return list(map(bytes, forest.signature(hashes).reshape(forest.trees, -1)))
+
+    def longer(words: list[str], tree: int) -> list[str]:
+        """A text with many more words that has the same path in one tree, and so sorts next to the given one."""
+        path = paths(words)[tree]
+        while len(words) < 300:
+            more = [*words, *islice(fresh, 10)]
+            words = more if paths(more)[tree] == path else words
+        return words
+
+    passage = list(islice(fresh, 100))
+    pair = [[*passage, *islice(fresh, 12)] for _ in range(2)]
+    holders = [longer(words, tree) for words in pair for tree in range(forest.trees) for _ in range(10)]
+    rows = list(enumerate(map(" ".join, pair + holders)))
+    found = NearDeduplicator(1, 0.8).groups(documents(spark, rows)).collect()
+    assert {row.doc_id: row.component_id for row in found if not row.kept} == {1: 0}
 
 
 @pytest.mark.parametrize("rows", [[*ODD_ROWS, (9, prose(3, 119)), (2, "")], []], ids=["odd", "empty"])
