@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, physical_plan, run_sql, statement_of
+from tests.support import assert_same, frame, physical_plan, run_sql, statement_of
+from tickermood.functions.scores import CLASSES
+from tickermood.learning import valences
 from tickermood.operators import keys, monitoring
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.joins import lookup_join
@@ -17,6 +21,7 @@ from tickermood.plans import monitoring_sql
 from tickermood.plans.catalog import QUERIES
 from tickermood.sources import feed
 from tickermood.sources.datasets import read_table
+from tickermood.sources.dictionaries import read_emoji_names
 from tickermood.sources.store import MentionStore
 from tickermood.sources.topic import decode_records
 from tickermood.streaming.ingest import tracked_records
@@ -34,6 +39,17 @@ def largest_task_share(result) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_so_far(spark) -> int:
+    """The bytes that the session has written to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def made_up_words(count: int) -> list[str]:
+    return [f"w{''.join(letters)}" for letters in product("bcdfghjklm", repeat=3)][:count]
+
+
 def test_ingest_and_enrichment_need_neither_a_shuffle_nor_python(spark, sample_dir):
     records = tracked_records(read_table(spark, sample_dir, "raw_feed"), ["ABC"])
     plan = physical_plan(Enricher.load(spark, sample_dir).mentions(decode_records(records)))
@@ -128,3 +144,22 @@ def test_gaps_are_found_across_blocks_of_offsets(spark, awkward_dir, offsets_per
 )
 def test_results_are_the_same_without_broadcasts(spark, as_if_large, awkward_dir, name):
     assert_same(QUERIES[name](spark, awkward_dir), run_sql(statement_of(name), awkward_dir))
+
+
+def test_learning_valences_shuffles_the_posts_once_and_takes_few_steps(spark, as_if_large, sample_dir, monkeypatch):
+    # The posts are made up for the test: overlapping set phrases, and one rarer word each.
+    rng, words, steps = np.random.default_rng(0), made_up_words(60), []
+    holds, targets = np.zeros((30_000, len(words))), rng.integers(-1, 2, 30_000)
+    for post, first, rare in zip(holds, rng.integers(0, 10, len(holds)), rng.integers(20, 60, len(holds))):
+        post[[*range(first, first + 11), rare]] = 1
+    rows = [(seq, " ".join(np.compress(post, words)), CLASSES[targets[seq] + 1]) for seq, post in enumerate(holds)]
+    labelled, store = frame(spark, rows, "seq bigint, text string, label string"), valences.materialize_measured
+    monkeypatch.setattr(valences, "materialize_measured", lambda rows, **sums: steps.append(1) or store(rows, **sums))
+
+    emoji, before = read_emoji_names(spark, sample_dir), shuffled_so_far(spark)
+    learned = sorted(valences.from_labels(labelled, emoji, frame(spark, [], "lexicon")).collect())
+    assert shuffled_so_far(spark) - before < 2 * sum(len(text) for _, text, _ in rows)
+    assert len(steps) <= 20
+    holds -= holds.mean(axis=0)
+    exact = np.linalg.solve(holds.T @ holds + 10 * np.eye(len(words)), holds.T @ targets)
+    assert [row.weight for row in learned] == pytest.approx(exact, abs=0.002)

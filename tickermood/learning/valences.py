@@ -2,55 +2,130 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickermood.functions.emoji import EmojiNames
-from tickermood.functions.expressions import once
+from tickermood.functions.expressions import constant, lookup, once
 from tickermood.functions.scores import CLASSES
 from tickermood.functions.text import words
+from tickermood.learning.blocks import Blocks
 from tickermood.operators.enrich import cleaned_text
-from tickermood.operators.joins import lookup_join
-from tickermood.workspace import materialize, materialize_measured
+from tickermood.workspace import cached, materialize, materialize_measured
 
 _WEIGHT_TOLERANCE = 0.002
+# A block's matrix takes only four bytes a word, and larger blocks repeat less of the vocabulary.
+_BLOCK_WORDS = 1 << 22
+# The preconditioner relates the words whose count is this many times the penalty, or the commonest of them.
+_COMMON_RATIO, _MAX_COMMON_WORDS = 100, 1024
+
+
+@contextmanager
+def _gram_product(
+    documents: DataFrame, vocabulary: DataFrame, blocks: Blocks
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function from each word's ``direction`` to its ``change``: the summed directions of all posts that hold it.
+
+    Each block of posts becomes a sparse matrix that stays where it is cached. A call moves one number for each
+    distinct word of a block there and back, so the posts are shuffled once however many calls follow.
+    """
+
+    def encode(posts: pa.Table) -> pa.Table:
+        bags = posts["words"].combine_chunks()
+        coded, lengths = bags.flatten().dictionary_encode(), bags.value_lengths().fill_null(0)
+        parts = {"words": coded.dictionary, "slots": coded.indices, "lengths": lengths}
+        lists = {name: pa.ListArray.from_arrays([0, len(part)], part) for name, part in parts.items()}
+        return pa.table({"block": posts["block"][:1], **lists})
+
+    def multiply(matrix: pa.Table, asked: pa.Table) -> pa.Table:
+        slots, lengths = (pc.list_flatten(matrix[name]).to_numpy() for name in ("slots", "lengths"))
+        posts, wanted = np.repeat(np.arange(len(lengths)), lengths), asked["slot"].to_numpy()
+        directions = np.zeros(slots.max(initial=0) + 1)
+        directions[wanted] = asked["direction"].to_numpy()
+        changes = np.bincount(slots, np.bincount(posts, directions[slots])[posts])
+        return pa.table({"word": asked["word"], "change": pa.array(changes[wanted], pa.float64())})
+
+    def product(state: DataFrame) -> DataFrame:
+        asked = blocks.deal(routes.join(state.select("word", "direction"), "word"))
+        paired = matrices.groupBy("block").cogroup(asked.groupBy("block"))
+        changes = paired.applyInArrow(multiply, "word string, change double")
+        return changes.groupBy("word").agg(F.sum("change").alias("change"))
+
+    dealt = blocks.deal(documents.select(blocks.of("seq"), "words")).groupBy("block")
+    schema = "block bigint, words array<string>, slots array<int>, lengths array<int>"
+    encoded = materialize(dealt.applyInArrow(encode, schema))
+    held = encoded.select("block", F.posexplode("words").alias("slot", "word"))
+    routes = materialize(held.join(vocabulary, "word", "left_semi"))
+    with cached(blocks.deal(encoded.drop("words")).sortWithinPartitions("block")) as matrices:
+        # Spark relies on the partitioning of a cache only once it is filled.
+        matrices.count()
+        yield product
 
 
-def _ridge(documents: DataFrame, vocabulary: DataFrame, penalty: float, size: int) -> DataFrame:
+def _common_words(documents: DataFrame, vocabulary: DataFrame, penalty: float, size: int) -> tuple[Column, np.ndarray]:
+    """The rank of a ``word`` among the common ones, else null, and the inverse of their part of the system.
+
+    Common words that go together, as in a set phrase, would otherwise cost ever more steps as the posts grow.
+    """
+    common = vocabulary.where(F.col("count") >= _COMMON_RATIO * penalty).orderBy(F.desc("count"), "word")
+    ranks = {row.word: rank for rank, row in enumerate(common.take(_MAX_COMMON_WORDS))}
+    rank_of, together = lookup(ranks, "int"), np.zeros((len(ranks), len(ranks)))
+    held = documents.select(once(F.array_compact(F.transform("words", rank_of))).alias("ranks"))
+    pairs = held.select("ranks", F.explode("ranks").alias("one")).select("one", F.explode("ranks").alias("other"))
+    counted = pairs.where("one <= other").groupBy("one", "other").count().toArrow()
+    one, other, posts = (column.to_numpy() for column in counted.columns)
+    together[one, other] = together[other, one] = posts
+    centred = together - np.outer(together.diagonal(), together.diagonal()) / size
+    # ``inv`` can deadlock in OpenBLAS once the process has forked, as it does to start Spark.
+    return rank_of(F.col("word")), np.linalg.pinv(centred + penalty * np.eye(len(ranks)), hermitian=True)
+
+
+def _ridge(
+    documents: DataFrame, start: DataFrame, product: Callable[[DataFrame], DataFrame], penalty: float, size: int
+) -> DataFrame:
     """Fit by preconditioned conjugate gradients with every vector in a table, for any number of words.
 
     The intercept is eliminated by centring. The penalty is a floor under the system's eigenvalues, so a
     residual of ``penalty`` times the tolerance leaves no weight further off than the tolerance.
     """
-    occurrences = documents.select("seq", "target", F.explode("words").alias("word"))
-    holds = materialize(lookup_join(occurrences, vocabulary.select("word"), ["word"], "left_semi"))
-    residual, direction, count = F.col("residual"), F.col("direction"), F.col("count")
-    scaled = residual / (count * (1 - count / size) + penalty)
-    progress = {"energy": F.sum(residual * scaled), "squared_residual": F.sum(residual * residual)}
-
-    mean_target = documents.agg(F.avg("target")).first()[0]
-    start = holds.groupBy("word").agg(
-        F.count("*").alias("count"), F.sum(F.col("target") - mean_target).alias("residual")
-    )
-    state, now = materialize_measured(start.withColumns({"weight": F.lit(0.0), "direction": scaled}), **progress)
-    while now["squared_residual"] > (penalty * _WEIGHT_TOLERANCE) ** 2:
-        per_post = (
-            lookup_join(holds.drop("target"), state.select("word", "direction"), ["word"])
-            .groupBy("seq")
-            .agg(F.sum("direction").alias("change"), F.collect_list("word").alias("words"))
+    residual, direction, count, rank = map(F.col, ("residual", "direction", "count", "rank"))
+    ranked, inverse = _common_words(documents, start, penalty, size)
+    scaled = F.when(rank.isNull(), residual / (count * (1 - count / size) + penalty))
+
+    def store(rows: DataFrame) -> tuple[DataFrame, Column, float, float]:
+        """The stored rows, their preconditioned residual, its energy, and the squared length of the residual."""
+        stored, now = materialize_measured(
+            rows,
+            common=F.to_json(F.collect_list(F.when(rank.isNotNull(), F.array(rank, residual)))),
+            energy=F.zeroifnull(F.sum(residual * scaled)),
+            error=F.sum(residual * residual),
         )
-        per_word = per_post.select(F.explode("words").alias("word"), "change").groupBy("word")
+        common = np.array([value for _, value in sorted(json.loads(now["common"]))])
+        solved = inverse @ common
+        preconditioned = F.coalesce(scaled, constant(solved.tolist(), "array<double>")[rank])
+        return stored, preconditioned, now["energy"] + float(common @ solved), now["error"]
+
+    state, descent, energy, error = store(start.withColumns({"rank": ranked, "weight": F.lit(0.0)}))
+    state = state.withColumn("direction", descent)
+    while error > (penalty * _WEIGHT_TOLERANCE) ** 2:
         moved, sums = materialize_measured(
-            state.join(per_word.agg(F.sum("change").alias("change")), "word"),
+            state.join(product(state), "word"),
             mean_change=F.sum(count * direction) / size,
             curvature=F.sum(direction * (F.col("change") + penalty * direction)),
         )
-        step = now["energy"] / (sums["curvature"] - size * sums["mean_change"] ** 2)
+        step = energy / (sums["curvature"] - size * sums["mean_change"] ** 2)
         effect = F.col("change") - count * sums["mean_change"] + penalty * direction
         weight = F.col("weight") + step * direction
         stepped = moved.withColumns({"weight": weight, "residual": residual - step * effect})
-        before, (state, now) = now, materialize_measured(stepped.drop("change"), **progress)
-        state = state.withColumn("direction", scaled + now["energy"] / before["energy"] * direction)
+        before, (state, descent, energy, error) = energy, store(stepped.drop("change"))
+        state = state.withColumn("direction", descent + energy / before * direction)
     return state.select("word", "weight")
 
 
@@ -67,14 +142,20 @@ def from_labels(
     documents, posts = materialize_measured(
         cleaned.select("seq", target.alias("target"), bags.alias("words")),
         size=F.count("*"),
+        words=F.sum(F.array_size("words")),
+        mean=F.zeroifnull(F.avg("target")),
         deviation=F.stddev_samp("target"),
     )
-    counts = documents.select(F.explode("words").alias("word")).groupBy("word").count()
+    holders = documents.select("target", F.explode("words").alias("word")).groupBy("word")
+    counts = holders.agg(F.count("*").alias("count"), F.sum(F.col("target") - posts["mean"]).alias("residual"))
     frequent = counts.where(F.col("count") >= min_posts)
-    vocabulary, terms = materialize_measured(frequent, size=F.count("*"))
+    start, terms = materialize_measured(frequent, size=F.count("*"))
+    vocabulary = start.drop("residual")
     if not terms["size"] or not posts["deviation"]:
         weights = vocabulary.select("word", F.lit(0.0).alias("weight"))
     else:
-        weights = _ridge(documents, vocabulary, penalty, posts["size"])
+        blocks = Blocks.holding(labelled.sparkSession, posts["words"] + posts["size"], _BLOCK_WORDS)
+        with _gram_product(documents, vocabulary, blocks) as product:
+            weights = _ridge(documents, start, product, penalty, posts["size"])
     rated = lexicon.select(F.col("token").alias("word"), F.col("valence").alias("lexicon_valence"))
     return vocabulary.withColumnRenamed("count", "post_count").join(weights, "word").join(rated, "word", "left")
