@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from dataclasses import replace
 from itertools import product
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, frame, physical_plan, run_sql, statement_of
 from tickermood.functions.scores import CLASSES
 from tickermood.learning import valences
+from tickermood.learning.bayes import NaiveBayes
 from tickermood.operators import keys, monitoring
 from tickermood.operators.enrich import Enricher
 from tickermood.operators.joins import lookup_join
@@ -163,3 +165,22 @@ def test_learning_valences_shuffles_the_posts_once_and_takes_few_steps(spark, as
     holds -= holds.mean(axis=0)
     exact = np.linalg.solve(holds.T @ holds + 10 * np.eye(len(words)), holds.T @ targets)
     assert [row.weight for row in learned] == pytest.approx(exact, abs=0.002)
+
+
+def test_a_classifier_does_not_shuffle_its_weights_with_every_use_of_a_word(spark, as_if_large, tmp_path):
+    # The texts are made up for the test. Nearly every class has seen every word, and one text is very long.
+    rng, words = random.Random(0), made_up_words(30)
+    uses = np.random.default_rng(0).integers(0, 40, (250, len(words)))
+    examples = [(f"T{label:03}", " ".join(np.repeat(words, counts))) for label, counts in enumerate(uses)]
+    model = NaiveBayes.fit(frame(spark, examples, "label string, text string"), f"{tmp_path}/model")
+    bags = [rng.choices([*words, "unseen"], k=size) for size in [0, 3000] + [12] * 3000]
+    posts = frame(spark, [(seq, " ".join(bag)) for seq, bag in enumerate(bags)], "seq bigint, text string")
+
+    before = shuffled_so_far(spark)
+    classified = sorted(model.classify(posts).collect())
+    assert shuffled_so_far(spark) - before < 50 * sum(map(len, bags))
+    shares = (uses + 1) / (uses + 1).sum(axis=1, keepdims=True)
+    odds = np.array([[bag.count(word) for word in words] for bag in bags]) @ np.log(shares).T
+    assert [row.predicted for row in classified] == [f"T{label:03}" for label in odds.argmax(axis=1)]
+    exact = 1 / np.exp(odds - odds.max(axis=1, keepdims=True)).sum(axis=1)
+    assert [row.probability for row in classified] == pytest.approx(exact, rel=1e-5)

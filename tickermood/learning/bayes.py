@@ -3,28 +3,66 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickermood.functions.expressions import constant, once
-from tickermood.operators.joins import lookup_join, shuffle_width
-from tickermood.workspace import materialize
+from tickermood.functions.expressions import lookup
+from tickermood.learning.blocks import BLOCK_WORDS, Blocks
+from tickermood.operators.joins import lookup_join
+from tickermood.workspace import materialize, materialize_measured
 
 # The list of classes travels inside an expression. A longer one is an error.
 MAX_CLASSES = 100_000
 
 # Logarithms are summed as whole multiples of this unit, so that their order cannot change a prediction.
 _UNIT = 2.0**-30
+# Pairs of a word and a class: how many a block may stand for, and how many of them are summed at a time.
+_PAIRS_PER_BLOCK, _PAIRS_AT_ONCE = 1 << 28, 1 << 18
 _COUNT_SCHEMA = "word string, label string, uses bigint"
 _CLASS_SCHEMA = "label string, examples bigint, words bigint"
+_ANSWER_SCHEMA = "_text binary, predicted string, probability double"
 
 
 def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z]+"), 0)
 
 
+def _scorer(labels: list[str], priors: np.ndarray, word_costs: np.ndarray) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that classifies a block of texts, given each of its words' log counts in the classes that saw it."""
+    step = _PAIRS_AT_ONCE // len(labels)
+
+    def score(texts: pa.Table, model: pa.Table) -> pa.Table:
+        indexes, weights = (pc.list_flatten(model[name]).to_numpy() for name in ("indexes", "weights"))
+        sizes = pc.list_value_length(model["indexes"]).to_numpy()
+        bags, ends = texts["words"].combine_chunks(), sizes.cumsum()
+        words = pc.index_in(bags.flatten(), model["word"].combine_chunks())
+        rows, words = bags.value_parent_indices().filter(words.is_valid()).to_numpy(), words.drop_null().to_numpy()
+        bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+
+        best, totals = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for first in range(0, len(texts), step):
+            last = min(first + step, len(texts))
+            evidence = np.zeros((last - first, len(labels)), np.int64)
+            for start in range(bounds[first], bounds[last], step):
+                some = slice(start, min(start + step, bounds[last]))
+                lengths = sizes[words[some]]
+                entries = (ends[words[some]] - lengths.cumsum()).repeat(lengths) + np.arange(lengths.sum())
+                cells = ((rows[some] - first) * len(labels)).repeat(lengths) + indexes[entries]
+                np.add.at(evidence.ravel(), cells, weights[entries])
+            odds = priors + evidence * _UNIT - np.outer(np.diff(bounds[first : last + 1]), word_costs)
+            best[first:last] = odds.argmax(axis=1)
+            totals[first:last] = np.exp(odds - odds.max(axis=1, keepdims=True)).cumsum(axis=1)[:, -1]
+        return pa.table({"_text": texts["_text"], "predicted": pa.array(labels).take(best), "probability": 1 / totals})
+
+    return score
+
+
 @dataclass(frozen=True)
 class NaiveBayes:
     """The model in the tables ``<path>/counts`` and ``<path>/classes``. It uses add-one smoothing."""
@@ -54,33 +92,26 @@ class NaiveBayes:
             return posts.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS probability")
         counts = self.spark.read.schema(_COUNT_SCHEMA).parquet(f"{self.path}/counts")
         vocabulary = max(counts.select("word").distinct().count(), 1)
-        priors = constant([math.log(row.examples) for row in classes], "array<double>")
-        word_costs = constant([math.log(row.words + vocabulary) for row in classes], "array<double>")
-        labels = constant([row.label for row in classes], "array<string>")
-
-        def log_odds(prior: Column, index: Column) -> Column:
-            return prior + F.zeroifnull(F.col("evidence")[index]) * _UNIT - F.col("known") * word_costs[index]
+        priors = np.array([math.log(row.examples) for row in classes])
+        word_costs = np.array([math.log(row.words + vocabulary) for row in classes])
+        labels = [row.label for row in classes]
 
         keyed = posts.withColumn("_text", F.unhex(F.sha2("text", 256)))
-        evidence = self._evidence(keyed.select("_text", "text").distinct(), counts, labels)
-        scored = evidence.select("_text", once(F.transform(priors, log_odds)).alias("odds"))
-        scored = scored.select("*", once(F.array_max("odds")).alias("best"))
-        total = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + F.exp(odds - F.col("best")))
-        predicted = labels[F.array_position("odds", F.col("best")).cast("int") - 1]
-        answers = materialize(scored.select("_text", predicted.alias("predicted"), (1 / total).alias("probability")))
+        distinct = keyed.select("_text", "text").dropna().distinct()
+        texts, size = materialize_measured(
+            distinct.select("_text", _words(F.col("text")).alias("words")), words=F.sum(F.size("words") + 1)
+        )
+        blocks = Blocks.holding(self.spark, size["words"] or 0, min(BLOCK_WORDS, _PAIRS_PER_BLOCK // len(labels)))
+        used = texts.select(blocks.of("_text"), F.explode("words").alias("word")).distinct()
+        model = blocks.deal(used.join(self._weights(counts, labels), "word")).groupBy("block")
+        paired = blocks.deal(texts.select(blocks.of("_text"), "_text", "words")).groupBy("block").cogroup(model)
+        answers = materialize(paired.applyInArrow(_scorer(labels, priors, word_costs), _ANSWER_SCHEMA))
         return lookup_join(keyed, answers, ["_text"]).select(*posts.columns, "predicted", "probability")
 
-    def _evidence(self, texts: DataFrame, counts: DataFrame, labels: Column) -> DataFrame:
-        """Per text, how many of its words are ``known``, and their summed log counts in each class that saw any."""
-        index = (F.array_position(labels, F.col("label")) - 1).cast("int").alias("index")
+    @staticmethod
+    def _weights(counts: DataFrame, labels: list[str]) -> DataFrame:
+        """Per word, the ``indexes`` of the classes that saw it, and as ``weights`` its log count in each."""
+        index = lookup({label: index for index, label in enumerate(labels)}, "int")(F.col("label")).alias("index")
         weight = F.round(F.log1p("uses") / _UNIT).cast("long").alias("weight")
-        # The index -1 counts the known words.
-        marker = F.struct(F.lit(-1).alias("index"), F.lit(1).cast("long").alias("weight"))
-        weights = F.array_prepend(F.collect_list(F.struct(index, weight)), marker).alias("weights")
-        used = texts.select("_text", F.explode_outer(_words(F.col("text"))).alias("word"))
-        joined = lookup_join(used, materialize(counts.groupBy("word").agg(weights)), ["word"], "left")
-        # A word's weights are unpacked only after the last shuffle.
-        each = joined.repartition(shuffle_width(self.spark), "_text").select("_text", F.inline_outer("weights"))
-        sums = each.fillna({"index": -1, "weight": 0}).groupBy("_text", "index").agg(F.sum("weight").alias("weight"))
-        gathered = sums.groupBy("_text").agg(F.map_from_entries(F.collect_list(F.struct("index", "weight"))))
-        return gathered.toDF("_text", "evidence").select("*", once(F.col("evidence")[-1]).alias("known"))
+        seen = counts.groupBy("word").agg(F.collect_list(F.struct(index, weight)).alias("seen"))
+        return seen.select("word", F.col("seen.index").alias("indexes"), F.col("seen.weight").alias("weights"))
