@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import groupby
@@ -59,6 +60,22 @@ def test_scores_follow_the_formula():
         assert scores == pytest.approx(index.scores(row), rel=1e-5)
 
 
+def test_scoring_takes_no_more_memory_for_a_larger_block_of_queries():
+    terms = np.arange(2000)
+
+    def peak_bytes(count: int) -> int:
+        asked, offsets = np.tile(terms, count).astype("<i4"), np.arange(count + 1) * len(terms)
+        tracemalloc.start()
+        try:
+            found = QueryBlock(asked, offsets).scores(terms // 10, terms, np.ones(len(terms), np.float32), 200)
+            assert sum((scores == 10).all() for scores in found) == count
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(2000) < 1.1 * peak_bytes(200)
+
+
 def test_related_documents_share_sequences(spark, encoder):
     rows = [(n, " ".join(f"{word}x{n % 10}" for word in re.findall(r"\w+", prose(n, 15, 30)))) for n in range(300)]
     sequences = sequences_of(pack_documents(documents(spark, rows), encoder, 128).collect(), 128)
