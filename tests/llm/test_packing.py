@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, stored_rows
-from tickermood.llm import queries
+from tickermood.llm import queries, retrieval, tokenizing
 from tickermood.llm.arrays import owners
 from tickermood.llm.bm25 import TERM_COUNT, CorpusStatistics, InvertedIndex, QueryBlock, hashed_terms
 from tickermood.llm.packing import assemble_sequences, pack_documents
@@ -76,6 +76,25 @@ def test_scoring_takes_no_more_memory_for_a_larger_block_of_queries():
     assert peak_bytes(2000) < 1.1 * peak_bytes(200)
 
 
+def test_a_worker_frees_its_tokenizer_for_the_search(spark, encoder, monkeypatch):
+    map_partitions, searches = retrieval.map_partitions, []
+
+    def after_encoding(frame, search, schema):
+        def watched(batches):
+            encoder.encode(pa.array(["a word to remember"]))
+            for columns in search(batches):
+                if tokenizing._load.cache_info().currsize:
+                    raise AssertionError("the tokenizer is still loaded")
+                yield columns
+
+        searches.append(schema)
+        return map_partitions(frame, watched, schema)
+
+    monkeypatch.setattr(retrieval, "map_partitions", after_encoding)
+    pieces = pack_documents(documents(spark, [(n, prose(n, 20)) for n in range(6)]), encoder, 64, shard_bytes=900)
+    assert searches and {piece.doc_id for piece in pieces.collect()} == set(range(6))
+
+
 def test_related_documents_share_sequences(spark, encoder):
     rows = [(n, " ".join(f"{word}x{n % 10}" for word in re.findall(r"\w+", prose(n, 15, 30)))) for n in range(300)]
     sequences = sequences_of(pack_documents(documents(spark, rows), encoder, 128).collect(), 128)
