@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import re
 import tracemalloc
 import zlib
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, stored_rows
+from tests.support import frame
 from tickermood.llm import queries, retrieval, tokenizing
 from tickermood.llm.arrays import owners
 from tickermood.llm.bm25 import TERM_COUNT, CorpusStatistics, InvertedIndex, QueryBlock, hashed_terms
@@ -76,6 +78,25 @@ def test_scoring_takes_no_more_memory_for_a_larger_block_of_queries():
     assert peak_bytes(2000) < 1.1 * peak_bytes(200)
 
 
+def test_terms_and_unused_hits_stay_on_the_executors(spark, encoder, monkeypatch):
+    texts = documents(spark, [(n, prose(n, 150, vocabulary=200)) for n in range(200)])
+    collect, to_arrow, sizes = type(texts).collect, type(texts).toArrow, []
+
+    def measured(fetch):
+        def fetched(rows):
+            result = fetch(rows)
+            sizes.append(len(pickle.dumps(result)))
+            return result
+
+        return fetched
+
+    monkeypatch.setattr(type(texts), "collect", measured(collect))
+    monkeypatch.setattr(type(texts), "toArrow", measured(to_arrow))
+    pieces = pack_documents(texts, encoder, 64, shard_bytes=70_000)
+    assert max(sizes) < 8000
+    assert {piece.doc_id for piece in collect(pieces)} == set(range(200))
+
+
 def test_a_worker_frees_its_tokenizer_for_the_search(spark, encoder, monkeypatch):
     map_partitions, searches = retrieval.map_partitions, []
 
