@@ -16,7 +16,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, stored_rows
 from tests.support import frame
-from tickermood.llm import queries, retrieval, tokenizing
+from tickermood.llm import packing, queries, retrieval, tokenizing
 from tickermood.llm.arrays import owners
 from tickermood.llm.bm25 import TERM_COUNT, CorpusStatistics, InvertedIndex, QueryBlock, hashed_terms
 from tickermood.llm.packing import assemble_sequences, pack_documents
@@ -116,6 +116,19 @@ def test_a_worker_frees_its_tokenizer_for_the_search(spark, encoder, monkeypatch
     assert searches and {piece.doc_id for piece in pieces.collect()} == set(range(6))
 
 
+def test_ids_are_stored_no_wider_than_the_vocabulary_needs(spark, encoder):
+    text = prose(0, 500)
+    stored = packing._encoded(frame(spark, [(1, text)], "doc_id long, text string"), encoder).first()
+    assert np.frombuffer(stored.ids, "<u2").astype("<u4").tobytes() == library_ids(VOCABULARY, text, 0)
+
+
+@pytest.mark.parametrize("size", [255, 256, 257, 65_537])
+def test_scores_reach_the_last_document_of_a_large_index(size):
+    rows, terms, weights = np.array([0, size - 1, size - 1]), np.array([5, 6, 7]), np.array([1, 2, 4], np.float32)
+    (scores,) = QueryBlock(terms, np.array([0, 3])).scores(rows, terms, weights, size)
+    assert scores.tolist() == [1, *[0] * (size - 2), 6]
+
+
 def test_related_documents_share_sequences(spark, encoder):
     rows = [(n, " ".join(f"{word}x{n % 10}" for word in re.findall(r"\w+", prose(n, 15, 30)))) for n in range(300)]
     sequences = sequences_of(pack_documents(documents(spark, rows), encoder, 128).collect(), 128)
