@@ -86,6 +86,28 @@ def test_deep_recursion_on_a_fibonacci_word():
     assert_sorted(word + prose(0, 500).encode() * 2, 3000, Spill(8192))
 
 
+@given(
+    st.lists(st.text("ab\0\xff", max_size=12) | st.sampled_from(["aaaaaaaab", "aaaaaaaac"]), min_size=1, max_size=5),
+    st.randoms(use_true_random=True),
+    st.sampled_from([2048, 1 << 20]),
+)
+@settings(deadline=None, max_examples=30)
+def test_suffixes_of_a_text_of_few_words(words, chance, memory_bytes):
+    assert_sorted("".join(chance.choices(words, k=50)).encode("latin-1"), 20, Spill(memory_bytes))
+
+
+def test_copies_of_a_stretch_are_named_without_being_sorted(monkeypatch):
+    text, push, queued = np.frombuffer(prose(0, 20_000, vocabulary=200).encode(), np.uint8), DiskQueue.push, []
+
+    def counted(queue, tuples):
+        queued.append(len(tuples))
+        push(queue, tuples)
+
+    monkeypatch.setattr(DiskQueue, "push", counted)
+    assert sum(len(positions) for positions, _ in descending_suffixes(text, 200, Spill())) == len(text)
+    assert sum(queued) < 3 * len(text)
+
+
 def test_memory_stays_far_below_the_size_of_the_suffix_array():
     text, spill = np.frombuffer(prose(0, 150_000).encode(), np.uint8), Spill(256 << 10)
     tracemalloc.start()

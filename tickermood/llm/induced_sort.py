@@ -4,6 +4,7 @@ After Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external
 it is smaller than the one after it, and *falls* otherwise. A *valley* rises right after a fall. Given the valleys in
 order, one sweep up through a queue puts the falling suffixes in order, and one sweep down adds the rising ones.
 The order of the valleys comes from the same method, applied to a text of names for the stretches between them.
+Over a small alphabet most stretches are copies of a few, so only those few are sorted to find the names.
 
 Queues are read and written in sequence. The text and its keys are mapped files that are read at random, so a text
 beyond the page cache is sorted in the same memory, but more slowly.
@@ -27,6 +28,8 @@ _KEY, _POSITION, _SHARED, _INDUCES = range(4)
 _UNKNOWN = -1
 # A step of a sweep handles at most this many blocks of suffixes.
 _STEP_BLOCKS = 8
+_HASHED_SYMBOLS = 7
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def descending_suffixes(text: np.ndarray, depth: int, spill: Spill) -> Blocks:
@@ -35,8 +38,8 @@ def descending_suffixes(text: np.ndarray, depth: int, spill: Spill) -> Blocks:
         return
     level = _Level(text, spill)
     names, by_name = level.name_stretches()
-    if len(names) and names.min() > 0:
-        # Some names repeat. A stretch has at least two symbols, so half the depth is enough for them.
+    if by_name is None:
+        # A stretch has at least two symbols, so half the depth is enough for the names.
         valleys = descending_suffixes(names, depth // 2 + 1, spill)
     else:
         valleys = ((block, np.zeros_like(block)) for block in level.blocks(by_name))
@@ -125,11 +128,61 @@ class _Level:
             rising = self.keys[start : start + self.spill.block_size + 1] & 1
             yield start + 1 + np.flatnonzero(rising[1:] > rising[:-1])
 
-    def name_stretches(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each stretch's rank among the distinct ones, and the stretches in descending order.
-
-        Ranks count down from the number of stretches, and so reach 0 only if all of them differ.
+    def name_stretches(self) -> tuple[np.ndarray, np.ndarray | None]:
+        """Names that compare as their stretches do and, if all are known to differ, the stretches, greatest first."""
+        if self.text.itemsize > 1 or not self.valley_count:
+            return self._induce_names()
+        names, starts, offsets = self._representatives()
+        # No valley closes the last stretch.
+        size = int(offsets[-1]) - 1
+        if size >= len(self.text):
+            return self._induce_names()
+
+        # A symbol above all others stands before each representative, so that both of its ends remain valleys.
+        condensed, done = self.spill.zeros(size, dtype=np.int16), 0
+        for block in self.blocks(condensed):
+            places = np.arange(done, done := done + len(block))
+            owners = np.searchsorted(offsets, places, "right") - 1
+            within = places - offsets.take(owners)
+            block[:] = self.text.take(starts.take(owners) + within - 1)
+            block[within == 0] = 256
+        own_names = _Level(condensed, self.spill).name_stretches()[0]
+        for block in self.blocks(names):
+            block[:] = own_names.take(2 * block)
+        return names, None
+
+    def _representatives(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which representative equals each stretch, where these start, and their offsets with a separator for each.
+
+        A stretch is compared with the first one that came to its slot in a table of fixed size. If the two differ,
+        it represents itself.
         """
+        chosen, starts = (self.spill.zeros(self.valley_count, dtype=self.index_type) for _ in range(2))
+        offsets = self.spill.zeros(self.valley_count + 1, dtype=np.int64)
+        slot_bits = min(self.valley_count, 32 * self.spill.block_size).bit_length()
+        table, done, count = np.full(1 << slot_bits, _UNKNOWN, self.index_type), 0, 0
+        for positions, ends in zip(self.blocks(self.valleys[:-1]), self.blocks(self.valleys[1:])):
+            numbers, lengths = np.arange(done, done := done + len(positions)), ends - positions + 1
+            hashes = lengths.astype(np.uint64)
+            for step in range(_HASHED_SYMBOLS):
+                hashes *= _ODD_FACTOR
+                hashes += self.text.take(positions + np.minimum(step, lengths - 1), mode="clip").view(np.uint8)
+            slots = (hashes * _ODD_FACTOR >> (64 - slot_bits)).view(np.int64)
+            vacant = table.take(slots) == _UNKNOWN
+            table[slots[vacant]] = numbers[vacant]
+
+            firsts = table.take(slots)
+            others = self.valleys.take(firsts)
+            alike = lengths * (lengths == self.valleys.take(firsts + 1) - others + 1)
+            new = np.flatnonzero((firsts == numbers) | (common_prefix(self.text, positions, others, alike) < lengths))
+            added = count + np.arange(len(new))
+            firsts[new], chosen[numbers[new]], starts[added] = numbers[new], added, positions[new]
+            offsets[added + 1] = offsets[count] + np.cumsum(lengths[new] + 1)
+            chosen[numbers], count = chosen.take(firsts), count + len(new)
+        return chosen, starts[:count], offsets[: count + 1]
+
+    def _induce_names(self) -> tuple[np.ndarray, np.ndarray | None]:
+        """Sort all stretches. Names count down from their number, and so reach 0 only if all of them differ."""
         names, by_name = (self.spill.zeros(self.valley_count, dtype=self.index_type) for _ in range(2))
         unordered = ((block, np.zeros_like(block)) for block in self.blocks(self.valleys[:-1]))
         done, name, last_position, last_length = 0, self.valley_count, 0, 0
@@ -145,7 +198,7 @@ class _Level:
                 by_name[done : done + len(numbers)] = numbers
                 done, name = done + len(numbers), names[numbers[-1]]
                 last_position, last_length = positions[-1], lengths[-1]
-        return names, by_name
+        return names, None if name else by_name
 
     def expand(self, valleys: Blocks, depth: int) -> Blocks:
         """Turn valley numbers and counts of shared names into positions and counts of shared symbols."""
