@@ -5,14 +5,18 @@ from __future__ import annotations
 import math
 import pickle
 import re
+import subprocess
+import sys
 import tracemalloc
 import zlib
 from collections import Counter
 from itertools import groupby
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, stored_rows
 from tests.support import frame
@@ -116,6 +120,44 @@ def test_a_worker_frees_its_tokenizer_for_the_search(spark, encoder, monkeypatch
     assert searches and {piece.doc_id for piece in pieces.collect()} == set(range(6))
 
 
+def test_freed_memory_goes_back_to_the_system():
+    # In a process of its own, every tenth piece outlives the others and so pins the heap.
+    program = """
+import resource
+from tickermood.llm.tokenizing import release_tokenizer
+def resident():
+    return int(open("/proc/self/statm").read().split()[1]) * resource.getpagesize()
+pieces = [b"x" * size for size in [50_000] * 2000]
+before, pieces = resident(), pieces[9::10]
+release_tokenizer()
+print(before - resident())
+"""
+    assert int(subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[2])) > 60e6
+
+
+def test_an_index_is_built_in_little_more_memory_than_its_postings():
+    places = np.arange(2_000_000, dtype=np.int32)
+    rows, terms, weights = places // 500, places % 100_000, np.ones(len(places), np.float32)
+    block = QueryBlock(terms[:100_000], np.arange(0, 100_001, 1000))
+    tracemalloc.start()
+    try:
+        totals = sum(block.scores(rows, terms, weights, 4000))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert totals.tolist() == [500] * 4000
+    assert peak < 3 * (rows.nbytes + terms.nbytes + weights.nbytes)
+
+
+def test_a_block_reaches_every_partition_in_small_rows(spark):
+    rows = spark.range(600, numPartitions=3).select(F.col("id").alias("number"), F.lit(b"term").alias("terms"))
+    for share in retrieval._with_block(rows, rows).rdd.glom().collect():
+        blocks = [row.block for row in share if row.block]
+        assert sorted(query.number for block in blocks for query in block) == list(range(600))
+        assert max(map(len, blocks)) < 60
+        assert sum(row.terms is not None for row in share) == 200
+
+
 def test_ids_are_stored_no_wider_than_the_vocabulary_needs(spark, encoder):
     text = prose(0, 500)
     stored = packing._encoded(frame(spark, [(1, text)], "doc_id long, text string"), encoder).first()
