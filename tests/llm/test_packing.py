@@ -171,6 +171,21 @@ def test_scores_reach_the_last_document_of_a_large_index(size):
     assert scores.tolist() == [1, *[0] * (size - 2), 6]
 
 
+@pytest.mark.parametrize("levels", [1, 30, 1 << 40])
+def test_the_best_hits_are_sorted_only_once(levels, monkeypatch):
+    random, members = np.random.default_rng(0), np.zeros(6000, retrieval._HIT)
+    members["number"], scores = random.permutation(6000), random.integers(levels, size=6000).astype(float)
+    expected = members["number"][np.lexsort((members["number"], -scores))[:50]]
+    lexsort, sizes = np.lexsort, []
+    monkeypatch.setattr(np, "lexsort", lambda keys: sizes.append(len(keys[0])) or lexsort(keys))
+    tasks = [retrieval._Leaders(50) for _ in range(3)]
+    for shard, rows in enumerate(np.array_split(np.arange(6000), 12)):
+        tasks[shard % 3].offer(members[rows], scores[rows])
+    best = retrieval._best(b"".join(leaders.pop() for leaders in tasks), 50)
+    assert best["number"].tolist() == expected.tolist()
+    assert sizes == [50]
+
+
 def test_related_documents_share_sequences(spark, encoder):
     rows = [(n, " ".join(f"{word}x{n % 10}" for word in re.findall(r"\w+", prose(n, 15, 30)))) for n in range(300)]
     sequences = sequences_of(pack_documents(documents(spark, rows), encoder, 128).collect(), 128)
