@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, library_ids, prose, stored_rows
 from tests.support import frame
-from tickermood.llm import packing, queries, retrieval, tokenizing
-from tickermood.llm.arrays import owners
+from tickermood.llm import bm25, packing, queries, retrieval, tokenizing
+from tickermood.llm.arrays import binary_rows, owners
 from tickermood.llm.bm25 import TERM_COUNT, CorpusStatistics, InvertedIndex, QueryBlock, hashed_terms
 from tickermood.llm.packing import assemble_sequences, pack_documents
 from tickermood.llm.tokenizing import TextEncoder, vocabulary_path
@@ -186,6 +186,54 @@ def test_the_best_hits_are_sorted_only_once(levels, monkeypatch):
     assert sizes == [50]
 
 
+def searchable(texts: list[str]) -> tuple[pa.RecordBatch, CorpusStatistics, np.ndarray]:
+    """The texts as numbered documents, their statistics, and for each the order of all of them by brute force."""
+    words, offsets = hashed_terms(pa.array(texts))
+    rows, terms, counts = count_pairs(owners(offsets), words)
+    corpus = CorpusStatistics.of_counts(np.bincount(terms, minlength=TERM_COUNT), len(texts), len(words))
+    distinct, columns = np.unique(terms, return_inverse=True)
+    weights = np.zeros((len(texts), len(distinct)))
+    weights[rows, columns] = corpus.weights(rows, terms, counts)
+    bounds, ones = np.searchsorted(rows, np.arange(len(texts) + 1)), np.ones(len(texts), np.int64)
+    postings = [binary_rows(values.astype("<i4"), bounds) for values in (terms, counts)]
+    names = ["number", "tokens", "weight", "terms", "counts"]
+    pool = pa.record_batch([np.arange(len(texts)), ones, ones, *postings], names)
+    return pool, corpus, np.argsort(-((weights > 0) @ weights.T), kind="stable")
+
+
+def test_a_task_indexes_once_and_visits_each_query_once_however_many_shards_it_has(spark, monkeypatch):
+    pool, corpus, best = searchable([prose(n, 10 + n % 90, vocabulary=2000) for n in range(400)])
+    stored, tasks, calls = spark.createDataFrame(pa.table(pool)).coalesce(1), [], Counter()
+    map_partitions, offer, in_strips = retrieval.map_partitions, retrieval._Leaders.offer, bm25._in_strips
+    monkeypatch.setattr(retrieval, "map_partitions", lambda *given: tasks.append(given) or map_partitions(*given))
+    depths, shared = {number: 3 + number for number in range(30)}, spark.sparkContext.broadcast(corpus)
+    found = retrieval.best_neighbours(stored, np.array([7]), stored.where("number < 30"), depths, shared, 10).collect()
+    assert {query: np.frombuffer(hits, retrieval.NEIGHBOUR)["number"].tolist() for query, hits in found} == {
+        query: best[query][best[query] != 7][:depth].tolist() for query, depth in depths.items()
+    }
+
+    ((share, search, _),) = tasks
+    monkeypatch.setattr(retrieval._Leaders, "offer", lambda *given: calls.update(["offers"]) or offer(*given))
+    monkeypatch.setattr(bm25, "_in_strips", lambda *given: calls.update(["indexes of documents"]) or in_strips(*given))
+    list(search(iter(share.toArrow().to_batches(20))))
+    assert calls == {"offers": 30}
+
+
+@pytest.mark.parametrize("limit", [90, 1000])
+@pytest.mark.parametrize("asking", [1, 247, 248, 256])
+def test_copies_and_empty_texts_rank_the_same_whichever_side_is_indexed(asking, limit, monkeypatch):
+    texts = [prose(n, 5 + n % 60, vocabulary=3000) if n % 3 else prose(0, 30) * (n % 2) for n in range(600)]
+    pool, corpus, best = searchable(texts)
+    monkeypatch.setattr(retrieval, "_HITS_PER_BATCH", 100)
+    monkeypatch.setattr(bm25, "_TILE_CELLS", 1000)
+    monkeypatch.setattr(bm25, "_ASKED_CELLS", 2000)
+    depths = [700 if query == 5 else 1 + query % 9 for query in range(asking)]
+    parts = map(pool.take, np.array_split(np.random.default_rng(0).permutation(600), 20))
+    found = retrieval._search_parts(pool["terms"][:asking], depths, parts, corpus, limit)
+    for query, (leaders, depth) in enumerate(zip(found, depths, strict=True)):
+        assert retrieval._best(leaders.pop(), depth)["number"].tolist() == best[query, :depth].tolist()
+
+
 def test_related_documents_share_sequences(spark, encoder):
     rows = [(n, " ".join(f"{word}x{n % 10}" for word in re.findall(r"\w+", prose(n, 15, 30)))) for n in range(300)]
     sequences = sequences_of(pack_documents(documents(spark, rows), encoder, 128).collect(), 128)
