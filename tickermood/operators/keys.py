Shuffle mention texts once in key_collision_audit

Symptom: key_collision_audit wrote and read 51 MB of shuffle for a 10 MB log of 200,000 writes.
Evidence: Dropping copies, grouping and picking winners each shuffled the whole row with its text (14.6, 15.9 and 20.2 MB), while the rows only fell from 189,031 to 184,717.
Fix: Shuffle once by store key and do all three steps on one sort. A count over the time columns first finds crowded seconds, whose writes are still reduced by many tasks, so a hot key does not land on one.
Effect: at 1 GB of input CPU 138 -> 158 s, shuffle 0.54 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 75 -> 68 MB; at 6 GB of input CPU 285 -> 250 s, shuffle 3.26 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.34 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 336 -> 69 MB; with hot keys, at 1 GB of input CPU 106 -> 150 s, shuffle 0.54 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 75 -> 68 MB.

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickermood.operators.joins import shuffle_width
 from tickermood.operators.ranking import first_per_key
 
 # ``day`` is the ISO weekday, so a period pools all the Mondays, say, of a month.
@@ -18,6 +19,13 @@ STORE_KEY = (*PERIOD, "hour", "minute", "second", "cleaned_tweet")
 # A key under which no ticker or week overwrites another.
 LOSSLESS_KEY = (*STORE_KEY, "event_date", "ticker")
 
+# The store's key without its text.
+_SECOND = (*PERIOD, "hour", "minute", "second")
+# Writes that fill more than this share of an average task are too many to send to one.
+_CROWDED_SHARE = 0.25
+# So many that a slot of ordinary seconds stays well under that share.
+_SLOTS_PER_TASK = 16
+
 
 def newest_first() -> list[Column]:
     """The order of the rows within a partition of the store."""
@@ -89,14 +97,59 @@ def describe_partitions(mentions: DataFrame) -> DataFrame:
     )
 
 
+def _task_count(spark: SparkSession) -> int:
+    """The full width of a shuffle. Merging its partitions by compressed size would give a task more rows to sort."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(shuffle_width(spark), int(initial or 0))
+
+
+def _in_crowded_second(writes: DataFrame, tasks: int) -> Column:
+    """Whether a write may belong to a store key that is too large for one of ``tasks``. All writes of a key agree.
+
+    This runs a job that counts the seconds in hashed slots. It reads no text, and collects only the numbers
+    of the crowded slots, of which there can be just a few per task however many writes there are.
+    """
+    slot = F.pmod(F.xxhash64(*_SECOND), _SLOTS_PER_TASK * tasks)
+    sizes = accepted(writes, _SECOND).groupBy(slot.alias("slot")).count()
+    per_task = sizes.select(F.sum("count") / tasks).scalar()
+    crowded = sizes.where(F.col("count") > _CROWDED_SHARE * per_task)
+    return slot.isin([row.slot for row in crowded.collect()])
+
+
+def _mention_groups(writes: DataFrame) -> DataFrame:
+    """Per store key, date and ticker, the latest ``seq`` and in ``size`` the number of distinct mentions.
+
+    Most writes are shuffled once, by store key, and counted in sorted order, so a later window over that key
+    needs no shuffle or sort of its own. Those of a crowded second are first counted by many tasks, so a text
+    pasted a million times in one second reaches its task as a handful of rows.
+    """
+    tasks = _task_count(writes.sparkSession)
+    mentions, crowded = accepted(writes).select(*LOSSLESS_KEY, "seq"), _in_crowded_second(writes, tasks)
+    crowds = mentions.where(crowded).distinct().groupBy(*LOSSLESS_KEY)
+    counted = crowds.agg(F.max("seq").alias("seq"), F.count("*").alias("size"))
+    by_seq = Window.partitionBy(*LOSSLESS_KEY).orderBy("seq")
+    return (
+        mentions.where(~crowded)
+        .unionByName(counted, allowMissingColumns=True)
+        .repartition(tasks, *STORE_KEY)
+        .select(
+            *LOSSLESS_KEY,
+            "seq",
+            F.coalesce("size", F.dense_rank().over(by_seq)).alias("size"),
+            F.lead(F.lit(True)).over(by_seq).isNull().alias("is_last"),
+        )
+        .where("is_last")
+        .drop("is_last")
+    )
+
+
 def collision_losses(writes: DataFrame) -> DataFrame:
     """Per ticker, how many mentions win their store key, and to what kind of winner the others lose.
 
-    A key's mentions are first counted per ticker and date, so a text pasted a million times in one second
-    meets its winner as a handful of rows. Only the latest of such a group can share the winner's post.
+    A key's mentions are first counted per ticker and date. Only the latest of such a group can share the
+    winner's post.
     """
-    mentions = accepted(writes).select(*LOSSLESS_KEY, "seq").distinct()
-    groups = mentions.groupBy(*LOSSLESS_KEY).agg(F.count("*").alias("size"), F.max("seq").alias("seq"))
+    groups = _mention_groups(writes)
     winner = F.max(F.struct("seq", "ticker", "event_date")).over(Window.partitionBy(*STORE_KEY))
     in_winning_post = F.col("seq") == F.col("winner.seq")
     same_ticker = F.col("ticker").eqNullSafe(F.col("winner.ticker"))
